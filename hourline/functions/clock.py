@@ -24,7 +24,7 @@ def hour_start(hour: str | int) -> str:
 
 def is_whole_hour(ts: str) -> str:
     """Whether a time lies exactly on the hour; null for null."""
-    return f"({ts} = {hour_start(hour_number(ts))})"
+    return f"(minute({ts}) = 0 AND extract(SECOND FROM {ts}) = 0)"
 
 
 def period_number(hour: str, hours: int) -> str:

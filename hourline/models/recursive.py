@@ -1,124 +1,71 @@
 """Forecast a whole day from its midnight, feeding each prediction into the next hour's lags.
 
-Days do not depend on one another. Spark computes the part of each prediction that does not
-involve PM2.5 and packs every day with its history into one row; tasks then take the 24 steps for
-thousands of days at once.
+The part of a prediction that does not involve PM2.5 is an ordinary expression. Only that part
+and the actual values go on to the 24 steps, which a block takes for all of its days at once.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from itertools import pairwise
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hourline.config import FeatureConfig
-from hourline.functions.clock import hour_start, period_number
 from hourline.models.linear import LinearModel
-from hourline.operators.blocks import Blocks
-from hourline.operators.features import (
-    delta_name,
-    feature_groups,
-    feature_names,
-    lag_name,
-    look_back_hours,
-    rolling_name,
-    with_memory,
-    with_row_features,
-)
-from hourline.operators.frames import aggregate
-from hourline.schema import SERIES, TARGET
+from hourline.operators.blocks import DEFAULT_BLOCKS, Blocks, Columns, timestamps
+from hourline.operators.features import feature_groups, feature_names, look_back_hours, pm25_memory
+from hourline.schema import SERIES, SERIES_HOUR, TARGET
 
 _DAY = 24
 
 
 def forecast_days(
-    filled: DataFrame, model: LinearModel, config: FeatureConfig, blocks: Blocks
+    features: DataFrame, model: LinearModel, config: FeatureConfig, blocks: Blocks = DEFAULT_BLOCKS
 ) -> DataFrame:
-    """One row per hour that the model reaches, for gap-free series that start at midnight.
+    """One row per hour that the model reaches. Blocks must be whole days long.
 
     A day ends before its first hour that lacks one of the model's terms.
     """
-    groups = feature_groups(config)
+    groups, back = feature_groups(config), look_back_hours(config)
     if model.is_usable(feature_names(config)):
         given = model.output(without={*groups["lags"], *groups["deltas"], *groups["rolling"]})
     else:
-        given, filled = "0D", filled.where("false")
-    days_back = math.ceil(look_back_hours(config) / _DAY)
-
-    overlapped = blocks.overlap(filled, back=days_back * _DAY)
-    hours = with_row_features(with_memory(overlapped, config, blocks, gap_free=True))
-    days = aggregate(
-        hours.selectExpr("*", f"{given} AS given"),
-        [*blocks.partition(SERIES), "own", f"{period_number('hour', _DAY)} AS day"],
-        f"sort_array(collect_list(struct(hour, given, {TARGET}))) AS hours",
-    ).selectExpr("* EXCEPT (hours)", "hours.given", f"hours.{TARGET} AS actual")
-    earlier = blocks.window(SERIES, "day", f"ROWS BETWEEN {days_back} PRECEDING AND 1 PRECEDING")
-    days = days.selectExpr("*", f"flatten(collect_list(actual) {earlier}) AS history").where("own")
+        given, features = "0D", features.where("false")
 
-    @F.arrow_udf("array<double>")
-    def predict(history: pa.Array, given_part: pa.Array) -> pa.Array:
-        past = _padded(history, days_back * _DAY, align_right=True)
-        return _step_through_day(model, config, past, _padded(given_part, _DAY))
+    def forecast(block: Columns) -> Columns:
+        midnights = np.unique(block["hour"][block["own"]] // _DAY) * _DAY
+        hours = midnights + np.arange(-back, _DAY)[:, None]
+        actual = _at_hours(block, TARGET, hours)
+        predicted = _step(model, config, actual[:back], _at_hours(block, "given", hours[back:]))
+        reached = np.logical_and.accumulate(~np.isnan(predicted))
+        return {
+            "ts": timestamps(hours[back:][reached]),
+            "lead_hours": hours[back:][reached] % _DAY + 1,
+            "predicted": predicted[reached],
+            TARGET: actual[back:][reached],
+        }
 
-    # An outer explode keeps the optimizer from testing for empty lists by predicting twice.
-    return (
-        days.withColumn("predictions", predict("history", "given"))
-        .selectExpr(*SERIES, "day", "actual", "posexplode_outer(predictions) AS (step, predicted)")
-        .where("step IS NOT NULL")
-        .selectExpr(
-            *SERIES,
-            f"{hour_start(f'day * {_DAY} + step')} AS ts",
-            "step + 1 AS lead_hours",
-            "predicted",
-            f"actual[step] AS {TARGET}",
-        )
-    )
+    rows = blocks.overlap(features.selectExpr(*SERIES_HOUR, TARGET, f"{given} AS given"), back)
+    schema = f"ts timestamp_ntz, lead_hours int, predicted double, {TARGET} double"
+    return blocks.map(rows, SERIES, ["own", "given", TARGET], forecast, schema)
 
 
-def _padded(lists: pa.Array, width: int, align_right: bool = False) -> np.ndarray:
-    """Lists as the columns of a matrix, with NaN for nulls and for what they are short of."""
-    lengths = pc.list_value_length(lists).to_numpy()[:, None]
-    taken = np.arange(width) >= width - lengths if align_right else np.arange(width) < lengths
-    matrix = np.full(taken.shape, np.nan)
-    matrix[taken] = lists.flatten().to_numpy(zero_copy_only=False)
-    return matrix.T
+def _at_hours(block: Columns, name: str, hours: np.ndarray) -> np.ndarray:
+    """A column's values at the given hours; NaN where the block has no row."""
+    rows = np.minimum(np.searchsorted(block["hour"], hours), len(block["hour"]) - 1)
+    return np.where(block["hour"][rows] == hours, block[name][rows], np.nan)
 
 
-def _step_through_day(
+def _step(
     model: LinearModel, config: FeatureConfig, past: np.ndarray, given: np.ndarray
-) -> pa.ListArray:
-    """Each day's predictions up to its first hour that cannot be scored. Days are columns."""
+) -> np.ndarray:
+    """The predictions that follow `past`. Lines are hours and columns are days."""
     weights = model.terms
     target_mean, target_std = model.target.statistics(TARGET)
-    levels = np.ascontiguousarray(np.concatenate([past, given]))
-    for now in range(len(past), len(levels)):
-        for name, value in _memory(levels[:now], config):
+    levels = list(past)
+    for output in given:
+        for name, value in pm25_memory(lambda hours: levels[-hours], config).items():
             if name in weights:
                 mean, std = model.features.statistics(name)
-                levels[now] += (value - mean) * (weights[name] / std)
-        levels[now] = levels[now] * target_std + target_mean
-    predicted = levels[len(past) :].T
-    reached = np.logical_and.accumulate(~np.isnan(predicted), axis=1)
-    offsets = np.append(0, np.cumsum(reached.sum(axis=1))).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, predicted[reached])
-
-
-def _memory(past: np.ndarray, config: FeatureConfig) -> Iterator[tuple[str, np.ndarray]]:
-    """The PM2.5 features of the hour that follows `past`, with NaN for null."""
-    for hours in config.lag_hours:
-        yield lag_name(hours), past[-hours]
-    for nearer, farther in pairwise(config.lag_hours):
-        yield delta_name(nearer, farther), past[-nearer] - past[-farther]
-    for hours in config.rolling_hours:
-        recent = past[-hours:]
-        count = np.count_nonzero(~np.isnan(recent), axis=0)
-        mean = np.nansum(recent, axis=0) / np.where(count > 0, count, np.nan)
-        variance = np.nansum((recent - mean) ** 2, axis=0) / np.maximum(count - 1, 1)
-        yield rolling_name("mean", hours), mean
-        yield rolling_name("std", hours), np.sqrt(variance)
+                output = output + (value - mean) * (weights[name] / std)
+        levels.append(output * target_std + target_mean)
+    return np.array(levels[len(past) :])

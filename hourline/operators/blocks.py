@@ -1,4 +1,4 @@
-"""Cut long series into blocks of time, so that no window holds more than one block.
+"""Cut long series into blocks of time, so that no task or window holds more than one at once.
 
 Rows reach across a block's edge in two ways. What lies a bounded number of hours away is
 copied over (`Blocks.overlap`). What may lie any distance away is carried over through a summary
@@ -7,10 +7,14 @@ with one row per block (`nearest_outside`).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hourline.functions.clock import hour_number, period_number
 from hourline.operators.frames import aggregate
@@ -18,8 +22,10 @@ from hourline.operators.frames import aggregate
 # 128 weeks. A block of full feature rows takes about 10 MB.
 BLOCK_HOURS = 21_504
 
+# The rows of one block, column by column. NaN stands for null.
+Columns = dict[str, np.ndarray]
+
 _SIDES = {"before": ("max", "ASC"), "after": ("min", "DESC")}
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
@@ -45,47 +51,81 @@ class Blocks:
         """An `OVER` clause that runs along one block."""
         return f"OVER (PARTITION BY {', '.join(self.partition(keys))} ORDER BY {order} {frame})"
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the `hour` number and the `block` of each row's `ts`."""
-        numbered = rows.selectExpr("*", f"{hour_number('ts')} AS hour")
-        return numbered.selectExpr("*", f"{self.number('hour')} AS block")
-
-    def overlap(self, rows: DataFrame, back: int, ahead: int = 0) -> DataFrame:
-        """Like `assign`, and copy into each block the given hours before and after it.
+    def overlap(self, rows: DataFrame, back: int = 0, ahead: int = 0) -> DataFrame:
+        """Add the `hour` number and the `block` of each row's `ts`.
 
-        `own` is false for the copies.
+        Each block also gets copies of the given hours before and after it, with `own` false.
         """
-        if not self.hours:
-            return self.assign(rows).selectExpr("*", "true AS own")
+        numbered = rows.selectExpr("*", f"{hour_number('ts')} AS hour")
+        if not (self.hours and (back or ahead)):
+            return numbered.selectExpr("*", f"{self.number('hour')} AS block", "true AS own")
         reached = f"sequence({self.number(f'hour - {ahead}')}, {self.number(f'hour + {back}')})"
-        return (
-            rows.selectExpr("*", f"{hour_number('ts')} AS hour")
-            .selectExpr("*", f"explode({reached}) AS block")
-            .selectExpr("*", f"block = {self.number('hour')} AS own")
-        )
+        copied = numbered.selectExpr("*", f"explode({reached}) AS block")
+        return copied.selectExpr("*", f"block = {self.number('hour')} AS own")
+
+    def map(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        columns: Sequence[str],
+        compute: Callable[[Columns], Columns],
+        schema: str,
+    ) -> DataFrame:
+        """Replace each block by the rows that `compute` makes of it, under the same keys.
+
+        `compute` gets `hour` and the given columns, sorted by hour. This is for work along many
+        columns at once: Spark's window operator steps through every frame of every column row by
+        row, which takes many times longer than array arithmetic on a whole block.
+        """
+        layout = StructType([*rows.select(*keys).schema, *StructType.fromDDL(schema)])
+        arrow_layout = to_arrow_schema(layout)
+        inputs = ("hour", *columns)
+
+        def on_block(block: pa.Table) -> pa.Table:
+            order = np.argsort(block["hour"].to_numpy())
+            result = compute({name: block[name].to_numpy()[order] for name in inputs})
+            made = [
+                pa.array(result[field.name], field.type, from_pandas=True)
+                for field in list(arrow_layout)[len(keys) :]
+            ]
+            repeated = [pa.repeat(block[key][0], len(made[0])) for key in keys]
+            return pa.table([*repeated, *made], schema=arrow_layout)
+
+        partition = self.partition(keys)
+        return rows.selectExpr(*partition, *inputs).groupBy(*partition).applyInArrow(on_block, layout)
 
 
 DEFAULT_BLOCKS = Blocks()
 
 
+def timestamps(hours: np.ndarray) -> np.ndarray:
+    """The wall-clock times of hour numbers."""
+    return (hours * 3_600_000_000).astype("datetime64[us]")
+
+
 def nearest_outside(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
     columns: Sequence[str],
-    sides: Sequence[str] = ("before", "after"),
+    before: str | None = "true",
+    after: str | None = "true",
 ) -> DataFrame:
-    """For every block and column, the nearest non-null value that lies outside the block.
+    """For every block and column, the nearest non-null value in the blocks before and after it.
 
     Each comes as a row of that block with the value's own time and null in the other columns,
-    so a window over the block treats it like any other row.
+    so it can be treated like any other row. `before` and `after` are conditions on the rows
+    that may serve on that side; None leaves the side out.
     """
     edges, carried = [], []
-    for side in sides:
+    for side, may_serve in {"before": before, "after": after}.items():
         extreme, direction = _SIDES[side]
-        others = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY block {direction} {_EARLIER_ROWS})"
-        for name in columns:
-            known = f"IF({name} IS NULL, NULL, {time})"
+        others = (
+            f"OVER (PARTITION BY {', '.join(keys)} ORDER BY block {direction} "
+            "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        )
+        for name in columns if may_serve else ():
+            known = f"IF({name} IS NOT NULL AND {may_serve}, {time}, NULL)"
             edges += [
                 f"{extreme}({known}) AS {name}_{side}_at",
                 f"{extreme}_by({name}, {known}) AS {name}_{side}",
@@ -105,32 +145,13 @@ def nearest_outside(
     )
 
 
-def with_neighbours(
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    sides: Sequence[str] = ("before", "after"),
-    blocks: Blocks = DEFAULT_BLOCKS,
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], column: str, blocks: Blocks = DEFAULT_BLOCKS
 ) -> DataFrame:
-    """Add each column's nearest non-null value strictly before or after the row's `ts`.
-
-    For a column `x` these are `x_before` and `x_after`, however far away they are, with their
-    hour numbers `x_before_hour` and `x_after_hour`. The row's own number is `hour`.
-    """
-    padded = blocks.assign(rows).selectExpr("*", "true AS own")
+    """Add `previous`: the non-null column's value in the row before, however long ago that was."""
+    padded = blocks.overlap(rows)
     if blocks.hours:
-        outside = nearest_outside(padded, keys, "ts", columns, sides)
-        padded = padded.unionByName(
-            outside.selectExpr("*", f"{hour_number('ts')} AS hour", "false AS own"),
-            allowMissingColumns=True,
-        )
-    found = []
-    for side in sides:
-        extreme, direction = _SIDES[side]
-        others = blocks.window(keys, f"ts {direction}", _EARLIER_ROWS)
-        for name in columns:
-            found += [
-                f"last({name}, true) {others} AS {name}_{side}",
-                f"{extreme}(IF({name} IS NULL, NULL, hour)) {others} AS {name}_{side}_hour",
-            ]
-    return padded.selectExpr("*", *found).where("own").drop("own", "block")
+        outside = nearest_outside(padded, keys, "ts", [column], after=None)
+        padded = padded.unionByName(outside, allowMissingColumns=True)
+    linked = padded.selectExpr("*", f"lag({column}) {blocks.window(keys, 'ts')} AS previous")
+    return linked.where("own").selectExpr(*rows.columns, "previous")

@@ -11,44 +11,33 @@ from hourline.config import Config, FeatureConfig
 from hourline.operators.blocks import DEFAULT_BLOCKS, Blocks
 from hourline.operators.calendar import ON_CALENDAR, Calendar
 from hourline.operators.encoding import dummy_categories
-from hourline.operators.features import add_features, feature_names, is_complete, warm_up_hours
-from hourline.operators.filling import interpolate
+from hourline.operators.features import (
+    add_features,
+    completed_features,
+    feature_names,
+    is_complete,
+    warm_up_hours,
+)
 from hourline.operators.frames import aggregate
 from hourline.operators.moments import Moments, collect_moments, total_moments
 from hourline.operators.timeline import SPLITS, Positions, Timeline, row_spans, split_positions
-from hourline.operators.versions import current_readings, hourly_readings, newest
-from hourline.schema import MODEL_INPUTS, SERIES, SERIES_HOUR, TARGET, VARIABLES
+from hourline.schema import MODEL_INPUTS, SERIES, SERIES_HOUR, TARGET
 
 
-def completed_features(
-    observations: DataFrame,
-    calendar: Calendar,
-    config: FeatureConfig,
-    variables: Sequence[str] = VARIABLES,
-) -> DataFrame:
-    """The features of every calendar hour of every series, from landed readings."""
-    filled = interpolate(current_readings(observations, variables), calendar, variables)
-    return add_features(filled.drop("observed"), config, calendar.blocks, gap_free=True)
-
-
-def completed_spans(
-    observations: DataFrame, calendar: Calendar, config: FeatureConfig
-) -> DataFrame:
+def completed_spans(readings: DataFrame, calendar: Calendar, config: FeatureConfig) -> DataFrame:
     """Per series, the hours at which `completed_features` has no null.
 
     Filling leaves a variable null either nowhere or everywhere in a series. So these are all
-    hours after the warm-up if each input was measured at least once, and none otherwise. One bit
-    per variable tells that, so the features need not be built or stored just to be counted.
+    hours after the warm-up if each input was measured at least once, and none otherwise. The wide
+    feature table need not be built or stored just to be counted.
     """
-    bits = " + ".join(f"IF({name} IS NULL, 0, {1 << at})" for at, name in enumerate(MODEL_INPUTS))
-    marked = hourly_readings(observations, MODEL_INPUTS).selectExpr("*", f"{bits} AS measured")
-    current = calendar.attach(newest(marked, SERIES_HOUR, "reading_id", ["measured"]))
+    measured = (f"bool_or(on_calendar AND {name} IS NOT NULL)" for name in MODEL_INPUTS)
     series = aggregate(
-        current,
+        calendar.attach(readings).selectExpr("*", f"{ON_CALENDAR} AS on_calendar"),
         [*SERIES, f"first_hour + {warm_up_hours(config)} AS warm_hour", "last_hour"],
-        f"bit_count(bit_or(IF({ON_CALENDAR}, measured, 0))) AS n_measured",
+        f"{' AND '.join(measured)} AS all_measured",
     )
-    usable = f"n_measured = {len(MODEL_INPUTS)} AND warm_hour <= last_hour"
+    usable = "all_measured AND warm_hour <= last_hour"
     return series.selectExpr(
         *SERIES,
         f"IF({usable}, warm_hour, NULL) AS first_hour",
@@ -67,29 +56,23 @@ class Design:
     blocks: Blocks
 
     @classmethod
-    def of_observations(
+    def of_readings(
         cls,
-        observations: DataFrame,
+        readings: DataFrame,
         calendar: Calendar,
         config: Config,
         positions: Positions | None = None,
+        leads: Sequence[int] = (),
     ) -> Design:
-        """The design of landed readings, cut into train, val and test or at `positions`."""
-        rows = completed_features(observations, calendar, config.features, MODEL_INPUTS)
-        spans = completed_spans(observations, calendar, config.features)
+        """The design of completed readings, cut into train, val and test or at `positions`."""
+        rows = completed_features(readings, calendar, config.features, leads=leads)
+        spans = completed_spans(readings, calendar, config.features)
         return cls.of_features(rows, spans, config, calendar.blocks, positions)
 
     @classmethod
-    def of_hourly(
-        cls,
-        hourly: DataFrame,
-        config: Config,
-        blocks: Blocks = DEFAULT_BLOCKS,
-        gap_free: bool = False,
-    ) -> Design:
+    def of_hourly(cls, hourly: DataFrame, config: Config, blocks: Blocks = DEFAULT_BLOCKS) -> Design:
         """The design of one row per series and hour, taken as it is: nothing is filled."""
-        inputs = hourly.select(*SERIES_HOUR, *MODEL_INPUTS)
-        rows = add_features(inputs, config.features, blocks, gap_free)
+        rows = add_features(hourly.selectExpr(*SERIES_HOUR, *MODEL_INPUTS), config.features, blocks)
         return cls.of_features(rows, row_spans(rows, is_complete(config.features)), config, blocks)
 
     @classmethod
@@ -125,7 +108,7 @@ class Design:
 
     def train_rows(self) -> DataFrame:
         """The rows before the first cut."""
-        return self.rows.where(self.timeline.before_cut[0])
+        return self.rows.where(self.timeline.before(0))
 
     def train_moments(self) -> Moments | None:
         """The summary of features, target and dummies over the train rows, if there are any."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from hourline.functions import metrics
 from hourline.functions.values import reaches
-from hourline.operators.blocks import DEFAULT_BLOCKS, Blocks, with_neighbours
+from hourline.operators.blocks import DEFAULT_BLOCKS, Blocks, with_previous
 from hourline.operators.frames import aggregate
 from hourline.schema import FORECAST_SERIES, TARGET
 
@@ -29,8 +29,8 @@ def with_persistence(
     rows: DataFrame, keys: Sequence[str] = FORECAST_SERIES, blocks: Blocks = DEFAULT_BLOCKS
 ) -> DataFrame:
     """Add the naive forecast `baseline`: the series' previous PM2.5, or the first row's own."""
-    linked = with_neighbours(rows, keys, [TARGET], ["before"], blocks)
-    return linked.selectExpr(*rows.columns, f"coalesce({TARGET}_before, {TARGET}) AS baseline")
+    linked = with_previous(rows, keys, TARGET, blocks)
+    return linked.selectExpr(*rows.columns, f"coalesce(previous, {TARGET}) AS baseline")
 
 
 def tally(pairs: DataFrame, threshold: float) -> DataFrame:

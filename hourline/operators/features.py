@@ -5,16 +5,19 @@ No feature reads the PM2.5 of its own hour or a later one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from hourline.config import FeatureConfig
 from hourline.functions.features import calendar_features, weather_features
-from hourline.operators.blocks import DEFAULT_BLOCKS, Blocks
+from hourline.operators.blocks import DEFAULT_BLOCKS, Blocks, Columns, timestamps
+from hourline.operators.calendar import Calendar
+from hourline.operators.filling import Span, interpolated, map_calendar
 from hourline.operators.frames import named
-from hourline.schema import SERIES, TARGET, WEATHER_VARIABLES
+from hourline.schema import SERIES, SERIES_HOUR, TARGET, VARIABLES, WEATHER_VARIABLES, doubles
 
 # A direction in degrees jumps from 360 to 0, so it enters only through `wind_u` and `wind_v`.
 MEASURED_FEATURES = tuple(name for name in WEATHER_VARIABLES if name != "wind_direction_10m")
@@ -26,6 +29,11 @@ def lag_name(hours: int) -> str:
     return f"pm25_lag_{hours}"
 
 
+def lead_name(hours: int) -> str:
+    """The label that holds PM2.5 so many hours later. It is never a feature."""
+    return f"pm25_lead_{hours}"
+
+
 def nearest_lag(config: FeatureConfig) -> str:
     """The feature that holds the most recent PM2.5."""
     return lag_name(config.lag_hours[0])
@@ -63,6 +71,12 @@ def feature_names(config: FeatureConfig) -> tuple[str, ...]:
     return tuple(name for group in feature_groups(config).values() for name in group)
 
 
+def memory_names(config: FeatureConfig) -> tuple[str, ...]:
+    """The names of the features that read earlier hours."""
+    groups = feature_groups(config)
+    return (*groups["pressure"], *groups["lags"], *groups["deltas"], *groups["rolling"])
+
+
 def warm_up_hours(config: FeatureConfig) -> int:
     """How many hours a gap-free series runs before all of its features have a value."""
     return max(*config.lag_hours, *PRESSURE_LAGS.values())
@@ -86,76 +100,121 @@ def is_complete(config: FeatureConfig) -> str:
     return " AND ".join(f"{name} IS NOT NULL" for name in decisive)
 
 
-def hours_earlier(
-    column: str, hours: int, keys: Sequence[str], blocks: Blocks, gap_free: bool = False
-) -> str:
-    """Expression over `Blocks.overlap` rows: the column exactly so many hours before, or null."""
-    if gap_free:
-        return f"lag({column}, {hours}) {blocks.window(keys, 'ts')}"
-    frame = f"RANGE BETWEEN {hours} PRECEDING AND {hours} PRECEDING"
-    return f"max({column}) {blocks.window(keys, 'hour', frame)}"
-
+def add_memory(
+    hourly: DataFrame, config: FeatureConfig, blocks: Blocks = DEFAULT_BLOCKS
+) -> DataFrame:
+    """The keys and variables of one row per series and hour, with the features of earlier hours.
 
-def preceding_hours(hours: int, keys: Sequence[str], blocks: Blocks, gap_free: bool = False) -> str:
-    """`OVER` clause for `Blocks.overlap` rows: the hours before the row, without its own."""
-    order, unit = ("ts", "ROWS") if gap_free else ("hour", "RANGE")
-    return blocks.window(keys, order, f"{unit} BETWEEN {hours} PRECEDING AND 1 PRECEDING")
+    Nothing is filled: an absent hour gives a null lag, and trailing statistics skip it.
+    """
+    variables = _variables_of(hourly)
+    return blocks.map(
+        blocks.overlap(hourly, back=look_back_hours(config)),
+        SERIES,
+        ["own", *variables],
+        lambda block: _remember(block, config),
+        _memory_schema(variables, config),
+    )
 
 
-def with_lags(
-    hourly: DataFrame,
-    lag_hours: Sequence[int],
-    blocks: Blocks = DEFAULT_BLOCKS,
-    keys: Sequence[str] = SERIES,
+def add_features(
+    hourly: DataFrame, config: FeatureConfig, blocks: Blocks = DEFAULT_BLOCKS
 ) -> DataFrame:
-    """Add the `hour` number and just the PM2.5 lags to series that may have gaps."""
-    lags = {lag_name(hours): hours_earlier(TARGET, hours, keys, blocks) for hours in lag_hours}
-    overlapped = blocks.overlap(hourly, back=max(lag_hours))
-    return overlapped.selectExpr("*", *named(lags)).where("own").drop("own", "block")
+    """The keys, the air variables and all features of one row per series and hour."""
+    return _with_row_features(add_memory(hourly, config, blocks), _variables_of(hourly), config)
 
 
-def with_memory(
-    overlapped: DataFrame,
+def completed_features(
+    readings: DataFrame,
+    calendar: Calendar,
     config: FeatureConfig,
-    blocks: Blocks,
-    gap_free: bool = False,
-    keys: Sequence[str] = SERIES,
+    series: DataFrame | None = None,
+    leads: Sequence[int] = (),
 ) -> DataFrame:
-    """Add lags, their changes and trailing statistics to rows of `Blocks.overlap`.
+    """`add_features` of the interpolated series, done in the same shuffle as the filling.
 
-    They all share one sort and one window. Hours are counted on the clock; for `gap_free`
-    series, counting rows gives the same result more cheaply.
+    For each of `leads` it adds a label. For `series`, see `map_calendar`.
     """
-    windowed = {
-        name: hours_earlier("surface_pressure", hours, keys, blocks, gap_free)
-        for name, hours in PRESSURE_LAGS.items()
+    variables = _variables_of(readings)
+    back, ahead = look_back_hours(config), max(leads, default=0)
+
+    def fill_and_remember(block: Columns, span: Span) -> Columns:
+        hours = span.hours(back, ahead)
+        filled = {name: interpolated(block, name, hours) for name in variables}
+        own = (span.from_hour <= hours) & (hours <= span.to_hour)
+        return _remember({"hour": hours, "own": own, **filled}, config, leads)
+
+    carried = [*variables, *map(lead_name, leads)]
+    schema = _memory_schema(carried, config)
+    remembered = map_calendar(
+        readings, calendar, variables, fill_and_remember, schema, series, back, ahead
+    )
+    return _with_row_features(remembered, carried, config)
+
+
+def with_lags(
+    hourly: DataFrame, lag_hours: Sequence[int], blocks: Blocks = DEFAULT_BLOCKS
+) -> DataFrame:
+    """Add the `hour` number and just the PM2.5 lags, in one window, to series with gaps."""
+    lags = {
+        lag_name(hours): f"max({TARGET}) "
+        + blocks.window(SERIES, "hour", f"RANGE BETWEEN {hours} PRECEDING AND {hours} PRECEDING")
+        for hours in lag_hours
     }
-    for hours in config.lag_hours:
-        windowed[lag_name(hours)] = hours_earlier(TARGET, hours, keys, blocks, gap_free)
-    for hours in config.rolling_hours:
-        trailing = preceding_hours(hours, keys, blocks, gap_free)
-        windowed[rolling_name("mean", hours)] = f"avg({TARGET}) {trailing}"
-        windowed[rolling_name("std", hours)] = f"coalesce(stddev_samp({TARGET}) {trailing}, 0D)"
-    changes = {"pressure_delta": " - ".join(PRESSURE_LAGS)}
+    overlapped = blocks.overlap(hourly, back=max(lag_hours))
+    return overlapped.selectExpr("*", *named(lags)).where("own").drop("own", "block")
+
+
+def pm25_memory(earlier: Callable[[int], np.ndarray], config: FeatureConfig) -> Columns:
+    """Lags, their changes and trailing statistics, given PM2.5 any number of hours earlier."""
+    memory = {lag_name(hours): earlier(hours) for hours in config.lag_hours}
     for nearer, farther in pairwise(config.lag_hours):
-        changes[delta_name(nearer, farther)] = f"{lag_name(nearer)} - {lag_name(farther)}"
-    return overlapped.selectExpr("*", *named(windowed)).selectExpr("*", *named(changes))
+        memory[delta_name(nearer, farther)] = memory[lag_name(nearer)] - memory[lag_name(farther)]
+    recent = np.array([earlier(1 + step) for step in range(max(config.rolling_hours, default=0))])
+    present = ~np.isnan(recent)
+    for hours in config.rolling_hours:
+        values, counted = recent[:hours], present[:hours]
+        count = counted.sum(axis=0)
+        mean = values.sum(axis=0, where=counted) / np.where(count > 0, count, np.nan)
+        spread = np.square(values - mean).sum(axis=0, where=counted)
+        memory[rolling_name("mean", hours)] = mean
+        memory[rolling_name("std", hours)] = np.sqrt(spread / np.maximum(count - 1, 1))
+    return memory
 
 
-def with_row_features(rows: DataFrame) -> DataFrame:
-    """Add the calendar and weather features."""
-    return rows.selectExpr("*", *named(calendar_features()), *named(weather_features()))
+def _remember(block: Columns, config: FeatureConfig, leads: Sequence[int] = ()) -> Columns:
+    """The block's own rows, with the features and labels that read other hours."""
+    back, ahead = look_back_hours(config), max(leads, default=0)
+    places = block["hour"] - block["hour"][:1] + back
+    own_places = places[block["own"]]
 
+    def past_of(name: str) -> Callable[[int], np.ndarray]:
+        by_hour = np.full(places.max(initial=0) + ahead + 1, np.nan)
+        by_hour[places] = block[name]
+        return lambda hours: by_hour[own_places - hours]
 
-def add_features(
-    hourly: DataFrame,
-    config: FeatureConfig,
-    blocks: Blocks = DEFAULT_BLOCKS,
-    gap_free: bool = False,
-    keys: Sequence[str] = SERIES,
-) -> DataFrame:
-    """Turn one row per series and hour into its other columns followed by all features."""
-    kept = [name for name in hourly.columns if name not in WEATHER_VARIABLES]
-    overlapped = blocks.overlap(hourly, back=look_back_hours(config))
-    remembered = with_memory(overlapped, config, blocks, gap_free, keys).where("own")
-    return with_row_features(remembered).selectExpr(*kept, *feature_names(config))
+    pm25, pressure = past_of(TARGET), past_of("surface_pressure")
+    rows = {name: values[block["own"]] for name, values in block.items()}
+    rows.update({name: pressure(hours) for name, hours in PRESSURE_LAGS.items()})
+    rows.update({lead_name(hours): pm25(-hours) for hours in leads})
+    rows.update(ts=timestamps(rows["hour"]), pressure_delta=pressure(1) - pressure(2))
+    return rows | pm25_memory(pm25, config)
+
+
+def _variables_of(rows: DataFrame) -> list[str]:
+    return [name for name in VARIABLES if name in rows.columns]
+
+
+def _memory_schema(carried: Sequence[str], config: FeatureConfig) -> str:
+    return f"ts timestamp_ntz, {doubles([*carried, *memory_names(config)])}"
+
+
+def _with_row_features(rows: DataFrame, carried: Sequence[str], config: FeatureConfig) -> DataFrame:
+    return rows.selectExpr(
+        *SERIES_HOUR,
+        *(name for name in carried if name not in WEATHER_VARIABLES),
+        *MEASURED_FEATURES,
+        *named(calendar_features()),
+        *named(weather_features()),
+        *memory_names(config),
+    )

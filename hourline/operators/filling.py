@@ -1,169 +1,212 @@
 """Put series on a gap-free hourly grid and fill their holes.
 
-The input has at most one row per series and whole-hour `ts`. Missing hours are not joined in:
-each row generates the absent hours before it, so only measured rows are shuffled.
+The input has at most one row per series and whole-hour `ts`. The calendar is not joined in hour
+by hour: each block lays out its own hours, so only measured rows are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from hourline.functions.clock import hour_number, hour_start
-from hourline.functions.values import on_line
-from hourline.operators.blocks import Blocks, nearest_outside, with_neighbours
-from hourline.operators.calendar import ON_CALENDAR, Calendar
-from hourline.schema import SERIES, VARIABLES
+from hourline.functions.clock import hour_start
+from hourline.operators.blocks import DEFAULT_BLOCKS, Blocks, Columns, nearest_outside, timestamps
+from hourline.operators.calendar import Calendar
+from hourline.schema import SERIES, VARIABLES, doubles
 
-_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+
+class Span(NamedTuple):
+    """A series' calendar, and the hours of it that one block is to produce."""
+
+    first_hour: int
+    last_hour: int
+    from_hour: int
+    to_hour: int
+
+    def hours(self, back: int = 0, ahead: int = 0) -> np.ndarray:
+        """The block's hours, and as many of those around them as the calendar has."""
+        first = max(self.from_hour - back, self.first_hour)
+        return np.arange(first, min(self.to_hour + ahead, self.last_hour) + 1)
 
 
 def interpolate(
     readings: DataFrame,
     calendar: Calendar,
     columns: Sequence[str] = VARIABLES,
-    keys: Sequence[str] = SERIES,
     series: DataFrame | None = None,
 ) -> DataFrame:
     """Every calendar hour of every series, with holes filled on a straight line in time.
 
     Hours before a column's first value or after its last one copy that value. `observed` says
-    whether the hour had a row. If some series have no rows at all, `series` lists them all.
+    whether the hour had a row. For `series`, see `map_calendar`.
     """
-    return _bracket_calendar(readings, calendar, keys, columns, series).selectExpr(
-        *keys, "ts", *(f"{interpolated(name)} AS {name}" for name in columns), "observed"
-    )
+
+    def fill(block: Columns, span: Span) -> Columns:
+        hours = span.hours()
+        filled = {name: interpolated(block, name, hours) for name in columns}
+        return {"ts": timestamps(hours), **filled, "observed": np.isin(hours, block["hour"])}
+
+    schema = f"ts timestamp_ntz, {doubles(columns)}, observed boolean"
+    return map_calendar(readings, calendar, columns, fill, schema, series)
 
 
 def carry(
     readings: DataFrame,
     calendar: Calendar,
     columns: Sequence[str] = VARIABLES,
-    keys: Sequence[str] = SERIES,
-    sides: Sequence[str] = ("before", "after"),
+    forward: bool = True,
+    backward: bool = True,
 ) -> DataFrame:
-    """Every calendar hour of every series, with holes filled by the nearest value.
+    """Every calendar hour of every series, with values carried forward, and else back.
 
-    The sides are tried in order: `before` carries values forward, `after` carries them back.
-    `<column>_age_hours` is how long ago the value was measured, negative if carried back.
+    `<column>_age_hours` is how long ago the value was measured, negative if it was carried back.
     """
 
-    def first_of(name: str, suffix: str = "") -> str:
-        return f"coalesce({', '.join(f'{name}_{side}{suffix}' for side in sides)})"
+    def fill(block: Columns, span: Span) -> Columns:
+        hours = span.hours()
+        filled = {"ts": timestamps(hours)}
+        for name in columns:
+            at, values = known(block, name)
+            source = np.searchsorted(at, hours, side="right") - 1
+            if not forward:
+                source[~np.isin(hours, at)] = -1
+            if backward:
+                source = np.where(source < 0, np.searchsorted(at, hours), source)
+            # A source before the first value or after the last one lands on the appended NaN.
+            filled[name] = np.append(values, np.nan)[source]
+            filled[f"{name}_age_hours"] = hours - np.append(at, np.nan)[source]
+        return filled
+
+    ages = ", ".join(f"{name}_age_hours bigint" for name in columns)
+    schema = f"ts timestamp_ntz, {doubles(columns)}, {ages}"
+    return map_calendar(readings, calendar, columns, fill, schema)
+
+
+def gaps(readings: DataFrame, calendar: Calendar, columns: Sequence[str] = VARIABLES) -> DataFrame:
+    """One row per series, column and maximal run of calendar hours without a value."""
 
-    return _bracket_calendar(readings, calendar, keys, columns).selectExpr(
-        *keys,
-        "ts",
-        *(f"{first_of(name)} AS {name}" for name in columns),
-        *(f"hour - {first_of(name, '_hour')} AS {name}_age_hours" for name in columns),
+    def find(block: Columns, span: Span) -> Columns:
+        found = []
+        for name in columns:
+            posts = np.r_[span.first_hour - 1, known(block, name)[0], span.last_hour + 1]
+            first, last = posts[:-1] + 1, posts[1:] - 1
+            begins_here = (first <= last) & (span.from_hour <= first) & (first <= span.to_hour)
+            found.append((np.full(begins_here.sum(), name), first[begins_here], last[begins_here]))
+        variable, first, last = map(np.concatenate, zip(*found))
+        ends = {"leads": first == span.first_hour, "trails": last == span.last_hour}
+        return {"variable": variable, "opening": first, "closing": last, **ends}
+
+    schema = "variable string, opening bigint, closing bigint, leads boolean, trails boolean"
+    return map_calendar(readings, calendar, columns, find, schema).selectExpr(
+        *SERIES,
+        "variable",
+        f"{hour_start('opening')} AS gap_start",
+        f"{hour_start('closing')} AS gap_end",
+        "closing - opening + 1 AS n_hours",
+        "IF(leads, IF(trails, 'whole', 'leading'), IF(trails, 'trailing', 'inner')) AS kind",
     )
 
 
-def gaps(
-    readings: DataFrame,
-    calendar: Calendar,
-    columns: Sequence[str] = VARIABLES,
-    keys: Sequence[str] = SERIES,
+def hold_out_errors(
+    readings: DataFrame, columns: Sequence[str] = VARIABLES, blocks: Blocks = DEFAULT_BLOCKS
 ) -> DataFrame:
-    """One row per series, column and maximal run of calendar hours without a value."""
-    # A row with every value, just past the calendar, closes the gaps that are still open.
-    closing = calendar.attach(readings.select(*keys).distinct()).selectExpr(
-        "*", f"{hour_start('last_hour + 1')} AS ts", *(f"0D AS {name}" for name in columns)
-    )
-    inside = calendar.attach(readings.select(*keys, "ts", *columns)).where(ON_CALENDAR)
-    linked = with_neighbours(inside.unionByName(closing), keys, columns, ["before"], calendar.blocks)
-    openings = ", ".join(
-        f"IF({name} IS NULL, hour, coalesce({name}_before_hour + 1, first_hour))"
-        for name in columns
-    )
-    names = ", ".join(f"'{name}'" for name in columns)
-    return (
-        linked.selectExpr("*", f"posexplode(array({openings})) AS (column_no, opening)")
-        .where("opening < hour")
-        .selectExpr(
-            *keys,
-            f"array({names})[column_no] AS variable",
-            f"{hour_start('opening')} AS gap_start",
-            f"{hour_start('hour - 1')} AS gap_end",
-            "hour - opening AS n_hours",
-            """CASE WHEN opening = first_hour AND hour > last_hour THEN 'whole'
-                    WHEN opening = first_hour THEN 'leading'
-                    WHEN hour > last_hour THEN 'trailing'
-                    ELSE 'inner' END AS kind""",
-        )
-    )
+    """Hide each value that has neighbours on both sides, and estimate it from them.
 
+    One row per block and column, with the count and the summed absolute and squared errors of
+    the `linear` and the `carry` estimate. No calendar applies.
+    """
+    sums = ("absolute_linear", "squared_linear", "absolute_carry", "squared_carry")
 
-def interpolated(name: str) -> str:
-    """Expression for a column's filled value in a row of `bracket_hours`."""
-    before, after = f"{name}_before", f"{name}_after"
-    line = on_line("hour", f"{before}_hour", before, f"{after}_hour", after)
-    return f"IF({before}_hour < {after}_hour, {line}, coalesce({before}, {after}))"
+    def measure(block: Columns) -> Columns:
+        rows = []
+        for name in columns:
+            at, values = known(block, name)
+            hidden = 1 + np.flatnonzero(block["own"][~np.isnan(block[name])][1:-1])
+            before, after = hidden - 1, hidden + 1
+            share = (at[hidden] - at[before]) / (at[after] - at[before])
+            carried = values[before] - values[hidden]
+            linear = carried + (values[after] - values[before]) * share
+            totals = (abs(linear).sum(), linear @ linear, abs(carried).sum(), carried @ carried)
+            rows.append((name, len(hidden), *totals))
+        return dict(zip(("variable", "n_tested", *sums), map(np.array, zip(*rows))))
 
+    inside = blocks.overlap(readings.selectExpr(*SERIES, "ts", *columns)).drop("ts")
+    outside = nearest_outside(inside, SERIES, "hour", columns).selectExpr("*", "false AS own")
+    schema = f"variable string, n_tested bigint, {doubles(sums)}"
+    return blocks.map(inside.unionByName(outside), SERIES, ["own", *columns], measure, schema)
 
-def bracket_hours(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], blocks: Blocks
-) -> DataFrame:
-    """One row per hour of each block, with every column's nearest value on either side.
 
-    `rows` carry `block`, `hour`, and the range `first_hour` to `last_hour` to generate. Rows
-    outside that range only lend their values, and no hour after a block's last row is
-    generated. For a column `x` the result has `x_before` and `x_after` with `x_before_hour`
-    and `x_after_hour`; an hour with a value of its own is its own neighbour on both sides.
-    """
-    partition = blocks.partition(keys)
-    backwards = blocks.window(keys, "hour DESC", _SO_FAR)
-    looked_ahead = rows.selectExpr(
-        *partition,
-        "hour AS row_hour",
-        f"greatest(lead(hour) {blocks.window(keys, 'hour DESC')} + 1, first_hour) AS opening",
-        "least(hour, last_hour) AS closing",
-        *(f"last({c}, true) {backwards} AS {c}_after" for c in columns),
-        *(f"min(IF({c} IS NULL, NULL, hour)) {backwards} AS {c}_after_hour" for c in columns),
-    )
-    grid = (
-        looked_ahead.where("opening <= closing")
-        .selectExpr("*", "explode(sequence(opening, closing)) AS hour")
-        .selectExpr("*", f"{hour_start('hour')} AS ts", "hour = row_hour AS observed")
-    )
-    forwards = blocks.window(keys, "ts", _SO_FAR)
-    looked_back = []
-    for name in columns:
-        measured = f"{name}_after_hour = hour"
-        looked_back += [
-            f"last(IF({measured}, {name}_after, NULL), true) {forwards} AS {name}_before",
-            f"max(IF({measured}, hour, NULL)) {forwards} AS {name}_before_hour",
-        ]
-    return grid.selectExpr("* EXCEPT (row_hour, opening, closing)", *looked_back)
-
-
-def _bracket_calendar(
+def known(block: Columns, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hours at which a column has a value, and those values."""
+    present = ~np.isnan(block[name])
+    return block["hour"][present], block[name][present]
+
+
+def interpolated(block: Columns, name: str, hours: np.ndarray) -> np.ndarray:
+    """A column's filled values at the given hours; all NaN if it has no value at all."""
+    at, values = known(block, name)
+    return np.interp(hours, at, values) if len(at) else np.full(len(hours), np.nan)
+
+
+def map_calendar(
     readings: DataFrame,
     calendar: Calendar,
-    keys: Sequence[str],
     columns: Sequence[str],
+    compute: Callable[[Columns, Span], Columns],
+    schema: str,
     series: DataFrame | None = None,
+    back: int = 0,
+    ahead: int = 0,
 ) -> DataFrame:
+    """`Blocks.map` over every block of every series' calendar, also those without readings.
+
+    A block gets all it needs to fill its own hours and so many before and after them; readings
+    off the calendar play no part. By default the series are those of the readings. `series` can
+    name more, and can narrow each to the hours from its `from_hour` through its `to_hour`.
+    """
     blocks = calendar.blocks
-    series = readings if series is None else series
-    span = ("first_hour", "last_hour")
+    first, last = blocks.number("first_hour"), blocks.number("last_hour")
     inside = (
-        calendar.attach(readings.selectExpr(*keys, f"{hour_number('ts')} AS hour", *columns))
-        .where("hour BETWEEN first_hour AND last_hour")
-        .selectExpr("*", f"{blocks.number('hour')} AS block")
+        blocks.overlap(calendar.attach(readings), back, ahead)
+        .where(f"hour BETWEEN first_hour AND last_hour AND block BETWEEN {first} AND {last}")
+        .selectExpr(*SERIES, "block", "hour", *columns)
     )
-    # An empty row past the calendar's end makes each block generate all of its hours.
+    spans = _span_rows(readings if series is None else series, calendar)
+    rows = inside.unionByName(spans, allowMissingColumns=True)
+    if blocks.hours:
+        # A neighbour has its copies already, and needs the nearest value beyond them.
+        before = f"hour < (block + 1) * {blocks.hours} - {back}"
+        after = f"hour >= block * {blocks.hours} + {ahead}"
+        outside = nearest_outside(rows, SERIES, "hour", columns, before, after)
+        rows = rows.unionByName(outside, allowMissingColumns=True)
+
+    def on_block(block: Columns) -> Columns:
+        return compute(block, Span(*(int(block[name][-1]) for name in Span._fields)))
+
+    return blocks.map(rows, SERIES, [*Span._fields, *columns], on_block, schema)
+
+
+def _span_rows(series: DataFrame, calendar: Calendar) -> DataFrame:
+    """One row per block with its `Span`. It lies past the calendar, so it sorts last."""
+    blocks = calendar.blocks
+    narrowing = ("from_hour", "to_hour") if "from_hour" in series.columns else ()
+    limits = [("first_hour", "last_hour")]
+    if narrowing:
+        limits.append(narrowing)
+    if blocks.hours:
+        limits.append((f"block * {blocks.hours}", f"(block + 1) * {blocks.hours} - 1"))
+    starts, ends = zip(*limits)
     numbers = f"sequence({blocks.number('first_hour')}, {blocks.number('last_hour')})"
-    closing = calendar.attach(series.select(*keys).distinct()).selectExpr(
-        "*", "last_hour + 1 AS hour", f"explode({numbers}) AS block"
+    listed = calendar.attach(series.selectExpr(*SERIES, *narrowing).distinct())
+    return listed.selectExpr("*", f"explode({numbers}) AS block").selectExpr(
+        *SERIES,
+        "block",
+        "last_hour + 1 AS hour",
+        "first_hour",
+        "last_hour",
+        f"array_max(array({', '.join(starts)})) AS from_hour",
+        f"array_min(array({', '.join(ends)})) AS to_hour",
     )
-    rows = inside.unionByName(closing, allowMissingColumns=True)
-    if blocks.hours:
-        outside = calendar.attach(nearest_outside(rows, keys, "hour", columns))
-        rows = rows.unionByName(outside).selectExpr(
-            f"* EXCEPT ({', '.join(span)})",
-            f"greatest(first_hour, block * {blocks.hours}) AS first_hour",
-            f"least(last_hour, (block + 1) * {blocks.hours} - 1) AS last_hour",
-        )
-    return bracket_hours(rows, keys, columns, blocks)

@@ -34,7 +34,7 @@ def find_runs(
     }
     along = blocks.window(keys, "ts")
     linked = (
-        blocks.assign(rows)
+        blocks.overlap(rows)
         .selectExpr("*", f"{condition} AS holds")
         .selectExpr(
             "*",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -16,56 +16,60 @@ from pyspark.sql import DataFrame
 
 from hourline.functions.clock import hour_number, hour_start
 from hourline.functions.values import text
-from hourline.operators.frames import aggregate
+from hourline.operators.frames import aggregate, fetch_if_small
 from hourline.operators.ranking import Buckets, values_at
 from hourline.schema import SERIES
-from hourline.workspace import concurrently
+from hourline.workspace import stage
 
 SPLITS = ("train", "val", "test")
 
-# Up to this rank a site is found by a top-k; beyond it by distributed selection.
-TOP_K_SITES = 100_000
-
 Positions = Callable[[int], Sequence[int]]
 
 
+class RowKey(NamedTuple):
+    """A row's place in time order."""
+
+    hour: int
+    city: str
+    site_id: int
+
+
 @dataclass(frozen=True)
 class Timeline:
-    """Where the cuts fall. `before_cut` holds one condition per cut, true for earlier rows."""
+    """Where the cuts fall: the key of the row at each position, or None past the last row."""
 
     n_rows: int
     cities: tuple[str, ...]
     positions: tuple[int, ...]
-    before_cut: tuple[str, ...]
+    cuts: tuple[RowKey | None, ...]
 
     @classmethod
     def of(cls, spans: DataFrame, positions: Positions) -> Timeline:
         """Place cuts at the positions that `positions` gives for the number of rows.
 
         A span stands for one row of a series per hour from `first_hour` through `last_hour`.
-        One with null hours has no rows and only puts its city on the list. What is collected
-        grows with the cities and the period, never with the number of sites.
+        One with null hours has no rows and only puts its city on the list.
         """
-        spans = spans.persist()
-        try:
-            steps = _count_steps(spans)
-            counts = _HourCounts(steps.dropna().astype({"hour": "int64"}))
-            places = tuple(positions(counts.n_rows))
-            cuts = concurrently(
-                spans.sparkSession, *(partial(_cut_at, spans, counts, place) for place in places)
-            )
-            return cls(counts.n_rows, tuple(sorted(set(steps["city"]))), places, tuple(cuts))
-        finally:
-            spans.unpersist()
-
-    def segment(self, labels: Sequence[str]) -> str:
+        counts = _HourCounts(spans)
+        places = tuple(positions(counts.n_rows))
+        return cls(counts.n_rows, counts.cities, places, tuple(map(counts.key_at, places)))
+
+    def before(self, cut: int, ts: str = "ts") -> str:
+        """Condition: the series' row at `ts` comes before the cut with this number."""
+        if self.cuts[cut] is None:
+            return "true"
+        hour, city, site_id = self.cuts[cut]
+        earlier_series = f"city < {text(city)} OR city = {text(city)} AND site_id < {site_id}L"
+        return f"({ts} < {hour_start(hour)} OR {ts} = {hour_start(hour)} AND ({earlier_series}))"
+
+    def segment(self, labels: Sequence[str], ts: str = "ts") -> str:
         """Expression that gives each row the label, an expression too, of its segment."""
-        cases = " ".join(f"WHEN {cut} THEN {label}" for cut, label in zip(self.before_cut, labels))
-        return f"CASE {cases} ELSE {labels[len(self.before_cut)]} END"
+        cases = (f"WHEN {self.before(cut, ts)} THEN {labels[cut]}" for cut in range(len(self.cuts)))
+        return f"CASE {' '.join(cases)} ELSE {labels[len(self.cuts)]} END"
 
-    def split(self) -> str:
+    def split(self, ts: str = "ts") -> str:
         """Expression for `train`, `val` or `test` on a timeline with two cuts."""
-        return self.segment([f"'{name}'" for name in SPLITS])
+        return self.segment([f"'{name}'" for name in SPLITS], ts)
 
 
 def split_positions(train_ratio: float, val_ratio: float) -> Positions:
@@ -85,48 +89,51 @@ def chronological_split(rows: DataFrame, train_ratio: float, val_ratio: float) -
     return rows.selectExpr("*", f"{timeline.split()} AS split")
 
 
-def _count_steps(spans: DataFrame) -> pd.DataFrame:
-    """By how much each city's number of rows per hour changes, at the hours where it does."""
-    ends = spans.selectExpr("city", "stack(2, first_hour, 1, last_hour + 1, -1) AS (hour, step)")
-    steps = aggregate(ends, ["city", "hour"], "sum(step) AS step")
-    return steps.where("step <> 0 OR hour IS NULL").toArrow().to_pandas()
-
-
 class _HourCounts:
-    """The number of rows per hour, as a step function."""
-
-    def __init__(self, steps: pd.DataFrame) -> None:
-        level = steps.groupby("hour")["step"].sum().cumsum()
-        self.steps = steps
-        self.hours = level.index.to_numpy()
-        self.per_hour = level.to_numpy()
+    """The number of rows per hour, kept as the steps by which it changes.
+
+    The steps of a few series are fetched as they are. Those of many are summed per city first,
+    which leaves at most one per city and hour, and a site is then selected in Spark.
+    """
+
+    def __init__(self, spans: DataFrame) -> None:
+        ends = spans.selectExpr(*SERIES, "stack(2, first_hour, 1, last_hour + 1, -1) AS (hour, step)")
+        self.series_steps = _net_steps(ends, SERIES)
+        fetched = fetch_if_small(self.series_steps)
+        if fetched is None:
+            self.series_steps = stage(self.series_steps)
+            fetched = _net_steps(self.series_steps, ["city"]).toArrow()
+        self.cities = tuple(sorted(fetched["city"].unique().to_pylist()))
+        self.steps: pd.DataFrame = fetched.drop_null().to_pandas()
+
+        level = self.steps.groupby("hour")["step"].sum().cumsum()
+        self.hours, self.per_hour = level.index.to_numpy(), level.to_numpy()
         self.before = np.append(0, np.cumsum(np.diff(self.hours) * self.per_hour[:-1]))
         self.n_rows = int(self.before[-1])
 
-    def locate(self, position: int) -> tuple[int, str, int]:
-        """The hour and city of the row at a position, and its rank among that city's sites."""
+    def key_at(self, position: int) -> RowKey | None:
+        if position >= self.n_rows:
+            return None
         step = np.searchsorted(self.before, position, side="right") - 1
         hours_on, rank = divmod(position - self.before[step], self.per_hour[step])
         hour = int(self.hours[step] + hours_on)
-        sites = self.steps[self.steps["hour"] <= hour].groupby("city")["step"].sum()
-        reached = sites.cumsum()
-        city = reached.index[reached > rank][0]
-        return hour, city, int(rank - reached[city] + sites[city])
-
-
-def _cut_at(spans: DataFrame, counts: _HourCounts, position: int) -> str:
-    if position >= counts.n_rows:
-        return "true"
-    hour, city, rank = counts.locate(position)
-    earlier = f"city < {text(city)}"
-    if rank:
-        present = spans.where(f"city = {text(city)} AND {hour} BETWEEN first_hour AND last_hour")
-        earlier += f" OR city = {text(city)} AND site_id < {_site_at(present, rank)}L"
-    return f"(ts < {hour_start(hour)} OR ts = {hour_start(hour)} AND ({earlier}))"
-
-
-def _site_at(present: DataFrame, rank: int) -> int:
-    if rank <= TOP_K_SITES:
-        return present.select("site_id").orderBy("site_id").offset(rank).first().site_id
-    buckets = Buckets.of(present, "site_id")
-    return values_at(present, ["city"], "site_id", f"{rank}L", buckets).first().lower
+
+        keys = [name for name in SERIES if name in self.steps]
+        present = self.steps[self.steps["hour"] <= hour].groupby(keys)["step"].sum().reset_index()
+        present["reached"] = present["step"].cumsum()
+        found = present[present["reached"] > rank].iloc[0]
+        if "site_id" in keys:
+            return RowKey(hour, found["city"], int(found["site_id"]))
+        rank_in_city = rank - found["reached"] + found["step"]
+        return RowKey(hour, found["city"], self._site_at(hour, found["city"], rank_in_city))
+
+    def _site_at(self, hour: int, city: str, rank: int) -> int:
+        begun = self.series_steps.where(f"city = {text(city)} AND hour <= {hour}")
+        present = aggregate(begun, SERIES, "sum(step) AS step").where("step > 0")
+        buckets = Buckets.of(begun, "site_id")
+        return values_at(present, ["city"], "site_id", f"{rank}L", buckets).first().lower
+
+
+def _net_steps(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    summed = aggregate(steps, [*keys, "hour"], "sum(step) AS step")
+    return summed.where("step <> 0 OR hour IS NULL")

@@ -11,25 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from hourline.config import DEFAULTS, Config
 from hourline.models.linear import INTERCEPT, scalers_of
 from hourline.models.scaler import Scaler
+from hourline.operators.calendar import Calendar
 from hourline.operators.design import Design
 from hourline.operators.encoding import dummy, dummy_names
 from hourline.operators.frames import local_table
 from hourline.operators.moments import Moments
-from hourline.operators.timeline import Positions
-from hourline.schema import SERIES_HOUR, SERIES_HOUR_SCHEMA, TARGET, doubles
+from hourline.operators.versions import current_readings
+from hourline.schema import MODEL_INPUTS, SERIES_HOUR, SERIES_HOUR_SCHEMA, TARGET, doubles
 from hourline.sources.model_store import load_scaler, save_scaler
 from hourline.sources.tables import read_calendar, read_table
-from hourline.workspace import concurrently, output_folder
+from hourline.workspace import concurrently, output_folder, stage
 
 SCALER_FOLDERS = {"features": "feature_scaler", "target": "target_scaler"}
 
 
-def read_design(
-    spark: SparkSession, data_dir: str, config: Config, positions: Positions | None = None
-) -> Design:
+def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Calendar]:
+    """The current readings of the model's variables, stored for several passes, and the calendar."""
+    current = current_readings(read_table(spark, data_dir, "observations"), MODEL_INPUTS)
+    return concurrently(spark, lambda: stage(current), lambda: read_calendar(spark, data_dir))
+
+
+def read_design(spark: SparkSession, data_dir: str, config: Config) -> Design:
     """The design of the landed readings."""
-    observations = read_table(spark, data_dir, "observations")
-    return Design.of_observations(observations, read_calendar(spark, data_dir), config, positions)
+    return Design.of_readings(*read_inputs(spark, data_dir), config)
 
 
 def preprocess_design(

@@ -20,22 +20,23 @@ from hourline.functions.values import number
 from hourline.models.descent import descend
 from hourline.models.linear import fit_ridge, persistence_rmse
 from hourline.models.per_series import fit_per_series, predict_per_series
-from hourline.operators.design import completed_features
+from hourline.operators.design import Design
 from hourline.operators.encoding import dummy_names
 from hourline.operators.features import (
+    completed_features,
     feature_groups,
     feature_names,
     is_complete,
+    lead_name,
     nearest_lag,
     warm_up_hours,
 )
 from hourline.operators.frames import aggregate, local_table
 from hourline.operators.moments import Moments, collect_moments, pooled
-from hourline.plans.design import read_design
+from hourline.plans.design import read_design, read_inputs
 from hourline.plans.training import MODEL
-from hourline.schema import MODEL_INPUTS, SERIES, TARGET, doubles
+from hourline.schema import SERIES, TARGET, doubles
 from hourline.sources.model_store import save_model
-from hourline.sources.tables import read_calendar, read_table
 from hourline.workspace import output_folder, write_table
 
 SERIES_MODELS = "series_models"
@@ -91,10 +92,9 @@ def ridge_per_site(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: Config = DEFAULTS
 ) -> DataFrame:
     """Train, save and test a separate model for every series, each on its own split in time."""
-    calendar = read_calendar(spark, data_dir)
-    observations = read_table(spark, data_dir, "observations")
+    readings, calendar = read_inputs(spark, data_dir)
     features = feature_names(config.features)
-    rows = completed_features(observations, calendar, config.features, MODEL_INPUTS)
+    rows = completed_features(readings, calendar, config.features)
     rows = calendar.attach(rows.where(is_complete(config.features)))
 
     # A completed series' complete rows are all of its hours after the warm-up.
@@ -126,8 +126,10 @@ def walk_forward_backtest(
     spark: SparkSession, data_dir: str, config: Config = DEFAULTS, folds: int = 5
 ) -> DataFrame:
     """Retrain as time passes: the later half of the rows is tested in equal, successive parts."""
-    design = read_design(
-        spark, data_dir, config, lambda n: [n * (folds + k) // (2 * folds) for k in range(folds)]
+    design = Design.of_readings(
+        *read_inputs(spark, data_dir),
+        config,
+        positions=lambda n: [n * (folds + k) // (2 * folds) for k in range(folds)],
     )
     part = design.timeline.segment([str(k) for k in range(folds + 1)])
     numbered = design.rows.selectExpr("*", f"{part} AS part")
@@ -187,19 +189,22 @@ def multi_horizon_ridge(
     horizons: Sequence[int] = (1, 3, 6, 12, 24),
 ) -> DataFrame:
     """One model per lead time, each against persistence. No example's label is in another split."""
-    design = read_design(spark, data_dir, config)
-    labels = {hours: f"label_{hours}" for hours in sorted(horizons)}
-
-    along = design.blocks.window(SERIES, "ts")
-    overlapped = design.blocks.overlap(design.split_rows(), back=0, ahead=max(labels) - 1)
-    labelled = overlapped.selectExpr(
-        "*",
-        *(f"lead({TARGET}, {hours - 1}, 0D) {along} AS {label}" for hours, label in labels.items()),
-        " + ".join(f"int(lead(split, {h - 1}) {along} <=> split)" for h in labels) + " AS reach",
+    leads = sorted({hours - 1 for hours in horizons})
+    design = Design.of_readings(*read_inputs(spark, data_dir), config, leads=leads)
+    labels = {lead + 1: lead_name(lead) for lead in leads}
+    in_split = (
+        f"int({lead_name(lead)} IS NOT NULL "
+        f"AND {design.timeline.split(f'ts + INTERVAL {lead} HOURS')} = split)"
+        for lead in leads
     )
     # A row serves the `reach` shortest horizons, so each horizon's examples are a sum of groups.
-    columns = [*design.columns, *labels.values()]
-    groups = collect_moments(labelled.where("own"), ["split", "reach"], columns, design.cities)
+    labelled = design.split_rows().selectExpr("*", f"{' + '.join(in_split)} AS reach")
+    groups = collect_moments(
+        labelled.fillna(0.0, list(labels.values())),
+        ["split", "reach"],
+        [*design.columns, *labels.values()],
+        design.cities,
+    )
     inputs = (*design.features, *dummy_names(design.cities))
 
     def examples(split: str, least_reach: int, label: str) -> Moments | None:

@@ -8,7 +8,7 @@ from hourline.config import DEFAULTS, Config
 from hourline.functions import metrics
 from hourline.functions.values import reaches, reaches_rounded
 from hourline.operators.autocorrelation import autocorrelation
-from hourline.operators.features import lag_name, preceding_hours, with_lags
+from hourline.operators.features import lag_name, with_lags
 from hourline.operators.filling import interpolate
 from hourline.operators.frames import aggregate
 from hourline.operators.ranking import Buckets, running
@@ -27,7 +27,7 @@ def city_unhealthy_share(
     calendar = read_calendar(spark, data_dir)
     readings = current_readings(read_table(spark, data_dir, "observations"), [TARGET])
     filled = calendar.blocks.overlap(interpolate(readings, calendar, [TARGET]), back=24)
-    day_before = preceding_hours(24, SERIES, calendar.blocks, gap_free=True)
+    day_before = calendar.blocks.window(SERIES, "hour", "ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING")
     trailing = f"IF(count({TARGET}) {day_before} = 24, avg({TARGET}) {day_before}, NULL)"
     sites = aggregate(
         filled.selectExpr("*", f"{trailing} AS day_mean").where(f"own AND {TARGET} IS NOT NULL"),

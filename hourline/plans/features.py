@@ -9,9 +9,12 @@ from hourline.functions.clock import hour_number, seconds_between
 from hourline.functions.values import number
 from hourline.operators.as_of import known_readings
 from hourline.operators.calendar import Calendar
-from hourline.operators.design import completed_features
-from hourline.operators.features import add_features, feature_groups, feature_names, look_back_hours
-from hourline.operators.filling import interpolate
+from hourline.operators.features import (
+    add_memory,
+    completed_features,
+    feature_names,
+    look_back_hours,
+)
 from hourline.operators.frames import aggregate
 from hourline.operators.versions import current_readings, hourly_readings
 from hourline.schema import (
@@ -35,8 +38,8 @@ _REPORTED = (TARGET, "pm25_lag_1", "pm25_lag_168", "pm25_roll_mean_24h")
 
 def build_features(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Weather, calendar, pressure, lag and trailing features for every hour of every series."""
-    observations = read_table(spark, data_dir, "observations")
-    return completed_features(observations, read_calendar(spark, data_dir), config.features)
+    readings = current_readings(read_table(spark, data_dir, "observations"))
+    return completed_features(readings, read_calendar(spark, data_dir), config.features)
 
 
 def unfilled_memory_features(
@@ -47,10 +50,9 @@ def unfilled_memory_features(
     An interpolated hour is drawn towards the next measurement, so features built on filled
     series can leak a little of the future. These cannot.
     """
-    readings = current_readings(read_table(spark, data_dir, "observations"))
-    groups = feature_groups(config.features)
-    memory = (name for group in ("pressure", "lags", "deltas", "rolling") for name in groups[group])
-    return add_features(readings, config.features).selectExpr(*SERIES_HOUR, TARGET, *memory)
+    observations = read_table(spark, data_dir, "observations")
+    readings = current_readings(observations, ["surface_pressure", TARGET])
+    return add_memory(readings, config.features).drop("surface_pressure")
 
 
 def known_at_issue_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,7 @@ def refresh_features(
     earlier, arrivals = observations.where(is_earlier), observations.where(f"NOT {is_earlier}")
 
     table = feature_table(spark, output_folder(spark, out_dir), config.features)
-    table.upsert(completed_features(earlier, calendar, config.features), batch=0)
+    table.upsert(completed_features(current_readings(earlier), calendar, config.features), batch=0)
     changes = apply_arrivals(table, observations, arrivals, calendar, config.features, batch=1)
     return changes.select(*SERIES_HOUR, "action", *(c for c in _REPORTED if c in table.columns))
 
@@ -114,8 +116,7 @@ def apply_arrivals(
     refilled = _refilled_hours(readings, arrived, calendar)
     scope = Scope.of_ranges(refilled, SERIES, table.period_hours).widened(ahead=reach)
 
-    filled = scope.widened(back=reach).keep(interpolate(readings, calendar).drop("observed"))
-    rebuilt = scope.keep(add_features(filled, config, calendar.blocks, gap_free=True))
+    rebuilt = completed_features(readings, calendar, config, series=scope.ranges)
     values = f"array({', '.join(table.values)})"
     stored = table.read(scope, before=batch).selectExpr(*SERIES_HOUR, f"{values} AS stored")
     moves = f"coalesce(abs(new - old) > {number(_NOTICEABLE)}, NOT new <=> old)"

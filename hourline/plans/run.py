@@ -121,7 +121,7 @@ def _design_from_responses(
         ingest(read_responses(spark, data_dir), calendar, out_dir)
     else:
         log.info("Resuming from the cache in %s", cache)
-    return Design.of_hourly(stage(read_cache(spark, cache)), config, calendar.blocks, gap_free=True)
+    return Design.of_hourly(stage(read_cache(spark, cache)), config, calendar.blocks)
 
 
 def _test_forecasts(design: Design, model: LinearModel) -> DataFrame:

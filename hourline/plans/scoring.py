@@ -13,15 +13,12 @@ from hourline.functions.values import EPSILON, number, reaches
 from hourline.models.comparison import model_errors
 from hourline.models.linear import INTERCEPT, LinearModel
 from hourline.models.recursive import forecast_days
-from hourline.operators.design import completed_features
 from hourline.operators.encoding import CITY_PREFIX, categories_in
-from hourline.operators.features import feature_names, is_complete
-from hourline.operators.filling import interpolate
+from hourline.operators.features import completed_features, feature_names, is_complete
 from hourline.operators.frames import local_table
 from hourline.operators.model_logs import stopped_curves, strongest_terms
 from hourline.operators.moments import Moments, collect_moments, pooled, total_moments
 from hourline.operators.versions import current_readings
-from hourline.plans.features import build_features
 from hourline.schema import MODEL_INPUTS, SERIES_HOUR, TARGET
 from hourline.sources.model_store import load_model
 from hourline.sources.tables import read_calendar, read_table
@@ -53,11 +50,8 @@ def recursive_day_forecast(
     spark: SparkSession, data_dir: str, config: Config = DEFAULTS, model_dir: str | None = None
 ) -> DataFrame:
     """Forecast each day from its midnight, with the newest model's own predictions as lags."""
-    calendar = read_calendar(spark, data_dir)
-    readings = current_readings(read_table(spark, data_dir, "observations"), MODEL_INPUTS)
-    model = load_model(spark, model_dir or data_dir)
-    filled = interpolate(readings, calendar, MODEL_INPUTS)
-    return forecast_days(filled, model, config.features, calendar.blocks)
+    model, features = _model_and_features(spark, data_dir, config, model_dir)
+    return forecast_days(features, model, config.features)
 
 
 def saved_model_gradient(
@@ -81,15 +75,13 @@ def compare_saved_models(
     spark: SparkSession, data_dir: str, config: Config = DEFAULTS, model_dir: str | None = None
 ) -> DataFrame:
     """The error and bias of every saved model on the same hours, to choose the one to deploy."""
-    calendar = read_calendar(spark, data_dir)
     names = feature_names(config.features)
-    rows = completed_features(
-        read_table(spark, data_dir, "observations"), calendar, config.features, MODEL_INPUTS
-    ).where(is_complete(config.features))
+    rows = _features(spark, data_dir, config).where(is_complete(config.features))
+    cities = categories_in(read_table(spark, data_dir, "cities"), "city")
     return model_errors(
         read_table(spark, model_dir or data_dir, "saved_models"),
         read_table(spark, model_dir or data_dir, "model_terms"),
-        total_moments(rows, [*names, TARGET], categories_in(calendar.cities, "city")),
+        total_moments(rows, [*names, TARGET], cities),
         names,
     )
 
@@ -104,13 +96,18 @@ def top_feature_weights(spark: SparkSession, data_dir: str, count: int = 25) ->
     return strongest_terms(read_table(spark, data_dir, "model_terms"), count)
 
 
+def _features(spark: SparkSession, data_dir: str, config: Config) -> DataFrame:
+    readings = current_readings(read_table(spark, data_dir, "observations"), MODEL_INPUTS)
+    return completed_features(readings, read_calendar(spark, data_dir), config.features)
+
+
 def _model_and_features(
     spark: SparkSession, data_dir: str, config: Config, model_dir: str | None
-) -> list:
+) -> tuple[LinearModel, DataFrame]:
     return concurrently(
         spark,
         lambda: load_model(spark, model_dir or data_dir),
-        lambda: build_features(spark, data_dir, config),
+        lambda: _features(spark, data_dir, config),
     )
 
 

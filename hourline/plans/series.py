@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourline.config import LATE_HOURS
-from hourline.functions import metrics
 from hourline.functions.clock import arrives_after, is_whole_hour
-from hourline.functions.values import on_line
 from hourline.operators import filling
-from hourline.operators.blocks import with_neighbours
 from hourline.operators.calendar import CALENDAR_HOURS, ON_CALENDAR
 from hourline.operators.frames import aggregate
 from hourline.operators.versions import current_readings, untimely_readings
@@ -88,24 +85,14 @@ def list_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolation_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well interpolating and carrying forward recover each known value when it is hidden."""
-
-    def errors(name: str) -> str:
-        before, after = f"{name}_before", f"{name}_after"
-        line = on_line("hour", f"{before}_hour", before, f"{after}_hour", after)
-        return f"'{name}', {line} - {name}, {before} - {name}"
-
-    stacked = ", ".join(map(errors, VARIABLES))
-    tested = with_neighbours(_current(spark, data_dir), SERIES, VARIABLES).selectExpr(
-        "city", f"stack({len(VARIABLES)}, {stacked}) AS (variable, linear, carry)"
-    )
     return aggregate(
-        tested.where("linear IS NOT NULL"),
+        filling.hold_out_errors(_current(spark, data_dir)).where("n_tested > 0"),
         ["city", "variable"],
-        "count(*) AS n_tested",
-        f"{metrics.mae('linear')} AS mae_linear",
-        f"{metrics.rmse('linear')} AS rmse_linear",
-        f"{metrics.mae('carry')} AS mae_carry",
-        f"{metrics.rmse('carry')} AS rmse_carry",
+        "sum(n_tested) AS n_tested",
+        "sum(absolute_linear) / sum(n_tested) AS mae_linear",
+        "sqrt(sum(squared_linear) / sum(n_tested)) AS rmse_linear",
+        "sum(absolute_carry) / sum(n_tested) AS mae_carry",
+        "sqrt(sum(squared_carry) / sum(n_tested)) AS rmse_carry",
     )
 
 

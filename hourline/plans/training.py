@@ -56,7 +56,7 @@ def train_in_batches(design: Design, config: TrainingConfig) -> tuple[LinearMode
     count = batch_count(design.timeline.positions[0], config.batch_size)
     lot = f"pmod(xxhash64({config.seed}L, {', '.join(SERIES_HOUR)}), {count})"
     batch = design.timeline.segment([lot, str(_VAL_BATCH), "NULL"])
-    rows = design.rows.where(design.timeline.before_cut[1]).selectExpr("*", f"{batch} AS batch")
+    rows = design.rows.where(design.timeline.before(1)).selectExpr("*", f"{batch} AS batch")
     found = collect_moments(rows, ["batch"], design.columns, design.cities)
     val = found.pop((_VAL_BATCH,), None)
     batches = [found[key] for key in sorted(found)]

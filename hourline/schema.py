@@ -1,5 +1,7 @@
 """Names of the measured variables, the keys of a series, and the layouts of the stored tables."""
 
+from collections.abc import Iterable
+
 # The variables that the two feeds of the data service deliver, in their documented order.
 WEATHER_VARIABLES = (
     "temperature_2m",
@@ -26,7 +28,7 @@ FORECAST_SERIES = ("forecaster", *SERIES)
 FORECAST_HOUR = (*FORECAST_SERIES, "ts")
 
 
-def doubles(names: tuple[str, ...]) -> str:
+def doubles(names: Iterable[str]) -> str:
     """Schema text that declares each name as a double column."""
     return ", ".join(f"{name} double" for name in names)
 

@@ -39,12 +39,11 @@ def write_cache(
 ) -> None:
     """Write each series in time order, replacing its earlier files.
 
-    A series longer than one of the calendar's blocks may take several files.
+    A series gets one file per task that holds rows of it. `interpolate` leaves each block of a
+    series in a single task, so its result is written without another shuffle.
     """
-    blocks = calendar.blocks
-    grouped = blocks.assign(hourly).repartition(*blocks.partition(SERIES))
     in_order = (
-        calendar.attach_zone(grouped)
+        calendar.attach_zone(hourly)
         .selectExpr(
             "*", "url_encode(city) AS city_key", f"{zones.offset_minutes('ts', 'zone')} AS minutes"
         )

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hourline.config import LATE_HOURS
 from hourline.functions import metrics
 from hourline.functions.clock import (
+    arrives_after,
     as_instant,
     hour_number,
     hour_start,
@@ -182,10 +183,13 @@ class Verifier(StreamJob):
         fetched = _once(observations, "reading_id", "fetched_at", TARGET)
         is_bad, alert = (reaches(value, self.config.threshold) for value in (TARGET, "predicted"))
         outcome = f"IF({is_bad}, IF({alert}, 'hit', 'miss'), IF({alert}, 'false_alert', 'clear'))"
+        # The bound on the instants only tells Spark what state to keep. It has slack, because
+        # adding to an instant follows the clock changes of the session's zone.
         matches = (
             issued.join(fetched, list(SERIES_HOUR))
-            .where("fetched_at >= issued_at")
-            .where(f"fetched_at <= issued_at + INTERVAL {LATE_HOURS} HOURS")
+            .where("fetched_at_instant >= issued_at_instant")
+            .where(f"fetched_at_instant <= issued_at_instant + INTERVAL {LATE_HOURS + 3} HOURS")
+            .where(f"NOT {arrives_after('issued_at', 'fetched_at', LATE_HOURS)}")
             .selectExpr(
                 "forecast_id",
                 "reading_id",
@@ -255,7 +259,8 @@ def _transitions(states: DataFrame, period_starts: DataFrame) -> DataFrame:
 
 def _once(stream: DataFrame, identity: str, arrival: str, value: str, *others: str) -> DataFrame:
     """The rows with a finite value, without redeliveries, and under a watermark on arrival."""
+    instant = f"{arrival}_instant"
     timed = stream.where(is_finite(value)).selectExpr(
-        identity, *SERIES_HOUR, value, *others, f"{as_instant(arrival)} AS {arrival}"
+        identity, *SERIES_HOUR, value, *others, arrival, f"{as_instant(arrival)} AS {instant}"
     )
-    return timed.withWatermark(arrival, ARRIVAL_DISORDER).dropDuplicates([identity, arrival])
+    return timed.withWatermark(instant, ARRIVAL_DISORDER).dropDuplicates([identity, instant])

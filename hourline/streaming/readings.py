@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from hourline.config import LATE_HOURS
 from hourline.functions.clock import arrives_after, hour_number, period_number, period_start
 from hourline.functions.values import reaches, reaches_rounded
-from hourline.operators.blocks import Blocks, nearest_outside
-from hourline.operators.filling import bracket_hours, interpolated
+from hourline.operators.blocks import Blocks, Columns, nearest_outside, timestamps
+from hourline.operators.filling import interpolated, known
 from hourline.operators.frames import aggregate
 from hourline.operators.versions import hourly_readings, newest
 from hourline.schema import SERIES, SERIES_HOUR, SERIES_HOUR_SCHEMA, TABLE_SCHEMAS, TARGET, doubles
@@ -98,23 +99,28 @@ class GapFiller(ReadingsJob):
 
     def _fill(self, scope: Scope) -> DataFrame:
         blocks = Blocks(self.period_hours)
-        closing = scope.by_period().selectExpr(
-            *SERIES, "period AS block", f"(period + 1) * {blocks.hours} AS hour"
-        )
-        measured = blocks.assign(self.measured(scope)).drop("ts")
-        rows = measured.unionByName(closing, allowMissingColumns=True)
-        rows = rows.unionByName(nearest_outside(rows, SERIES, "hour", [TARGET])).selectExpr(
-            "*",
-            f"block * {blocks.hours} AS first_hour",
-            f"(block + 1) * {blocks.hours} - 1 AS last_hour",
-        )
-        apart = f"{TARGET}_after_hour - {TARGET}_before_hour"
-        enclosed = bracket_hours(rows, SERIES, [TARGET], blocks).where(f"{apart} IS NOT NULL")
-        return scope.keep(enclosed).selectExpr(
-            *SERIES_HOUR,
-            f"{interpolated(TARGET)} AS {TARGET}",
-            f"greatest({apart} - 1, 0) AS gap_hours",
-        )
+
+        def fill(block: Columns) -> Columns:
+            measured, _ = known(block, TARGET)
+            hours = np.arange(blocks.hours) + block["period"][0] * blocks.hours
+            before = np.searchsorted(measured, hours, side="right") - 1
+            after = np.searchsorted(measured, hours)
+            enclosed = (before >= 0) & (after < len(measured))
+            apart = measured[after[enclosed]] - measured[before[enclosed]]
+            return {
+                "ts": timestamps(hours[enclosed]),
+                TARGET: interpolated(block, TARGET, hours[enclosed]),
+                "gap_hours": np.maximum(apart - 1, 0),
+            }
+
+        # An empty row per period makes sure that one in the middle of a gap is filled too.
+        periods = scope.by_period().selectExpr(*SERIES, "period AS block", "from_hour AS hour")
+        rows = blocks.overlap(self.measured(scope)).drop("ts", "own")
+        rows = rows.unionByName(periods, allowMissingColumns=True)
+        rows = rows.unionByName(nearest_outside(rows, SERIES, "hour", [TARGET]))
+        rows = rows.selectExpr("*", "block AS period")
+        schema = f"ts timestamp_ntz, {TARGET} double, gap_hours bigint"
+        return scope.keep(blocks.map(rows, SERIES, ["period", TARGET], fill, schema))
 
 
 class DailyAir(ReadingsJob):

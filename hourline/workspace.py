@@ -53,12 +53,12 @@ def stage(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, "stage"))
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
     """Submit independent Spark actions side by side and return their results in order."""
     shared_root(spark)
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        return tuple(step.result() for step in running)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -75,21 +75,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents unless they exist."""
-    filesystem, location = _locate(spark, folder)
-    filesystem.mkdirs(location)
-
-
-def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename a folder to a path that is still free."""
-    filesystem, location = _locate(spark, source)
-    if exists(spark, destination):
-        raise FileExistsError(destination)
-    if not filesystem.rename(location, _locate(spark, destination)[1]):
-        raise OSError(f"Could not move {source} to {destination}")
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
