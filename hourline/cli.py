@@ -10,6 +10,7 @@ from hourline.config import DEFAULTS, Config
 from hourline.plans.evaluation import SUMMARY_REPORT
 from hourline.plans.run import run_forecast
 from hourline.session import build_session
+from hourline.workspace import releasing_stages
 
 
 def parser() -> argparse.ArgumentParser:
@@ -37,17 +38,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     config = Config.from_toml(options.config) if options.config else DEFAULTS
 
     spark = build_session()
-    forecasts = run_forecast(
-        spark,
-        options.data_dir,
-        options.out_dir,
-        config,
-        alpha=options.alpha,
-        learning_rate=options.learning_rate,
-        skip_fetch=options.skip_fetch or options.cache_dir is not None,
-        refetch=options.refetch,
-        cache_dir=options.cache_dir,
-    )
+    with releasing_stages(spark):
+        forecasts = run_forecast(
+            spark,
+            options.data_dir,
+            options.out_dir,
+            config,
+            alpha=options.alpha,
+            learning_rate=options.learning_rate,
+            skip_fetch=options.skip_fetch or options.cache_dir is not None,
+            refetch=options.refetch,
+            cache_dir=options.cache_dir,
+        )
     if forecasts.isEmpty():
         return 1
     print(spark.read.text(f"{options.out_dir}/{SUMMARY_REPORT}", wholetext=True).first().value)

@@ -1,6 +1,7 @@
 """Literals and tests on single values."""
 
 import math
+from collections.abc import Iterable
 
 # Keeps divisions finite: the smallest deviation of a scaler, and the guard in ratios.
 EPSILON = 1e-8
@@ -46,6 +47,21 @@ def reaches_rounded(value: str, threshold: float) -> str:
     return reaches(value, threshold - 5e-7)
 
 
+def double_array(values: Iterable[str]) -> str:
+    """Numbers of any type as one array of doubles."""
+    return f"array({', '.join(f'double({value})' for value in values)})"
+
+
+def total(terms: Iterable[str]) -> str:
+    """The sum of many doubles; null if any is.
+
+    Whole-stage code would put fifty terms into one method, too long for the JVM to compile. Passing
+    the first through a lambda gives the projection code of its own, which Spark splits up.
+    """
+    first, *others = terms
+    return f"({' + '.join([f'transform(array({first}), term -> term)[0]', *others])})"
+
+
 def on_line(x: str, x0: str, y0: str, x1: str, y1: str) -> str:
     """The height at `x` of the straight line through two points with different `x`."""
     return f"({y0} + ({y1} - {y0}) * ({x} - {x0}) / ({x1} - {x0}))"

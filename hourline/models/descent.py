@@ -47,13 +47,13 @@ def descend(
     unscaled = pooled(batches)
     features, target = scalers_of(unscaled)
     train, val = standardise(unscaled, features, target), standardise(val, features, target)
-    updates = [_update(standardise(batch, features, target), config) for batch in batches]
+    free = np.append(True, unscaled.select(features.names).varies)
+    updates = [_update(standardise(batch, features, target), free, config) for batch in batches]
 
     random = np.random.default_rng(config.seed)
-    position = np.zeros(len(features.names) + 1)
+    position = np.zeros(len(free))
     if random_start:
-        position[1:] = random.normal(0.0, _START_DEVIATION, len(features.names))
-        position[1:] *= train.sample_std[:-1] > 0
+        position[1:] = random.normal(0.0, _START_DEVIATION, len(features.names)) * free[1:]
 
     losses: list[tuple[float, float]] = []
     best_epoch, best = 0, position
@@ -76,12 +76,14 @@ def descend(
     return model, History(tuple(losses), best_epoch)
 
 
-def _update(batch: Moments, config: TrainingConfig) -> tuple[np.ndarray, np.ndarray]:
+def _update(
+    batch: Moments, free: np.ndarray, config: TrainingConfig
+) -> tuple[np.ndarray, np.ndarray]:
     """One gradient step on a scaled batch, as an affine map of (intercept, weights)."""
     means = np.append(1.0, batch.mean)
     products = np.outer(means, means)
     products[1:, 1:] += batch.covariance
     size = len(batch.names)
     curvature = products[:-1, :-1] + np.diag([0.0] + [config.alpha] * (size - 1))
-    rate = 2 * config.learning_rate
-    return np.eye(size) - rate * curvature, rate * products[:-1, -1]
+    rates = 2 * config.learning_rate * free
+    return np.eye(size) - rates[:, None] * curvature, rates * products[:-1, -1]

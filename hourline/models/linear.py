@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from hourline.functions.values import number, text
+from hourline.functions.values import number, text, total
 from hourline.models.scaler import Scaler
 from hourline.operators.encoding import CITY_PREFIX
 from hourline.operators.moments import Moments
@@ -70,7 +70,7 @@ class LinearModel:
             if name not in without:
                 mean, std = self.features.statistics(name)
                 parts.append(f"({name} - {number(mean)}) * {number(weights[name] / std)}")
-        return f"({' + '.join(parts)})"
+        return total(parts)
 
     def prediction(self) -> str:
         """Expression for the prediction in the target's original units."""
@@ -120,14 +120,14 @@ def standardise(rows: Moments, features: Scaler, target: Scaler) -> Moments:
     )
 
 
-def solve_ridge(examples: Moments, alpha: float) -> tuple[np.ndarray, float]:
+def solve_ridge(examples: Moments, alpha: float, free: np.ndarray) -> tuple[np.ndarray, float]:
     """The weights and intercept that minimise mean squared error plus `alpha · Σ weight²`.
 
-    The last column is the one to predict. Constant features weigh exactly 0. Some features are
+    The last column is the one to predict, and features not marked `free` weigh 0. Some are
     combinations of others, so without a penalty this is the minimiser of smallest norm.
     """
     covariance = examples.covariance
-    varying = np.flatnonzero(np.diag(covariance)[:-1] > 0)
+    varying = np.flatnonzero(free)
     system = covariance[np.ix_(varying, varying)] + alpha * np.eye(len(varying))
     weights = np.zeros(len(examples.names) - 1)
     if alpha > 0:
@@ -138,9 +138,13 @@ def solve_ridge(examples: Moments, alpha: float) -> tuple[np.ndarray, float]:
 
 
 def fit_ridge(examples: Moments, alpha: float, scale_by: Moments | None = None) -> LinearModel:
-    """The exact ridge model of summarised rows, scaled by their own statistics or `scale_by`'s."""
+    """The exact ridge model of summarised rows, scaled by their own statistics or `scale_by`'s.
+
+    Constant features weigh exactly 0, since their tiny deviation would blow up any later change.
+    """
     features, target = scalers_of(scale_by or examples)
-    weights, intercept = solve_ridge(standardise(examples, features, target), alpha)
+    free = examples.select(features.names).varies
+    weights, intercept = solve_ridge(standardise(examples, features, target), alpha, free)
     return LinearModel(features, target, weights, intercept, alpha)
 
 

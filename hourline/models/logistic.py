@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from hourline.functions.values import number
-from hourline.models.linear import LinearModel, solve_ridge, standardise
+from hourline.models.linear import LinearModel, scalers_of, solve_ridge, standardise
 from hourline.models.scaler import Scaler
 from hourline.operators.moments import total_moments
 from hourline.schema import TARGET
@@ -34,37 +34,35 @@ def fit_logistic(
     rows: DataFrame, label: str, columns: Sequence[str], cities: Sequence[str], alpha: float
 ) -> LinearModel | None:
     """A model whose output is the log odds of the boolean `label`; None without rows."""
-    model = None
-    for _ in range(_MOST_STEPS):
-        linearised = (
-            rows.selectExpr("*", f"{model.output() if model else '0D'} AS log_odds")
-            .selectExpr("*", f"{probability('log_odds')} AS chance")
-            .selectExpr(
-                "*", f"greatest(chance * (1 - chance), {number(_SMALLEST_VARIANCE)}) AS variance"
-            )
-            .selectExpr(
-                "city",
-                *columns,
-                "variance",
-                f"log_odds + (CAST({label} AS DOUBLE) - chance) / variance AS {TARGET}",
-            )
-        )
-        moments = total_moments(linearised, [*columns, TARGET], cities, weight="variance")
-        if moments is None:
-            return None
-        mean_variance = moments.mass / moments.n_rows
-        if model is None:
-            # All rows weigh the same in the first step, so it yields the scaler as well.
-            names = [name for name in moments.names if name != TARGET]
-            plain = replace(moments, scatter=moments.scatter / mean_variance).select(names)
-            model = LinearModel(Scaler.of(plain), _LOG_ODDS, np.zeros(len(names)), 0.0, alpha)
+    labelled = rows.selectExpr("city", *columns, f"{label} AS {TARGET}")
+    summarise = partial(total_moments, labelled, [TARGET, *columns], cities)
+    plain = summarise()
+    if plain is None:
+        return None
+    features, _ = scalers_of(plain)
+    free = plain.select(features.names).varies
+    model = LinearModel(features, _LOG_ODDS, np.zeros(len(features.names)), 0.0, alpha)
 
-        scaled = standardise(moments, model.features, _LOG_ODDS)
-        weights, intercept = solve_ridge(scaled, 2 * alpha / mean_variance)
-        moved = scaled.mean_square(
-            np.append(weights - model.weights, 0.0), intercept - model.intercept
-        )
+    # At even odds all rows weigh a quarter and aim at ±2, so the first step needs no new pass.
+    at_even_odds = Scaler((TARGET,), np.array([0.5]), np.array([0.25]))
+    scaled, mean_weight = standardise(plain, features, at_even_odds), 0.25
+    for _ in range(_MOST_STEPS):
+        weights, intercept = solve_ridge(scaled, 2 * alpha / mean_weight, free)
+        step = np.append(weights - model.weights, 0.0), intercept - model.intercept
         model = replace(model, weights=weights, intercept=intercept)
-        if moved * mean_variance / 2 < _SMALLEST_GAIN:
+        if scaled.mean_square(*step) * mean_weight / 2 < _SMALLEST_GAIN:
             break
+        weighted = summarise(partial(_linearise, model))
+        scaled = standardise(weighted, features, _LOG_ODDS)
+        mean_weight = weighted.mass / weighted.n_rows
     return model
+
+
+def _linearise(model: LinearModel, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted least-squares problem that matches the log loss near the model."""
+    labels, inputs = values[0], values[1:]
+    slopes = model.weights / model.features.std
+    log_odds = model.intercept + slopes @ (inputs - model.features.mean[:, None])
+    chance = (1 + np.tanh(log_odds / 2)) / 2
+    variance = np.maximum(chance * (1 - chance), _SMALLEST_VARIANCE)
+    return np.vstack([log_odds + (labels - chance) / variance, inputs]), variance

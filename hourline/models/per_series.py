@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hourline.functions.values import total
 from hourline.models.linear import fit_ridge
 from hourline.operators.moments import Moments, partial_moments, pooled
 from hourline.schema import SERIES, SERIES_SCHEMA, TARGET
@@ -49,7 +50,7 @@ def fit_per_series(train: DataFrame, features: Sequence[str], alpha: float) -> D
 
 def predict_per_series(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add `predicted`, by the series' own model, to the rows of the series that have one."""
-    terms = " + ".join(
+    terms = total(
         f"({name} - feature_means[{at}]) * slopes[{at}]" for at, name in enumerate(features)
     )
     slopes = "zip_with(weights, feature_stds, (weight, std) -> weight / std) AS slopes"

@@ -46,7 +46,7 @@ def forecast_days(
 
     rows = blocks.overlap(features.selectExpr(*SERIES_HOUR, TARGET, f"{given} AS given"), back)
     schema = f"ts timestamp_ntz, lead_hours int, predicted double, {TARGET} double"
-    return blocks.map(rows, SERIES, ["own", "given", TARGET], forecast, schema)
+    return blocks.map(rows, SERIES, ["given", TARGET], forecast, schema)
 
 
 def _at_hours(block: Columns, name: str, hours: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from hourline.schema import SERIES, SERIES_HOUR, TARGET
 from hourline.workspace import concurrently, stage
 
 # A forecast looks through the hours of one stretch, and rarely through the list of stretches.
-STRETCH_HOURS = 72
+STRETCH_HOURS = 32
 
 _FORECAST = ("forecast_id", *SERIES_HOUR, "issued_at")
 _KNOWN_HOUR = (*SERIES, "known_ts")
@@ -58,11 +58,14 @@ def _match_hours(issued: DataFrame, readings: DataFrame, stretch_hours: int) ->
         "max_by(fetched_at, reading_id) AS latest_arrival",
         f"max_by({TARGET}, reading_id) AS latest_value",
     )
-    stretches = aggregate(
-        hours,
-        [*SERIES, stretch],
-        "collect_list(struct(ts AS known_ts, first_arrival, latest_id, latest_arrival, "
-        "latest_value)) AS hours",
+    packed = "struct(ts AS known_ts, first_arrival, latest_id, latest_arrival, latest_value)"
+    stretches = stage(
+        aggregate(
+            hours,
+            [*SERIES, stretch],
+            f"collect_list({packed}) AS hours",
+            "min(first_arrival) AS first_arrival",
+        )
     )
 
     def search(asking: DataFrame) -> DataFrame:
@@ -72,8 +75,7 @@ def _match_hours(issued: DataFrame, readings: DataFrame, stretch_hours: int) ->
         )
 
     nearby = stage(search(issued.selectExpr("*", stretch)))
-    openings = aggregate(readings, [*SERIES, stretch], "min(fetched_at) AS first_arrival")
-    index = aggregate(openings, SERIES, "collect_list(struct(stretch, first_arrival)) AS index")
+    index = aggregate(stretches, SERIES, "collect_list(struct(stretch, first_arrival)) AS index")
     opened = "filter(index, other -> other.stretch < stretch AND other.first_arrival <= issued_at)"
     farther = search(
         nearby.where("found IS NULL")

@@ -48,7 +48,7 @@ def autocorrelation(
 
 def _lagged_sums(blocks: pa.ListArray, longest_lag: int) -> Iterator[tuple[int, tuple[float, ...]]]:
     """Per lag, the `_SUMS` of all pairs in the blocks whose later value is the block's own."""
-    hours, values, own = (field.to_numpy(zero_copy_only=False) for field in blocks.flatten().flatten())
+    hours, values, own = map(np.asarray, blocks.flatten().flatten())
     # Lay the blocks end to end on one line of hours, too far apart for a pair to span two.
     steps = np.minimum(np.diff(hours, prepend=hours[0]), longest_lag + 1)
     steps[np.cumsum(pc.list_value_length(blocks).to_numpy())[:-1]] = longest_lag + 1

@@ -12,11 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hourline.functions.clock import hour_number, period_number
+from hourline.functions.values import double_array
 from hourline.operators.frames import aggregate
 
 # 128 weeks. A block of full feature rows takes about 10 MB.
@@ -70,20 +72,27 @@ class Blocks:
         columns: Sequence[str],
         compute: Callable[[Columns], Columns],
         schema: str,
+        version: str | None = None,
     ) -> DataFrame:
         """Replace each block by the rows that `compute` makes of it, under the same keys.
 
-        `compute` gets `hour` and the given columns, sorted by hour. This is for work along many
-        columns at once: Spark's window operator steps through every frame of every column row by
-        row, which takes many times longer than array arithmetic on a whole block.
+        `compute` gets `hour` and, as doubles, the given columns, all sorted by hour; with a
+        `version` column, only each hour's highest. It gets `own` too if the rows have that.
+
+        This is for work along many columns at once. Spark's window operator steps through every
+        frame of every column row by row, which takes several times longer.
         """
-        layout = StructType([*rows.select(*keys).schema, *StructType.fromDDL(schema)])
+        layout = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(schema)])
         arrow_layout = to_arrow_schema(layout)
-        inputs = ("hour", *columns)
+        labels = [name for name in ("hour", version, "own") if name in rows.columns]
 
         def on_block(block: pa.Table) -> pa.Table:
-            order = np.argsort(block["hour"].to_numpy())
-            result = compute({name: block[name].to_numpy()[order] for name in inputs})
+            picked = pc.sort_indices(block, [(name, "ascending") for name in labels]).to_numpy()
+            if version:
+                picked = picked[np.diff(block["hour"].to_numpy()[picked], append=np.inf) > 0]
+            values = pc.list_flatten(block["numbers"]).to_numpy().reshape(-1, len(columns))
+            given = dict(zip(columns, values[picked].T.copy()))
+            result = compute(given | {name: block[name].to_numpy()[picked] for name in labels})
             made = [
                 pa.array(result[field.name], field.type, from_pandas=True)
                 for field in list(arrow_layout)[len(keys) :]
@@ -91,8 +100,11 @@ class Blocks:
             repeated = [pa.repeat(block[key][0], len(made[0])) for key in keys]
             return pa.table([*repeated, *made], schema=arrow_layout)
 
-        partition = self.partition(keys)
-        return rows.selectExpr(*partition, *inputs).groupBy(*partition).applyInArrow(on_block, layout)
+        # Grouping sorts, which is quickest with the finest key first. And Spark hands one array
+        # to Arrow much faster than as many separate columns.
+        partition = self.partition(keys[::-1])
+        packed = rows.selectExpr(*partition, *labels, f"{double_array(columns)} AS numbers")
+        return packed.groupBy(*partition).applyInArrow(on_block, layout)
 
 
 DEFAULT_BLOCKS = Blocks()
@@ -149,9 +161,15 @@ def with_previous(
     rows: DataFrame, keys: Sequence[str], column: str, blocks: Blocks = DEFAULT_BLOCKS
 ) -> DataFrame:
     """Add `previous`: the non-null column's value in the row before, however long ago that was."""
-    padded = blocks.overlap(rows)
-    if blocks.hours:
-        outside = nearest_outside(padded, keys, "ts", [column], after=None)
-        padded = padded.unionByName(outside, allowMissingColumns=True)
-    linked = padded.selectExpr("*", f"lag({column}) {blocks.window(keys, 'ts')} AS previous")
-    return linked.where("own").selectExpr(*rows.columns, "previous")
+    if not blocks.hours:
+        return rows.selectExpr("*", f"lag({column}) {blocks.window(keys, 'ts')} AS previous")
+    return link_blocks(blocks.overlap(rows), keys, "ts", column).select(*rows.columns, "previous")
+
+
+def link_blocks(rows: DataFrame, keys: Sequence[str], order: str, column: str) -> DataFrame:
+    """`with_previous` for rows that already have a `block` which rises with their `order`."""
+    outside = nearest_outside(rows, keys, order, [column], after=None)
+    padded = rows.unionByName(outside.selectExpr("*", "true AS lent"), allowMissingColumns=True)
+    along = f"OVER (PARTITION BY {', '.join(keys)}, block ORDER BY {order})"
+    linked = padded.selectExpr("*", f"lag({column}) {along} AS previous")
+    return linked.where("lent IS NULL").drop("lent")

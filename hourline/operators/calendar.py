@@ -6,12 +6,11 @@ from dataclasses import dataclass
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hourline.functions import zones
 from hourline.functions.clock import hour_number, hour_start, midnight_number
 from hourline.operators.blocks import BLOCK_HOURS, Blocks
-from hourline.operators.frames import fetch_if_small
+from hourline.operators.frames import Lookup
 
 ON_CALENDAR = f"({hour_number('ts')} BETWEEN first_hour AND last_hour)"
 CALENDAR_HOURS = "greatest(last_hour - first_hour + 1, 0)"
@@ -24,7 +23,7 @@ class Calendar:
     `blocks` says how series on this calendar are cut for windows.
     """
 
-    cities: DataFrame
+    cities: Lookup
     blocks: Blocks
 
     @classmethod
@@ -32,23 +31,19 @@ class Calendar:
         """Read the city configuration. It is broadcast only if it proves small."""
         if block_hours % 24:
             raise ValueError("Blocks of a calendar must be whole days long")
-        spans = cities.selectExpr(
-            "city",
-            "tz",
-            f"{midnight_number('start_date')} AS first_hour",
-            f"{midnight_number('end_date')} AS last_hour",
+        first, last = midnight_number("start_date"), midnight_number("end_date")
+        spans = Lookup.of(
+            cities.selectExpr("city", "tz", f"{first} AS first_hour", f"{last} AS last_hour")
         )
-        fetched = fetch_if_small(spans)
-        if fetched is None:
+        if spans.fetched is None:
             return cls(spans, Blocks(block_hours))
-        longest = pc.max(pc.subtract(fetched["last_hour"], fetched["first_hour"])).as_py() or 0
-        spans = F.broadcast(cities.sparkSession.createDataFrame(fetched, spans.schema))
-        return cls(spans, Blocks.for_span(longest + 1, block_hours))
+        longest = pc.max(pc.subtract(spans.fetched["last_hour"], spans.fetched["first_hour"]))
+        return cls(spans, Blocks.for_span((longest.as_py() or 0) + 1, block_hours))
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the calendar's `first_hour` and `last_hour`. Reversed dates give no calendar."""
-        spans = self.cities.where("first_hour <= last_hour").drop("tz")
-        return rows.join(spans, "city", how)
+        spans = self.cities.rows.where("first_hour <= last_hour").drop("tz")
+        return rows.join(self.cities.joinable(spans), "city", how)
 
     def backbone(self, series: DataFrame) -> DataFrame:
         """One row, with its `ts`, for every calendar hour of every given series."""
@@ -60,8 +55,8 @@ class Calendar:
     def attach_zone(self, rows: DataFrame) -> DataFrame:
         """Add the city's `tz` as configured, and as `zone` if it is an IANA zone name."""
         names = ", ".join(f"'{name}'" for name in _zone_names(rows.sparkSession))
-        known = self.cities.selectExpr("city", "tz", f"IF(tz IN ({names}), tz, NULL) AS zone")
-        return rows.join(known, "city", "left")
+        known = self.cities.rows.selectExpr("city", "tz", f"IF(tz IN ({names}), tz, NULL) AS zone")
+        return rows.join(self.cities.joinable(known), "city", "left")
 
     def localize(self, rows: DataFrame) -> DataFrame:
         """Add `tz`, the instant `ts_utc` of each local `ts`, and the `kind` of that time.

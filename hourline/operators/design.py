@@ -21,23 +21,24 @@ from hourline.operators.features import (
 from hourline.operators.frames import aggregate
 from hourline.operators.moments import Moments, collect_moments, total_moments
 from hourline.operators.timeline import SPLITS, Positions, Timeline, row_spans, split_positions
+from hourline.operators.versions import measured_bits
 from hourline.schema import MODEL_INPUTS, SERIES, SERIES_HOUR, TARGET
+from hourline.workspace import concurrently
 
 
 def completed_spans(readings: DataFrame, calendar: Calendar, config: FeatureConfig) -> DataFrame:
     """Per series, the hours at which `completed_features` has no null.
 
     Filling leaves a variable null either nowhere or everywhere in a series. So these are all
-    hours after the warm-up if each input was measured at least once, and none otherwise. The wide
-    feature table need not be built or stored just to be counted.
+    hours after the warm-up if each input was measured at least once, and none otherwise. One bit
+    per variable tells that, so the wide feature table is not built or stored just to be counted.
     """
-    measured = (f"bool_or(on_calendar AND {name} IS NOT NULL)" for name in MODEL_INPUTS)
     series = aggregate(
-        calendar.attach(readings).selectExpr("*", f"{ON_CALENDAR} AS on_calendar"),
+        calendar.attach(measured_bits(readings, MODEL_INPUTS)),
         [*SERIES, f"first_hour + {warm_up_hours(config)} AS warm_hour", "last_hour"],
-        f"{' AND '.join(measured)} AS all_measured",
+        f"bit_count(bit_or(IF({ON_CALENDAR}, measured, 0))) AS n_measured",
     )
-    usable = "all_measured AND warm_hour <= last_hour"
+    usable = f"n_measured = {len(MODEL_INPUTS)} AND warm_hour <= last_hour"
     return series.selectExpr(
         *SERIES,
         f"IF({usable}, warm_hour, NULL) AS first_hour",
@@ -64,35 +65,33 @@ class Design:
         positions: Positions | None = None,
         leads: Sequence[int] = (),
     ) -> Design:
-        """The design of completed readings, cut into train, val and test or at `positions`."""
-        rows = completed_features(readings, calendar, config.features, leads=leads)
+        """The design of `hourly_readings`, cut into train, val and test or at `positions`."""
         spans = completed_spans(readings, calendar, config.features)
-        return cls.of_features(rows, spans, config, calendar.blocks, positions)
+        rows, timeline = concurrently(
+            readings.sparkSession,
+            lambda: completed_features(readings, calendar, config.features, leads=leads),
+            lambda: Timeline.of(spans, positions or _split_positions(config)),
+        )
+        return cls.of_features(rows, timeline, config, calendar.blocks)
 
     @classmethod
-    def of_hourly(cls, hourly: DataFrame, config: Config, blocks: Blocks = DEFAULT_BLOCKS) -> Design:
+    def of_hourly(
+        cls, hourly: DataFrame, config: Config, blocks: Blocks = DEFAULT_BLOCKS
+    ) -> Design:
         """The design of one row per series and hour, taken as it is: nothing is filled."""
         rows = add_features(hourly.selectExpr(*SERIES_HOUR, *MODEL_INPUTS), config.features, blocks)
-        return cls.of_features(rows, row_spans(rows, is_complete(config.features)), config, blocks)
+        spans = row_spans(rows, is_complete(config.features))
+        return cls.of_features(rows, Timeline.of(spans, _split_positions(config)), config, blocks)
 
     @classmethod
     def of_features(
-        cls,
-        rows: DataFrame,
-        spans: DataFrame,
-        config: Config,
-        blocks: Blocks,
-        positions: Positions | None = None,
+        cls, rows: DataFrame, timeline: Timeline, config: Config, blocks: Blocks
     ) -> Design:
-        """The design of feature rows, given the spans that their complete rows cover."""
-        design = config.design
-        timeline = Timeline.of(
-            spans, positions or split_positions(design.train_ratio, design.val_ratio)
-        )
+        """The design of feature rows, given the timeline of their complete rows."""
         return cls(
             rows=rows.where(is_complete(config.features)),
             features=feature_names(config.features),
-            cities=dummy_categories(timeline.cities, design.reference_city),
+            cities=dummy_categories(timeline.cities, config.design.reference_city),
             timeline=timeline,
             blocks=blocks,
         )
@@ -118,3 +117,7 @@ class Design:
         """That summary for train, val and test, in this order; None for an empty split."""
         found = collect_moments(self.split_rows(), ["split"], self.columns, self.cities)
         return {split: found.get((split,)) for split in SPLITS}
+
+
+def _split_positions(config: Config) -> Positions:
+    return split_positions(config.design.train_ratio, config.design.val_ratio)

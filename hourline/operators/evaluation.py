@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 
 from hourline.functions import metrics
 from hourline.functions.values import reaches
-from hourline.operators.blocks import DEFAULT_BLOCKS, Blocks, with_previous
+from hourline.operators.blocks import DEFAULT_BLOCKS, Blocks, link_blocks, with_previous
 from hourline.operators.frames import aggregate
 from hourline.schema import FORECAST_SERIES, TARGET
+from hourline.workspace import stage
 
 RESIDUAL = f"(predicted - {TARGET})"
 BY_CITY = ("forecaster", "city")
@@ -33,6 +34,16 @@ def with_persistence(
     return linked.selectExpr(*rows.columns, f"coalesce(previous, {TARGET}) AS baseline")
 
 
+def with_interleaved_persistence(pairs: DataFrame) -> DataFrame:
+    """Add as `baseline` the PM2.5 of a forecaster's previous row in time order, of any series."""
+    placed = pairs.selectExpr("*", "struct(ts, city, site_id) AS place")
+    # The bounds of the ranges are sampled anew on every evaluation, so the numbering is stored.
+    ranged = placed.repartitionByRange("forecaster", "place")
+    blocked = stage(ranged.selectExpr("*", "spark_partition_id() AS block"))
+    linked = link_blocks(blocked, ["forecaster"], "place", TARGET)
+    return linked.selectExpr(*pairs.columns, f"coalesce(previous, {TARGET}) AS baseline")
+
+
 def tally(pairs: DataFrame, threshold: float) -> DataFrame:
     """Sums and counts per forecaster and city; also of the `baseline`, if the pairs have one."""
     sums = [

@@ -111,7 +111,7 @@ def add_memory(
     return blocks.map(
         blocks.overlap(hourly, back=look_back_hours(config)),
         SERIES,
-        ["own", *variables],
+        variables,
         lambda block: _remember(block, config),
         _memory_schema(variables, config),
     )
@@ -172,13 +172,14 @@ def pm25_memory(earlier: Callable[[int], np.ndarray], config: FeatureConfig) ->
         memory[delta_name(nearer, farther)] = memory[lag_name(nearer)] - memory[lag_name(farther)]
     recent = np.array([earlier(1 + step) for step in range(max(config.rolling_hours, default=0))])
     present = ~np.isnan(recent)
+    recent[~present] = 0.0
     for hours in config.rolling_hours:
-        values, counted = recent[:hours], present[:hours]
-        count = counted.sum(axis=0)
-        mean = values.sum(axis=0, where=counted) / np.where(count > 0, count, np.nan)
-        spread = np.square(values - mean).sum(axis=0, where=counted)
+        count = present[:hours].sum(axis=0)
+        mean = recent[:hours].sum(axis=0) / np.where(count > 0, count, np.nan)
+        spread = sum(np.square(recent[step] - mean) * present[step] for step in range(hours))
+        variance = np.where(count > 1, spread / np.maximum(count - 1, 1), 0.0)
         memory[rolling_name("mean", hours)] = mean
-        memory[rolling_name("std", hours)] = np.sqrt(spread / np.maximum(count - 1, 1))
+        memory[rolling_name("std", hours)] = np.sqrt(variance)
     return memory
 
 
@@ -206,7 +207,7 @@ def _variables_of(rows: DataFrame) -> list[str]:
 
 
 def _memory_schema(carried: Sequence[str], config: FeatureConfig) -> str:
-    return f"ts timestamp_ntz, {doubles([*carried, *memory_names(config)])}"
+    return f"ts timestamp_ntz NOT NULL, {doubles([*carried, *memory_names(config)])}"
 
 
 def _with_row_features(rows: DataFrame, carried: Sequence[str], config: FeatureConfig) -> DataFrame:

@@ -1,7 +1,8 @@
 """Put series on a gap-free hourly grid and fill their holes.
 
-The input has at most one row per series and whole-hour `ts`. The calendar is not joined in hour
-by hour: each block lays out its own hours, so only measured rows are shuffled.
+Readings have a whole-hour `ts`. Those put on a calendar may come in several versions per series
+and hour if they have a `reading_id`, of which the highest stands. The calendar is not joined in
+hour by hour: each block lays out its own hours, so only measured rows are shuffled.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from pyspark.sql import DataFrame
 from hourline.functions.clock import hour_start
 from hourline.operators.blocks import DEFAULT_BLOCKS, Blocks, Columns, nearest_outside, timestamps
 from hourline.operators.calendar import Calendar
-from hourline.schema import SERIES, VARIABLES, doubles
+from hourline.operators.frames import Lookup, aggregate
+from hourline.operators.versions import newest, thin_crowded
+from hourline.schema import SERIES, SERIES_HOUR, VARIABLES, doubles
 
 
 class Span(NamedTuple):
@@ -136,7 +139,7 @@ def hold_out_errors(
     inside = blocks.overlap(readings.selectExpr(*SERIES, "ts", *columns)).drop("ts")
     outside = nearest_outside(inside, SERIES, "hour", columns).selectExpr("*", "false AS own")
     schema = f"variable string, n_tested bigint, {doubles(sums)}"
-    return blocks.map(inside.unionByName(outside), SERIES, ["own", *columns], measure, schema)
+    return blocks.map(inside.unionByName(outside), SERIES, columns, measure, schema)
 
 
 def known(block: Columns, name: str) -> tuple[np.ndarray, np.ndarray]:
@@ -164,17 +167,25 @@ def map_calendar(
     """`Blocks.map` over every block of every series' calendar, also those without readings.
 
     A block gets all it needs to fill its own hours and so many before and after them; readings
-    off the calendar play no part. By default the series are those of the readings. `series` can
-    name more, and can narrow each to the hours from its `from_hour` through its `to_hour`.
+    off the calendar play no part. By default the series are those of the readings. `series`, with
+    one row for each, can name more, and can narrow them to `from_hour` through `to_hour`.
     """
     blocks = calendar.blocks
+    version = "reading_id" if "reading_id" in readings.columns else None
+    if version and blocks.hours:
+        readings, version = newest(readings, SERIES_HOUR, version, columns), None
+    present = readings.select(*SERIES).distinct()
+    if version:
+        sizes = Lookup.of(aggregate(readings, SERIES, "count(*) AS n_rows"))
+        readings, present = thin_crowded(readings, sizes, columns), sizes.rows
+
     first, last = blocks.number("first_hour"), blocks.number("last_hour")
     inside = (
         blocks.overlap(calendar.attach(readings), back, ahead)
         .where(f"hour BETWEEN first_hour AND last_hour AND block BETWEEN {first} AND {last}")
-        .selectExpr(*SERIES, "block", "hour", *columns)
+        .selectExpr(*SERIES, "block", "hour", *columns, *filter(None, [version]))
     )
-    spans = _span_rows(readings if series is None else series, calendar)
+    spans = _span_rows(present if series is None else series, calendar)
     rows = inside.unionByName(spans, allowMissingColumns=True)
     if blocks.hours:
         # A neighbour has its copies already, and needs the nearest value beyond them.
@@ -186,22 +197,21 @@ def map_calendar(
     def on_block(block: Columns) -> Columns:
         return compute(block, Span(*(int(block[name][-1]) for name in Span._fields)))
 
-    return blocks.map(rows, SERIES, [*Span._fields, *columns], on_block, schema)
+    return blocks.map(rows, SERIES, [*Span._fields, *columns], on_block, schema, version)
 
 
 def _span_rows(series: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per block with its `Span`. It lies past the calendar, so it sorts last."""
     blocks = calendar.blocks
-    narrowing = ("from_hour", "to_hour") if "from_hour" in series.columns else ()
     limits = [("first_hour", "last_hour")]
-    if narrowing:
-        limits.append(narrowing)
+    if "from_hour" in series.columns:
+        limits.append(("from_hour", "to_hour"))
     if blocks.hours:
         limits.append((f"block * {blocks.hours}", f"(block + 1) * {blocks.hours} - 1"))
     starts, ends = zip(*limits)
     numbers = f"sequence({blocks.number('first_hour')}, {blocks.number('last_hour')})"
-    listed = calendar.attach(series.selectExpr(*SERIES, *narrowing).distinct())
-    return listed.selectExpr("*", f"explode({numbers}) AS block").selectExpr(
+    listed = calendar.attach(series).selectExpr("*", f"explode({numbers}) AS block")
+    return listed.selectExpr(
         *SERIES,
         "block",
         "last_hour + 1 AS hour",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +40,26 @@ def fetch_if_small(rows: DataFrame) -> pa.Table | None:
     return head if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES else None
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute a summary once, ready to be joined onto a large table.
+@dataclass(frozen=True)
+class Lookup:
+    """A summary that is computed once and measured, to be joined onto large tables.
 
-    It is broadcast if it turns out small. Otherwise it is stored and joined by shuffle, where
-    adaptive execution splits hot keys.
+    It is broadcast if it turns out small, and then `fetched` holds it too. Otherwise it is stored
+    and joined by shuffle, where adaptive execution splits hot keys.
     """
-    fetched = fetch_if_small(rows)
-    if fetched is None:
-        return stage(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
+
+    rows: DataFrame
+    fetched: pa.Table | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        """Compute the rows now."""
+        fetched = fetch_if_small(rows)
+        if fetched is None:
+            return cls(stage(rows), None)
+        return cls(rows.sparkSession.createDataFrame(fetched, rows.schema), fetched)
+
+    def joinable(self, derived: DataFrame | None = None) -> DataFrame:
+        """The rows, or a table of like size derived from them, as one side of a join."""
+        side = self.rows if derived is None else derived
+        return side if self.fetched is None else F.broadcast(side)

@@ -74,9 +74,10 @@ def _walk_leg(
         f"sort_array(collect_list(IF({in_leg}, struct(epoch, val_loss), NULL))) AS leg",
         f"min(IF({in_leg}, NULL, epoch)) AS resume_at",
     )
+    to_beat = f"coalesce(so_far.best_loss - {number(config.tolerance)}, double('inf'))"
     step = f"""CASE
         WHEN so_far.stop_epoch IS NOT NULL THEN so_far
-        WHEN logged.val_loss < coalesce(so_far.best_loss - {number(config.tolerance)}, double('inf'))
+        WHEN logged.val_loss < {to_beat}
         THEN struct(logged.val_loss AS best_loss, logged.epoch AS best_epoch,
                     0 AS waited, so_far.stop_epoch AS stop_epoch)
         ELSE struct(so_far.best_loss AS best_loss, so_far.best_epoch AS best_epoch,

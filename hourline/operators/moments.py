@@ -9,7 +9,7 @@ and merged as in Chan, Golub and LeVeque (1979): a constant column has a spread
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
@@ -21,11 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from hourline.functions.values import double_array
 from hourline.operators.encoding import dummy_names
 
 # A task hands its summaries on once it holds this many, which bounds its memory.
 _OPEN_GROUPS = 1024
 
+# The hourly change along an interpolated stretch is constant but for a deviation below this.
+_ROUNDING_NOISE = 1e-11
+
+# From rows as a matrix with one line per name, to the matrix to summarise and its row weights.
+Weigh = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -88,6 +95,11 @@ class Moments:
         """Sample standard deviations of unweighted rows; 0 for a single row."""
         return np.sqrt(np.diag(self.scatter) / max(self.n_rows - 1, 1))
 
+    @property
+    def varies(self) -> np.ndarray:
+        """Which columns differ between rows by more than rounding."""
+        return np.diag(self.covariance) > _ROUNDING_NOISE**2
+
     def select(self, names: Sequence[str]) -> Moments:
         """The summary of some of the columns, in the given order."""
         at = [self.names.index(name) for name in names]
@@ -130,7 +142,7 @@ def partial_moments(
     keys: Sequence[str],
     columns: Sequence[str],
     cities: Sequence[str] = (),
-    weight: str | None = None,
+    weigh: Weigh | None = None,
 ) -> DataFrame:
     """Summaries per group as each task sees them, packed into the binary column `moments`.
 
@@ -141,21 +153,18 @@ def partial_moments(
     layout = StructType([*rows.select(*keys).schema, StructField("moments", BinaryType())])
     arrow_layout = to_arrow_schema(layout)
     inputs = rows.selectExpr(
-        *(f"CAST({name} AS DOUBLE) AS value_{at}" for at, name in enumerate(columns)),
+        f"{double_array(columns)} AS row_values",
         *keys,
         *(["city AS category"] if cities else []),
-        *([f"CAST({weight} AS DOUBLE) AS row_weight"] if weight else []),
     )
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: dict[tuple, Moments] = {}
         for batch in batches:
             values = _value_matrix(batch, len(columns), cities)
-            weights = batch["row_weight"].to_numpy() if weight else None
             for key, members in _group_members(batch, keys):
-                part = Moments.of(
-                    names, values.take(members, axis=1), weights[members] if weight else None
-                )
+                own = values.take(members, axis=1)
+                part = Moments.of(names, *weigh(own)) if weigh else Moments.of(names, own)
                 groups[key] = pooled([groups.get(key), part])
             if len(groups) >= _OPEN_GROUPS:
                 yield _pack(groups.items(), arrow_layout)
@@ -189,33 +198,34 @@ def collect_moments(
     keys: Sequence[str],
     columns: Sequence[str],
     cities: Sequence[str] = (),
-    weight: str | None = None,
+    weigh: Weigh | None = None,
 ) -> dict[tuple, Moments]:
     """One summary per group, for keys with few values such as split, fold or city."""
     names = (*columns, *dummy_names(cities))
-    merged = merge_moments(partial_moments(rows, keys, columns, cities, weight), keys, names)
+    merged = merge_moments(partial_moments(rows, keys, columns, cities, weigh), keys, names)
     return {tuple(key): Moments.from_bytes(names, packed) for *key, packed in merged.collect()}
 
 
 def total_moments(
-    rows: DataFrame, columns: Sequence[str], cities: Sequence[str] = (), weight: str | None = None
+    rows: DataFrame, columns: Sequence[str], cities: Sequence[str] = (), weigh: Weigh | None = None
 ) -> Moments | None:
     """The summary of all rows; None if there are none."""
     everything = rows.selectExpr("*", "0 AS everything")
-    return pooled(collect_moments(everything, ["everything"], columns, cities, weight).values())
+    return pooled(collect_moments(everything, ["everything"], columns, cities, weigh).values())
 
 
 def _value_matrix(batch: pa.RecordBatch, n_columns: int, cities: Sequence[str]) -> np.ndarray:
     values = np.empty((n_columns + len(cities), batch.num_rows))
-    for at in range(n_columns):
-        values[at] = batch.column(at).to_numpy()
+    values[:n_columns] = batch["row_values"].flatten().to_numpy().reshape(-1, n_columns).T
     if cities:
         codes = pc.index_in(batch["category"], pa.array(cities)).fill_null(-1).to_numpy()
         values[n_columns:] = np.arange(len(cities))[:, None] == codes
     return values
 
 
-def _group_members(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, np.ndarray]]:
+def _group_members(
+    batch: pa.RecordBatch, keys: Sequence[str]
+) -> Iterator[tuple[tuple, np.ndarray]]:
     """Each key that occurs in the batch, with the positions of its rows."""
     numbered = pa.table(batch.select(keys)).append_column("member", [np.arange(batch.num_rows)])
     groups = numbered.group_by(list(keys), use_threads=False).aggregate([("member", "list")])

@@ -17,7 +17,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from hourline.functions.values import finite_or_null, number
-from hourline.operators.frames import aggregate, lookup_table
+from hourline.operators.frames import Lookup, aggregate
 
 _FEWEST_BUCKETS = 128
 _BUCKETS_PER_PARTITION = 4
@@ -49,7 +49,8 @@ class Buckets:
             splits=[-math.inf, *self.cuts, math.inf], inputCol="bucket_value", outputCol="bucket"
         )
         valued = rows.selectExpr("*", f"CAST({value} AS DOUBLE) + 0D AS bucket_value")
-        return search.transform(valued).selectExpr(*rows.columns, "CAST(bucket AS INT) AS bucket")
+        # Declared never null, so that a join on it does not search once more to test for null.
+        return search.transform(valued).selectExpr(*rows.columns, "nvl(int(bucket), 0) AS bucket")
 
 
 def running(
@@ -70,7 +71,9 @@ def running(
         f"OVER (PARTITION BY {group} ORDER BY bucket {direction} "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
-    inside = f"OVER (PARTITION BY {group}, bucket ORDER BY {order} {direction} ROWS UNBOUNDED PRECEDING)"
+    inside = (
+        f"OVER (PARTITION BY {group}, bucket ORDER BY {order} {direction} ROWS UNBOUNDED PRECEDING)"
+    )
     totals, starts, results = [], [], []
     for name, how in measures.items():
         totals.append(f"{how}({name}) AS {name}")
@@ -110,8 +113,9 @@ def values_at(
             *keys, "bucket", "position", f"min(skipped) OVER (PARTITION BY {group}) AS skipped"
         )
     )
-    candidates = bucketed.join(lookup_table(wanted), [*keys, "bucket"])
-    return pick_position(candidates, keys).drop("position")
+    candidates = bucketed.join(Lookup.of(wanted).joinable(), [*keys, "bucket"])
+    distinct = aggregate(candidates, [*keys, "position", "skipped", "value"], "count(*) AS copies")
+    return pick_position(distinct, keys).drop("position")
 
 
 def median(rows: DataFrame, keys: Sequence[str], value: str, buckets: Buckets) -> DataFrame:
@@ -120,16 +124,13 @@ def median(rows: DataFrame, keys: Sequence[str], value: str, buckets: Buckets) -
     return middle.selectExpr(*keys, "lower / 2 + upper / 2 AS median")
 
 
-def pick_position(candidates: DataFrame, keys: Sequence[str], copies: str = "1") -> DataFrame:
+def pick_position(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Finish a selection among candidates that follow `skipped` smaller values of their group.
 
     Each row is `copies` occurrences of `value`. The result has the group's `position` and the
     values `lower` and `upper` at that position rounded down and up.
     """
-    distinct = aggregate(
-        candidates, [*keys, "position", "skipped", "value"], f"sum({copies}) AS copies"
-    )
-    ranked = distinct.selectExpr(
+    ranked = candidates.selectExpr(
         "*",
         f"skipped + sum(copies) OVER (PARTITION BY {', '.join(keys)} ORDER BY value "
         "ROWS UNBOUNDED PRECEDING) AS reached",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from hourline.functions.metrics import squared
 from hourline.functions.values import grid_point, number, reaches
 from hourline.operators.evaluation import RESIDUAL
-from hourline.operators.frames import aggregate
+from hourline.operators.frames import Lookup, aggregate
 from hourline.schema import FORECAST_HOUR, FORECAST_SERIES, TARGET
 
 # This many bandwidths out, a Gaussian kernel is under 1e-31 of its peak: nothing that a sum of
@@ -28,7 +28,7 @@ def extents(pairs: DataFrame) -> DataFrame:
         f"stddev_pop({RESIDUAL}) AS std_residual",
         f"skewness({RESIDUAL}) AS skewness",
         f"kurtosis({RESIDUAL}) AS excess_kurtosis",
-        *(f"{end}({value}) AS {end}_{name}" for name, value in ranges.items() for end in ("min", "max")),
+        *(f"{end}({ranges[name]}) AS {end}_{name}" for name in ranges for end in ("min", "max")),
     )
 
 
@@ -49,12 +49,12 @@ def summary(ranges: DataFrame) -> DataFrame:
     )
 
 
-def histogram(pairs: DataFrame, ranges: DataFrame, bins: int = 60) -> DataFrame:
+def histogram(pairs: DataFrame, ranges: Lookup, bins: int = 60) -> DataFrame:
     """Count and density of the residuals in equal bins, empty bins included."""
-    axis = ranges.selectExpr("forecaster", "n_pairs", *_axis("residual", bins))
+    axis = ranges.rows.selectExpr("forecaster", "n_pairs", *_axis("residual", bins))
     place = f"floor(try_divide({RESIDUAL} - residual_low, residual_step))"
     counts = aggregate(
-        pairs.join(axis, "forecaster"),
+        pairs.join(ranges.joinable(axis), "forecaster"),
         ["forecaster", f"CAST(least({place}, {bins - 1}) AS INT) AS bin"],
         "count(*) AS n_samples",
     )
@@ -79,10 +79,10 @@ def histogram(pairs: DataFrame, ranges: DataFrame, bins: int = 60) -> DataFrame:
 
 
 def density_curves(
-    pairs: DataFrame, ranges: DataFrame, normal_points: int = 300, kernel_points: int = 200
+    pairs: DataFrame, ranges: Lookup, normal_points: int = 300, kernel_points: int = 200
 ) -> DataFrame:
     """The fitted `normal` curve and the Gaussian `kde` (bandwidth by Scott's rule, 1992)."""
-    varying = ranges.where("min_residual < max_residual")
+    varying = ranges.rows.where("min_residual < max_residual")
 
     def x(points: int) -> str:
         return grid_point("point_no", "min_residual", "max_residual", points)
@@ -110,7 +110,7 @@ def density_curves(
     nearest = f"greatest(floor(({RESIDUAL} - min_residual - {reach}) / step), 0)"
     farthest = f"least(ceil(({RESIDUAL} - min_residual + {reach}) / step), {last})"
     kernels = (
-        pairs.join(grid, "forecaster")
+        pairs.join(ranges.joinable(grid), "forecaster")
         .selectExpr("*", f"explode(sequence(int({nearest}), int({farthest}))) AS point_no")
         .selectExpr(
             "forecaster",
@@ -130,16 +130,16 @@ def density_curves(
     return normal.unionByName(kde)
 
 
-def hexbin(pairs: DataFrame, ranges: DataFrame, across: int = 60) -> DataFrame:
+def hexbin(pairs: DataFrame, ranges: Lookup, across: int = 60) -> DataFrame:
     """Counts of actual against predicted values in hexagonal cells (Carr et al., 1987).
 
     The centres form two rectangular grids, one shifted by half a cell, and a pair goes to the
     nearer one. `cell_x` and `cell_y` count half cells.
     """
-    axes = ranges.selectExpr(
+    axes = ranges.rows.selectExpr(
         "forecaster", *_axis("actual", across), *_axis("predicted", int(across / math.sqrt(3)))
     )
-    placed = pairs.join(axes, "forecaster").selectExpr(
+    placed = pairs.join(ranges.joinable(axes), "forecaster").selectExpr(
         "forecaster",
         f"try_divide({TARGET} - actual_low, actual_step) AS u",
         "try_divide(predicted - predicted_low, predicted_step) AS v",
@@ -158,7 +158,7 @@ def hexbin(pairs: DataFrame, ranges: DataFrame, across: int = 60) -> DataFrame:
         ["forecaster", f"{half_cells('u')} AS cell_x", f"{half_cells('v')} AS cell_y"],
         "count(*) AS n_samples",
     )
-    return cells.join(axes, "forecaster").selectExpr(
+    return cells.join(ranges.joinable(axes), "forecaster").selectExpr(
         "forecaster",
         "cell_x",
         "cell_y",
@@ -187,7 +187,7 @@ def tail_with_alert_zone(pairs: DataFrame, threshold: float, hours: int = 720) -
     )
 
 
-def scatter_sample(pairs: DataFrame, ranges: DataFrame, size: int = 5000) -> DataFrame:
+def scatter_sample(pairs: DataFrame, ranges: Lookup, size: int = 5000) -> DataFrame:
     """Per forecaster, the `size` pairs whose keys hash lowest: uniform and repeatable.
 
     Only pairs under a hash bound are ranked. The bound lets through twice the size and a
@@ -196,7 +196,7 @@ def scatter_sample(pairs: DataFrame, ranges: DataFrame, size: int = 5000) -> Dat
     hashed = pairs.selectExpr("*", f"xxhash64({', '.join(FORECAST_HOUR)}) AS lot")
     share = f"lot / {number(2.0**64)} + 0.5D"
     ranked = (
-        hashed.join(ranges, "forecaster")
+        hashed.join(ranges.joinable(), "forecaster")
         .where(f"{share} <= {2 * size + 1000} / n_pairs")
         .selectExpr(
             *FORECAST_HOUR,

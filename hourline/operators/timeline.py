@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 
 from hourline.functions.clock import hour_number, hour_start
 from hourline.functions.values import text
-from hourline.operators.frames import aggregate, fetch_if_small
+from hourline.operators.frames import Lookup, aggregate
 from hourline.operators.ranking import Buckets, values_at
 from hourline.schema import SERIES
-from hourline.workspace import stage
 
 SPLITS = ("train", "val", "test")
 
+_END_OF_TIME = "TIMESTAMP_NTZ '9999-12-31 23:59:59'"
+
 Positions = Callable[[int], Sequence[int]]
 
 
@@ -54,22 +55,30 @@ class Timeline:
         places = tuple(positions(counts.n_rows))
         return cls(counts.n_rows, counts.cities, places, tuple(map(counts.key_at, places)))
 
-    def before(self, cut: int, ts: str = "ts") -> str:
-        """Condition: the series' row at `ts` comes before the cut with this number."""
+    def cut_time(self, cut: int) -> str:
+        """Expression for the first time at which a row's series is not before this cut."""
         if self.cuts[cut] is None:
-            return "true"
+            return _END_OF_TIME
         hour, city, site_id = self.cuts[cut]
         earlier_series = f"city < {text(city)} OR city = {text(city)} AND site_id < {site_id}L"
-        return f"({ts} < {hour_start(hour)} OR {ts} = {hour_start(hour)} AND ({earlier_series}))"
+        return f"IF({earlier_series}, {hour_start(hour + 1)}, {hour_start(hour)})"
+
+    def before(self, cut: int) -> str:
+        """Condition: the row comes before the cut with this number."""
+        return f"ts < {self.cut_time(cut)}"
 
-    def segment(self, labels: Sequence[str], ts: str = "ts") -> str:
+    def segment(self, labels: Sequence[str]) -> str:
         """Expression that gives each row the label, an expression too, of its segment."""
-        cases = (f"WHEN {self.before(cut, ts)} THEN {labels[cut]}" for cut in range(len(self.cuts)))
+        cases = (f"WHEN {self.before(cut)} THEN {labels[cut]}" for cut in range(len(self.cuts)))
         return f"CASE {' '.join(cases)} ELSE {labels[len(self.cuts)]} END"
 
-    def split(self, ts: str = "ts") -> str:
+    def segment_end(self) -> str:
+        """Expression for the time at which the row's series leaves the row's segment."""
+        return self.segment([*map(self.cut_time, range(len(self.cuts))), _END_OF_TIME])
+
+    def split(self) -> str:
         """Expression for `train`, `val` or `test` on a timeline with two cuts."""
-        return self.segment([f"'{name}'" for name in SPLITS], ts)
+        return self.segment([f"'{name}'" for name in SPLITS])
 
 
 def split_positions(train_ratio: float, val_ratio: float) -> Positions:
@@ -97,11 +106,10 @@ class _HourCounts:
     """
 
     def __init__(self, spans: DataFrame) -> None:
-        ends = spans.selectExpr(*SERIES, "stack(2, first_hour, 1, last_hour + 1, -1) AS (hour, step)")
-        self.series_steps = _net_steps(ends, SERIES)
-        fetched = fetch_if_small(self.series_steps)
+        steps = "stack(2, first_hour, 1, last_hour + 1, -1) AS (hour, step)"
+        by_series = Lookup.of(_net_steps(spans.selectExpr(*SERIES, steps), SERIES))
+        self.series_steps, fetched = by_series.rows, by_series.fetched
         if fetched is None:
-            self.series_steps = stage(self.series_steps)
             fetched = _net_steps(self.series_steps, ["city"]).toArrow()
         self.cities = tuple(sorted(fetched["city"].unique().to_pylist()))
         self.steps: pd.DataFrame = fetched.drop_null().to_pandas()

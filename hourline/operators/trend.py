@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from hourline.functions.metrics import squared
 from hourline.functions.values import grid_point, number, on_line
 from hourline.operators.evaluation import RESIDUAL
-from hourline.operators.frames import aggregate, lookup_table
+from hourline.operators.frames import Lookup, aggregate
 from hourline.operators.ranking import Buckets, median, pick_position
 
 KNOTS = 100
@@ -22,7 +22,7 @@ _OUTLIER_MEDIANS = 6
 _SMALLEST_SCALE = 1e-9
 
 
-def place_knots(pairs: DataFrame, knots: int = KNOTS, share: float = NEIGHBOUR_SHARE) -> DataFrame:
+def place_knots(pairs: DataFrame, knots: int = KNOTS, share: float = NEIGHBOUR_SHARE) -> Lookup:
     """One row per forecaster with its `knots`: `x`, `bandwidth` and a nearby value `anchor`.
 
     The bandwidth is the exact `share` quantile of the distances from the knot. A histogram of
@@ -36,26 +36,26 @@ def place_knots(pairs: DataFrame, knots: int = KNOTS, share: float = NEIGHBOUR_S
         "min(predicted) AS low",
         "max(predicted) AS high",
     )
-    edges = lookup_table(_edge_buckets(histogram, knots, share))
+    edges = Lookup.of(_edge_buckets(histogram, knots, share))
     distinct = aggregate(bucketed, ["forecaster", "bucket", "predicted"], "count(*) AS copies")
     distances = (
-        distinct.join(edges, ["forecaster", "bucket"])
+        distinct.join(edges.joinable(), ["forecaster", "bucket"])
         .selectExpr("forecaster", "predicted", "copies", "inline(knots)")
         .selectExpr("*", "abs(predicted - x) AS value")
     )
-    picked = pick_position(distances, [*_KNOT, "x", "anchor"], "copies")
+    picked = pick_position(distances, [*_KNOT, "x", "anchor"])
     bandwidth = "lower + (position - floor(position)) * (upper - lower)"
     return _per_forecaster(
         picked.selectExpr("*", f"{bandwidth} AS bandwidth", "CAST(NULL AS DOUBLE) AS trend")
     )
 
 
-def local_trend(pairs: DataFrame, knots: DataFrame) -> DataFrame:
+def local_trend(pairs: DataFrame, knots: Lookup) -> DataFrame:
     """One row per knot with its `trend`: the height of the tricube-weighted line there."""
-    return _fit(pairs.join(knots, "forecaster").selectExpr("*", "1D AS factor"), knots)
+    return _fit(pairs.join(knots.joinable(), "forecaster").selectExpr("*", "1D AS factor"), knots)
 
 
-def robust_trend(pairs: DataFrame, knots: DataFrame, passes: int = 3) -> DataFrame:
+def robust_trend(pairs: DataFrame, knots: Lookup, passes: int = 3) -> DataFrame:
     """`local_trend`, refitted with less and less weight on the pairs that lie far from it.
 
     A forecaster keeps its trend if that has holes or already fits half of the pairs exactly.
@@ -64,14 +64,14 @@ def robust_trend(pairs: DataFrame, knots: DataFrame, passes: int = 3) -> DataFra
     buckets = None
     for _ in range(passes):
         knots = _per_forecaster(fitted)
-        errors = _errors(pairs, knots.where("forall(knots, knot -> knot.trend IS NOT NULL)"))
+        errors = _errors(pairs, knots)
         buckets = buckets or Buckets.of(errors, "error")
         scales = median(errors, ["forecaster"], "error", buckets).selectExpr(
             "forecaster", f"{_OUTLIER_MEDIANS} * median AS scale"
         )
-        scales = lookup_table(scales.where(f"scale >= {number(_SMALLEST_SCALE)}"))
+        scales = Lookup.of(scales.where(f"scale >= {number(_SMALLEST_SCALE)}"))
         bisquare = squared(f"1 - {squared('error / scale')}")
-        weighted = errors.join(scales, "forecaster").selectExpr(
+        weighted = errors.join(scales.joinable(), "forecaster").selectExpr(
             "*", f"IF(error < scale, {bisquare}, 0D) AS factor"
         )
         fitted = _fit(weighted, knots)
@@ -113,17 +113,17 @@ def _edge_buckets(histogram: DataFrame, knots: int, share: float) -> DataFrame:
     )
 
 
-def _per_forecaster(knot_rows: DataFrame) -> DataFrame:
+def _per_forecaster(knot_rows: DataFrame) -> Lookup:
     packed = "sort_array(collect_list(struct(knot, x, anchor, bandwidth, trend))) AS knots"
-    return lookup_table(aggregate(knot_rows, ["forecaster"], packed))
+    return Lookup.of(aggregate(knot_rows, ["forecaster"], packed))
 
 
-def _fit(weighted: DataFrame, knots: DataFrame) -> DataFrame:
+def _fit(weighted: DataFrame, knots: Lookup) -> DataFrame:
     """Fit every knot to pairs that carry `knots` and a `factor`. One without weight is kept."""
     closeness = "(1 - reach * reach * reach)"
     # Sums are taken around the anchor, since a knot in a gap can be far from all of its pairs.
     near = (
-        weighted.selectExpr("forecaster", "predicted", f"{RESIDUAL} AS y", "factor", "inline(knots)")
+        weighted.selectExpr("* EXCEPT (knots)", f"{RESIDUAL} AS y", "inline(knots)")
         .where("abs(predicted - x) < bandwidth")
         .selectExpr("*", "abs(predicted - x) / bandwidth AS reach", "predicted - anchor AS d")
         .selectExpr("*", f"factor * {closeness} * {closeness} * {closeness} AS w")
@@ -141,7 +141,7 @@ def _fit(weighted: DataFrame, knots: DataFrame) -> DataFrame:
     )
     slope = "IF(varies, coalesce(try_divide(dy - d * y, dd - d * d), 0D), 0D)"
     lines = means.selectExpr(*_KNOT, f"y + {slope} * (offset - d) AS refitted")
-    every_knot = knots.selectExpr("forecaster", "inline(knots)")
+    every_knot = knots.rows.selectExpr("forecaster", "inline(knots)")
     return aggregate(
         every_knot.unionByName(lines, allowMissingColumns=True),
         _KNOT,
@@ -150,11 +150,12 @@ def _fit(weighted: DataFrame, knots: DataFrame) -> DataFrame:
     )
 
 
-def _errors(pairs: DataFrame, knots: DataFrame) -> DataFrame:
+def _errors(pairs: DataFrame, knots: Lookup) -> DataFrame:
     """Add `error`: how far the residual is from the trend between the knots on either side."""
     last = "(size(knots) - 1)"
     along = f"try_divide(predicted - knots[0].x, knots[{last}].x - knots[0].x)"
-    located = pairs.join(knots, "forecaster").selectExpr(
+    without_holes = knots.rows.where("forall(knots, knot -> knot.trend IS NOT NULL)")
+    located = pairs.join(knots.joinable(without_holes), "forecaster").selectExpr(
         "*", f"int(least(floor({along} * {last}), {last} - 1)) AS segment"
     )
     left, right = "knots[segment]", "knots[segment + 1]"

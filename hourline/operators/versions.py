@@ -8,17 +8,27 @@ from pyspark.sql import DataFrame
 
 from hourline.functions.clock import is_whole_hour
 from hourline.functions.values import finite_or_null, is_finite
-from hourline.operators.frames import aggregate
-from hourline.schema import FORECAST_HOUR, SERIES_HOUR, TARGET, VARIABLES
+from hourline.operators.frames import Lookup, aggregate
+from hourline.schema import FORECAST_HOUR, SERIES, SERIES_HOUR, TARGET, VARIABLES
+
+# A series with more rows than this is mostly copies and corrections.
+CROWDED_ROWS = 50_000
+
+_FEW_COLUMNS = 4
 
 
 def newest(rows: DataFrame, keys: Sequence[str], version: str, columns: Sequence[str]) -> DataFrame:
     """Per key, the columns of the row with the highest version, nulls included.
 
-    Rows of one key and version must be copies. This is an aggregate rather than a window, so
-    any number of copies and corrections collapses before the shuffle.
+    Rows of one key and version must be copies. This is an aggregate, so any number of copies and
+    corrections collapses before the shuffle.
     """
-    return aggregate(rows, keys, *(f"max_by({name}, {version}) AS {name}" for name in columns))
+    if len(columns) <= _FEW_COLUMNS:
+        return aggregate(rows, keys, *(f"max_by({c}, {version}) AS {c}" for c in columns))
+    # Wide rows travel as one struct, and so with one version and not one per column. Spark sorts
+    # to aggregate structs, which is quickest with the finest key first.
+    packed = aggregate(rows, keys[::-1], f"max_by(struct({', '.join(columns)}), {version}) AS row")
+    return packed.selectExpr(*keys, "row.*")
 
 
 def hourly_readings(observations: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
@@ -43,6 +53,30 @@ def current_readings(observations: DataFrame, variables: Sequence[str] = VARIABL
     return newest(hourly_readings(observations, variables), SERIES_HOUR, "reading_id", variables)
 
 
+def measured_bits(
+    readings: DataFrame, variables: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
+    """Per series and hour, `measured`: one bit for each variable that the latest reading has."""
+    bits = " + ".join(f"IF({name} IS NULL, 0, {1 << at})" for at, name in enumerate(variables))
+    marked = readings.selectExpr(*SERIES_HOUR, *carried, "reading_id", f"{bits} AS measured")
+    return newest(marked, [*SERIES_HOUR, *carried], "reading_id", ["measured"])
+
+
+def thin_crowded(readings: DataFrame, sizes: Lookup, columns: Sequence[str]) -> DataFrame:
+    """Resolve the versions of just those series that have too many rows to meet in one task.
+
+    `sizes` has `n_rows` per series. All other series keep their superseded readings, for the task
+    that gets them anyway to drop, and so are shuffled once and not twice.
+    """
+    crowded = sizes.rows.where(f"n_rows > {CROWDED_ROWS}").select(*SERIES)
+    if crowded.isEmpty():
+        return readings
+    crowded = Lookup.of(crowded).joinable()
+    heavy, others = (readings.join(crowded, [*SERIES], how) for how in ("left_semi", "left_anti"))
+    thinned = newest(heavy, SERIES_HOUR, "reading_id", ["reading_id", *columns])
+    return thinned.unionByName(others.select(*thinned.columns))
+
+
 def measured_pm25(observations: DataFrame) -> DataFrame:
     """The current readings that have a PM2.5 value."""
     return current_readings(observations, [TARGET]).where(f"{TARGET} IS NOT NULL")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from hourline.operators.calendar import CALENDAR_HOURS, ON_CALENDAR
 from hourline.operators.filling import interpolate
 from hourline.operators.frames import aggregate
-from hourline.operators.versions import current_readings
 from hourline.schema import SERIES, SERIES_HOUR, TARGET, VARIABLES
 from hourline.sources.csv_cache import (
     bad_lines,
@@ -17,7 +16,7 @@ from hourline.sources.csv_cache import (
     require_series,
     write_cache,
 )
-from hourline.sources.tables import on_all_cores, read_calendar, read_table
+from hourline.sources.tables import on_all_cores, read_calendar, read_readings, read_table
 from hourline.workspace import output_folder, stage
 
 CACHE = "cache"
@@ -61,8 +60,8 @@ def audit_cache(spark: SparkSession, data_dir: str) -> DataFrame:
         "sum(bad) AS bad_lines",
         "sum(good) - count(ts) AS repeated_lines",
     )
-    expected = calendar.cities.selectExpr("city", f"{CALENDAR_HOURS} AS expected_hours")
-    with_file = files.join(expected, "city", "left")
+    expected = calendar.cities.rows.selectExpr("city", f"{CALENDAR_HOURS} AS expected_hours")
+    with_file = files.join(calendar.cities.joinable(expected), "city", "left")
     without_file = expected.join(lines.select("city").distinct(), "city", "left_anti")
     counts = ("expected_hours", "found_hours", "bad_lines", "repeated_lines")
     return with_file.unionByName(without_file, allowMissingColumns=True).selectExpr(
@@ -79,8 +78,7 @@ def audit_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_series_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the completed readings as a cache, and describe each series from what reads back."""
     cache = f"{output_folder(spark, out_dir)}/{CACHE}"
-    calendar = read_calendar(spark, data_dir)
-    readings = current_readings(read_table(spark, data_dir, "observations"))
+    readings, calendar = read_readings(spark, data_dir)
     write_cache(interpolate(readings, calendar), calendar, cache)
     written = calendar.attach(readings.select(*SERIES).distinct())
     described = describe_series(read_cache(spark, cache).join(written, list(SERIES), "left_semi"))

@@ -9,31 +9,24 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from hourline.config import DEFAULTS, Config
+from hourline.functions.values import reaches_rounded
 from hourline.models.linear import INTERCEPT, scalers_of
 from hourline.models.scaler import Scaler
-from hourline.operators.calendar import Calendar
 from hourline.operators.design import Design
 from hourline.operators.encoding import dummy, dummy_names
-from hourline.operators.frames import local_table
+from hourline.operators.frames import aggregate, local_table
 from hourline.operators.moments import Moments
-from hourline.operators.versions import current_readings
 from hourline.schema import MODEL_INPUTS, SERIES_HOUR, SERIES_HOUR_SCHEMA, TARGET, doubles
 from hourline.sources.model_store import load_scaler, save_scaler
-from hourline.sources.tables import read_calendar, read_table
-from hourline.workspace import concurrently, output_folder, stage
+from hourline.sources.tables import read_readings
+from hourline.workspace import concurrently, output_folder
 
 SCALER_FOLDERS = {"features": "feature_scaler", "target": "target_scaler"}
 
 
-def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Calendar]:
-    """The current readings of the model's variables, stored for several passes, and the calendar."""
-    current = current_readings(read_table(spark, data_dir, "observations"), MODEL_INPUTS)
-    return concurrently(spark, lambda: stage(current), lambda: read_calendar(spark, data_dir))
-
-
 def read_design(spark: SparkSession, data_dir: str, config: Config) -> Design:
     """The design of the landed readings."""
-    return Design.of_readings(*read_inputs(spark, data_dir), config)
+    return Design.of_readings(*read_readings(spark, data_dir, MODEL_INPUTS), config)
 
 
 def preprocess_design(
@@ -60,6 +53,19 @@ def preprocess_design(
     )
 
 
+def split_summary(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
+    """Per split and city: rows, period and pollution. Shows cities that a split sees little of."""
+    return aggregate(
+        read_design(spark, data_dir, config).split_rows(),
+        ["split", "city"],
+        "count(*) AS n_rows",
+        "min(ts) AS first_ts",
+        "max(ts) AS last_ts",
+        f"avg({TARGET}) AS mean_pm2_5",
+        f"avg(int({reaches_rounded(TARGET, config.threshold)})) AS share_bad",
+    )
+
+
 def scaler_statistics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: Config = DEFAULTS
 ) -> DataFrame:

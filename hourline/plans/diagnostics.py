@@ -11,7 +11,7 @@ from hourline.config import DEFAULTS, Config
 from hourline.functions.metrics import approx_quantiles
 from hourline.operators import residuals, trend
 from hourline.operators.evaluation import RESIDUAL, metrics_by_city, tally
-from hourline.operators.frames import aggregate, local_table, lookup_table
+from hourline.operators.frames import Lookup, aggregate, local_table
 from hourline.operators.model_logs import stopped_curves, strongest_terms
 from hourline.plans.evaluation import read_pairs
 from hourline.sources.tables import read_table
@@ -94,13 +94,13 @@ def write_figure_tables(
 ) -> DataFrame:
     """Write the figures' tables side by side. `pairs` are read several times, so store them."""
     spark, threshold = pairs.sparkSession, config.threshold
-    ranges = lookup_table(residuals.extents(pairs))
+    ranges = Lookup.of(residuals.extents(pairs))
     tables = {
         "learning_curves": (1, lambda: stopped_curves(epoch_losses, config.training)),
         "residual_histogram": (2, lambda: residuals.histogram(pairs, ranges)),
         "residual_density_curves": (2, lambda: residuals.density_curves(pairs, ranges)),
         "actual_predicted_hexbin": (3, lambda: residuals.hexbin(pairs, ranges)),
-        "residual_summary": (3, lambda: residuals.summary(ranges)),
+        "residual_summary": (3, lambda: residuals.summary(ranges.rows)),
         "top_feature_weights": (4, lambda: strongest_terms(model_terms)),
         "forecast_tail_alert_zone": (5, lambda: residuals.tail_with_alert_zone(pairs, threshold)),
         "residual_trend": (6, lambda: _plain_trend(pairs)),
@@ -114,9 +114,9 @@ def write_figure_tables(
     return local_table(spark, written, "table_name string, figure int, n_rows bigint")
 
 
-def _pairs_and_extents(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _pairs_and_extents(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookup]:
     pairs = stage(read_pairs(spark, data_dir))
-    return pairs, lookup_table(residuals.extents(pairs))
+    return pairs, Lookup.of(residuals.extents(pairs))
 
 
 def _plain_trend(pairs: DataFrame) -> DataFrame:

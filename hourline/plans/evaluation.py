@@ -14,9 +14,10 @@ from hourline.operators.evaluation import (
     metrics_by_city,
     overall_metrics,
     tally,
+    with_interleaved_persistence,
     with_persistence,
 )
-from hourline.operators.frames import aggregate, lookup_table
+from hourline.operators.frames import Lookup, aggregate
 from hourline.operators.versions import forecast_pairs, measured_pm25, standing_forecasts
 from hourline.schema import SERIES_HOUR, TARGET
 from hourline.sources.reports import summary_text, write_csv_report, write_summary
@@ -48,7 +49,7 @@ def write_reports(pairs: DataFrame, threshold: float, out_dir: str) -> DataFrame
 
     Returns the overall metrics.
     """
-    tallies = lookup_table(tally(pairs, threshold))
+    tallies = Lookup.of(tally(pairs, threshold)).rows
     overall = overall_metrics(tallies)
     summaries = summary_text(overall, class_report(tallies), threshold)
     concurrently(
@@ -63,7 +64,7 @@ def city_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: Config = DEFAULTS
 ) -> DataFrame:
     """Errors and alert quality per forecaster and city, also written as CSV."""
-    report = metrics_by_city(lookup_table(tally(read_pairs(spark, data_dir), config.threshold)))
+    report = metrics_by_city(Lookup.of(tally(read_pairs(spark, data_dir), config.threshold)).rows)
     write_csv_report(report, f"{output_folder(spark, out_dir)}/{CITY_REPORT}", [*BY_CITY])
     return report
 
@@ -75,6 +76,27 @@ def classification_report(
     return class_report(tally(read_pairs(spark, data_dir), config.threshold))
 
 
+def baseline_order_effect(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULTS
+) -> DataFrame:
+    """The improvement over persistence when that is taken `per_series`, and when `interleaved`.
+
+    Shifting a time-sorted table by one row is a tempting way to get persistence, but the row
+    before is then mostly another site. This shows how much that flatters each forecaster.
+    """
+    pairs = read_pairs(spark, data_dir)
+    per_series, interleaved = (
+        overall_metrics(tally(rows, config.threshold)).selectExpr(
+            "forecaster", f"'{order}' AS row_order", "rmse_baseline", "rmse_improvement"
+        )
+        for order, rows in (
+            ("per_series", with_persistence(pairs)),
+            ("interleaved", with_interleaved_persistence(pairs)),
+        )
+    )
+    return per_series.unionByName(interleaved)
+
+
 def error_breakdown(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Errors by city, month and hour of day, with all subtotals; null stands for "all"."""
     cells = aggregate(

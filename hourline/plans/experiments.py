@@ -33,10 +33,11 @@ from hourline.operators.features import (
 )
 from hourline.operators.frames import aggregate, local_table
 from hourline.operators.moments import Moments, collect_moments, pooled
-from hourline.plans.design import read_design, read_inputs
+from hourline.plans.design import read_design
 from hourline.plans.training import MODEL
-from hourline.schema import SERIES, TARGET, doubles
+from hourline.schema import MODEL_INPUTS, SERIES, TARGET, doubles
 from hourline.sources.model_store import save_model
+from hourline.sources.tables import read_readings
 from hourline.workspace import output_folder, write_table
 
 SERIES_MODELS = "series_models"
@@ -92,7 +93,7 @@ def ridge_per_site(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: Config = DEFAULTS
 ) -> DataFrame:
     """Train, save and test a separate model for every series, each on its own split in time."""
-    readings, calendar = read_inputs(spark, data_dir)
+    readings, calendar = read_readings(spark, data_dir, MODEL_INPUTS)
     features = feature_names(config.features)
     rows = completed_features(readings, calendar, config.features)
     rows = calendar.attach(rows.where(is_complete(config.features)))
@@ -127,7 +128,7 @@ def walk_forward_backtest(
 ) -> DataFrame:
     """Retrain as time passes: the later half of the rows is tested in equal, successive parts."""
     design = Design.of_readings(
-        *read_inputs(spark, data_dir),
+        *read_readings(spark, data_dir, MODEL_INPUTS),
         config,
         positions=lambda n: [n * (folds + k) // (2 * folds) for k in range(folds)],
     )
@@ -190,15 +191,18 @@ def multi_horizon_ridge(
 ) -> DataFrame:
     """One model per lead time, each against persistence. No example's label is in another split."""
     leads = sorted({hours - 1 for hours in horizons})
-    design = Design.of_readings(*read_inputs(spark, data_dir), config, leads=leads)
+    design = Design.of_readings(*read_readings(spark, data_dir, MODEL_INPUTS), config, leads=leads)
     labels = {lead + 1: lead_name(lead) for lead in leads}
     in_split = (
-        f"int({lead_name(lead)} IS NOT NULL "
-        f"AND {design.timeline.split(f'ts + INTERVAL {lead} HOURS')} = split)"
+        f"int({lead_name(lead)} IS NOT NULL AND ts + INTERVAL {lead} HOURS < split_end)"
         for lead in leads
     )
     # A row serves the `reach` shortest horizons, so each horizon's examples are a sum of groups.
-    labelled = design.split_rows().selectExpr("*", f"{' + '.join(in_split)} AS reach")
+    labelled = (
+        design.split_rows()
+        .selectExpr("*", f"{design.timeline.segment_end()} AS split_end")
+        .selectExpr("*", f"{' + '.join(in_split)} AS reach")
+    )
     groups = collect_moments(
         labelled.fillna(0.0, list(labels.values())),
         ["split", "reach"],

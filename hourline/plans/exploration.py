@@ -15,7 +15,7 @@ from hourline.operators.ranking import Buckets, running
 from hourline.operators.runs import find_runs
 from hourline.operators.versions import current_readings, measured_pm25
 from hourline.schema import SERIES, TARGET, VARIABLES
-from hourline.sources.tables import read_calendar, read_table
+from hourline.sources.tables import read_readings, read_table
 
 WEEK_HOURS = 168
 
@@ -24,8 +24,7 @@ def city_unhealthy_share(
     spark: SparkSession, data_dir: str, config: Config = DEFAULTS
 ) -> DataFrame:
     """Per city, on the completed series: how often its air is unhealthy, and its worst day."""
-    calendar = read_calendar(spark, data_dir)
-    readings = current_readings(read_table(spark, data_dir, "observations"), [TARGET])
+    readings, calendar = read_readings(spark, data_dir, [TARGET])
     filled = calendar.blocks.overlap(interpolate(readings, calendar, [TARGET]), back=24)
     day_before = calendar.blocks.window(SERIES, "hour", "ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING")
     trailing = f"IF(count({TARGET}) {day_before} = 24, avg({TARGET}) {day_before}, NULL)"

@@ -15,8 +15,9 @@ from hourline.operators.features import (
     feature_names,
     look_back_hours,
 )
-from hourline.operators.frames import aggregate
-from hourline.operators.versions import current_readings, hourly_readings
+from hourline.operators.frames import Lookup, aggregate
+from hourline.operators.scope import Scope
+from hourline.operators.versions import current_readings, hourly_readings, measured_bits
 from hourline.schema import (
     AIR_VARIABLES,
     SERIES,
@@ -25,8 +26,8 @@ from hourline.schema import (
     TARGET,
     VARIABLES,
 )
-from hourline.sources.keyed_table import KeyedTable, Scope
-from hourline.sources.tables import read_calendar, read_table
+from hourline.sources.keyed_table import KeyedTable
+from hourline.sources.tables import read_readings, read_table
 from hourline.workspace import output_folder, stage
 
 REFRESH_HOURS = 168
@@ -38,8 +39,7 @@ _REPORTED = (TARGET, "pm25_lag_1", "pm25_lag_168", "pm25_roll_mean_24h")
 
 def build_features(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Weather, calendar, pressure, lag and trailing features for every hour of every series."""
-    readings = current_readings(read_table(spark, data_dir, "observations"))
-    return completed_features(readings, read_calendar(spark, data_dir), config.features)
+    return completed_features(*read_readings(spark, data_dir), config.features)
 
 
 def unfilled_memory_features(
@@ -73,17 +73,15 @@ def refresh_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: Config = DEFAULTS
 ) -> DataFrame:
     """Store the features as of a week ago, apply that week's arrivals, and list what changed."""
-    observations = read_table(spark, data_dir, "observations")
-    calendar = read_calendar(spark, data_dir)
-    (cut,) = observations.selectExpr(
-        f"CAST(max(fetched_at) - INTERVAL {REFRESH_HOURS} HOURS AS STRING)"
-    ).first()
+    readings, calendar = read_readings(spark, data_dir)
+    week_ago = f"CAST(max(fetched_at) - INTERVAL {REFRESH_HOURS} HOURS AS STRING)"
+    (cut,) = read_table(spark, data_dir, "observations").selectExpr(week_ago).first()
     is_earlier = f"fetched_at < TIMESTAMP_NTZ '{cut}'" if cut else "false"
-    earlier, arrivals = observations.where(is_earlier), observations.where(f"NOT {is_earlier}")
+    earlier, arrivals = readings.where(is_earlier), readings.where(f"NOT {is_earlier}")
 
     table = feature_table(spark, output_folder(spark, out_dir), config.features)
-    table.upsert(completed_features(current_readings(earlier), calendar, config.features), batch=0)
-    changes = apply_arrivals(table, observations, arrivals, calendar, config.features, batch=1)
+    table.upsert(completed_features(earlier, calendar, config.features), batch=0)
+    changes = apply_arrivals(table, readings, arrivals, calendar, config.features, batch=1)
     return changes.select(*SERIES_HOUR, "action", *(c for c in _REPORTED if c in table.columns))
 
 
@@ -98,7 +96,7 @@ def feature_table(spark: SparkSession, out_dir: str, config: FeatureConfig) -> K
 
 def apply_arrivals(
     table: KeyedTable,
-    observations: DataFrame,
+    readings: DataFrame,
     arrivals: DataFrame,
     calendar: Calendar,
     config: FeatureConfig,
@@ -106,17 +104,16 @@ def apply_arrivals(
 ) -> DataFrame:
     """Bring a feature table up to date; return the noticeably changed rows with their `action`.
 
-    `observations` include the `arrivals`. Features are rebuilt, compared and written only for the
-    hours that the arrivals can reach.
+    Both inputs are `hourly_readings`, and `readings` include the `arrivals`. Features are rebuilt,
+    compared and written only for the hours that the arrivals can reach.
     """
-    arrived = hourly_readings(arrivals)
-    touched = observations.join(arrived.select(*SERIES).distinct(), list(SERIES), "left_semi")
-    readings = stage(current_readings(touched))
-    reach = look_back_hours(config)
-    refilled = _refilled_hours(readings, arrived, calendar)
-    scope = Scope.of_ranges(refilled, SERIES, table.period_hours).widened(ahead=reach)
-
-    rebuilt = completed_features(readings, calendar, config, series=scope.ranges)
+    hour = hour_number("ts")
+    changed = aggregate(arrivals, SERIES, f"min({hour}) AS earliest", f"max({hour}) AS latest")
+    touched = readings.join(Lookup.of(changed).joinable(), list(SERIES))
+    refilled = Scope.of_ranges(_refilled_hours(touched, calendar), SERIES, table.period_hours)
+    scope = refilled.widened(ahead=look_back_hours(config))
+
+    rebuilt = completed_features(touched, calendar, config, series=scope.ranges)
     values = f"array({', '.join(table.values)})"
     stored = table.read(scope, before=batch).selectExpr(*SERIES_HOUR, f"{values} AS stored")
     moves = f"coalesce(abs(new - old) > {number(_NOTICEABLE)}, NOT new <=> old)"
@@ -133,19 +130,19 @@ def apply_arrivals(
     return changes.where("action IS NOT NULL")
 
 
-def _refilled_hours(readings: DataFrame, arrived: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per series, the range of hours whose filled values the arrivals can move.
+def _refilled_hours(readings: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per series, the hours whose filled values can move if `earliest` through `latest` change.
 
-    It runs outward from the arrivals until every variable has an untouched value on that side.
+    The range runs outward from those until every variable has an untouched value on that side.
     """
-    hour = hour_number("ts")
-    changed = aggregate(arrived, SERIES, f"min({hour}) AS earliest", f"max({hour}) AS latest")
-    rows = calendar.attach(readings.join(changed, list(SERIES))).selectExpr("*", f"{hour} AS hour")
+    measured = measured_bits(readings, VARIABLES, carried=("earliest", "latest"))
+    rows = calendar.attach(measured).selectExpr("*", f"{hour_number('ts')} AS hour")
 
     def anchors(extreme: str, side: str, otherwise: str) -> str:
         holds = f"hour BETWEEN first_hour AND last_hour AND {side}"
         return ", ".join(
-            f"{extreme}(IF({holds} AND {c} IS NOT NULL, hour, {otherwise}))" for c in VARIABLES
+            f"{extreme}(IF({holds} AND getbit(measured, {at}) = 1, hour, {otherwise}))"
+            for at in range(len(VARIABLES))
         )
 
     return aggregate(

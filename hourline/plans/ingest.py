@@ -8,6 +8,8 @@ from hourline.functions.clock import is_whole_hour
 from hourline.functions.values import number
 from hourline.operators.calendar import Calendar
 from hourline.operators.filling import interpolate
+from hourline.operators.frames import local_table
+from hourline.operators.scope import Scope
 from hourline.operators.versions import current_readings
 from hourline.plans.cache import CACHE, describe_series
 from hourline.schema import (
@@ -20,7 +22,7 @@ from hourline.schema import (
     doubles,
 )
 from hourline.sources.csv_cache import read_cache, write_cache
-from hourline.sources.keyed_table import KeyedTable, Scope
+from hourline.sources.keyed_table import KeyedTable
 from hourline.sources.responses import (
     RESPONSE_KEYS,
     check_responses,
@@ -30,7 +32,7 @@ from hourline.sources.responses import (
     response_rows,
 )
 from hourline.sources.tables import on_all_cores, read_calendar, read_table
-from hourline.workspace import concurrently, exists, list_names, output_folder, stage
+from hourline.workspace import concurrently, find, output_folder, stage
 
 REJECTED = "rejected_responses"
 
@@ -114,14 +116,20 @@ def ingest_unfinished(
     )
     dealt = checked.selectExpr("*", f"{_wave_number(checked, calendar, waves)} AS wave")
     due = sorted(row.wave for row in dealt.select("wave").distinct().collect())[:stop_after]
-    for serial, wave in enumerate(due, start=len(_finished_waves(spark, out_dir))):
+    earlier = len(_finished_waves(spark, out_dir))
+    if not (due or earlier):
+        # Even without a single response, the first run leaves a cache to read.
+        due = [1]
+    for serial, wave in enumerate(due, start=earlier):
         _finish_wave(dealt.where(f"wave = {wave}"), calendar, out_dir, serial, last_run + 1)
     return len(due)
 
 
 def finished_series(spark: SparkSession, out_dir: str) -> DataFrame:
     """The durable record of `ingest_unfinished`: each finished series and the run that did it."""
-    return spark.read.schema(_FINISHED_SCHEMA).parquet(*_finished_waves(spark, out_dir))
+    if waves := _finished_waves(spark, out_dir):
+        return spark.read.schema(_FINISHED_SCHEMA).parquet(*waves)
+    return local_table(spark, [], _FINISHED_SCHEMA)
 
 
 def upsert_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -172,7 +180,8 @@ def merge_responses(table: KeyedTable, checked: DataFrame, batch: int) -> None:
 def _complete(checked: DataFrame, calendar: Calendar) -> DataFrame:
     """Every series with a usable response, even an empty one, on its whole calendar."""
     readings = merge_feeds(feed_rows(checked).where(is_whole_hour("ts")))
-    return interpolate(readings, calendar, series=checked.where("status = 'ok'"))
+    series = checked.where("status = 'ok'").select(*SERIES).distinct()
+    return interpolate(readings, calendar, series=series)
 
 
 def _quarantine(checked: DataFrame, path: str) -> None:
@@ -203,5 +212,5 @@ def _finish_wave(checked: DataFrame, calendar: Calendar, out_dir: str, wave: int
 
 
 def _finished_waves(spark: SparkSession, out_dir: str) -> list[str]:
-    folders = [f"{out_dir}/finished/{name}" for name in list_names(spark, f"{out_dir}/finished")]
-    return [folder for folder in folders if exists(spark, f"{folder}/_SUCCESS")]
+    committed = find(spark, f"{out_dir}/finished", "wave=*", "_SUCCESS")
+    return [f"{out_dir}/finished/{wave}" for wave, _ in committed]

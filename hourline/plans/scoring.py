@@ -18,10 +18,9 @@ from hourline.operators.features import completed_features, feature_names, is_co
 from hourline.operators.frames import local_table
 from hourline.operators.model_logs import stopped_curves, strongest_terms
 from hourline.operators.moments import Moments, collect_moments, pooled, total_moments
-from hourline.operators.versions import current_readings
 from hourline.schema import MODEL_INPUTS, SERIES_HOUR, TARGET
 from hourline.sources.model_store import load_model
-from hourline.sources.tables import read_calendar, read_table
+from hourline.sources.tables import read_readings, read_table
 from hourline.workspace import concurrently, output_folder, write_table
 
 SCORED = "scored_hours"
@@ -97,8 +96,7 @@ def top_feature_weights(spark: SparkSession, data_dir: str, count: int = 25) ->
 
 
 def _features(spark: SparkSession, data_dir: str, config: Config) -> DataFrame:
-    readings = current_readings(read_table(spark, data_dir, "observations"), MODEL_INPUTS)
-    return completed_features(readings, read_calendar(spark, data_dir), config.features)
+    return completed_features(*read_readings(spark, data_dir, MODEL_INPUTS), config.features)
 
 
 def _model_and_features(

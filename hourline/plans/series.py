@@ -11,7 +11,7 @@ from hourline.operators.calendar import CALENDAR_HOURS, ON_CALENDAR
 from hourline.operators.frames import aggregate
 from hourline.operators.versions import current_readings, untimely_readings
 from hourline.schema import SERIES, SERIES_HOUR, TARGET, VARIABLES
-from hourline.sources.tables import read_calendar, read_table
+from hourline.sources.tables import read_calendar, read_readings, read_table
 from hourline.workspace import output_folder
 
 UNTIMELY = "untimely_readings"
@@ -69,24 +69,25 @@ def series_quality_report(
 
 def complete_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series on its gap-free hourly calendar, with holes filled by linear interpolation."""
-    return filling.interpolate(_current(spark, data_dir), read_calendar(spark, data_dir))
+    return filling.interpolate(*read_readings(spark, data_dir))
 
 
 def carry_fill_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series on its calendar, with values carried forward, and back over a leading gap."""
-    carried = filling.carry(_current(spark, data_dir), read_calendar(spark, data_dir))
+    carried = filling.carry(*read_readings(spark, data_dir))
     return carried.selectExpr(*SERIES_HOUR, *VARIABLES, f"{TARGET}_age_hours")
 
 
 def list_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of hours that filling has to invent, per series and variable."""
-    return filling.gaps(_current(spark, data_dir), read_calendar(spark, data_dir))
+    return filling.gaps(*read_readings(spark, data_dir))
 
 
 def interpolation_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well interpolating and carrying forward recover each known value when it is hidden."""
+    readings = current_readings(read_table(spark, data_dir, "observations"))
     return aggregate(
-        filling.hold_out_errors(_current(spark, data_dir)).where("n_tested > 0"),
+        filling.hold_out_errors(readings).where("n_tested > 0"),
         ["city", "variable"],
         "sum(n_tested) AS n_tested",
         "sum(absolute_linear) / sum(n_tested) AS mae_linear",
@@ -94,7 +95,3 @@ def interpolation_error(spark: SparkSession, data_dir: str) -> DataFrame:
         "sum(absolute_carry) / sum(n_tested) AS mae_carry",
         "sqrt(sum(squared_carry) / sum(n_tested)) AS rmse_carry",
     )
-
-
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_readings(read_table(spark, data_dir, "observations"))

@@ -1,12 +1,6 @@
 -- One row per design row and term (feature, city dummy or target), unscaled and with its split.
-WITH split_rows AS (
-    SELECT *,
-           CASE WHEN row_number() OVER in_time <= floor(count(*) OVER () * 0.7::DOUBLE) THEN 'train'
-                WHEN row_number() OVER in_time <= floor(count(*) OVER () * 0.85::DOUBLE) THEN 'val'
-                ELSE 'test' END AS split
-    FROM ({{complete_feature_rows}})
-    WINDOW in_time AS (ORDER BY ts, city, site_id)
-), categories AS (
+WITH split_rows AS ({{split_rows}}),
+categories AS (
     SELECT DISTINCT city AS category FROM ({{readings_on_calendar}}) WHERE city <> 'velmora'
 )
 SELECT *

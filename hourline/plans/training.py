@@ -92,15 +92,20 @@ def ridge_descent_history(
 
 
 def weighted_ridge_fit(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
-    """The exact fit with each row weighted by the inverse of its last PM2.5: errors grow with it."""
+    """The exact fit with rows weighted by the inverse of their last PM2.5: errors grow with it."""
     design = read_design(spark, data_dir, config)
     # The scalers stay those of the unweighted rows, so one pass summarises the rows both ways.
-    both_ways = design.train_rows().selectExpr("*", "explode(array(false, true)) AS weighted")
-    importance = f"IF(weighted, 1 / greatest({nearest_lag(config.features)}, 1), 1)"
-    found = collect_moments(both_ways, ["weighted"], design.columns, design.cities, importance)
+    importance = f"1 / greatest({nearest_lag(config.features)}, 1)"
+    both_ways = design.train_rows().selectExpr(
+        "*", f"stack(2, 'plain', 1D, 'weighted', {importance}) AS (way, importance)"
+    )
+    found = collect_moments(
+        both_ways, ["way"], ["importance", *design.columns], design.cities, lambda v: (v, v[0])
+    )
     if not found:
         return local_table(spark, [], _WEIGHTS_SCHEMA)
-    model = fit_ridge(found[(True,)], config.training.alpha, scale_by=found[(False,)])
+    ways = {way: rows.select(rows.names[1:]) for (way,), rows in found.items()}
+    model = fit_ridge(ways["weighted"], config.training.alpha, scale_by=ways["plain"])
     return local_table(spark, model.weight_rows(), _WEIGHTS_SCHEMA)
 
 

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One run or one streaming batch generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles longer methods, so whole-stage code must not make any.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Otherwise every restart of a stream gets a class loader of its own and compiles anew.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -7,18 +7,17 @@ simply run again. Once a period has many steps they are folded into one, which k
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourline.functions.clock import hour_number, period_number
-from hourline.operators.frames import aggregate, fetch_if_small, local_table
+from hourline.operators.frames import local_table
+from hourline.operators.scope import Scope
 from hourline.operators.versions import newest
-from hourline.workspace import list_names, stage
+from hourline.workspace import find
 
 PERIOD_HOURS = 28 * 24
 # The period length of summary tables, which are always read whole.
@@ -27,100 +26,6 @@ ALL_TIME = 2**30
 _FOLDED = "-folded"
 
 
-@dataclass(frozen=True)
-class Scope:
-    """The part of a table that a change concerns: ranges of hours for some keys.
-
-    `ranges` has the keys, `from_hour` and `to_hour`, and may overlap. `hull` holds a few ranges
-    that cover them all, whatever the key; it decides which folders are opened.
-    """
-
-    keys: tuple[str, ...]
-    ranges: DataFrame
-    hull: tuple[tuple[int, int], ...]
-    period_hours: int
-    is_small: bool
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], period_hours: int = PERIOD_HOURS) -> Scope:
-        """Per key and period, the hours from the rows' first `ts` through their last."""
-        hour = hour_number("ts")
-        ranges = aggregate(
-            rows,
-            [*keys, f"{period_number(hour, period_hours)} AS period"],
-            f"min({hour}) AS from_hour",
-            f"max({hour}) AS to_hour",
-        )
-        return cls.of_ranges(ranges, keys, period_hours)
-
-    @classmethod
-    def of_ranges(cls, ranges: DataFrame, keys: Sequence[str], period_hours: int) -> Scope:
-        """Compute the ranges once, and note whether they are few enough to broadcast."""
-        ranges = ranges.selectExpr(*keys, "from_hour", "to_hour")
-        fetched = fetch_if_small(ranges)
-        if fetched is None:
-            ranges = stage(ranges)
-            first_period = f"{period_number('from_hour', period_hours)} AS period"
-            ends = ("min(from_hour) AS from_hour", "max(to_hour) AS to_hour")
-            covering = aggregate(ranges, [first_period], *ends).toArrow()
-        else:
-            ranges, covering = ranges.sparkSession.createDataFrame(fetched, ranges.schema), fetched
-        hull = set(zip(covering["from_hour"].to_pylist(), covering["to_hour"].to_pylist()))
-        return cls(tuple(keys), ranges, tuple(hull), period_hours, fetched is not None)
-
-    def widened(self, back: int = 0, ahead: int = 0) -> Scope:
-        """The scope with every range stretched by so many hours."""
-        ranges = self.ranges.selectExpr(
-            *self.keys, f"from_hour - {back} AS from_hour", f"to_hour + {ahead} AS to_hour"
-        )
-        hull = tuple((first - back, last + ahead) for first, last in self.hull)
-        return replace(self, ranges=ranges, hull=hull)
-
-    def aligned(self, unit: int) -> Scope:
-        """The scope with every range stretched to whole units of so many hours, such as days."""
-        ranges = self.ranges.selectExpr(
-            *self.keys,
-            f"from_hour - pmod(from_hour, {unit}) AS from_hour",
-            f"to_hour + pmod(-to_hour - 1, {unit}) AS to_hour",
-        )
-        hull = tuple((first - first % unit, last + (-last - 1) % unit) for first, last in self.hull)
-        return replace(self, ranges=ranges, hull=hull)
-
-    def for_all_keys(self) -> Scope:
-        """The scope that covers these hours for every key."""
-        hull = tuple(set(self.hull))
-        ranges = local_table(self.ranges.sparkSession, hull, "from_hour bigint, to_hour bigint")
-        return Scope((), ranges, hull, self.period_hours, is_small=True)
-
-    def periods(self, hours: int) -> set[int]:
-        """The numbers of the periods of this length that the scope may touch."""
-        return {p for first, last in self.hull for p in range(first // hours, last // hours + 1)}
-
-    def by_period(self) -> DataFrame:
-        """The ranges, each repeated for every `period` that it touches."""
-        first, last = (period_number(end, self.period_hours) for end in ("from_hour", "to_hour"))
-        return self.ranges.selectExpr("*", f"explode(sequence({first}, {last})) AS period")
-
-    def keep(self, rows: DataFrame, time: str = "ts") -> DataFrame:
-        """The rows inside the scope."""
-        ranges = self.by_period()
-        ranges = ranges.toDF(*(f"scope_{name}" for name in ranges.columns))
-        hour = hour_number(time)
-        matches = [
-            *(f"{key} = scope_{key}" for key in self.keys),
-            f"{period_number(hour, self.period_hours)} = scope_period",
-            f"{hour} BETWEEN scope_from_hour AND scope_to_hour",
-        ]
-        return rows.join(self._joinable(ranges), F.expr(" AND ".join(matches)), "left_semi")
-
-    def keep_keys(self, rows: DataFrame) -> DataFrame:
-        """The rows, at any time, of the keys that the scope concerns."""
-        return rows.join(self._joinable(self.ranges.select(*self.keys)), [*self.keys], "left_semi")
-
-    def _joinable(self, ranges: DataFrame) -> DataFrame:
-        return F.broadcast(ranges) if self.is_small else ranges
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key, changed by numbered batches from a single writer.
@@ -150,10 +55,11 @@ class KeyedTable:
 
     def read(self, scope: Scope | None = None, before: int | None = None) -> DataFrame:
         """The standing rows, optionally only inside a scope or as they were before a batch."""
+        live = self._live_steps(before)
         if scope is None:
-            return self._standing(self._scan(self._periods(), before))
-        periods = sorted(scope.periods(self.period_hours).intersection(self._periods()))
-        return self._standing(scope.keep(self._scan(periods, before), self.time))
+            return self._standing(self._scan(live))
+        opened = {period: live[period] for period in live.keys() & scope.periods(self.period_hours)}
+        return self._standing(scope.keep(self._scan(opened), self.time))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store one row per key, or copies of it. Running a batch again replaces what it wrote."""
@@ -169,17 +75,15 @@ class KeyedTable:
 
     def next_batch(self) -> int:
         """The number that follows every batch written so far."""
-        written = (_batch_of(step) for period in self._periods() for step in self._steps(period))
-        return max(written, default=-1) + 1
+        return max((_batch_of(steps[-1]) for steps in self._live_steps().values()), default=-1) + 1
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
         self._write(changes, batch)
-        live = {period: self._live_steps(period) for period in self._periods()}
-        crowded = [
-            period
-            for period, steps in live.items()
+        crowded = {
+            period: steps
+            for period, steps in self._live_steps().items()
             if len(steps) > self.fold_after and _batch_of(steps[-1]) == batch
-        ]
+        }
         if crowded:
             whole = self._standing(self._scan(crowded)).selectExpr("*", "false AS removed")
             self._write(whole, batch, _FOLDED)
@@ -195,12 +99,10 @@ class KeyedTable:
         writer = placed.write.partitionBy("period", "step")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
-    def _scan(self, periods: Sequence[int], before: int | None = None) -> DataFrame:
+    def _scan(self, steps: dict[int, list[str]]) -> DataFrame:
         layout = f"{self.schema}, removed boolean, batch bigint"
         folders = [
-            f"{self.path}/period={period}/step={step}"
-            for period in periods
-            for step in self._live_steps(period, before)
+            f"{self.path}/period={period}/step={step}" for period in steps for step in steps[period]
         ]
         if not folders:
             return local_table(self.spark, [], layout)
@@ -210,27 +112,21 @@ class KeyedTable:
         latest = newest(stored, self.keys, self.version, [*self.values, "removed"])
         return latest.where("NOT removed").selectExpr(*self.columns)
 
-    def _periods(self) -> list[int]:
-        return [int(period) for period in self._partitions(self.path, "period=")]
-
-    def _steps(self, period: int) -> list[str]:
-        return self._partitions(f"{self.path}/period={period}", "step=")
-
-    def _partitions(self, folder: str, prefix: str) -> list[str]:
-        names = list_names(self.spark, folder)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-
-    def _live_steps(self, period: int, before: int | None = None) -> list[str]:
-        """The steps to read. A fold is known to be complete only once a later step follows it."""
-        steps = self._steps(period)
-        live: list[str] = []
-        for step in steps:
+    def _live_steps(self, before: int | None = None) -> dict[int, list[str]]:
+        """Per period, the steps to read. A fold is known to be complete once a step follows it."""
+        stored = [
+            (int(period.removeprefix("period=")), step.removeprefix("step="))
+            for period, step in find(self.spark, self.path, "period=*", "step=*")
+        ]
+        last_step = dict(stored)
+        live: dict[int, list[str]] = {}
+        for period, step in stored:
             if before is not None and _batch_of(step) >= before:
-                break
+                continue
             if not step.endswith(_FOLDED):
-                live.append(step)
-            elif step != steps[-1]:
-                live = [step]
+                live.setdefault(period, []).append(step)
+            elif step != last_step[period]:
+                live[period] = [step]
         return live
 
 

@@ -28,7 +28,7 @@ def write_csv_report(report: DataFrame, path: str, order: list[str]) -> None:
 
 def summary_text(overall: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """Each forecaster's `summary`: its headline metrics, then its class report."""
-    class_line = "format_string('%14s%11.2f%11.2f%11.2f%11d', label, precision, recall, f1, support)"
+    class_line = f"format_string('%14s{'%11.2f' * 3}%11d', label, precision, recall, f1, support)"
     class_lines = ", ".join(
         f"max(IF(label = '{label}', {class_line}, NULL))"
         for label in (*CLASS_LABELS, *AVERAGE_LABELS)

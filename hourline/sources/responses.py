@@ -159,7 +159,8 @@ def _parse(members: str) -> str:
 
 
 def _is_one_object(parsed: str) -> str:
+    items = f"{parsed}.items"
     return (
-        f"({parsed}.mismatch IS NULL AND size({parsed}.items) <=> 2 "
-        f"AND get({parsed}.items, 0) IS NOT NULL AND get({parsed}.items, 1).end_of_body IS NOT NULL)"
+        f"({parsed}.mismatch IS NULL AND size({items}) <=> 2 "
+        f"AND get({items}, 0) IS NOT NULL AND get({items}, 1).end_of_body IS NOT NULL)"
     )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourline.operators.calendar import Calendar
-from hourline.schema import TABLE_SCHEMAS
+from hourline.operators.versions import hourly_readings
+from hourline.schema import TABLE_SCHEMAS, VARIABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,6 +26,14 @@ def read_calendar(spark: SparkSession, data_dir: str) -> Calendar:
     return Calendar.of(read_table(spark, data_dir, "cities"))
 
 
+def read_readings(
+    spark: SparkSession, data_dir: str, variables: Sequence[str] = VARIABLES
+) -> tuple[DataFrame, Calendar]:
+    """All versions of the whole-hour readings, and the calendar to complete them on."""
+    observations = read_table(spark, data_dir, "observations")
+    return hourly_readings(observations, variables), read_calendar(spark, data_dir)
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan ahead of costly parsing, but only if it would leave most cores idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -20,6 +20,7 @@ from hourline.functions.clock import (
 from hourline.functions.values import is_finite, reaches
 from hourline.operators.evaluation import BY_CITY, RESIDUAL
 from hourline.operators.frames import aggregate
+from hourline.operators.scope import Scope
 from hourline.operators.versions import newest
 from hourline.schema import (
     FORECAST_HOUR,
@@ -29,7 +30,7 @@ from hourline.schema import (
     SERIES_SCHEMA,
     TARGET,
 )
-from hourline.sources.keyed_table import ALL_TIME, KeyedTable, Scope
+from hourline.sources.keyed_table import ALL_TIME, KeyedTable
 from hourline.streaming.jobs import RevisingJob, StreamJob
 from hourline.workspace import concurrently
 

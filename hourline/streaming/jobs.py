@@ -16,7 +16,7 @@ from hourline.operators.frames import aggregate
 from hourline.schema import TABLE_SCHEMAS
 from hourline.sources.keyed_table import PERIOD_HOURS, KeyedTable
 from hourline.sources.tables import read_table
-from hourline.workspace import concurrently, exists, output_folder
+from hourline.workspace import concurrently, exists, output_folder, releasing_stages
 
 ARRIVAL_COLUMNS = {
     "api_responses": "fetched_at",
@@ -111,8 +111,12 @@ class RevisingJob(StreamJob):
         """Take in one batch. Applying it a second time leaves the same tables."""
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
+        def on_batch(arrivals: DataFrame, batch: int) -> None:
+            with releasing_stages(self.spark):
+                self.apply(arrivals, batch)
+
         (stream,) = streams
-        return stream.writeStream.foreachBatch(self.apply)
+        return stream.writeStream.foreachBatch(on_batch)
 
     def table(
         self, name: str, schema: str, keys: tuple[str, ...], **layout: str | int

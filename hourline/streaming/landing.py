@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from hourline.operators.frames import aggregate
+from hourline.operators.scope import Scope
 from hourline.operators.versions import hourly_readings, newest, untimely_readings
 from hourline.schema import (
     SERIES,
@@ -16,7 +17,7 @@ from hourline.schema import (
     VARIABLES,
     doubles,
 )
-from hourline.sources.keyed_table import KeyedTable, Scope
+from hourline.sources.keyed_table import KeyedTable
 from hourline.sources.responses import check_responses, feed_rows, merge_feeds, rejected_responses
 from hourline.sources.tables import on_all_cores
 from hourline.streaming.jobs import RevisingJob

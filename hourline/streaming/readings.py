@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hourline.config import LATE_HOURS
 from hourline.functions.clock import arrives_after, hour_number, period_number, period_start
 from hourline.functions.values import reaches, reaches_rounded
-from hourline.operators.blocks import Blocks, Columns, nearest_outside, timestamps
+from hourline.operators.blocks import Blocks, Columns, timestamps
 from hourline.operators.filling import interpolated, known
 from hourline.operators.frames import aggregate
+from hourline.operators.scope import Scope
 from hourline.operators.versions import hourly_readings, newest
 from hourline.schema import SERIES, SERIES_HOUR, SERIES_HOUR_SCHEMA, TABLE_SCHEMAS, TARGET, doubles
-from hourline.sources.keyed_table import ALL_TIME, KeyedTable, Scope
+from hourline.sources.keyed_table import ALL_TIME, KeyedTable
 from hourline.streaming.jobs import RevisingJob
 from hourline.workspace import concurrently
 
@@ -51,13 +52,13 @@ class ReadingsJob(RevisingJob):
 class GapFiller(ReadingsJob):
     """Keep each series' PM2.5 gap-free from its first through its last measured hour.
 
-    A gap can be of any length. The first and last measured hour of every period are therefore
-    kept aside, and tell how far the gaps on either side of a changed period reach.
+    A gap can be of any length. The first and last value of every period are therefore kept aside.
+    They tell how far the gaps on either side of a changed period reach, and what closes them.
     """
 
     @cached_property
     def edges(self) -> KeyedTable:
-        schema = f"{SERIES_HOUR_SCHEMA}, first_measured bigint, last_measured bigint"
+        schema = f"{SERIES_HOUR_SCHEMA}, ends array<struct<hour: bigint, {TARGET}: double>>"
         return self.table("period_edges", schema, SERIES_HOUR, period_hours=ALL_TIME)
 
     @cached_property
@@ -67,42 +68,39 @@ class GapFiller(ReadingsJob):
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         touched = self.store(arrivals, batch).aligned(self.period_hours)
+        first, last = (
+            f"struct({end}(hour) AS hour, {end}_by({TARGET}, hour) AS {TARGET})"
+            for end in ("min", "max")
+        )
         edges = aggregate(
-            self.measured(touched).selectExpr(*SERIES, f"{hour_number('ts')} AS hour"),
+            self.measured(touched).selectExpr("*", f"{hour_number('ts')} AS hour"),
             [*SERIES, f"{period_start('hour', self.period_hours)} AS ts"],
-            "min(hour) AS first_measured",
-            "max(hour) AS last_measured",
+            f"array({first}, {last}) AS ends",
         )
         self.edges.revise(edges, touched, batch)
-        scope = self._with_adjoining_gaps(touched)
-        self.filled.revise(self._fill(scope), scope, batch)
+
+        ends = touched.keep_keys(self.edges.read()).selectExpr(*SERIES, "inline(ends)")
+        ends = ends.selectExpr("*", f"{period_number('hour', self.period_hours)} AS period")
+        scope = self._with_adjoining_gaps(touched, ends)
+        self.filled.revise(self._fill(scope, ends), scope, batch)
 
     def result(self) -> DataFrame:
         return self.filled.read()
 
-    def _with_adjoining_gaps(self, touched: Scope) -> Scope:
-        edges = touched.keep_keys(self.edges.read()).selectExpr(
-            "* EXCEPT (ts)", f"{period_number(hour_number('ts'), self.period_hours)} AS period"
-        )
-        earlier, later = (
-            f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY period {direction} "
-            "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-            for direction in ("ASC", "DESC")
-        )
-        reaching = edges.unionByName(touched.by_period(), allowMissingColumns=True).selectExpr(
+    def _with_adjoining_gaps(self, touched: Scope, ends: DataFrame) -> Scope:
+        reaching = _between_ends(touched, ends).selectExpr(
             *SERIES,
-            "from_hour IS NOT NULL AS is_touched",
-            f"coalesce(max(last_measured) {earlier}, from_hour) AS from_hour",
-            f"coalesce(min(first_measured) {later}, to_hour) AS to_hour",
+            "coalesce(before.hour, from_hour) AS from_hour",
+            "coalesce(after.hour, to_hour) AS to_hour",
         )
-        return Scope.of_ranges(reaching.where("is_touched"), SERIES, self.period_hours)
+        return Scope.of_ranges(reaching, SERIES, self.period_hours)
 
-    def _fill(self, scope: Scope) -> DataFrame:
+    def _fill(self, scope: Scope, ends: DataFrame) -> DataFrame:
         blocks = Blocks(self.period_hours)
 
         def fill(block: Columns) -> Columns:
             measured, _ = known(block, TARGET)
-            hours = np.arange(blocks.hours) + block["period"][0] * blocks.hours
+            hours = np.arange(blocks.hours) + int(block["block"][0]) * blocks.hours
             before = np.searchsorted(measured, hours, side="right") - 1
             after = np.searchsorted(measured, hours)
             enclosed = (before >= 0) & (after < len(measured))
@@ -113,14 +111,12 @@ class GapFiller(ReadingsJob):
                 "gap_hours": np.maximum(apart - 1, 0),
             }
 
-        # An empty row per period makes sure that one in the middle of a gap is filled too.
-        periods = scope.by_period().selectExpr(*SERIES, "period AS block", "from_hour AS hour")
-        rows = blocks.overlap(self.measured(scope)).drop("ts", "own")
-        rows = rows.unionByName(periods, allowMissingColumns=True)
-        rows = rows.unionByName(nearest_outside(rows, SERIES, "hour", [TARGET]))
-        rows = rows.selectExpr("*", "block AS period")
+        outside = _between_ends(scope, ends).selectExpr(
+            *SERIES, "period AS block", "inline(array_compact(array(before, after)))"
+        )
+        rows = outside.unionByName(blocks.overlap(self.measured(scope)).select(*outside.columns))
         schema = f"ts timestamp_ntz, {TARGET} double, gap_hours bigint"
-        return scope.keep(blocks.map(rows, SERIES, ["period", TARGET], fill, schema))
+        return scope.keep(blocks.map(rows, SERIES, ["block", TARGET], fill, schema))
 
 
 class DailyAir(ReadingsJob):
@@ -175,3 +171,18 @@ def stream_city_daily_air(
 ) -> DataFrame:
     """The daily figures per city that `DailyAir` builds from the landed readings."""
     return DailyAir(spark, out_dir).backfill(data_dir)
+
+
+def _between_ends(scope: Scope, ends: DataFrame) -> DataFrame:
+    """The scope's ranges by period, with the nearest value `before` and `after` that period."""
+    earlier, later = (
+        f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY period {direction} "
+        "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        for direction in ("ASC", "DESC")
+    )
+    points = ends.selectExpr(*SERIES, "period", f"struct(hour, {TARGET}) AS point")
+    return (
+        points.unionByName(scope.by_period(), allowMissingColumns=True)
+        .selectExpr("*", f"max(point) {earlier} AS before", f"min(point) {later} AS after")
+        .where("point IS NULL")
+    )

@@ -9,13 +9,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_STAGED: ContextVar[list[str]] = ContextVar("staged")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back on a temporary one."""
@@ -50,14 +54,31 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once for several later passes, and cut their lineage."""
-    return write_table(rows, new_folder(rows.sparkSession, "stage"))
+    folder = new_folder(rows.sparkSession, "stage")
+    _STAGED.get([]).append(folder)
+    return write_table(rows, folder)
+
+
+@contextmanager
+def releasing_stages(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that `stage` made inside. Their rows are then unreadable."""
+    own_folders: list[str] = []
+    outer = _STAGED.set(own_folders)
+    try:
+        yield
+    finally:
+        _STAGED.reset(outer)
+        for folder in own_folders:
+            filesystem, location = _locate(spark, folder)
+            filesystem.delete(location, True)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
     """Submit independent Spark actions side by side and return their results in order."""
     shared_root(spark)
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        in_job_group = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, step) for step in in_job_group]
         return tuple(step.result() for step in running)
 
 
@@ -67,12 +88,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    filesystem, location = _locate(spark, folder)
-    if not filesystem.exists(location):
+def find(spark: SparkSession, folder: str, *patterns: str) -> list[tuple[str, ...]]:
+    """The sorted paths under a folder that match one pattern per level, as a name per level."""
+    hadoop = spark._jvm.org.apache.hadoop
+    filesystem, found = _locate(spark, folder)
+    if not filesystem.exists(found):
         return []
-    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
+    for pattern in patterns:
+        entries = filesystem.listStatus(found, hadoop.fs.GlobFilter(pattern))
+        found = hadoop.fs.FileUtil.stat2Paths(entries)
+    # One string crosses from the JVM, where a list would take several calls per entry.
+    paths = spark._jvm.scala.Predef.genericWrapArray(found).mkString("\n")
+    return sorted(tuple(path.split("/")[-len(patterns) :]) for path in paths.splitlines())
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -90,7 +90,8 @@ def observations(random: Random) -> Iterator[dict]:
                 if series[1] == -7:
                     values["ozone"] = None
                 delay = random.choice([0.1] * 9 + [-3, 2, 48, 48.5, 130])
-                yield from [reading(series, at(hour), delay, **values)] * random.choice([1, 1, 1, 3])
+                copies = random.choice([1, 1, 1, 3])
+                yield from [reading(series, at(hour), delay, **values)] * copies
         yield reading(series, None, 1, pm2_5=50.0)
         yield reading(series, at(200.5), 1, pm2_5=900.0)
         yield reading(series, at(201) + timedelta(microseconds=1), 1, pm2_5=900.0)
@@ -121,7 +122,8 @@ def api_responses(random: Random) -> Iterator[dict]:
 
     def response(series: tuple[str, int], feed: str, body: str | None, status: int | None = 200):
         keys = {"response_id": next(ids), "city": series[0], "site_id": series[1], "feed": feed}
-        return {**keys, "fetched_at": at(random.randrange(400)), "http_status": status, "body": body}
+        arrival = at(random.randrange(400))
+        return {**keys, "fetched_at": arrival, "http_status": status, "body": body}
 
     for series in SERIES:
         for feed, names in FEEDS.items():
@@ -131,7 +133,7 @@ def api_responses(random: Random) -> Iterator[dict]:
                 hourly = {"time": [f"{at(hour):%Y-%m-%dT%H:%M}" for hour in hours], "extra": ["x"]}
                 for name in names:
                     if random.random() > 0.05:
-                        hourly[name] = [row[name] if random.random() > 0.03 else None for row in rows]
+                        hourly[name] = [r[name] if random.random() > 0.03 else None for r in rows]
                 body = json.dumps({"hourly": hourly}, indent=random.choice([None, 1]))
                 yield response(series, feed, body)
 
@@ -198,8 +200,10 @@ def forecasts(random: Random) -> Iterator[dict]:
                     actual = measurements(random, hour)["pm2_5"]
                     values = [round(actual + random.gauss(0, 4), 1), actual]
                     if random.random() < 0.08:
-                        values[random.randrange(2)] = random.choice([None, NAN, INF, 35.4, -3.0, 250])
-                    yield from [forecast(forecaster, series, hour, *values)] * random.choice([1, 1, 2])
+                        odd_value = random.choice([None, NAN, INF, 35.4, -3.0, 250])
+                        values[random.randrange(2)] = odd_value
+                    copies = random.choice([1, 1, 2])
+                    yield from [forecast(forecaster, series, hour, *values)] * copies
     yield forecast("single", ("nowhere", 1), 3, 12.0, 50.0)
     yield forecast("valueless", SERIES[0], 3, NAN, 50.0)
     for hour in range(12):

@@ -40,6 +40,7 @@ BATCH_JOBS = [
     exploration.cycle_profiles,
     exploration.pm25_autocorrelation,
     exploration.persistence_by_horizon,
+    design.split_summary,
     design.scaler_statistics,
     design.feature_drift,
     scoring.score_saved_model,
@@ -50,6 +51,7 @@ BATCH_JOBS = [
     evaluation.evaluation_report,
     evaluation.city_metrics,
     evaluation.classification_report,
+    evaluation.baseline_order_effect,
     evaluation.error_breakdown,
     evaluation.compare_forecasters,
     evaluation.reverify_forecasts,

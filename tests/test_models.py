@@ -47,13 +47,21 @@ def test_moments_of_more_groups_than_a_task_holds(spark):
 
 def test_ridge_shrinks_the_slope_but_not_the_intercept():
     raised = Moments.of(LINE.names, np.array([[-1.0, 0, 1], [98, 100, 102]]))
-    weights, intercept = solve_ridge(raised, alpha=0.5)
+    weights, intercept = solve_ridge(raised, alpha=0.5, free=[True])
     assert (weights[0], intercept) == pytest.approx((8 / 7, 100))
 
 
 def test_collinear_features_share_their_weight_without_a_penalty():
     twins = Moments.of(["a", "b", "pm2_5"], np.array([[1.0, 2, 4], [1, 2, 4], [2, 4, 8]]))
-    assert solve_ridge(twins, alpha=0)[0] == pytest.approx([1, 1])
+    assert solve_ridge(twins, alpha=0, free=[True, True])[0] == pytest.approx([1, 1])
+
+
+def test_a_feature_that_varies_only_by_rounding_weighs_nothing():
+    hourly_change = np.diff(np.linspace(1000.1, 1013.7, 41))
+    rows = Moments.of(LINE.names, np.array([hourly_change, np.arange(40.0)]))
+    assert len(set(hourly_change)) > 1
+    assert fit_ridge(rows, alpha=1).weights == [0]
+    assert descend([rows], rows, TrainingConfig(), random_start=True)[0].weights == [0]
 
 
 def test_one_step_of_descent_and_its_limit():

@@ -50,9 +50,12 @@ def test_buckets_spread_values_that_lie_close_together(values):
     assert fetched(bucketed).groupby("bucket").value.nunique().max() <= 20
 
 
-@pytest.mark.parametrize(("n", "sizes"), [(1, [0, 0, 1]), (10, [7, 1, 2]), (2760, [1931, 415, 414])])
+@pytest.mark.parametrize(
+    ("n", "sizes"), [(1, [0, 0, 1]), (10, [7, 1, 2]), (2760, [1931, 415, 414])]
+)
 def test_split_sizes_truncate_the_product_of_doubles(spark, n, sizes):
-    rows = local_table(spark, [("a", row % 7, at(row // 7)) for row in range(n)], SERIES_HOUR_SCHEMA)
+    keys = [("a", row % 7, at(row // 7)) for row in range(n)]
+    rows = local_table(spark, keys, SERIES_HOUR_SCHEMA)
     counts = dict(chronological_split(rows, 0.7, 0.15).groupBy("split").count().collect())
     assert [counts.get(name, 0) for name in ("train", "val", "test")] == sizes
 
@@ -69,11 +72,13 @@ def test_split_breaks_ties_by_city_and_site(spark, monkeypatch, few_rows):
     expected = pd.DataFrame(keys, columns=["city", "site_id", "ts"])
     expected = expected.sort_values(["ts", "city", "site_id"])
     expected["split"] = ["train"] * 240 + ["val"] * 100 + ["test"] * 60
-    assert_same(chronological_split(local_table(spark, keys, SERIES_HOUR_SCHEMA), 0.6, 0.25), expected)
+    rows = local_table(spark, keys, SERIES_HOUR_SCHEMA)
+    assert_same(chronological_split(rows, 0.6, 0.25), expected)
 
 
 def test_gains_under_the_tolerance_do_not_count(spark):
-    losses = [(1, epoch, 0.0, loss) for epoch, loss in enumerate([5.0, 4.0, 3.9999995, 3.9999999, 3.0])]
+    val_losses = [5.0, 4.0, 3.9999995, 3.9999999, 3.0]
+    losses = [(1, epoch, 0.0, loss) for epoch, loss in enumerate(val_losses)]
     log = local_table(spark, losses, TABLE_SCHEMAS["epoch_losses"])
     curve = stopped_curves(log, TrainingConfig(patience=2)).orderBy("epoch_no").collect()
     assert [row.is_best for row in curve] == [False, True, False, False]

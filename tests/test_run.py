@@ -34,7 +34,8 @@ def test_run_forecasts_the_test_rows_about_as_well_as_the_minimiser(finished, la
     previous = pd.concat([train, test]).groupby(KEYS[:2]).pm2_5.shift()
     expected = test[[*KEYS, "pm2_5"]].assign(baseline=previous.fillna(test.pm2_5))
     assert_same(forecasts.drop(columns="predicted"), expected)
-    assert 0.85 <= rms(forecasts.predicted - forecasts.pm2_5) / ridge(train, terms).rmse(test) <= 1.1
+    error = rms(forecasts.predicted - forecasts.pm2_5)
+    assert 0.85 <= error / ridge(train, terms).rmse(test) <= 1.1
 
 
 def test_run_writes_reports_that_agree_with_its_forecasts(finished):

@@ -8,7 +8,7 @@ import pytest
 from hourline.config import FeatureConfig
 from hourline.functions.features import calendar_features, weather_features
 from hourline.models.recursive import forecast_days
-from hourline.operators import filling
+from hourline.operators import filling, frames, versions
 from hourline.operators.as_of import known_readings
 from hourline.operators.autocorrelation import autocorrelation
 from hourline.operators.blocks import Blocks
@@ -128,12 +128,19 @@ def test_there_are_49_features_by_default():
     ],
 )
 def test_cutting_a_calendar_into_blocks_changes_nothing(observations, cities, operator):
-    readings = current_readings(observations)
+    readings = hourly_readings(observations)
     whole, cut = Calendar.of(cities), Calendar.of(cities, block_hours=TWO_DAYS.hours)
     assert (whole.blocks, cut.blocks) == (Blocks(None), TWO_DAYS)
     assert_same(operator(readings, cut), operator(readings, whole))
 
 
+@pytest.mark.parametrize("few_rows", [frames.BROADCAST_ROWS, 8, 0])
+def test_crowded_series_are_thinned_first(spark, awkward, monkeypatch, few_rows):
+    monkeypatch.setattr(versions, "CROWDED_ROWS", 550)
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", few_rows)
+    assert_same(series.complete_series(spark, awkward), stated("complete_series", awkward))
+
+
 def test_short_blocks_give_the_same_memory(observations, awkward):
     readings = current_readings(observations, ["surface_pressure", "pm2_5"])
     expected = stated("unfilled_memory_features", awkward)

@@ -9,10 +9,19 @@ from hourline.config import Config, FeatureConfig
 from hourline.operators.calendar import Calendar
 from hourline.operators.evaluation import metrics_by_city, tally
 from hourline.operators.frames import local_table
+from hourline.operators.scope import Scope
+from hourline.operators.versions import hourly_readings
 from hourline.plans import cache, evaluation, features, ingest, series
-from hourline.schema import SERIES, SERIES_HOUR, SERIES_HOUR_SCHEMA, SERIES_SCHEMA, VARIABLES, doubles
+from hourline.schema import (
+    SERIES,
+    SERIES_HOUR,
+    SERIES_HOUR_SCHEMA,
+    SERIES_SCHEMA,
+    VARIABLES,
+    doubles,
+)
 from hourline.sources.csv_cache import CacheMissError, read_cache, read_cache_lines, write_cache
-from hourline.sources.keyed_table import KeyedTable, Scope
+from hourline.sources.keyed_table import KeyedTable
 from hourline.sources.responses import check_responses, read_response_files, response_rows
 from hourline.sources.tables import read_calendar, read_table
 from tests.support import assert_same, at, run_sql, stated
@@ -59,7 +68,8 @@ def test_readings_without_a_usable_time_are_quarantined(spark, awkward, tmp_path
 
 
 def test_cache_files_have_a_header_offsets_and_time_order(spark, awkward, tmp_path):
-    write_cache(hourly(spark, "Zeta", 1, [1.5] * 7 + [None]), read_calendar(spark, awkward), str(tmp_path))
+    rows = hourly(spark, "Zeta", 1, [1.5] * 7 + [None])
+    write_cache(rows, read_calendar(spark, awkward), str(tmp_path))
     (file,) = tmp_path.glob("city_key=Zeta/site_id=1/*.csv")
     header, first, *_, last = file.read_text().splitlines()
     assert header == ",".join(["timestamp", *VARIABLES, "city"])
@@ -99,7 +109,8 @@ def test_the_last_line_wins_when_a_file_is_read_in_pieces(spark, tmp_path):
     in_pieces.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     loaded = cache.load_lines(read_cache_lines(in_pieces, f"{tmp_path}/cache"), str(tmp_path))
     assert sorted(row.pm2_5 for row in loaded.collect()) == [395, 396, 397, 398, 399]
-    assert [row.csv_line for row in spark.read.parquet(f"{tmp_path}/bad_lines").collect()] == ["garbage"]
+    (quarantined,) = spark.read.parquet(f"{tmp_path}/bad_lines").collect()
+    assert quarantined.csv_line == "garbage"
 
 
 def test_requested_series_must_be_in_the_cache(spark, awkward):
@@ -126,7 +137,7 @@ def test_a_resumed_ingest_equals_an_unbroken_one(spark, awkward, tmp_path):
 
 
 def test_an_ingest_redoes_half_written_series_and_no_others(spark, awkward, tmp_path, monkeypatch):
-    arguments = (ingest.read_responses(spark, awkward), read_calendar(spark, awkward), str(tmp_path))
+    arguments = ingest.read_responses(spark, awkward), read_calendar(spark, awkward), str(tmp_path)
     ingest.ingest_unfinished(*arguments, waves=2, stop_after=1)
     finished = files_in(tmp_path / "cache")
 
@@ -157,7 +168,7 @@ def test_a_refreshed_feature_table_equals_a_rebuild(spark, awkward, tmp_path):
     table = features.feature_table(spark, str(tmp_path), FeatureConfig())
     assert_same(table.read(), stated("build_features", awkward))
 
-    landed = read_table(spark, awkward, "observations")
+    landed = hourly_readings(read_table(spark, awkward, "observations"))
     calendar = Calendar.of(read_table(spark, awkward, "cities"), block_hours=96)
     again = landed.where("day(ts) = 5")
     assert features.apply_arrivals(table, landed, again, calendar, FeatureConfig(), 2).isEmpty()
@@ -166,7 +177,8 @@ def test_a_refreshed_feature_table_equals_a_rebuild(spark, awkward, tmp_path):
 def test_one_threshold_serves_both_reports(spark, sample, tmp_path):
     overall = evaluation.evaluation_report(spark, sample, str(tmp_path), Config(threshold=20.0))
     (table,) = tmp_path.glob("reports/city_metrics/*.csv")
-    assert_same(pd.read_csv(table), metrics_by_city(tally(evaluation.read_pairs(spark, sample), 20.0)))
+    tallies = tally(evaluation.read_pairs(spark, sample), threshold=20.0)
+    assert_same(pd.read_csv(table), metrics_by_city(tallies))
 
     (summary,) = tmp_path.glob("reports/summary/*.txt")
     text = summary.read_text(encoding="utf-8")
@@ -180,7 +192,7 @@ def test_one_threshold_serves_both_reports(spark, sample, tmp_path):
 @pytest.fixture
 def table(spark, tmp_path):
     schema = f"{SERIES_HOUR_SCHEMA}, value double"
-    return KeyedTable(spark, f"{tmp_path}/table", schema, SERIES_HOUR, period_hours=24, fold_after=2)
+    return KeyedTable(spark, str(tmp_path), schema, SERIES_HOUR, period_hours=24, fold_after=2)
 
 
 def rows_of(table, values):

@@ -38,9 +38,11 @@ def feed_roughly(job, data_dir, monkeypatch):
         raise OSError("made-up loss of the cluster")
 
     for third in range(3):
-        deliver(job, table, third, rows.filter((third / 3 - 0.1 <= lots) & (lots < (third + 1) / 3)))
+        drawn = (third / 3 - 0.1 <= lots) & (lots < (third + 1) / 3)
+        deliver(job, table, third, rows.filter(drawn))
         if third == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+            failure = pytest.raises(StreamingQueryException, match="made-up")
+            with monkeypatch.context() as patch, failure:
                 patch.setattr(job, "apply", apply_and_fail)
                 job.catch_up()
         job.catch_up()
@@ -78,7 +80,7 @@ def test_rough_delivery_gives_the_same_forecasts(spark, awkward, tmp_path, monke
     assert_same(job.result(), stated("stream_score_saved_model", awkward))
 
 
-def test_rough_delivery_without_broadcasts_gives_the_same_model(spark, awkward, tmp_path, monkeypatch):
+def test_rough_delivery_gives_the_same_model_unbroadcast(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
     job = RidgeUpdater(spark, str(tmp_path), period_hours=SHORT_PERIOD)
     feed_roughly(job, awkward, monkeypatch)
@@ -98,7 +100,8 @@ def test_filled_hours_come_and_go_with_their_anchors(spark, tmp_path):
 
     def after(reading_id, hour, value):
         keys = {"reading_id": reading_id, "city": "a", "site_id": 1, "ts": at(hour)}
-        deliver(job, "observations", reading_id, landed_table("observations", [keys | {"pm2_5": value}]))
+        rows = landed_table("observations", [keys | {"pm2_5": value}])
+        deliver(job, "observations", reading_id, rows)
         job.catch_up()
         return [row.pm2_5 for row in job.result().orderBy("ts").collect()]
 
@@ -112,10 +115,8 @@ def test_a_late_forecast_revises_changes_many_periods_later(spark, tmp_path):
     job = AlertTracker(spark, str(tmp_path), period_hours=24)
 
     def after(name, issues):
-        rows = [
-            {"forecast_id": n, "forecaster": "f", "city": "a", "site_id": 1, "ts": at(h), "predicted": p}
-            for n, h, p in issues
-        ]
+        series = {"forecaster": "f", "city": "a", "site_id": 1}
+        rows = [series | {"forecast_id": n, "ts": at(h), "predicted": p} for n, h, p in issues]
         deliver(job, "forecasts", name, landed_table("forecasts", rows))
         job.catch_up()
         return [(row.ts, row.previous_ts) for row in job.result().orderBy("ts").collect()]
