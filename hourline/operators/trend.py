@@ -1,7 +1,7 @@
 """The local linear trend of residual against predicted value (LOWESS; Cleveland, 1979).
 
 The line is fitted at a fixed number of knots per forecaster, each to the nearest share of the
-pairs. Pairs are never shuffled: they meet their knots in the scan and leave it as weighted sums.
+pairs. The pairs meet their knots in the scan and leave it as weighted sums.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ NEIGHBOUR_SHARE = 0.2
 _KNOT = ("forecaster", "knot")
 _OUTLIER_MEDIANS = 6
 _SMALLEST_SCALE = 1e-9
+# A variance under this share of the mean square has lost too many digits to subtraction.
+_CANCELLED = 1e-2
 
 
 def place_knots(pairs: DataFrame, knots: int = KNOTS, share: float = NEIGHBOUR_SHARE) -> Lookup:
-    """One row per forecaster with its `knots`: `x`, `bandwidth` and a nearby value `anchor`.
+    """One row per forecaster with its `knots`, each with its `x` and `bandwidth`.
 
     The bandwidth is the exact `share` quantile of the distances from the knot. A histogram of
     the predictions brackets it, so each knot ranks only the few buckets at its bandwidth's edge.
@@ -43,39 +45,32 @@ def place_knots(pairs: DataFrame, knots: int = KNOTS, share: float = NEIGHBOUR_S
         .selectExpr("forecaster", "predicted", "copies", "inline(knots)")
         .selectExpr("*", "abs(predicted - x) AS value")
     )
-    picked = pick_position(distances, [*_KNOT, "x", "anchor"])
-    bandwidth = "lower + (position - floor(position)) * (upper - lower)"
+    bandwidth = "lower + (position - floor(position)) * (upper - lower) AS bandwidth"
+    picked = pick_position(distances, [*_KNOT, "x", "centre"])
     return _per_forecaster(
-        picked.selectExpr("*", f"{bandwidth} AS bandwidth", "CAST(NULL AS DOUBLE) AS trend")
+        picked.selectExpr(*_KNOT, "x", bandwidth, "centre", "double(NULL) AS trend")
     )
 
 
-def local_trend(pairs: DataFrame, knots: Lookup) -> DataFrame:
-    """One row per knot with its `trend`: the height of the tricube-weighted line there."""
-    return _fit(pairs.join(knots.joinable(), "forecaster").selectExpr("*", "1D AS factor"), knots)
+def local_trend(pairs: DataFrame, passes: int = 0) -> DataFrame:
+    """One row per knot with its `trend`: the height of the tricube-weighted line there.
 
-
-def robust_trend(pairs: DataFrame, knots: Lookup, passes: int = 3) -> DataFrame:
-    """`local_trend`, refitted with less and less weight on the pairs that lie far from it.
-
-    A forecaster keeps its trend if that has holes or already fits half of the pairs exactly.
+    Each further pass refits with less weight on the pairs that lie far from the trend. A
+    forecaster keeps its trend if that has holes or already fits half of the pairs exactly.
     """
-    fitted = local_trend(pairs, knots)
+    knots = _fit(pairs, "1D", place_knots(pairs))
+    bisquare = f"IF(error < scale, {squared('1 - ' + squared('error / scale'))}, 0D)"
     buckets = None
     for _ in range(passes):
-        knots = _per_forecaster(fitted)
         errors = _errors(pairs, knots)
         buckets = buckets or Buckets.of(errors, "error")
         scales = median(errors, ["forecaster"], "error", buckets).selectExpr(
             "forecaster", f"{_OUTLIER_MEDIANS} * median AS scale"
         )
         scales = Lookup.of(scales.where(f"scale >= {number(_SMALLEST_SCALE)}"))
-        bisquare = squared(f"1 - {squared('error / scale')}")
-        weighted = errors.join(scales.joinable(), "forecaster").selectExpr(
-            "*", f"IF(error < scale, {bisquare}, 0D) AS factor"
-        )
-        fitted = _fit(weighted, knots)
-    return fitted
+        knots = _fit(errors.join(scales.joinable(), "forecaster"), bisquare, knots)
+    fitted = knots.rows.selectExpr("forecaster", "inline(knots)")
+    return fitted.select(*_KNOT, "x", "bandwidth", "trend")
 
 
 def _edge_buckets(histogram: DataFrame, knots: int, share: float) -> DataFrame:
@@ -104,29 +99,41 @@ def _edge_buckets(histogram: DataFrame, knots: int, share: float) -> DataFrame:
         "*",
         f"min(IF(at_most > floor(position), near, NULL)) OVER ({of_knot}) AS shortest",
         f"min(IF(at_least > ceil(position), far, NULL)) OVER ({of_knot}) AS longest",
-        f"min_by(least(greatest(x, low), high), near) OVER ({of_knot}) AS anchor",
+        f"min_by(least(greatest(x, low), high), near) OVER ({of_knot}) AS centre",
     ).selectExpr("*", f"sum(IF(far < shortest, size, 0)) OVER ({of_knot}) AS skipped")
     return aggregate(
         bracketed.where("far >= shortest AND near <= longest"),
         ["forecaster", "bucket"],
-        "collect_list(struct(knot, x, anchor, position, skipped)) AS knots",
+        "collect_list(struct(knot, x, centre, position, skipped)) AS knots",
     )
 
 
 def _per_forecaster(knot_rows: DataFrame) -> Lookup:
-    packed = "sort_array(collect_list(struct(knot, x, anchor, bandwidth, trend))) AS knots"
+    packed = f"sort_array(collect_list(struct({', '.join(knot_rows.columns[1:])}))) AS knots"
     return Lookup.of(aggregate(knot_rows, ["forecaster"], packed))
 
 
-def _fit(weighted: DataFrame, knots: Lookup) -> DataFrame:
-    """Fit every knot to pairs that carry `knots` and a `factor`. One without weight is kept."""
-    closeness = "(1 - reach * reach * reach)"
-    # Sums are taken around the anchor, since a knot in a gap can be far from all of its pairs.
+def _fit(pairs: DataFrame, factor: str, knots: Lookup) -> Lookup:
+    """Fit every knot, with each pair's weight times `factor`. One without weight keeps its trend.
+
+    Sums are taken around a knot's `centre`. Where that proves too far from its pairs, they are
+    taken once more around the mean just found.
+    """
+    fitted = _fit_around_centres(pairs, factor, knots)
+    if fitted.rows.where("array_contains(knots.is_imprecise, true)").isEmpty():
+        return fitted
+    return _fit_around_centres(pairs, factor, fitted)
+
+
+def _fit_around_centres(pairs: DataFrame, factor: str, knots: Lookup) -> Lookup:
+    tricube = " * ".join(["(1 - reach * reach * reach)"] * 3)
     near = (
-        weighted.selectExpr("* EXCEPT (knots)", f"{RESIDUAL} AS y", "inline(knots)")
+        pairs.selectExpr("forecaster", "predicted", f"{RESIDUAL} AS y", f"{factor} AS factor")
+        .join(knots.joinable(), "forecaster")
+        .selectExpr("* EXCEPT (knots)", "inline(knots)")
         .where("abs(predicted - x) < bandwidth")
-        .selectExpr("*", "abs(predicted - x) / bandwidth AS reach", "predicted - anchor AS d")
-        .selectExpr("*", f"factor * {closeness} * {closeness} * {closeness} AS w")
+        .selectExpr("*", "try_divide(abs(predicted - x), bandwidth) AS reach")
+        .selectExpr("*", "predicted - centre AS d", f"factor * {tricube} AS w")
         .where("w > 0")
     )
     means = aggregate(
@@ -137,16 +144,18 @@ def _fit(weighted: DataFrame, knots: Lookup) -> DataFrame:
         "sum(w * d * d) / sum(w) AS dd",
         "sum(w * d * y) / sum(w) AS dy",
         "min(predicted) < max(predicted) AS varies",
-        "max(x - anchor) AS offset",
     )
     slope = "IF(varies, coalesce(try_divide(dy - d * y, dd - d * d), 0D), 0D)"
-    lines = means.selectExpr(*_KNOT, f"y + {slope} * (offset - d) AS refitted")
     every_knot = knots.rows.selectExpr("forecaster", "inline(knots)")
-    return aggregate(
-        every_knot.unionByName(lines, allowMissingColumns=True),
-        _KNOT,
-        *(f"max({name}) AS {name}" for name in ("x", "anchor", "bandwidth")),
-        "coalesce(max(refitted), max(trend)) AS trend",
+    return _per_forecaster(
+        every_knot.join(knots.joinable(means), list(_KNOT), "left").selectExpr(
+            *_KNOT,
+            "x",
+            "bandwidth",
+            "centre + coalesce(d, 0D) AS centre",
+            f"coalesce(y + {slope} * (x - centre - d), trend) AS trend",
+            f"varies AND dd - d * d < {number(_CANCELLED)} * dd AS is_imprecise",
+        )
     )
 
 

@@ -49,14 +49,12 @@ def forecast_tail_alert_zone(
 
 def residual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth trend of residual against prediction: bias at low or high forecasts."""
-    return _plain_trend(stage(read_pairs(spark, data_dir)))
+    return trend.local_trend(stage(read_pairs(spark, data_dir)))
 
 
 def residual_trend_robust(spark: SparkSession, data_dir: str, passes: int = 3) -> DataFrame:
     """The residual trend, reweighted so that pollution spikes do not bend it."""
-    pairs = stage(read_pairs(spark, data_dir))
-    fitted = trend.robust_trend(pairs, trend.place_knots(pairs), passes)
-    return fitted.select("forecaster", "knot", "x", "trend")
+    return trend.local_trend(stage(read_pairs(spark, data_dir)), passes).drop("bandwidth")
 
 
 def residual_scatter_sample(spark: SparkSession, data_dir: str, size: int = 5000) -> DataFrame:
@@ -103,7 +101,7 @@ def write_figure_tables(
         "residual_summary": (3, lambda: residuals.summary(ranges.rows)),
         "top_feature_weights": (4, lambda: strongest_terms(model_terms)),
         "forecast_tail_alert_zone": (5, lambda: residuals.tail_with_alert_zone(pairs, threshold)),
-        "residual_trend": (6, lambda: _plain_trend(pairs)),
+        "residual_trend": (6, lambda: trend.local_trend(pairs)),
         "city_metrics": (7, lambda: metrics_by_city(tally(pairs, threshold))),
     }
 
@@ -117,7 +115,3 @@ def write_figure_tables(
 def _pairs_and_extents(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookup]:
     pairs = stage(read_pairs(spark, data_dir))
     return pairs, Lookup.of(residuals.extents(pairs))
-
-
-def _plain_trend(pairs: DataFrame) -> DataFrame:
-    return trend.local_trend(pairs, trend.place_knots(pairs)).drop("anchor")
