@@ -120,17 +120,19 @@ def standardise(rows: Moments, features: Scaler, target: Scaler) -> Moments:
     )
 
 
-def solve_ridge(examples: Moments, alpha: float, free: np.ndarray) -> tuple[np.ndarray, float]:
-    """The weights and intercept that minimise mean squared error plus `alpha · Σ weight²`.
+def solve_ridge(
+    examples: Moments, alpha: float | np.ndarray, free: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The weights and intercept that minimise mean squared error plus `Σ alpha · weight²`.
 
     The last column is the one to predict, and features not marked `free` weigh 0. Some are
     combinations of others, so without a penalty this is the minimiser of smallest norm.
     """
     covariance = examples.covariance
     varying = np.flatnonzero(free)
-    system = covariance[np.ix_(varying, varying)] + alpha * np.eye(len(varying))
-    weights = np.zeros(len(examples.names) - 1)
-    if alpha > 0:
+    weights = np.zeros(len(free))
+    system = (covariance[:-1, :-1] + alpha * np.eye(len(free)))[np.ix_(varying, varying)]
+    if np.all(alpha):
         weights[varying] = np.linalg.solve(system, covariance[varying, -1])
     else:
         weights[varying] = np.linalg.lstsq(system, covariance[varying, -1], rcond=1e-12)[0]

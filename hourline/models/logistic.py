@@ -6,7 +6,7 @@ enough, where a first-order solver would read the rows dozens of times.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -19,6 +19,10 @@ from hourline.operators.moments import total_moments
 from hourline.schema import TARGET
 
 _LOG_ODDS = Scaler((TARGET,), np.zeros(1), np.ones(1))
+# The penalty is this over the number of rows, but never so small that collinearity matters.
+_PRIOR_STRENGTH = 20.0
+_SMALLEST_ALPHA = 1e-5
+_TRUSTED_SHARE = 0.0025
 _MOST_STEPS = 12
 # Stop once a step is expected to lower the mean log loss by less than this.
 _SMALLEST_GAIN = 2e-3
@@ -31,9 +35,17 @@ def probability(log_odds: str) -> str:
 
 
 def fit_logistic(
-    rows: DataFrame, label: str, columns: Sequence[str], cities: Sequence[str], alpha: float
+    rows: DataFrame,
+    label: str,
+    columns: Sequence[str],
+    cities: Sequence[str] = (),
+    trusted: Collection[str] = (),
 ) -> LinearModel | None:
-    """A model whose output is the log odds of the boolean `label`; None without rows."""
+    """A model whose output is the log odds of the boolean `label`; None without rows.
+
+    The penalty fades as the rows grow in number, and hardly touches the `trusted` columns. With
+    few rows the model therefore rests on those and does not learn the noise of the others.
+    """
     labelled = rows.selectExpr("city", *columns, f"{label} AS {TARGET}")
     summarise = partial(total_moments, labelled, [TARGET, *columns], cities)
     plain = summarise()
@@ -41,13 +53,15 @@ def fit_logistic(
         return None
     features, _ = scalers_of(plain)
     free = plain.select(features.names).varies
+    alpha = max(_PRIOR_STRENGTH / plain.n_rows, _SMALLEST_ALPHA)
+    alphas = alpha * np.array([_TRUSTED_SHARE if c in trusted else 1.0 for c in features.names])
     model = LinearModel(features, _LOG_ODDS, np.zeros(len(features.names)), 0.0, alpha)
 
     # At even odds all rows weigh a quarter and aim at ±2, so the first step needs no new pass.
     at_even_odds = Scaler((TARGET,), np.array([0.5]), np.array([0.25]))
     scaled, mean_weight = standardise(plain, features, at_even_odds), 0.25
     for _ in range(_MOST_STEPS):
-        weights, intercept = solve_ridge(scaled, 2 * alpha / mean_weight, free)
+        weights, intercept = solve_ridge(scaled, 2 * alphas / mean_weight, free)
         step = np.append(weights - model.weights, 0.0), intercept - model.intercept
         model = replace(model, weights=weights, intercept=intercept)
         if scaled.mean_square(*step) * mean_weight / 2 < _SMALLEST_GAIN:

@@ -7,34 +7,48 @@ single sort serves both. The hour is found first, then the version of that hour.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from hourline.functions.clock import EPOCH, hour_number, period_number, seconds_between
-from hourline.operators.frames import aggregate
+from hourline.functions.clock import EPOCH, hour_number, seconds_between
+from hourline.operators.blocks import DEFAULT_BLOCKS, Blocks
+from hourline.operators.crowding import salted, salted_join
+from hourline.operators.frames import Lookup, aggregate
 from hourline.operators.ranking import Buckets, running
+from hourline.operators.versions import newest
 from hourline.schema import SERIES, SERIES_HOUR, TARGET
-from hourline.workspace import concurrently, stage
-
-# A forecast looks through the hours of one stretch, and rarely through the list of stretches.
-STRETCH_HOURS = 32
+from hourline.workspace import stage
 
 _FORECAST = ("forecast_id", *SERIES_HOUR, "issued_at")
+_FOUND = ("known_ts", "latest_id", "latest_arrival", "latest_value")
 _KNOWN_HOUR = (*SERIES, "known_ts")
 
 
 def known_readings(
-    forecasts: DataFrame, readings: DataFrame, stretch_hours: int = STRETCH_HOURS
+    forecasts: DataFrame, readings: DataFrame, blocks: Blocks = DEFAULT_BLOCKS
 ) -> DataFrame:
     """One row per forecast with `reading_id`, `known_ts`, `known_pm2_5` and `corrected_later`.
 
     `readings` are all versions of whole-hour readings. Without a match those columns are null.
     """
-    issued = forecasts.select(*_FORECAST).distinct()
-    matched, buckets = concurrently(
-        forecasts.sparkSession,
-        lambda: stage(_match_hours(issued, readings, stretch_hours)),
-        lambda: Buckets.of(_moments_in_time(forecasts, readings), "moment"),
+    block = f"{blocks.number(hour_number('ts'))} AS block"
+    hours = aggregate(
+        readings,
+        [*SERIES, block, "ts AS known_ts"],
+        "min(fetched_at) AS first_arrival",
+        "max(reading_id) AS latest_id",
+        "max_by(fetched_at, reading_id) AS latest_arrival",
+        f"max_by({TARGET}, reading_id) AS latest_value",
     )
+    issued = stage(forecasts.selectExpr(*_FORECAST, block).distinct())
+    if blocks.hours:
+        in_either = _match_hours(_also_in_earlier_block(issued, hours), hours)
+        matched = stage(newest(in_either, _FORECAST, "known_ts", _FOUND))
+    else:
+        matched = stage(_match_hours(issued, hours))
+
     was_current = "(latest_arrival > issued_at) IS NOT TRUE"
     current = matched.where(was_current).selectExpr(
         *_FORECAST,
@@ -43,72 +57,67 @@ def known_readings(
         "latest_value AS known_pm2_5",
         "IF(known_ts IS NULL, NULL, false) AS corrected_later",
     )
-    corrected = _match_versions(matched.where(f"NOT {was_current}"), readings, buckets)
+    corrected = _match_versions(matched.where(f"NOT {was_current}"), readings)
     return current.unionByName(corrected)
 
 
-def _match_hours(issued: DataFrame, readings: DataFrame, stretch_hours: int) -> DataFrame:
-    """Add the latest earlier hour of which any version had arrived, and its final version."""
-    stretch = f"{period_number(hour_number('ts'), stretch_hours)} AS stretch"
-    hours = aggregate(
-        readings,
-        SERIES_HOUR,
-        "min(fetched_at) AS first_arrival",
-        "max(reading_id) AS latest_id",
-        "max_by(fetched_at, reading_id) AS latest_arrival",
-        f"max_by({TARGET}, reading_id) AS latest_value",
-    )
-    packed = "struct(ts AS known_ts, first_arrival, latest_id, latest_arrival, latest_value)"
-    stretches = stage(
-        aggregate(
-            hours,
-            [*SERIES, stretch],
-            f"collect_list({packed}) AS hours",
-            "min(first_arrival) AS first_arrival",
-        )
+def _also_in_earlier_block(issued: DataFrame, hours: DataFrame) -> DataFrame:
+    """Repeat each forecast for the latest earlier block of which any hour had arrived."""
+    openings = aggregate(hours, [*SERIES, "block"], "min(first_arrival) AS first_arrival")
+    index = aggregate(openings, SERIES, "collect_list(struct(block, first_arrival)) AS index")
+    opened = "filter(index, other -> other.block < block AND other.first_arrival <= issued_at)"
+    return salted_join(issued, index, SERIES, "forecast_id").selectExpr(
+        *_FORECAST, f"explode(array_compact(array(block, array_max({opened}).block))) AS block"
     )
 
-    def search(asking: DataFrame) -> DataFrame:
-        arrived = "filter(hours, hour -> hour.known_ts < ts AND hour.first_arrival <= issued_at)"
-        return asking.join(stretches, [*SERIES, "stretch"], "left").selectExpr(
-            *_FORECAST, "stretch", f"array_max({arrived}) AS found"
-        )
-
-    nearby = stage(search(issued.selectExpr("*", stretch)))
-    index = aggregate(stretches, SERIES, "collect_list(struct(stretch, first_arrival)) AS index")
-    opened = "filter(index, other -> other.stretch < stretch AND other.first_arrival <= issued_at)"
-    farther = search(
-        nearby.where("found IS NULL")
-        .join(index, list(SERIES), "left")
-        .selectExpr(*_FORECAST, f"coalesce(array_max({opened}).stretch, stretch) AS stretch")
-    )
-    return nearby.where("found IS NOT NULL").unionByName(farther).select(*_FORECAST, "found.*")
+
+def _match_hours(issued: DataFrame, hours: DataFrame) -> DataFrame:
+    """Add the block's latest earlier hour of which any version had arrived, and its last one."""
+
+    def match(asking: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("known_ts")
+        earlier = np.searchsorted(known["known_ts"].to_numpy(), asking["ts"].to_numpy())
+        arrivals, deadlines = known["first_arrival"].to_numpy(), asking["issued_at"].to_numpy()
+        last = _last_in_time(arrivals, earlier - 1, deadlines)
+        found = known.select(_FOUND).take(pa.array(last, mask=last < 0))
+        return pa.table(asking.select(_FORECAST).columns + found.columns, [*_FORECAST, *_FOUND])
+
+    layout = StructType([*issued.select(*_FORECAST).schema, *hours.select(*_FOUND).schema])
+    keys = [*SERIES, "block"]
+    dealt, copied = salted(issued, hours, keys, "forecast_id")
+    groups = dealt.groupBy(*keys, "salt").cogroup(copied.groupBy(*keys, "salt"))
+    return groups.applyInArrow(match, layout)
+
+
+def _last_in_time(arrivals: np.ndarray, starts: np.ndarray, deadlines: np.ndarray) -> np.ndarray:
+    """Going back from each start, the first place that arrived by its deadline; negative if none.
+
+    With the earliest arrival known for every stretch of 1, 2, 4, ... places, a search skips late
+    places in stretches of halving length.
+    """
+    places = np.arange(len(arrivals))
+    stretches, earliest = [], arrivals
+    for length in 2 ** np.arange(len(arrivals).bit_length()):
+        stretches.append((length, earliest))
+        earliest = np.minimum(earliest, earliest[(places - length).clip(0)])
+    for length, earliest in reversed(stretches):
+        starts = np.where(earliest[starts.clip(0)] > deadlines, starts - length, starts)
+    return starts
 
 
-def _match_versions(asking: DataFrame, readings: DataFrame, buckets: Buckets) -> DataFrame:
+def _match_versions(asking: DataFrame, readings: DataFrame) -> DataFrame:
     """The highest version of each forecast's hour that had arrived, by a running maximum."""
-    asking = asking.selectExpr("*", f"{_moment('issued_at')} AS moment")
+    asking = asking.selectExpr("*", f"{seconds_between(EPOCH, 'issued_at')} AS moment")
+    asked = Lookup.of(asking.select(*_KNOWN_HOUR).distinct())
     arrivals = readings.selectExpr(
         *SERIES,
         "ts AS known_ts",
-        f"{_moment('fetched_at')} AS moment",
+        f"{seconds_between(EPOCH, 'fetched_at')} AS moment",
         f"struct(reading_id, {TARGET} AS known_pm2_5) AS version",
-    ).join(asking.select(*_KNOWN_HOUR).distinct(), list(_KNOWN_HOUR), "left_semi")
-    events = aggregate(
-        arrivals.unionByName(asking.select(*_KNOWN_HOUR, "moment"), allowMissingColumns=True),
-        [*_KNOWN_HOUR, "moment"],
-        "max(version) AS version",
-    )
-    known = running(events, _KNOWN_HOUR, "moment", {"version": "max"}, buckets)
-    return asking.join(known, [*_KNOWN_HOUR, "moment"]).selectExpr(
+    ).join(asked.joinable(), list(_KNOWN_HOUR), "left_semi")
+    both = arrivals.unionByName(asking.select(*_KNOWN_HOUR, "moment"), allowMissingColumns=True)
+    events = stage(aggregate(both, [*_KNOWN_HOUR, "moment"], "max(version) AS version"))
+    known = running(events, _KNOWN_HOUR, "moment", {"version": "max"}, Buckets.of(events, "moment"))
+    return salted_join(asking, known, [*_KNOWN_HOUR, "moment"], "forecast_id").selectExpr(
         *_FORECAST, "known_ts", "version_so_far.*", "true AS corrected_later"
     )
-
-
-def _moments_in_time(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
-    issues = forecasts.selectExpr(f"{_moment('issued_at')} AS moment")
-    return issues.unionByName(readings.selectExpr(f"{_moment('fetched_at')} AS moment"))
-
-
-def _moment(ts: str) -> str:
-    return seconds_between(EPOCH, ts)

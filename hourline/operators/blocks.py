@@ -41,6 +41,12 @@ class Blocks:
         """Blocks for series of a known length. Short ones stay uncut, which saves shuffles."""
         return cls(None if longest_hours <= block_hours else block_hours)
 
+    @classmethod
+    def for_rows(cls, rows: DataFrame) -> Blocks:
+        """`for_span` of the time from the rows' first `ts` through their last."""
+        (hours,) = rows.selectExpr(f"{hour_number('max(ts)')} - {hour_number('min(ts)')}").first()
+        return cls.for_span((hours or 0) + 1)
+
     def number(self, hour: str) -> str:
         """Expression for the block that holds an hour."""
         return period_number(hour, self.hours) if self.hours else "0L"

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from hourline.functions.clock import hour_start
 from hourline.operators.blocks import DEFAULT_BLOCKS, Blocks, Columns, nearest_outside, timestamps
 from hourline.operators.calendar import Calendar
+from hourline.operators.crowding import thin_crowded
 from hourline.operators.frames import Lookup, aggregate
-from hourline.operators.versions import newest, thin_crowded
+from hourline.operators.versions import newest
 from hourline.schema import SERIES, SERIES_HOUR, VARIABLES, doubles
 
 
@@ -124,7 +125,7 @@ def hold_out_errors(
     sums = ("absolute_linear", "squared_linear", "absolute_carry", "squared_carry")
 
     def measure(block: Columns) -> Columns:
-        rows = []
+        lines = []
         for name in columns:
             at, values = known(block, name)
             hidden = 1 + np.flatnonzero(block["own"][~np.isnan(block[name])][1:-1])
@@ -133,13 +134,15 @@ def hold_out_errors(
             carried = values[before] - values[hidden]
             linear = carried + (values[after] - values[before]) * share
             totals = (abs(linear).sum(), linear @ linear, abs(carried).sum(), carried @ carried)
-            rows.append((name, len(hidden), *totals))
-        return dict(zip(("variable", "n_tested", *sums), map(np.array, zip(*rows))))
+            lines.append((name, len(hidden), *totals))
+        return dict(zip(("variable", "n_tested", *sums), map(np.array, zip(*lines))))
 
-    inside = blocks.overlap(readings.selectExpr(*SERIES, "ts", *columns)).drop("ts")
-    outside = nearest_outside(inside, SERIES, "hour", columns).selectExpr("*", "false AS own")
+    rows = blocks.overlap(readings.selectExpr(*SERIES, "ts", *columns)).drop("ts")
+    if blocks.hours:
+        outside = nearest_outside(rows, SERIES, "hour", columns)
+        rows = rows.unionByName(outside.selectExpr("*", "false AS own"))
     schema = f"variable string, n_tested bigint, {doubles(sums)}"
-    return blocks.map(inside.unionByName(outside), SERIES, columns, measure, schema)
+    return blocks.map(rows, SERIES, columns, measure, schema)
 
 
 def known(block: Columns, name: str) -> tuple[np.ndarray, np.ndarray]:
@@ -176,8 +179,8 @@ def map_calendar(
         readings, version = newest(readings, SERIES_HOUR, version, columns), None
     present = readings.select(*SERIES).distinct()
     if version:
-        sizes = Lookup.of(aggregate(readings, SERIES, "count(*) AS n_rows"))
-        readings, present = thin_crowded(readings, sizes, columns), sizes.rows
+        present = Lookup.of_growing(aggregate(readings, SERIES, "count(*) AS n_rows")).rows
+        readings = thin_crowded(readings, present, columns)
 
     first, last = blocks.number("first_hour"), blocks.number("last_hour")
     inside = (

@@ -53,12 +53,25 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
-        """Compute the rows now."""
+        """Compute rows that are expected to be few. If they are not, that takes a second pass."""
         fetched = fetch_if_small(rows)
         if fetched is None:
             return cls(stage(rows), None)
         return cls(rows.sparkSession.createDataFrame(fetched, rows.schema), fetched)
 
+    @classmethod
+    def of_growing(cls, rows: DataFrame) -> Lookup:
+        """Compute, in one pass either way, rows whose number grows with the data."""
+        try:
+            return cls.of(rows.persist())
+        finally:
+            rows.unpersist()
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether there is no row."""
+        return self.fetched is not None and self.fetched.num_rows == 0
+
     def joinable(self, derived: DataFrame | None = None) -> DataFrame:
         """The rows, or a table of like size derived from them, as one side of a join."""
         side = self.rows if derived is None else derived

@@ -170,11 +170,11 @@ def hexbin(pairs: DataFrame, ranges: Lookup, across: int = 60) -> DataFrame:
 
 def tail_with_alert_zone(pairs: DataFrame, threshold: float, hours: int = 720) -> DataFrame:
     """Each series' last hours, with the band from the threshold up to the larger value."""
-    latest = aggregate(pairs, FORECAST_SERIES, "max(ts) AS latest")
+    latest = Lookup.of_growing(aggregate(pairs, FORECAST_SERIES, "max(ts) AS latest"))
     larger = f"greatest({TARGET}, predicted)"
     in_zone = reaches(larger, threshold)
     return (
-        pairs.join(latest, list(FORECAST_SERIES))
+        pairs.join(latest.joinable(), list(FORECAST_SERIES))
         .where(f"ts > latest - INTERVAL {hours} HOURS")
         .selectExpr(
             *FORECAST_HOUR,

@@ -35,7 +35,8 @@ class Scope:
     @classmethod
     def of_ranges(cls, ranges: DataFrame, keys: Sequence[str], period_hours: int) -> Scope:
         """Compute the given ranges once."""
-        origin = Lookup.of(ranges.selectExpr(*keys, "from_hour", "to_hour"))
+        compute = Lookup.of_growing if "site_id" in keys else Lookup.of
+        origin = compute(ranges.selectExpr(*keys, "from_hour", "to_hour"))
         cover = origin.fetched
         if cover is None:
             cover = _cover(origin.rows, (), "from_hour", "to_hour", period_hours).toArrow()

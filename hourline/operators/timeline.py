@@ -107,7 +107,7 @@ class _HourCounts:
 
     def __init__(self, spans: DataFrame) -> None:
         steps = "stack(2, first_hour, 1, last_hour + 1, -1) AS (hour, step)"
-        by_series = Lookup.of(_net_steps(spans.selectExpr(*SERIES, steps), SERIES))
+        by_series = Lookup.of_growing(_net_steps(spans.selectExpr(*SERIES, steps), SERIES))
         self.series_steps, fetched = by_series.rows, by_series.fetched
         if fetched is None:
             fetched = _net_steps(self.series_steps, ["city"]).toArrow()

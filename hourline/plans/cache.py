@@ -80,8 +80,8 @@ def export_series_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     cache = f"{output_folder(spark, out_dir)}/{CACHE}"
     readings, calendar = read_readings(spark, data_dir)
     write_cache(interpolate(readings, calendar), calendar, cache)
-    written = calendar.attach(readings.select(*SERIES).distinct())
-    described = describe_series(read_cache(spark, cache).join(written, list(SERIES), "left_semi"))
+    written = calendar.attach(readings).select(*SERIES).distinct()
+    described = describe_series(read_cache(spark, cache)).join(written, list(SERIES))
     return described.withColumnRenamed("null_values", "empty_fields")
 
 

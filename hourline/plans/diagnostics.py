@@ -44,7 +44,8 @@ def forecast_tail_alert_zone(
     spark: SparkSession, data_dir: str, config: Config = DEFAULTS, hours: int = 720
 ) -> DataFrame:
     """The last hours of actual and predicted values of every series, with the unhealthy band."""
-    return residuals.tail_with_alert_zone(read_pairs(spark, data_dir), config.threshold, hours)
+    pairs = stage(read_pairs(spark, data_dir))
+    return residuals.tail_with_alert_zone(pairs, config.threshold, hours)
 
 
 def residual_trend(spark: SparkSession, data_dir: str) -> DataFrame:

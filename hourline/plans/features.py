@@ -8,6 +8,7 @@ from hourline.config import DEFAULTS, Config, FeatureConfig
 from hourline.functions.clock import hour_number, seconds_between
 from hourline.functions.values import number
 from hourline.operators.as_of import known_readings
+from hourline.operators.blocks import Blocks
 from hourline.operators.calendar import Calendar
 from hourline.operators.features import (
     add_memory,
@@ -58,7 +59,8 @@ def unfilled_memory_features(
 def known_at_issue_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each forecast, the newest reading that had really arrived when it was issued."""
     readings = hourly_readings(read_table(spark, data_dir, "observations"), [TARGET])
-    return known_readings(read_table(spark, data_dir, "forecasts"), readings).selectExpr(
+    forecasts = read_table(spark, data_dir, "forecasts")
+    return known_readings(forecasts, readings, Blocks.for_rows(readings)).selectExpr(
         "forecast_id",
         "ts",
         "reading_id",
@@ -109,7 +111,7 @@ def apply_arrivals(
     """
     hour = hour_number("ts")
     changed = aggregate(arrivals, SERIES, f"min({hour}) AS earliest", f"max({hour}) AS latest")
-    touched = readings.join(Lookup.of(changed).joinable(), list(SERIES))
+    touched = readings.join(Lookup.of_growing(changed).joinable(), list(SERIES))
     refilled = Scope.of_ranges(_refilled_hours(touched, calendar), SERIES, table.period_hours)
     scope = refilled.widened(ahead=look_back_hours(config))
 

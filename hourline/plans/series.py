@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourline.config import LATE_HOURS
 from hourline.functions.clock import arrives_after, is_whole_hour
 from hourline.operators import filling
+from hourline.operators.blocks import Blocks
 from hourline.operators.calendar import CALENDAR_HOURS, ON_CALENDAR
 from hourline.operators.frames import aggregate
 from hourline.operators.versions import current_readings, untimely_readings
@@ -85,9 +86,10 @@ def list_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolation_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well interpolating and carrying forward recover each known value when it is hidden."""
-    readings = current_readings(read_table(spark, data_dir, "observations"))
+    observations = read_table(spark, data_dir, "observations")
+    readings, blocks = current_readings(observations), Blocks.for_rows(observations)
     return aggregate(
-        filling.hold_out_errors(readings).where("n_tested > 0"),
+        filling.hold_out_errors(readings, VARIABLES, blocks).where("n_tested > 0"),
         ["city", "variable"],
         "sum(n_tested) AS n_tested",
         "sum(absolute_linear) / sum(n_tested) AS mae_linear",

@@ -24,7 +24,6 @@ CLASSIFIER = "classifier"
 
 _WEIGHTS_SCHEMA = "feature string, weight double"
 _VAL_BATCH = -1
-_CLASSIFIER_ALPHA = 5e-4
 
 
 def train_ridge_model(
@@ -124,8 +123,8 @@ def unhealthy_hour_classifier(
     design = read_design(spark, data_dir, config)
     is_bad = f"{reaches_rounded(TARGET, config.threshold)} AS is_bad"
     rows = stage(design.split_rows().selectExpr(*SERIES_HOUR, "split", is_bad, *design.features))
-    train = rows.where("split = 'train'")
-    model = fit_logistic(train, "is_bad", design.features, design.cities, _CLASSIFIER_ALPHA)
+    train, trusted = rows.where("split = 'train'"), [nearest_lag(config.features)]
+    model = fit_logistic(train, "is_bad", design.features, design.cities, trusted)
     if model is None:
         columns = "split string, is_bad boolean, probability double, cutoff double, alert boolean"
         return local_table(spark, [], f"{SERIES_HOUR_SCHEMA}, {columns}")

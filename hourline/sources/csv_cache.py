@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourline.functions import zones
 from hourline.functions.values import is_finite
 from hourline.operators.calendar import Calendar
+from hourline.operators.frames import Lookup
 from hourline.operators.versions import newest
 from hourline.schema import SERIES, SERIES_HOUR, VARIABLES, doubles
 from hourline.workspace import exists
@@ -95,13 +96,13 @@ def read_cache_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def require_series(lines: DataFrame, requested: DataFrame) -> DataFrame:
     """The lines of the requested series. Fails, naming them, if some have no file."""
-    wanted = requested.select(*SERIES).distinct()
-    missing = wanted.join(lines.select(*SERIES).distinct(), list(SERIES), "left_anti")
+    wanted = Lookup.of(requested.select(*SERIES).distinct())
+    missing = wanted.rows.join(lines.select(*SERIES).distinct(), list(SERIES), "left_anti")
     examples = missing.orderBy(*SERIES).take(_NAMED_IN_ERROR)
     if examples:
         names = ", ".join(f"{row.city}/{row.site_id}" for row in examples)
         raise CacheMissError(f"No cache file for {missing.count()} series, among them: {names}")
-    return lines.join(wanted, list(SERIES), "left_semi")
+    return lines.join(wanted.joinable(), list(SERIES), "left_semi")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

@@ -182,12 +182,17 @@ class Verifier(StreamJob):
         forecasts, observations = streams
         issued = _once(forecasts, "forecast_id", "issued_at", "predicted", "forecaster")
         fetched = _once(observations, "reading_id", "fetched_at", TARGET)
+        # Joining on the period of arrival too splits an hour that is reissued again and again.
+        first = period_number(hour_number("issued_at"), LATE_HOURS)
+        own = period_number(hour_number("fetched_at"), LATE_HOURS)
+        issued = issued.selectExpr("*", f"explode(array({first}, {first} + 1)) AS period")
+        fetched = fetched.selectExpr("*", f"{own} AS period")
         is_bad, alert = (reaches(value, self.config.threshold) for value in (TARGET, "predicted"))
         outcome = f"IF({is_bad}, IF({alert}, 'hit', 'miss'), IF({alert}, 'false_alert', 'clear'))"
         # The bound on the instants only tells Spark what state to keep. It has slack, because
         # adding to an instant follows the clock changes of the session's zone.
         matches = (
-            issued.join(fetched, list(SERIES_HOUR))
+            issued.join(fetched, [*SERIES_HOUR, "period"])
             .where("fetched_at_instant >= issued_at_instant")
             .where(f"fetched_at_instant <= issued_at_instant + INTERVAL {LATE_HOURS + 3} HOURS")
             .where(f"NOT {arrives_after('issued_at', 'fetched_at', LATE_HOURS)}")

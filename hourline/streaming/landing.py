@@ -58,7 +58,8 @@ class ResponseIngest(RevisingJob):
 
     def _merge(self, incoming: DataFrame, batch: int) -> None:
         scope = Scope.of(incoming, SERIES, self.period_hours)
-        stored = self.hours.read(scope, before=batch).join(incoming, [*SERIES_HOUR], "left_semi")
+        listed = incoming.select(*SERIES_HOUR).distinct()
+        stored = self.hours.read(scope, before=batch).join(listed, [*SERIES_HOUR])
         self.hours.upsert(merge_feeds(stored.unionByName(incoming)), batch)
 
 

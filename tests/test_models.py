@@ -82,7 +82,7 @@ def test_logistic_fit_agrees_with_spark_ml(spark):
     x = random.normal(5, 2, 800)
     is_bad = random.logistic(size=800) < x - 6
     rows = local_table(spark, zip("a" * 800, x, is_bad), "city string, x double, is_bad boolean")
-    model = fit_logistic(rows, "is_bad", ["x"], (), alpha=1e-9)
+    model = fit_logistic(rows, "is_bad", ["x"], trusted=["x"])
     vectors = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
     expected = LogisticRegression().fit(vectors.selectExpr("features", "double(is_bad) AS label"))
     assert model.weights[0] / model.features.std[0] == pytest.approx(expected.coefficients[0], 0.01)

@@ -8,7 +8,7 @@ import pytest
 from hourline.config import FeatureConfig
 from hourline.functions.features import calendar_features, weather_features
 from hourline.models.recursive import forecast_days
-from hourline.operators import filling, frames, versions
+from hourline.operators import crowding, filling, frames
 from hourline.operators.as_of import known_readings
 from hourline.operators.autocorrelation import autocorrelation
 from hourline.operators.blocks import Blocks
@@ -136,7 +136,7 @@ def test_cutting_a_calendar_into_blocks_changes_nothing(observations, cities, op
 
 @pytest.mark.parametrize("few_rows", [frames.BROADCAST_ROWS, 8, 0])
 def test_crowded_series_are_thinned_first(spark, awkward, monkeypatch, few_rows):
-    monkeypatch.setattr(versions, "CROWDED_ROWS", 550)
+    monkeypatch.setattr(crowding, "CROWDED_ROWS", 550)
     monkeypatch.setattr(frames, "BROADCAST_ROWS", few_rows)
     assert_same(series.complete_series(spark, awkward), stated("complete_series", awkward))
 
@@ -186,14 +186,26 @@ def test_persistence_reaches_across_empty_blocks(pairs):
     assert_same(cut, whole)
 
 
-@pytest.mark.parametrize("stretch_hours", [1, 1000])
-def test_known_readings_do_not_depend_on_the_stretch(spark, observations, awkward, stretch_hours):
+@pytest.mark.parametrize("blocks", [Blocks(None), Blocks(5)])
+def test_known_readings_do_not_depend_on_blocks_or_salt(
+    spark, observations, awkward, monkeypatch, blocks
+):
+    monkeypatch.setattr(crowding, "CROWDED_ROWS", 8)
     forecasts = read_table(spark, awkward, "forecasts")
-    found = known_readings(forecasts, hourly_readings(observations, ["pm2_5"]), stretch_hours)
+    found = known_readings(forecasts, hourly_readings(observations, ["pm2_5"]), blocks)
     expected = stated("known_at_issue_time", awkward).drop(columns="age_hours")
     assert_same(found.select(*expected.columns), expected)
 
 
+def test_a_salted_join_equals_a_plain_one(spark, monkeypatch):
+    monkeypatch.setattr(crowding, "CROWDED_ROWS", 10)
+    rows = spark.range(300).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    facts = spark.range(200).selectExpr("id AS key", "-id AS fact")
+    dealt, _ = crowding.salted(rows, facts, ["key"], "id")
+    assert dealt.groupBy("key", "salt").count().agg({"count": "max"}).first()[0] <= 25
+    assert_same(crowding.salted_join(rows, facts, ["key"], "id"), rows.join(facts, "key", "left"))
+
+
 def localized(ts, tz):
     """A local time's kind and instant, by trying every quarter-hour offset."""
     if ts is None or tz not in IANA_NAMES:

@@ -174,7 +174,7 @@ def test_one_model_per_horizon(spark, data_dir):
     assert_rows(experiments.multi_horizon_ridge(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("tables", ["awkward", "larger_sample"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "larger_sample"])
 def test_classifier_ranks_well_and_its_cutoff_gives_the_recall(spark, tables, request, tmp_path):
     data_dir = request.getfixturevalue(tables)
     rows = brute_force.design(data_dir)[0].query("split != 'train'")
