@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from hourline.config import DEFAULTS, Config
 from hourline.plans.evaluation import SUMMARY_REPORT
 from hourline.plans.run import run_forecast
-from hourline.session import build_session
-from hourline.workspace import releasing_stages
+from hourline.session import build_session, local_session
 
 
 def parser() -> argparse.ArgumentParser:
@@ -23,6 +22,7 @@ def parser() -> argparse.ArgumentParser:
     options.add_argument("--config", help="TOML file with settings that differ from the defaults")
     options.add_argument("--alpha", type=float, help="ridge penalty for this run")
     options.add_argument("--learning-rate", type=float, help="step size for this run")
+    options.add_argument("--cores", type=int, help="run on this machine, on so many cores")
     source = options.add_mutually_exclusive_group()
     source.add_argument("--refetch", action="store_true", help="rebuild a complete cache")
     source.add_argument("--skip-fetch", action="store_true", help="read the cache_lines table")
@@ -37,19 +37,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("hourline").setLevel(logging.INFO)
     config = Config.from_toml(options.config) if options.config else DEFAULTS
 
-    spark = build_session()
-    with releasing_stages(spark):
-        forecasts = run_forecast(
-            spark,
-            options.data_dir,
-            options.out_dir,
-            config,
-            alpha=options.alpha,
-            learning_rate=options.learning_rate,
-            skip_fetch=options.skip_fetch or options.cache_dir is not None,
-            refetch=options.refetch,
-            cache_dir=options.cache_dir,
-        )
+    spark = local_session(options.cores) if options.cores else build_session()
+    forecasts = run_forecast(
+        spark,
+        options.data_dir,
+        options.out_dir,
+        config,
+        alpha=options.alpha,
+        learning_rate=options.learning_rate,
+        skip_fetch=options.skip_fetch or options.cache_dir is not None,
+        refetch=options.refetch,
+        cache_dir=options.cache_dir,
+    )
     if forecasts.isEmpty():
         return 1
     print(spark.read.text(f"{options.out_dir}/{SUMMARY_REPORT}", wholetext=True).first().value)

@@ -20,7 +20,9 @@ from hourline.functions.values import finite_or_null, number
 from hourline.operators.frames import Lookup, aggregate
 
 _FEWEST_BUCKETS = 128
+_MOST_BUCKETS = 65_536
 _BUCKETS_PER_PARTITION = 4
+_SAMPLED_PER_BUCKET = 100
 _COMBINE = {"sum": "coalesce({}, 0) + {}", "max": "greatest({}, {})"}
 
 
@@ -34,7 +36,11 @@ class Buckets:
     def of(cls, rows: DataFrame, value: str) -> Buckets:
         """Cut at approximate quantiles. The rows may be any superset of those to be ranked."""
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        count = max(_FEWEST_BUCKETS, _BUCKETS_PER_PARTITION * partitions)
+        count = min(max(_BUCKETS_PER_PARTITION * partitions, _FEWEST_BUCKETS), _MOST_BUCKETS)
+        if count > _FEWEST_BUCKETS:
+            # Fine sketches of all rows would be too large to merge, and a sample cuts as well.
+            wanted = _SAMPLED_PER_BUCKET * count
+            rows = rows.sample(wanted / max(rows.count(), wanted), seed=0)
         shares = f"array({', '.join(number(step / count) for step in range(1, count))})"
         values = finite_or_null(f"CAST({value} AS DOUBLE)")
         (found,) = rows.selectExpr(f"approx_percentile({values}, {shares}, {4 * count})").first()

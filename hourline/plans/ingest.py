@@ -32,7 +32,15 @@ from hourline.sources.responses import (
     response_rows,
 )
 from hourline.sources.tables import on_all_cores, read_calendar, read_table
-from hourline.workspace import concurrently, find, output_folder, stage
+from hourline.workspace import (
+    COMMIT_MARKER,
+    MARK_COMMIT,
+    concurrently,
+    find,
+    is_committed,
+    output_folder,
+    stage,
+)
 
 REJECTED = "rejected_responses"
 
@@ -85,6 +93,11 @@ def ingest(responses: DataFrame, calendar: Calendar, out_dir: str) -> None:
     )
 
 
+def is_ingested(spark: SparkSession, out_dir: str) -> bool:
+    """Whether `ingest` ran to its end in `out_dir`."""
+    return all(is_committed(spark, f"{out_dir}/{name}") for name in (CACHE, REJECTED))
+
+
 def resume_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest in two sittings, the first cut short, and describe each series of the final cache."""
     out_dir = output_folder(spark, out_dir)
@@ -185,7 +198,7 @@ def _complete(checked: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def _quarantine(checked: DataFrame, path: str) -> None:
-    rejected_responses(checked).write.parquet(path, mode="overwrite")
+    rejected_responses(checked).write.options(**MARK_COMMIT).parquet(path, mode="overwrite")
 
 
 def _wave_number(checked: DataFrame, calendar: Calendar, waves: int) -> str:
@@ -208,9 +221,9 @@ def _finish_wave(checked: DataFrame, calendar: Calendar, out_dir: str, wave: int
         lambda: _quarantine(checked, f"{out_dir}/{REJECTED}/wave={wave}"),
     )
     record = checked.selectExpr(*SERIES, f"{run} AS finished_in_run").distinct()
-    record.write.parquet(f"{out_dir}/finished/wave={wave}", mode="overwrite")
+    record.write.options(**MARK_COMMIT).parquet(f"{out_dir}/finished/wave={wave}", mode="overwrite")
 
 
 def _finished_waves(spark: SparkSession, out_dir: str) -> list[str]:
-    committed = find(spark, f"{out_dir}/finished", "wave=*", "_SUCCESS")
+    committed = find(spark, f"{out_dir}/finished", "wave=*", COMMIT_MARKER)
     return [f"{out_dir}/finished/{wave}" for wave, _ in committed]

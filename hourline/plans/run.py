@@ -14,13 +14,13 @@ from hourline.operators.frames import local_table
 from hourline.plans.cache import CACHE, load_lines
 from hourline.plans.diagnostics import write_figure_tables
 from hourline.plans.evaluation import write_reports
-from hourline.plans.ingest import ingest, read_responses
+from hourline.plans.ingest import ingest, is_ingested, read_responses
 from hourline.plans.training import MODEL, train_in_batches
 from hourline.schema import SERIES, SERIES_HOUR, SERIES_HOUR_SCHEMA, TARGET, doubles
 from hourline.sources.csv_cache import read_cache, read_cache_lines
 from hourline.sources.model_store import model_tables, save_model
 from hourline.sources.tables import read_calendar, read_table
-from hourline.workspace import concurrently, exists, output_folder, stage, write_table
+from hourline.workspace import concurrently, output_folder, stage, write_table
 
 TEST_FORECASTS = "test_forecasts"
 FORECASTER = "ridge"
@@ -117,7 +117,7 @@ def _design_from_responses(
     spark: SparkSession, data_dir: str, out_dir: str, config: Config, refetch: bool
 ) -> Design:
     calendar, cache = read_calendar(spark, data_dir), f"{out_dir}/{CACHE}"
-    if refetch or not exists(spark, f"{cache}/_SUCCESS"):
+    if refetch or not is_ingested(spark, out_dir):
         ingest(read_responses(spark, data_dir), calendar, out_dir)
     else:
         log.info("Resuming from the cache in %s", cache)

@@ -14,7 +14,7 @@ from hourline.operators.calendar import Calendar
 from hourline.operators.frames import Lookup
 from hourline.operators.versions import newest
 from hourline.schema import SERIES, SERIES_HOUR, VARIABLES, doubles
-from hourline.workspace import exists
+from hourline.workspace import MARK_COMMIT, exists
 
 FILE_SCHEMA = f"timestamp string, {doubles(VARIABLES)}, city string"
 
@@ -61,6 +61,7 @@ def write_cache(
         escapeQuotes=False,
         emptyValue="",
         partitionOverwriteMode="dynamic" if keep_other_series else "static",
+        **MARK_COMMIT,
     ).csv(folder, mode="overwrite")
 
 

@@ -16,7 +16,13 @@ from hourline.operators.frames import aggregate
 from hourline.schema import TABLE_SCHEMAS
 from hourline.sources.keyed_table import PERIOD_HOURS, KeyedTable
 from hourline.sources.tables import read_table
-from hourline.workspace import concurrently, exists, output_folder, releasing_stages
+from hourline.workspace import (
+    MARK_COMMIT,
+    concurrently,
+    is_committed,
+    output_folder,
+    releasing_stages,
+)
 
 ARRIVAL_COLUMNS = {
     "api_responses": "fetched_at",
@@ -80,13 +86,13 @@ class StreamJob(ABC):
         self, table: str, rows: DataFrame, number: int, start: int | None, end: int | None
     ) -> None:
         folder = f"{self.inbox(table)}/delivery-{number}"
-        if exists(self.spark, f"{folder}/_SUCCESS"):
+        if is_committed(self.spark, folder):
             return
         if start is not None:
             rows = rows.where(f"{ARRIVAL_COLUMNS[table]} >= {hour_start(start)}")
         if end is not None:
             rows = rows.where(f"{ARRIVAL_COLUMNS[table]} < {hour_start(end)}")
-        rows.write.parquet(folder, mode="overwrite")
+        rows.write.options(**MARK_COMMIT).parquet(folder, mode="overwrite")
 
 
 class RevisingJob(StreamJob):

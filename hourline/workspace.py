@@ -18,6 +18,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+COMMIT_MARKER = "_SUCCESS"
+MARK_COMMIT = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _STAGED: ContextVar[list[str]] = ContextVar("staged")
 
 
@@ -53,10 +56,16 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once for several later passes, and cut their lineage."""
+    """Compute the rows once for several later passes, and cut their lineage.
+
+    They go to a new folder, which is removed when the application ends.
+    """
     folder = new_folder(rows.sparkSession, "stage")
     _STAGED.get([]).append(folder)
-    return write_table(rows, folder)
+    staged = write_table(rows, folder)
+    filesystem, location = _locate(rows.sparkSession, folder)
+    filesystem.deleteOnExit(location)
+    return staged
 
 
 @contextmanager
@@ -71,6 +80,7 @@ def releasing_stages(spark: SparkSession) -> Iterator[None]:
         for folder in own_folders:
             filesystem, location = _locate(spark, folder)
             filesystem.delete(location, True)
+            filesystem.cancelDeleteOnExit(location)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
@@ -88,6 +98,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a write with the options `MARK_COMMIT` ran to its end in this folder."""
+    return exists(spark, f"{folder}/{COMMIT_MARKER}")
+
+
 def find(spark: SparkSession, folder: str, *patterns: str) -> list[tuple[str, ...]]:
     """The sorted paths under a folder that match one pattern per level, as a name per level."""
     hadoop = spark._jvm.org.apache.hadoop

@@ -50,6 +50,15 @@ def test_buckets_spread_values_that_lie_close_together(values):
     assert fetched(bucketed).groupby("bucket").value.nunique().max() <= 20
 
 
+def test_more_partitions_give_more_buckets_of_like_size(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "100")
+    rows = wide.range(400_000)
+    sizes = fetched(Buckets.of(rows, "id * id").assign(rows, "id * id")).bucket.value_counts()
+    assert len(sizes) == pytest.approx(400, abs=5)
+    assert sizes.max() < 2000
+
+
 @pytest.mark.parametrize(
     ("n", "sizes"), [(1, [0, 0, 1]), (10, [7, 1, 2]), (2760, [1931, 415, 414])]
 )
