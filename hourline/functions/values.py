@@ -52,14 +52,19 @@ def double_array(values: Iterable[str]) -> str:
     return f"array({', '.join(f'double({value})' for value in values)})"
 
 
-def total(terms: Iterable[str]) -> str:
-    """The sum of many doubles; null if any is.
+def compiled_apart(value: str) -> str:
+    """The value unchanged, in a form that takes its projection out of whole-stage code.
 
-    Whole-stage code would put fifty terms into one method, too long for the JVM to compile. Passing
-    the first through a lambda gives the projection code of its own, which Spark splits up.
+    That code would put arithmetic on fifty columns into one method, too long for the JVM to
+    compile. A projection with a lambda in it gets code of its own, which Spark splits up.
     """
+    return f"transform(array({value}), same -> same)[0]"
+
+
+def total(terms: Iterable[str]) -> str:
+    """The sum of many doubles; null if any is."""
     first, *others = terms
-    return f"({' + '.join([f'transform(array({first}), term -> term)[0]', *others])})"
+    return f"({' + '.join([compiled_apart(first), *others])})"
 
 
 def on_line(x: str, x0: str, y0: str, x1: str, y1: str) -> str:

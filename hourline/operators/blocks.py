@@ -114,6 +114,8 @@ class Blocks:
 
 
 DEFAULT_BLOCKS = Blocks()
+# For rows that need not be an hour apart, such as those of a forecast log.
+WEEK_BLOCKS = Blocks(7 * 24)
 
 
 def timestamps(hours: np.ndarray) -> np.ndarray:

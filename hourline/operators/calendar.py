@@ -8,11 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from hourline.functions import zones
-from hourline.functions.clock import hour_number, hour_start, midnight_number
+from hourline.functions.clock import hour_start, midnight_number
 from hourline.operators.blocks import BLOCK_HOURS, Blocks
 from hourline.operators.frames import Lookup
 
-ON_CALENDAR = f"({hour_number('ts')} BETWEEN first_hour AND last_hour)"
+ON_CALENDAR = "(ts BETWEEN opens_at AND closes_at)"
 CALENDAR_HOURS = "greatest(last_hour - first_hour + 1, 0)"
 
 
@@ -41,8 +41,15 @@ class Calendar:
         return cls(spans, Blocks.for_span((longest.as_py() or 0) + 1, block_hours))
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the calendar's `first_hour` and `last_hour`. Reversed dates give no calendar."""
-        spans = self.cities.rows.where("first_hour <= last_hour").drop("tz")
+        """Add the calendar's ends: `first_hour` and `last_hour`, and the times of those hours.
+
+        Reversed dates give no calendar.
+        """
+        spans = self.cities.rows.where("first_hour <= last_hour").selectExpr(
+            "* EXCEPT (tz)",
+            f"{hour_start('first_hour')} AS opens_at",
+            f"{hour_start('last_hour')} AS closes_at",
+        )
         return rows.join(self.cities.joinable(spans), "city", how)
 
     def backbone(self, series: DataFrame) -> DataFrame:

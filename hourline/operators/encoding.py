@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from hourline.functions.values import identifier, text
+from hourline.functions.values import double_array, identifier, text
 
 CITY_PREFIX = "city_"
 
@@ -34,9 +34,14 @@ def dummy_names(categories: Sequence[str], prefix: str = CITY_PREFIX) -> tuple[s
     return tuple(prefix + category for category in categories)
 
 
-def dummy(category: str, column: str = "city") -> str:
-    """Expression that is 1 in the rows of a category and 0 in all others."""
-    return f"IF({column} = {text(category)}, 1D, 0D)"
+def dummy_array(cities: Sequence[str], off: Sequence[str], on: Sequence[str]) -> str:
+    """Expression for all dummies as one array: each at its `off` value, but the row's city's."""
+    if not cities:
+        return "CAST(array() AS ARRAY<DOUBLE>)"
+    own = f"int(array_position(array({', '.join(map(text, cities))}), city))"
+    low, high = double_array(off), double_array(on)
+    before, after = f"slice({low}, 1, {own} - 1)", f"slice({low}, {own} + 1, {len(cities)})"
+    return f"IF({own} = 0, {low}, concat({before}, slice({high}, {own}, 1), {after}))"
 
 
 def one_hot(
@@ -50,4 +55,5 @@ def one_hot(
         categories = categories_in(rows, column, reference)
     kept = dummy_categories(categories, reference)
     names = map(identifier, dummy_names(kept, f"{column}_"))
-    return rows.selectExpr("*", *(f"{dummy(c, column)} AS {name}" for c, name in zip(kept, names)))
+    dummies = (f"IF({column} = {text(c)}, 1D, 0D) AS {name}" for c, name in zip(kept, names))
+    return rows.selectExpr("*", *dummies)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from hourline.functions import metrics
 from hourline.functions.values import reaches
-from hourline.operators.blocks import DEFAULT_BLOCKS, Blocks, link_blocks, with_previous
+from hourline.operators.blocks import WEEK_BLOCKS, Blocks, link_blocks, with_previous
 from hourline.operators.frames import aggregate
 from hourline.schema import FORECAST_SERIES, TARGET
 from hourline.workspace import stage
@@ -27,7 +27,7 @@ _SCORES = ("precision", "recall", "f1")
 
 
 def with_persistence(
-    rows: DataFrame, keys: Sequence[str] = FORECAST_SERIES, blocks: Blocks = DEFAULT_BLOCKS
+    rows: DataFrame, keys: Sequence[str] = FORECAST_SERIES, blocks: Blocks = WEEK_BLOCKS
 ) -> DataFrame:
     """Add the naive forecast `baseline`: the series' previous PM2.5, or the first row's own."""
     linked = with_previous(rows, keys, TARGET, blocks)

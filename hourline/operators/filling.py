@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from hourline.functions.clock import hour_start
 from hourline.operators.blocks import DEFAULT_BLOCKS, Blocks, Columns, nearest_outside, timestamps
-from hourline.operators.calendar import Calendar
+from hourline.operators.calendar import ON_CALENDAR, Calendar
 from hourline.operators.crowding import thin_crowded
 from hourline.operators.frames import Lookup, aggregate
 from hourline.operators.versions import newest
@@ -185,7 +185,7 @@ def map_calendar(
     first, last = blocks.number("first_hour"), blocks.number("last_hour")
     inside = (
         blocks.overlap(calendar.attach(readings), back, ahead)
-        .where(f"hour BETWEEN first_hour AND last_hour AND block BETWEEN {first} AND {last}")
+        .where(f"{ON_CALENDAR} AND block BETWEEN {first} AND {last}")
         .selectExpr(*SERIES, "block", "hour", *columns, *filter(None, [version]))
     )
     spans = _span_rows(present if series is None else series, calendar)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hourline.operators.blocks import DEFAULT_BLOCKS, Blocks
+from hourline.operators.blocks import WEEK_BLOCKS, Blocks
 from hourline.operators.frames import aggregate
 
 _HOUR = "INTERVAL 1 HOUR"
@@ -18,7 +18,7 @@ def find_runs(
     keys: Sequence[str],
     condition: str,
     measures: dict[str, tuple[str, str]],
-    blocks: Blocks = DEFAULT_BLOCKS,
+    blocks: Blocks = WEEK_BLOCKS,
 ) -> DataFrame:
     """One row per maximal run of successive rows, one hour apart, that meet the condition.
 

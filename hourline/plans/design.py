@@ -9,11 +9,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from hourline.config import DEFAULTS, Config
-from hourline.functions.values import reaches_rounded
+from hourline.functions.values import compiled_apart, reaches_rounded
 from hourline.models.linear import INTERCEPT, scalers_of
 from hourline.models.scaler import Scaler
 from hourline.operators.design import Design
-from hourline.operators.encoding import dummy, dummy_names
+from hourline.operators.encoding import dummy_array, dummy_names
 from hourline.operators.frames import aggregate, local_table
 from hourline.operators.moments import Moments
 from hourline.schema import MODEL_INPUTS, SERIES_HOUR, SERIES_HOUR_SCHEMA, TARGET, doubles
@@ -42,14 +42,14 @@ def preprocess_design(
     _save_scalers(spark, train, output_folder(spark, out_dir))
 
     scaler = Scaler.of(train)
-    dummies = ", ".join(map(scaler.scaled, dummy_names(design.cities), map(dummy, design.cities)))
+    off, on = ([scaler.scaled(name, bit) for name in dummy_names(design.cities)] for bit in "01")
     return design.split_rows().selectExpr(
         *SERIES_HOUR,
         "split",
         TARGET,
-        f"{scaler.scaled(TARGET, TARGET)} AS target",
+        f"{compiled_apart(scaler.scaled(TARGET, TARGET))} AS target",
         *(f"{scaler.scaled(name, name)} AS {name}" for name in design.features),
-        f"CAST(array({dummies}) AS ARRAY<DOUBLE>) AS city_dummies",
+        f"{dummy_array(design.cities, off, on)} AS city_dummies",
     )
 
 

@@ -9,7 +9,7 @@ from hourline.functions.clock import hour_number, seconds_between
 from hourline.functions.values import number
 from hourline.operators.as_of import known_readings
 from hourline.operators.blocks import Blocks
-from hourline.operators.calendar import Calendar
+from hourline.operators.calendar import ON_CALENDAR, Calendar
 from hourline.operators.features import (
     add_memory,
     completed_features,
@@ -141,7 +141,7 @@ def _refilled_hours(readings: DataFrame, calendar: Calendar) -> DataFrame:
     rows = calendar.attach(measured).selectExpr("*", f"{hour_number('ts')} AS hour")
 
     def anchors(extreme: str, side: str, otherwise: str) -> str:
-        holds = f"hour BETWEEN first_hour AND last_hour AND {side}"
+        holds = f"{ON_CALENDAR} AND {side}"
         return ", ".join(
             f"{extreme}(IF({holds} AND getbit(measured, {at}) = 1, hour, {otherwise}))"
             for at in range(len(VARIABLES))

@@ -23,8 +23,8 @@ from hourline.sources.tables import read_calendar, read_table
 from hourline.workspace import concurrently, output_folder, stage, write_table
 
 TEST_FORECASTS = "test_forecasts"
-FORECASTER = "ridge"
 
+_FORECASTER = "'ridge' AS forecaster"
 _RESULT = (TARGET, "baseline", "predicted")
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,8 @@ def forecast_run_from_cache(
     forecasts = run_forecast(
         spark, data_dir, out_dir, skip_fetch=True, alpha=alpha, learning_rate=learning_rate
     )
-    return metrics_by_city(tally(_as_pairs(forecasts), DEFAULTS.threshold)).select(
+    pairs = forecasts.selectExpr(_FORECASTER, "*")
+    return metrics_by_city(tally(pairs, DEFAULTS.threshold)).select(
         "city", "n_samples", "pct_bad", "rmse", "r2", "mae", "f1_bad", "recall_bad"
     )
 
@@ -91,20 +92,20 @@ def run_forecast(
     model, history = trained
     log.info("Trained for %d epochs; the best was %d", len(history.losses), history.best_epoch)
 
-    model, forecasts = concurrently(
+    model, pairs = concurrently(
         spark,
         lambda: save_model(spark, model, f"{out_dir}/{MODEL}", history),
         lambda: write_table(_test_forecasts(design, model), f"{out_dir}/{TEST_FORECASTS}"),
     )
     tables = model_tables(spark, model, history)
-    pairs, losses, terms = _as_pairs(forecasts), tables["epoch_losses"], tables["model_terms"]
+    losses, terms = tables["epoch_losses"], tables["model_terms"]
     concurrently(
         spark,
         lambda: write_reports(pairs, config.threshold, out_dir),
         lambda: write_figure_tables(pairs, losses, terms, config, out_dir),
     )
     log.info("Model, forecasts, reports and figure tables are in %s", out_dir)
-    return forecasts
+    return pairs.drop("forecaster")
 
 
 def _cached_lines(spark: SparkSession, data_dir: str, cache_dir: str | None) -> DataFrame:
@@ -132,8 +133,4 @@ def _test_forecasts(design: Design, model: LinearModel) -> DataFrame:
         *SERIES_HOUR, "split", TARGET, f"IF({is_test}, {model.prediction()}, NULL) AS predicted"
     )
     both = with_persistence(scored, SERIES, design.blocks)
-    return both.where(is_test).select(*SERIES_HOUR, *_RESULT)
-
-
-def _as_pairs(forecasts: DataFrame) -> DataFrame:
-    return forecasts.selectExpr(f"'{FORECASTER}' AS forecaster", "*")
+    return both.where(is_test).selectExpr(_FORECASTER, *SERIES_HOUR, *_RESULT)

@@ -178,6 +178,16 @@ class Verifier(StreamJob):
         f"predicted double, {TARGET} double, residual double, outcome string"
     )
 
+    def stream_session(self) -> SparkSession:
+        # State is never coalesced: each shuffle partition costs six files in every batch.
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        cores = self.spark.sparkContext.defaultParallelism
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", min(partitions, cores))
+        # An inner join has nothing to emit without new rows, and the next batch evicts anyway.
+        session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+        return session
+
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         forecasts, observations = streams
         issued = _once(forecasts, "forecast_id", "issued_at", "predicted", "forecaster")

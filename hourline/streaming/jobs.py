@@ -66,9 +66,14 @@ class StreamJob(ABC):
         """The folder in which `catch_up` expects one input's files."""
         return f"{self.out_dir}/inbox/{table}"
 
+    def stream_session(self) -> SparkSession:
+        """The session in which `catch_up` opens its streams."""
+        return self.spark
+
     def catch_up(self) -> None:
         """Process the files that are new in the inboxes, then stop."""
-        streams = (read_stream(self.spark, self.inbox(table), table) for table in self.inputs)
+        session = self.stream_session()
+        streams = (read_stream(session, self.inbox(table), table) for table in self.inputs)
         self.start(*streams, availableNow=True).awaitTermination()
 
     def backfill(self, data_dir: str, deliveries: int = 3) -> DataFrame:
