@@ -5,6 +5,7 @@ shift those that its clock changes skip. Nothing here depends on that zone.
 """
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_YEAR_ZERO = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 
 
 def midnight_number(date: str) -> str:
@@ -48,5 +49,8 @@ def arrives_after(ts: str, arrival: str, hours: int) -> str:
 
 
 def as_instant(ts: str) -> str:
-    """A wall-clock time read as UTC, for watermarks, which accept only instants."""
-    return f"timestamp_seconds({seconds_between(EPOCH, ts)})"
+    """A stand-in for a wall-clock time in watermarks, which accept only instants after 1970.
+
+    It keeps order and distances, but not the date.
+    """
+    return f"timestamp_seconds({seconds_between(_YEAR_ZERO, ts)})"

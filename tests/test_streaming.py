@@ -1,5 +1,6 @@
 """Streaming jobs under shuffled arrival, redelivery, failure and restart."""
 
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -154,3 +155,13 @@ def test_redelivering_everything_doubles_no_match(spark, awkward, tmp_path):
         deliver(job, table, "again", pq.read_table(f"{awkward}/{table}.parquet"))
     job.catch_up()
     assert_same(job.result(), stated("stream_verify_forecasts", awkward))
+
+
+def test_arrivals_at_the_start_of_1970_are_not_taken_for_late(spark, tmp_path):
+    job, zero = Verifier(spark, str(tmp_path)), datetime(1970, 1, 1)
+    row = {"city": "a", "site_id": 1, "ts": zero, "issued_at": zero, "fetched_at": zero}
+    row |= {"forecast_id": 1, "reading_id": 2, "predicted": 40.0, "pm2_5": 5.0}
+    for table in job.inputs:
+        deliver(job, table, "only", landed_table(table, [row]))
+    job.catch_up()
+    assert [match.outcome for match in job.result().collect()] == ["false_alert"]
