@@ -34,7 +34,7 @@ class Scope:
 
     @classmethod
     def of_ranges(cls, ranges: DataFrame, keys: Sequence[str], period_hours: int) -> Scope:
-        """Compute the given ranges once."""
+        """Compute the given ranges once. Only those per site grow with the data."""
         compute = Lookup.of_growing if "site_id" in keys else Lookup.of
         origin = compute(ranges.selectExpr(*keys, "from_hour", "to_hour"))
         cover = origin.fetched

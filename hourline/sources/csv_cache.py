@@ -40,6 +40,8 @@ def write_cache(
 ) -> None:
     """Write each series in time order, replacing its earlier files.
 
+    Other series stay unless `keep_other_series` is off, which replaces the whole cache.
+
     A series gets one file per task that holds rows of it. `interpolate` leaves each block of a
     series in a single task, so its result is written without another shuffle.
     """
