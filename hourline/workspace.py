@@ -117,6 +117,15 @@ def find(spark: SparkSession, folder: str, *patterns: str) -> list[tuple[str, ..
     return sorted(tuple(path.split("/")[-len(patterns) :]) for path in paths.splitlines())
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that one of Spark's writers has just left in a folder another suffix."""
+    for (name,) in find(spark, folder, f"part-*{old}"):
+        filesystem, source = _locate(spark, f"{folder}/{name}")
+        _, target = _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")
+        if not filesystem.rename(source, target):
+            raise OSError(f"Could not rename {folder}/{name}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
