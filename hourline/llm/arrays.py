@@ -26,9 +26,14 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def spaced(text: Column) -> Column:
+    """The text with every ASCII white-space character turned into a plain space."""
+    return F.regexp_replace(text, r"[\t\n\x0B\f\r]", " ")
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return matches(text, r"\S+")
+    return F.array_remove(F.split(spaced(text), " "), "")
 
 
 def indices(count: Column) -> Column:

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourline.llm import line_chunks, mixing, packing, quality, simhash, tokens
+from hourline.llm.neighbours import MultiIndex
+from hourline.llm.personal_data import DETECTORS
+from hourline.llm.sanitising import TERM_KIND, sanitise
+from hourline.llm.site_templates import extract_main_text
+from hourline.llm.warc_reader import assemble_captures, read_records
+from hourline.llm.warc_writer import PAGE_ID_FIELD, write_archives
+from hourline.operators.crowding import salted_join
 from hourline.sources.tables import table_path
-from hourline.workspace import output_folder, write_table
+from hourline.workspace import output_folder, stage, write_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY = "byte_bpe_50k.json"
@@ -61,3 +68,62 @@ def packed_pieces(
     docs = read_corpus_table(spark, data_dir, "documents")
     pieces = tokens.cut_into_pieces(docs, tokens.vocabulary_file(VOCABULARY, tokenizer_dir))
     return packing.pack_pieces(pieces.drop("ids"))
+
+
+def sanitised_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data by kind, all spans that were changed, and digests.
+
+    `base_sha256` covers the spans that the detectors found, `text_sha256` the sanitised text.
+    """
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    def written(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", each)
+
+    detected = F.filter("spans", lambda span: span["kind"] != TERM_KIND)
+    return sanitise(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(of_kind(detector.kind).alias(f"n_{detector.kind}") for detector in DETECTORS),
+        F.sha2(written(detected), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+        of_kind(TERM_KIND).alias("n_terms"),
+        F.sha2("text", 256).alias("text_sha256"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products for every vector whose id is divisible by 20."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return MultiIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages, read the archives back, and tell what each page's capture holds.
+
+    The page id comes from the capture's metadata record, and `refers_to` is the revisited page.
+    """
+    folder = f"{output_folder(spark, out_dir)}/archives"
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    notes = F.filter(F.flatten("metadata.fields"), lambda field: field["name"] == PAGE_ID_FIELD)
+    captures = stage(
+        assemble_captures(read_records(spark, folder, payloads=False)).select(
+            F.get(notes, 0)["value"].cast("long").alias("page_id"),
+            *("response.payload_bytes", "response.payload_digest", "record_type"),
+            F.coalesce("refers_to", "capture_id").alias("original"),
+        )
+    )
+    responses = captures.where("record_type = 'response'")
+    originals = responses.selectExpr("original", "page_id AS refers_to")
+    revisits = captures.where("record_type = 'revisit'")
+    resolved = salted_join(revisits, originals, ["original"], "page_id")
+    return resolved.unionByName(responses, allowMissingColumns=True).drop("original")
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article text, its length, and how many template subtrees were deleted."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_subtrees")
