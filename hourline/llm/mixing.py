@@ -28,6 +28,7 @@ from hourline.llm.rows import (
     bucket_of,
     free_name,
     identity,
+    lot,
     one_row_each,
     preceding_total,
 )
@@ -188,7 +189,7 @@ def _deal_into_blocks(
     documents: DataFrame, seats: DataFrame, block_words: int, recipe: Recipe
 ) -> DataFrame:
     """Lay a source's documents end to end in seeded order, epoch after epoch, and cut blocks."""
-    draw = F.xxhash64(F.lit(recipe.seed), "document")
+    draw = lot(F.lit(recipe.seed), "document")
     drawn = documents.where("size > 0").withColumn("bucket", bucket_of(draw, F.col("n_docs")))
     laid = preceding_total(drawn, ["origin"], [draw, "document"], F.col("size"), "before")
     quotas = seats.groupBy("origin").agg((F.count("*") * block_words).alias("quota"))

@@ -15,7 +15,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourline.llm.rows import bucket_of, preceding_total
+from hourline.llm.rows import bucket_of, lot, preceding_total
 from hourline.operators.frames import Lookup, local_table
 from hourline.workspace import stage
 
@@ -30,7 +30,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     are packed once each, equal lengths are ordered by a hash, and an empty table stays empty.
     """
     spark = pieces.sparkSession
-    draw = F.xxhash64("doc_id", "piece").alias("draw")
+    draw = lot("doc_id", "piece").alias("draw")
     stored = stage(pieces.select("length", draw, F.struct("*").alias("row")))
     counts = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length is not None and 1 <= length <= capacity for length in counts):

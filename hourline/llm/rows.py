@@ -43,9 +43,14 @@ def one_row_each(rows: DataFrame, key: str) -> DataFrame:
     return numbered.where(F.col(place) == 1).drop(place)
 
 
-def bucket_of(draw: Column, group_rows: Column) -> Column:
-    """Deal a group's rows by a hash into as many buckets as its size calls for."""
-    return F.pmod(draw, F.ceil(group_rows / BUCKET_ROWS))
+def lot(*values: Column | str) -> Column:
+    """A hash of the values that is never negative."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 1)
+
+
+def bucket_of(drawn: Column, group_rows: Column) -> Column:
+    """Cut a group's lots into as many rising buckets as its size calls for."""
+    return F.floor(drawn / 2.0**63 * F.ceil(group_rows / BUCKET_ROWS))
 
 
 def preceding_total(
