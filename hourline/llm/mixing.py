@@ -16,6 +16,7 @@ nothing is taken, and an empty table stays empty.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -23,15 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourline.llm.arrays import text_or_empty, words
-from hourline.llm.rows import (
-    BUCKET_ROWS,
-    bucket_of,
-    free_name,
-    identity,
-    lot,
-    one_row_each,
-    preceding_total,
-)
+from hourline.llm.rows import bucket_of, free_name, identity, lot, one_row_each, preceding_total
 from hourline.workspace import stage
 
 Weigher = Callable[[DataFrame], DataFrame]
@@ -168,18 +161,19 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _apportion(targets: DataFrame, house: int, budget: float, n_sources: int) -> DataFrame:
     """The `house` highest bids: a source's `block`, from 0, with the `seat` that it wins."""
+    at_once = math.isqrt(house) + 1
     share = F.col("target") / max(budget, 1e-9)
     # Rounding costs a source half a seat at most, so this many bids are sure to fill the house.
     last_bid = F.ceil(share * (house + n_sources / 2))
     bidders = targets.where("target > 0").select("origin", "source", "target", last_bid.alias("last"))
-    runs = bidders.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(BUCKET_ROWS))))
-    run = F.sequence("first", F.least(F.col("first") + BUCKET_ROWS - 1, "last"))
+    runs = bidders.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(at_once))))
+    run = F.sequence("first", F.least(F.col("first") + at_once - 1, "last"))
     tasks = targets.sparkSession.sparkContext.defaultParallelism
     bids = runs.repartition(tasks, "origin", "first").withColumn("block", F.explode(run))
 
     quotient = F.col("target") / (2 * F.col("block") + 1)
     likely_seat = budget / 2 / quotient
-    bucketed = bids.withColumn("bucket", F.floor(likely_seat / BUCKET_ROWS))
+    bucketed = bids.withColumn("bucket", F.floor(likely_seat / at_once))
     order = [quotient.desc(), F.asc_nulls_last("source")]
     ranked = preceding_total(bucketed, [], order, F.lit(1), "seat")
     return stage(ranked.where(F.col("seat") < house).select("origin", "source", "block", "seat"))

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_ROWS = 20_000
-
 
 def identity(*content: str) -> Column:
     """A key that tells documents apart even where `doc_id` is null or used twice.
@@ -49,8 +47,8 @@ def lot(*values: Column | str) -> Column:
 
 
 def bucket_of(drawn: Column, group_rows: Column) -> Column:
-    """Cut a group's lots into as many rising buckets as its size calls for."""
-    return F.floor(drawn / 2.0**63 * F.ceil(group_rows / BUCKET_ROWS))
+    """Cut a group's lots into rising buckets, about as many as each has rows."""
+    return F.floor(drawn / 2.0**63 * F.ceil(F.sqrt(group_rows)))
 
 
 def preceding_total(
