@@ -31,11 +31,16 @@ class FeatureConfig:
 
 @dataclass(frozen=True)
 class DesignConfig:
-    """Shares of the train and val periods, and the city that gets no dummy of its own."""
+    """Shares of the train and val periods, and the city that gets no dummy of its own.
+
+    The model is solved in memory, in the square of its terms. More than `max_dummies` cities are
+    therefore an error, until that limit is raised to suit the machine.
+    """
 
     train_ratio: float = 0.70
     val_ratio: float = 0.15
     reference_city: str = "velmora"
+    max_dummies: int = 2_000
 
     def __post_init__(self) -> None:
         if min(self.train_ratio, self.val_ratio) < 0 or self.train_ratio + self.val_ratio > 1:
@@ -44,7 +49,10 @@ class DesignConfig:
 
 @dataclass(frozen=True)
 class TrainingConfig:
-    """The ridge penalty, and the schedule and stopping rule of gradient descent."""
+    """The ridge penalty, and the schedule and stopping rule of gradient descent.
+
+    A mini-batch has `batch_size` rows, and as many more for every `batch_growth_rows` train rows.
+    """
 
     alpha: float = 1.0
     learning_rate: float = 0.01
@@ -53,12 +61,14 @@ class TrainingConfig:
     patience: int = 30
     tolerance: float = 1e-6
     seed: int = 42
+    batch_growth_rows: int = 32_768
 
     def __post_init__(self) -> None:
         if min(self.alpha, self.tolerance) < 0:
             raise ValueError("alpha and tolerance must not be negative")
-        if min(self.learning_rate, self.max_epochs, self.batch_size, self.patience) <= 0:
-            raise ValueError("learning_rate, max_epochs, batch_size and patience must be positive")
+        counts = (self.max_epochs, self.batch_size, self.batch_growth_rows, self.patience)
+        if min(self.learning_rate, *counts) <= 0:
+            raise ValueError("learning_rate and the counts of epochs and rows must be positive")
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ are therefore read once, and an epoch costs the same whether there are thousands
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,39 +17,50 @@ from hourline.config import TrainingConfig
 from hourline.models.linear import LinearModel, scalers_of, standardise
 from hourline.operators.moments import Moments, pooled
 
-# Every task summarises each batch separately. Past this many, batches grow instead.
-MOST_BATCHES = 64
-
 _START_DEVIATION = 0.01
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class History:
-    """Per epoch the train loss, with its penalty, and the val loss, without."""
+    """Per epoch the train loss, with its penalty, and the val loss, without.
+
+    `batch_rows` is the mean size that the batches had.
+    """
 
     losses: tuple[tuple[float, float], ...]
     best_epoch: int
+    batch_rows: float
 
 
-def batch_count(n_train: int, batch_size: int) -> int:
-    """Into how many mini-batches to deal the train rows."""
-    return min(max(math.ceil(n_train / batch_size), 1), MOST_BATCHES)
+def batch_count(n_train: int, config: TrainingConfig) -> int:
+    """Into how many mini-batches to deal the train rows. As they grow, their number levels off."""
+    batch_rows = config.batch_size * (1 + n_train / config.batch_growth_rows)
+    return max(math.ceil(n_train / batch_rows), 1)
 
 
 def descend(
-    batches: Sequence[Moments], val: Moments, config: TrainingConfig, random_start: bool = False
+    batches: Sequence[Moments],
+    val: Moments,
+    config: TrainingConfig,
+    random_start: bool = False,
+    stabilise: bool = False,
 ) -> tuple[LinearModel, History]:
     """Train on summarised batches, in a new order each epoch, and keep the best epoch's weights.
 
     An epoch is best if its val error undercuts the best so far by more than the tolerance.
     Training stops once `patience` epochs in a row have not. Weights start at 0, or at small
-    random values; constant features stay at 0 either way.
+    random values; constant features stay at 0 either way. With `stabilise`, the rate of all batches
+    is lowered until none overshoots, as one that holds a wild reading would.
     """
     unscaled = pooled(batches)
     features, target = scalers_of(unscaled)
     train, val = standardise(unscaled, features, target), standardise(val, features, target)
     free = np.append(True, unscaled.select(features.names).varies)
-    updates = [_update(standardise(batch, features, target), free, config) for batch in batches]
+    slopes = [_gradient(standardise(b, features, target), free, config.alpha) for b in batches]
+    rate = _stable_rate(slopes, config.learning_rate) if stabilise else config.learning_rate
+    updates = [(np.eye(len(free)) - rate * curvature, rate * pull) for curvature, pull in slopes]
 
     random = np.random.default_rng(config.seed)
     position = np.zeros(len(free))
@@ -70,20 +82,26 @@ def descend(
                 best_epoch, best = len(losses), position
             losses.append((train.mean_square(residual, intercept) + penalty, val_loss))
 
-    model = LinearModel(
-        features, target, best[1:], float(best[0]), config.alpha, config.learning_rate
-    )
-    return model, History(tuple(losses), best_epoch)
+    if not losses[-1][0] <= 2 * losses[0][0]:
+        log.warning("Descent diverged at rate %g; keeping epoch %d", rate, best_epoch)
+    elif len(losses) <= best_epoch + config.patience:
+        log.warning("Descent was still improving when it reached %d epochs", config.max_epochs)
+    model = LinearModel(features, target, best[1:], float(best[0]), config.alpha, rate)
+    return model, History(tuple(losses), best_epoch, unscaled.n_rows / len(batches))
 
 
-def _update(
-    batch: Moments, free: np.ndarray, config: TrainingConfig
-) -> tuple[np.ndarray, np.ndarray]:
-    """One gradient step on a scaled batch, as an affine map of (intercept, weights)."""
+def _gradient(batch: Moments, free: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
+    """A scaled batch's gradient as `curvature @ (intercept, weights) - pull`; 0 where not free."""
     means = np.append(1.0, batch.mean)
     products = np.outer(means, means)
     products[1:, 1:] += batch.covariance
-    size = len(batch.names)
-    curvature = products[:-1, :-1] + np.diag([0.0] + [config.alpha] * (size - 1))
-    rates = 2 * config.learning_rate * free
-    return np.eye(size) - rates[:, None] * curvature, rates * products[:-1, -1]
+    curvature = products[:-1, :-1] + np.diag([0.0] + [alpha] * (len(free) - 1))
+    return 2 * curvature * np.outer(free, free), 2 * products[:-1, -1] * free
+
+
+def _stable_rate(slopes: Sequence[tuple[np.ndarray, np.ndarray]], wanted: float) -> float:
+    steepest = max(np.linalg.eigvalsh(curvature)[-1] for curvature, _ in slopes)
+    if wanted * steepest <= 1:
+        return wanted
+    log.warning("A rate of %g would overshoot on these rows; using %g", wanted, 1 / steepest)
+    return float(1 / steepest)

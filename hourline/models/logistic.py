@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from hourline.functions.values import number
 from hourline.models.linear import LinearModel, scalers_of, solve_ridge, standardise
 from hourline.models.scaler import Scaler
 from hourline.operators.moments import total_moments
@@ -23,7 +23,6 @@ _LOG_ODDS = Scaler((TARGET,), np.zeros(1), np.ones(1))
 _PRIOR_STRENGTH = 20.0
 _SMALLEST_ALPHA = 1e-5
 _TRUSTED_SHARE = 0.0025
-_MOST_STEPS = 12
 # Stop once a step is expected to lower the mean log loss by less than this.
 _SMALLEST_GAIN = 2e-3
 _SMALLEST_VARIANCE = 1e-6
@@ -40,15 +39,16 @@ def fit_logistic(
     columns: Sequence[str],
     cities: Sequence[str] = (),
     trusted: Collection[str] = (),
+    max_steps: int = 100,
 ) -> LinearModel | None:
     """A model whose output is the log odds of the boolean `label`; None without rows.
 
     The penalty fades as the rows grow in number, and hardly touches the `trusted` columns. With
     few rows the model therefore rests on those and does not learn the noise of the others.
+    A fit that has not converged after `max_steps` steps is an error.
     """
     labelled = rows.selectExpr("city", *columns, f"{label} AS {TARGET}")
-    summarise = partial(total_moments, labelled, [TARGET, *columns], cities)
-    plain = summarise()
+    plain = total_moments(labelled, [TARGET, *columns], cities)
     if plain is None:
         return None
     features, _ = scalers_of(plain)
@@ -60,23 +60,25 @@ def fit_logistic(
     # At even odds all rows weigh a quarter and aim at ±2, so the first step needs no new pass.
     at_even_odds = Scaler((TARGET,), np.array([0.5]), np.array([0.25]))
     scaled, mean_weight = standardise(plain, features, at_even_odds), 0.25
-    for _ in range(_MOST_STEPS):
+    for _ in range(max_steps):
         weights, intercept = solve_ridge(scaled, 2 * alphas / mean_weight, free)
         step = np.append(weights - model.weights, 0.0), intercept - model.intercept
         model = replace(model, weights=weights, intercept=intercept)
         if scaled.mean_square(*step) * mean_weight / 2 < _SMALLEST_GAIN:
-            break
-        weighted = summarise(partial(_linearise, model))
+            return model
+        weighted = total_moments(_linearise(labelled, model), [TARGET, *columns], cities, "variance")
         scaled = standardise(weighted, features, _LOG_ODDS)
         mean_weight = weighted.mass / weighted.n_rows
-    return model
+    raise ArithmeticError(f"The logistic fit has not converged after {max_steps} steps")
 
 
-def _linearise(model: LinearModel, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The weighted least-squares problem that matches the log loss near the model."""
-    labels, inputs = values[0], values[1:]
-    slopes = model.weights / model.features.std
-    log_odds = model.intercept + slopes @ (inputs - model.features.mean[:, None])
-    chance = (1 + np.tanh(log_odds / 2)) / 2
-    variance = np.maximum(chance * (1 - chance), _SMALLEST_VARIANCE)
-    return np.vstack([log_odds + (labels - chance) / variance, inputs]), variance
+def _linearise(labelled: DataFrame, model: LinearModel) -> DataFrame:
+    """The least-squares problem, weighted by `variance`, that matches the log loss at the model."""
+    return (
+        labelled.selectExpr("*", f"{model.output()} AS log_odds")
+        .selectExpr("*", "(1 + tanh(log_odds / 2)) / 2 AS chance")
+        .selectExpr("*", f"greatest(chance * (1 - chance), {number(_SMALLEST_VARIANCE)}) AS variance")
+        .selectExpr(
+            f"* EXCEPT ({TARGET})", f"log_odds + (double({TARGET}) - chance) / variance AS {TARGET}"
+        )
+    )

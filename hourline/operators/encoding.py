@@ -6,27 +6,23 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from hourline.functions.values import double_array, identifier, text
+from hourline.functions.values import double_array, text
 
 CITY_PREFIX = "city_"
 
-# Every dummy is a term of a dense model, whose size grows with the square of their number.
-MOST_DUMMIES = 2_000
 
-
-def dummy_categories(present: Iterable[str], reference: str | None) -> tuple[str, ...]:
+def dummy_categories(present: Iterable[str], reference: str | None, most: int) -> tuple[str, ...]:
     """The sorted categories that get a dummy: all but the reference, which the intercept covers."""
     categories = tuple(sorted(set(present) - {reference, None}))
-    if len(categories) > MOST_DUMMIES:
-        raise ValueError(f"Over {MOST_DUMMIES} categories are too many for one dummy each")
+    if len(categories) > most:
+        raise ValueError(f"Over {most} categories need a dummy; raise max_dummies to allow that")
     return categories
 
 
-def categories_in(rows: DataFrame, column: str, reference: str | None = None) -> tuple[str, ...]:
-    """`dummy_categories` of the values that occur in a column."""
-    # Two more than allowed are enough to tell that there are too many.
-    present = rows.select(column).dropna().distinct().take(MOST_DUMMIES + 2)
-    return dummy_categories((row[0] for row in present), reference)
+def categories_in(rows: DataFrame, column: str, most: int) -> tuple[str, ...]:
+    """`dummy_categories` of all the values that occur in a column."""
+    present = rows.select(column).dropna().distinct().take(most + 1)
+    return dummy_categories((row[0] for row in present), None, most)
 
 
 def dummy_names(categories: Sequence[str], prefix: str = CITY_PREFIX) -> tuple[str, ...]:
@@ -38,22 +34,7 @@ def dummy_array(cities: Sequence[str], off: Sequence[str], on: Sequence[str]) ->
     """Expression for all dummies as one array: each at its `off` value, but the row's city's."""
     if not cities:
         return "CAST(array() AS ARRAY<DOUBLE>)"
-    own = f"int(array_position(array({', '.join(map(text, cities))}), city))"
+    own = f"nvl(int(array_position(array({', '.join(map(text, cities))}), city)), 0)"
     low, high = double_array(off), double_array(on)
     before, after = f"slice({low}, 1, {own} - 1)", f"slice({low}, {own} + 1, {len(cities)})"
     return f"IF({own} = 0, {low}, concat({before}, slice({high}, {own}, 1), {after}))"
-
-
-def one_hot(
-    rows: DataFrame,
-    column: str = "city",
-    reference: str | None = None,
-    categories: Sequence[str] | None = None,
-) -> DataFrame:
-    """Add a dummy `<column>_<category>` per category; by default, for those that occur."""
-    if categories is None:
-        categories = categories_in(rows, column, reference)
-    kept = dummy_categories(categories, reference)
-    names = map(identifier, dummy_names(kept, f"{column}_"))
-    dummies = (f"IF({column} = {text(c)}, 1D, 0D) AS {name}" for c, name in zip(kept, names))
-    return rows.selectExpr("*", *dummies)

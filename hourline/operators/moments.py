@@ -8,8 +8,9 @@ and merged as in Chan, Golub and LeVeque (1979): a constant column has a spread
 
 from __future__ import annotations
 
+import math
 import operator
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
@@ -30,8 +31,8 @@ _OPEN_GROUPS = 1024
 # The hourly change along an interpolated stretch is constant but for a deviation below this.
 _ROUNDING_NOISE = 1e-11
 
-# From rows as a matrix with one line per name, to the matrix to summarise and its row weights.
-Weigh = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+# The summaries of more tasks than this are merged in two levels.
+_MERGED_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -137,35 +138,96 @@ def pooled(parts: Iterable[Moments | None]) -> Moments | None:
     return reduce(operator.add, present, first)
 
 
+@dataclass(frozen=True)
+class _Partial:
+    """What a task hands on. A city's dummy is kept as one line of sums, not as a dense column.
+
+    The line has the city's rows, their mass, and their summed deviations from the overall means.
+    """
+
+    plain: Moments
+    by_city: np.ndarray
+
+    @classmethod
+    def of(
+        cls,
+        names: Sequence[str],
+        values: np.ndarray,
+        weights: np.ndarray | None,
+        codes: np.ndarray,
+        n_cities: int,
+    ) -> _Partial:
+        plain = Moments.of(names, values, weights)
+        by_city = np.zeros((n_cities, 2 + len(names)))
+        if len(present := np.unique(codes[codes >= 0])):
+            members = present[:, None] == codes
+            masses = members * (1.0 if weights is None else weights)
+            deviations = masses @ (values.T - plain.mean)
+            by_city[present] = np.column_stack([members.sum(axis=1), masses.sum(axis=1), deviations])
+        return cls(plain, by_city)
+
+    def __add__(self, other: _Partial) -> _Partial:
+        plain, by_city = self.plain + other.plain, self.by_city + other.by_city
+        for part in (self, other):
+            by_city[:, 2:] += np.outer(part.by_city[:, 1], part.plain.mean - plain.mean)
+        return _Partial(plain, by_city)
+
+    def with_dummies(self, cities: Sequence[str]) -> Moments:
+        plain, counts = self.plain, self.by_city[:, 0]
+        everywhere = counts == plain.n_rows
+        share = np.where(everywhere, 1.0, self.by_city[:, 1] / plain.mass)
+        across = self.by_city[:, 2:] * ~everywhere[:, None]
+        among = plain.mass * (np.diag(share) - np.outer(share, share))
+        return Moments(
+            (*plain.names, *dummy_names(cities)),
+            plain.n_rows,
+            plain.mass,
+            np.append(plain.mean, share),
+            np.append(plain.low, everywhere),
+            np.append(plain.high, counts > 0),
+            np.block([[plain.scatter, across.T], [across, among]]),
+        )
+
+    def to_bytes(self) -> bytes:
+        return self.plain.to_bytes() + self.by_city.tobytes()
+
+    @classmethod
+    def from_bytes(cls, names: Sequence[str], packed: bytes) -> _Partial:
+        cut = 8 * (2 + len(names) * (3 + len(names)))
+        by_city = np.frombuffer(packed[cut:]).reshape(-1, 2 + len(names))
+        return cls(Moments.from_bytes(names, packed[:cut]), by_city)
+
+
 def partial_moments(
     rows: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str],
     cities: Sequence[str] = (),
-    weigh: Weigh | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Summaries per group as each task sees them, packed into the binary column `moments`.
 
-    The columns must not be null. A dummy for each of `cities` follows them; it is made in the
-    task, so dummies never travel as columns.
+    The columns and the row `weight` must not be null. Sums for a dummy of each of `cities` follow
+    in the same bytes; without cities, those are just what `Moments.to_bytes` gives.
     """
-    names = (*columns, *dummy_names(cities))
     layout = StructType([*rows.select(*keys).schema, StructField("moments", BinaryType())])
     arrow_layout = to_arrow_schema(layout)
     inputs = rows.selectExpr(
         f"{double_array(columns)} AS row_values",
         *keys,
         *(["city AS category"] if cities else []),
+        *([f"double({weight}) AS row_weight"] if weight else []),
     )
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups: dict[tuple, Moments] = {}
+        groups: dict[tuple, _Partial] = {}
         for batch in batches:
-            values = _value_matrix(batch, len(columns), cities)
+            values = batch["row_values"].flatten().to_numpy().reshape(-1, len(columns))
+            codes = _city_codes(batch, cities)
             for key, members in _group_members(batch, keys):
-                own = values.take(members, axis=1)
-                part = Moments.of(names, *weigh(own)) if weigh else Moments.of(names, own)
-                groups[key] = pooled([groups.get(key), part])
+                weights = batch["row_weight"].to_numpy()[members] if weight else None
+                part = _Partial.of(columns, values[members].T, weights, codes[members], len(cities))
+                groups[key] = groups[key] + part if key in groups else part
             if len(groups) >= _OPEN_GROUPS:
                 yield _pack(groups.items(), arrow_layout)
                 groups = {}
@@ -179,6 +241,19 @@ def merge_moments(partials: DataFrame, keys: Sequence[str], names: Sequence[str]
     return merge_in_tasks(partials.repartition(*keys), keys, names)
 
 
+def merge_from_all_tasks(
+    partials: DataFrame, keys: Sequence[str], names: Sequence[str]
+) -> DataFrame:
+    """`merge_moments` for groups that every task has a part of, so that no task gets them all."""
+    spark = partials.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, spark.sparkContext.defaultParallelism)
+    if tasks > _MERGED_AT_ONCE:
+        lane = f"pmod(xxhash64(moments), {math.isqrt(tasks)}) AS lane"
+        partials = merge_moments(partials.selectExpr("*", lane), [*keys, "lane"], names)
+    return merge_moments(partials, keys, names)
+
+
 def merge_in_tasks(partials: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Merge the summaries of a group that share a task, holding one running total at a time."""
     partials = partials.select(*keys, "moments")
@@ -186,9 +261,9 @@ def merge_in_tasks(partials: DataFrame, keys: Sequence[str], names: Sequence[str
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for batch in batches for record in batch.to_pylist())
-        for key, parts in groupby(records, lambda record: tuple(record[name] for name in keys)):
-            total = pooled(Moments.from_bytes(names, part["moments"]) for part in parts)
-            yield _pack([(key, total)], arrow_layout)
+        for key, group in groupby(records, lambda record: tuple(record[name] for name in keys)):
+            parts = (_Partial.from_bytes(names, record["moments"]) for record in group)
+            yield _pack([(key, reduce(operator.add, parts))], arrow_layout)
 
     return partials.sortWithinPartitions(*keys).mapInArrow(merge, partials.schema)
 
@@ -198,29 +273,29 @@ def collect_moments(
     keys: Sequence[str],
     columns: Sequence[str],
     cities: Sequence[str] = (),
-    weigh: Weigh | None = None,
+    weight: str | None = None,
 ) -> dict[tuple, Moments]:
     """One summary per group, for keys with few values such as split, fold or city."""
-    names = (*columns, *dummy_names(cities))
-    merged = merge_moments(partial_moments(rows, keys, columns, cities, weigh), keys, names)
-    return {tuple(key): Moments.from_bytes(names, packed) for *key, packed in merged.collect()}
+    partials = partial_moments(rows, keys, columns, cities, weight)
+    return {
+        tuple(key): _Partial.from_bytes(columns, packed).with_dummies(cities)
+        for *key, packed in merge_from_all_tasks(partials, keys, columns).collect()
+    }
 
 
 def total_moments(
-    rows: DataFrame, columns: Sequence[str], cities: Sequence[str] = (), weigh: Weigh | None = None
+    rows: DataFrame, columns: Sequence[str], cities: Sequence[str] = (), weight: str | None = None
 ) -> Moments | None:
     """The summary of all rows; None if there are none."""
     everything = rows.selectExpr("*", "0 AS everything")
-    return pooled(collect_moments(everything, ["everything"], columns, cities, weigh).values())
+    return pooled(collect_moments(everything, ["everything"], columns, cities, weight).values())
 
 
-def _value_matrix(batch: pa.RecordBatch, n_columns: int, cities: Sequence[str]) -> np.ndarray:
-    values = np.empty((n_columns + len(cities), batch.num_rows))
-    values[:n_columns] = batch["row_values"].flatten().to_numpy().reshape(-1, n_columns).T
-    if cities:
-        codes = pc.index_in(batch["category"], pa.array(cities)).fill_null(-1).to_numpy()
-        values[n_columns:] = np.arange(len(cities))[:, None] == codes
-    return values
+def _city_codes(batch: pa.RecordBatch, cities: Sequence[str]) -> np.ndarray:
+    """Each row's place among the cities, or -1."""
+    if not cities:
+        return np.full(batch.num_rows, -1)
+    return pc.index_in(batch["category"], pa.array(cities)).fill_null(-1).to_numpy()
 
 
 def _group_members(
@@ -233,6 +308,6 @@ def _group_members(
     return zip(found, (members.values.to_numpy() for members in groups["member_list"]))
 
 
-def _pack(groups: Iterable[tuple[tuple, Moments]], layout: pa.Schema) -> pa.RecordBatch:
+def _pack(groups: Iterable[tuple[tuple, _Partial]], layout: pa.Schema) -> pa.RecordBatch:
     records = [dict(zip(layout.names, (*key, part.to_bytes()))) for key, part in groups]
     return pa.RecordBatch.from_pylist(records, layout)

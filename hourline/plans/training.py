@@ -52,7 +52,7 @@ def train_in_batches(design: Design, config: TrainingConfig) -> tuple[LinearMode
 
     Test rows play no part. Without val rows, early stopping watches the train rows instead.
     """
-    count = batch_count(design.timeline.positions[0], config.batch_size)
+    count = batch_count(design.timeline.positions[0], config)
     lot = f"pmod(xxhash64({config.seed}L, {', '.join(SERIES_HOUR)}), {count})"
     batch = design.timeline.segment([lot, str(_VAL_BATCH), "NULL"])
     rows = design.rows.where(design.timeline.before(1)).selectExpr("*", f"{batch} AS batch")
@@ -61,7 +61,7 @@ def train_in_batches(design: Design, config: TrainingConfig) -> tuple[LinearMode
     batches = [found[key] for key in sorted(found)]
     if not batches:
         return None
-    return descend(batches, val or pooled(batches), config, random_start=True)
+    return descend(batches, val or pooled(batches), config, random_start=True, stabilise=True)
 
 
 def ridge_exact_fit(
@@ -98,12 +98,10 @@ def weighted_ridge_fit(spark: SparkSession, data_dir: str, config: Config = DEFA
     both_ways = design.train_rows().selectExpr(
         "*", f"stack(2, 'plain', 1D, 'weighted', {importance}) AS (way, importance)"
     )
-    found = collect_moments(
-        both_ways, ["way"], ["importance", *design.columns], design.cities, lambda v: (v, v[0])
-    )
+    found = collect_moments(both_ways, ["way"], design.columns, design.cities, "importance")
     if not found:
         return local_table(spark, [], _WEIGHTS_SCHEMA)
-    ways = {way: rows.select(rows.names[1:]) for (way,), rows in found.items()}
+    ways = {way: rows for (way,), rows in found.items()}
     model = fit_ridge(ways["weighted"], config.training.alpha, scale_by=ways["plain"])
     return local_table(spark, model.weight_rows(), _WEIGHTS_SCHEMA)
 

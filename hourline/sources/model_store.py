@@ -1,7 +1,8 @@
 """Saved models and scalers, as Parquet tables.
 
 A model folder holds `saved_models` (intercept, settings and target scaler), `model_terms`
-(weights and feature scaler) and `epoch_losses`, so the scoring jobs read it like any other.
+(weights and feature scaler) and `epoch_losses`, so the scoring jobs read it like any other. If it
+also holds `decisions`, the last of those names the deployed model.
 """
 
 from __future__ import annotations
@@ -11,18 +12,24 @@ from datetime import UTC, datetime
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from hourline.functions.values import EPSILON
 from hourline.models.descent import History
 from hourline.models.linear import LinearModel
 from hourline.models.scaler import Scaler
-from hourline.operators.frames import fetch_if_small, local_table
+from hourline.operators.frames import local_table
 from hourline.schema import TABLE_SCHEMAS, TARGET
 from hourline.sources.tables import read_table, table_path
 from hourline.workspace import concurrently, exists
 
 SCALER_SCHEMA = "position int, feature string, n_train bigint, mean double, std double"
+DECISIONS = "decisions"
+DECISION_SCHEMA = (
+    "deployed_id bigint, incumbent_id bigint, challenger_id bigint, "
+    "incumbent_val_rmse double, incumbent_val_recall double, "
+    "challenger_val_rmse double, challenger_val_recall double, decided_at timestamp_ntz"
+)
 
 
 class ModelNotFoundError(LookupError):
@@ -58,15 +65,17 @@ def model_tables(
     ]
     header = (
         model.model_id,
-        datetime.now(UTC).replace(tzinfo=None),
+        _now(),
         model.alpha,
         model.learning_rate,
         model.intercept,
         *model.target.statistics(TARGET),
         history.best_epoch if history else None,
+        history.batch_rows if history else None,
         cutoff,
     )
-    header_schema = f"{TABLE_SCHEMAS['saved_models']}, best_epoch int, cutoff double"
+    about_training = "best_epoch int, batch_rows double, cutoff double"
+    header_schema = f"{TABLE_SCHEMAS['saved_models']}, {about_training}"
     tables = {
         "model_terms": local_table(spark, terms, TABLE_SCHEMAS["model_terms"]),
         "saved_models": local_table(spark, [header], header_schema),
@@ -83,24 +92,48 @@ def save_model(
     folder: str,
     history: History | None = None,
     cutoff: float | None = None,
+    model_id: int | None = None,
 ) -> LinearModel:
-    """Add a model to a folder as its newest, and return it with its new `model_id`.
+    """Add a model to a folder as its newest, and return it with its `model_id`.
 
-    Its `saved_models` row is written last, so a model that is listed there is complete.
+    Its `saved_models` row is written last, so a model that is listed there is complete. The id is
+    new unless one is given; saving under a given id again adds only what is still missing.
     """
-    model = replace(model, model_id=int(datetime.now(UTC).timestamp() * 1e6))
-    writes = {
-        name: partial(_write, rows, table_path(folder, name), "append")
-        for name, rows in model_tables(spark, model, history, cutoff).items()
-    }
-    publish = writes.pop("saved_models")
-    concurrently(spark, *writes.values())
-    publish()
+    is_new = model_id is None
+    model = replace(model, model_id=int(datetime.now(UTC).timestamp() * 1e6) if is_new else model_id)
+
+    def add(name: str, rows: DataFrame) -> None:
+        if is_new or _stored(spark, folder, name).where(f"model_id = {model_id}L").isEmpty():
+            _write(rows, table_path(folder, name), "append")
+
+    tables = model_tables(spark, model, history, cutoff)
+    header = tables.pop("saved_models")
+    concurrently(spark, *(partial(add, *table) for table in tables.items()))
+    add("saved_models", header)
     return model
 
 
+def copy_models(spark: SparkSession, source: str, folder: str) -> None:
+    """Add to a folder those models of another that it does not hold yet."""
+    for name in ("model_terms", "saved_models"):
+        held = _stored(spark, folder, name).select("model_id").distinct()
+        missing = _stored(spark, source, name).join(held, "model_id", "left_anti")
+        if not missing.isEmpty():
+            missing.write.parquet(table_path(folder, name), mode="append")
+
+
+def record_decision(spark: SparkSession, folder: str, *decision: int | float | None) -> None:
+    """Append the values of `DECISION_SCHEMA`, unless the last decision names the same models."""
+    last = _last_decision(spark, folder)
+    if last is None or last[:3] != decision[:3]:
+        row = local_table(spark, [(*decision, _now())], DECISION_SCHEMA)
+        _write(row, table_path(folder, DECISIONS), "append")
+
+
 def load_model(spark: SparkSession, folder: str, model_id: int | None = None) -> LinearModel:
-    """Restore a model with both scalers; by default the one saved last."""
+    """Restore a model with both scalers; by default the deployed one, or else that saved last."""
+    if model_id is None and (decision := _last_decision(spark, folder)):
+        model_id = decision.deployed_id
     header = None
     if exists(spark, table_path(folder, "saved_models")):
         models = read_table(spark, folder, "saved_models")
@@ -112,10 +145,7 @@ def load_model(spark: SparkSession, folder: str, model_id: int | None = None) ->
         raise ModelNotFoundError(f"No {wanted} is saved in {folder}; train one first")
 
     all_terms = read_table(spark, folder, "model_terms")
-    terms = fetch_if_small(all_terms.where(all_terms.model_id == header.model_id))
-    if terms is None:
-        raise ValueError(f"Model {header.model_id} has too many terms to be a linear model")
-    terms = terms.sort_by("feature")
+    terms = all_terms.where(all_terms.model_id == header.model_id).toArrow().sort_by("feature")
     return LinearModel(
         features=Scaler(
             tuple(terms["feature"].to_pylist()),
@@ -131,6 +161,24 @@ def load_model(spark: SparkSession, folder: str, model_id: int | None = None) ->
     )
 
 
+def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    if exists(spark, table_path(folder, name)):
+        return read_table(spark, folder, name)
+    return local_table(spark, [], TABLE_SCHEMAS[name])
+
+
+def _last_decision(spark: SparkSession, folder: str) -> Row | None:
+    path = table_path(folder, DECISIONS)
+    if not exists(spark, path):
+        return None
+    decisions = spark.read.schema(DECISION_SCHEMA).parquet(path)
+    return decisions.orderBy("decided_at", ascending=False).first()
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def _floored(std: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(std), np.maximum(std, EPSILON), std)
 

@@ -6,11 +6,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
 from hourline.config import DEFAULTS, Config, DesignConfig, FeatureConfig, TrainingConfig
-from hourline.models.descent import descend
+from hourline.models.descent import batch_count, descend
 from hourline.models.linear import fit_ridge, solve_ridge
 from hourline.models.logistic import fit_logistic
 from hourline.models.scaler import NotFittedError, Scaler
-from hourline.operators.encoding import one_hot
+from hourline.operators.encoding import dummy_array, dummy_categories, dummy_names
 from hourline.operators.frames import local_table
 from hourline.operators.moments import Moments, collect_moments, pooled
 from hourline.sources.model_store import (
@@ -45,6 +45,43 @@ def test_moments_of_more_groups_than_a_task_holds(spark):
     }
 
 
+def test_weighted_moments_with_dummies_merged_in_two_levels(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "36")
+    rows = wide.range(0, 900, numPartitions=9).selectExpr(
+        "id < 300 AS lot", "string(id DIV 300) AS city", "sin(id) + 1e6 AS x", "1 + id % 7 AS w"
+    )
+    found = collect_moments(rows, ["lot"], ["x"], cities=["0", "2", "absent"], weight="w")
+    for lot, part in rows.toPandas().groupby("lot"):
+        values = np.array([part.x, *(part.city == city for city in ("0", "2", "absent"))])
+        dense = Moments.of(found[lot,].names, values, part.w.to_numpy())
+        numbers = (np.frombuffer(moments.to_bytes()) for moments in (found[lot,], dense))
+        np.testing.assert_allclose(*numbers, atol=1e-6)
+    assert not found[True,].scatter[1:].any()
+
+
+@pytest.mark.parametrize("n_train", [5_000, 200_000, 10**13])
+def test_the_batch_size_matters_for_any_number_of_rows(n_train):
+    small, large = (batch_count(n_train, TrainingConfig(batch_size=size)) for size in (512, 2048))
+    assert 3 * large <= small <= 64
+
+
+@pytest.mark.parametrize("sentinel", [None, 9999.0])
+def test_descent_comes_near_the_minimiser_despite_a_wild_row(sentinel):
+    random = np.random.default_rng(3)
+    names = [*"abcdefghijklmnopqrst", "pm2_5"]
+    values = random.normal(size=210_000) + random.normal(size=(len(names), 210_000))
+    values[:, 0] = sentinel or 0.0
+    parts = np.array_split(values[:, :180_000], batch_count(180_000, TrainingConfig()), axis=1)
+    batches, val = [Moments.of(names, part) for part in parts], Moments.of(names, values[:, 180_000:])
+    model, history = descend(batches, val, TrainingConfig(), random_start=True, stabilise=True)
+    train, exact = pooled(batches), fit_ridge(pooled(batches), alpha=1.0)
+    assert model.mse(train) + model.penalty <= 1.25 * (exact.mse(train) + exact.penalty)
+    assert model.mse(val) <= 1.1 * exact.mse(val)
+    assert (model.learning_rate < 0.01) == bool(sentinel)
+    assert history.batch_rows == 180_000 / len(batches)
+
+
 def test_ridge_shrinks_the_slope_but_not_the_intercept():
     raised = Moments.of(LINE.names, np.array([[-1.0, 0, 1], [98, 100, 102]]))
     weights, intercept = solve_ridge(raised, alpha=0.5, free=[True])
@@ -86,6 +123,8 @@ def test_logistic_fit_agrees_with_spark_ml(spark):
     vectors = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
     expected = LogisticRegression().fit(vectors.selectExpr("features", "double(is_bad) AS label"))
     assert model.weights[0] / model.features.std[0] == pytest.approx(expected.coefficients[0], 0.01)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_logistic(rows, "is_bad", ["x"], max_steps=1)
 
 
 def test_scaler_scales_unscales_and_survives_storage(spark, tmp_path):
@@ -105,10 +144,14 @@ def test_an_unfitted_scaler_is_an_error(spark, use):
         use(Scaler(("id",)), spark.range(3))
 
 
-def test_one_hot_leaves_out_the_reference_category(spark):
-    rows = one_hot(local_table(spark, [["b"], ["c`"], ["a"], [None]], "city string"), reference="a")
-    assert rows.columns == ["city", "city_b", "city_c`"]
-    assert [row[1:] for row in rows.collect()] == [(1, 0), (0, 1), (0, 0), (0, 0)]
+def test_dummies_leave_out_the_reference_category(spark):
+    present = ["b", "c`", "a", None]
+    cities = dummy_categories(present, reference="a", most=2)
+    assert dummy_names(cities) == ("city_b", "city_c`")
+    rows = local_table(spark, zip(present), "city string").selectExpr(dummy_array(cities, "00", "11"))
+    assert [row[0] for row in rows.collect()] == [[1, 0], [0, 1], [0, 0], [0, 0]]
+    with pytest.raises(ValueError, match="max_dummies"):
+        dummy_categories(present, reference="a", most=1)
 
 
 def test_the_newest_model_is_loaded_unless_another_is_named(spark, tmp_path):
