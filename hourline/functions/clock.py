@@ -5,7 +5,6 @@ shift those that its clock changes skip. Nothing here depends on that zone.
 """
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_YEAR_ZERO = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 
 
 def midnight_number(date: str) -> str:
@@ -46,11 +45,3 @@ def seconds_between(start: str, end: str) -> str:
 def arrives_after(ts: str, arrival: str, hours: int) -> str:
     """Whether the arrival is more than so many hours after `ts`."""
     return f"({arrival} > {ts} + INTERVAL {hours} HOURS)"
-
-
-def as_instant(ts: str) -> str:
-    """A stand-in for a wall-clock time in watermarks, which accept only instants after 1970.
-
-    It keeps order and distances, but not the date.
-    """
-    return f"timestamp_seconds({seconds_between(_YEAR_ZERO, ts)})"

@@ -72,7 +72,8 @@ class Lookup:
         """Whether there is no row."""
         return self.fetched is not None and self.fetched.num_rows == 0
 
-    def joinable(self, derived: DataFrame | None = None) -> DataFrame:
-        """The rows, or a table of like size derived from them, as one side of a join."""
+    def joinable(self, derived: DataFrame | None = None, growth: int = 1) -> DataFrame:
+        """The rows, or a table derived from them of up to `growth` times their size, to join on."""
         side = self.rows if derived is None else derived
-        return side if self.fetched is None else F.broadcast(side)
+        is_small = self.fetched is not None and self.fetched.num_rows * growth <= BROADCAST_ROWS
+        return F.broadcast(side) if is_small else side

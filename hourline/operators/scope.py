@@ -85,7 +85,10 @@ class Scope:
             f"{period_number(hour, self.period_hours)} = scope_period",
             f"{hour} BETWEEN scope_from_hour AND scope_to_hour",
         ]
-        return rows.join(self.origin.joinable(ranges), F.expr(" AND ".join(matches)), "left_semi")
+        length = self.period_hours
+        repeats = max((last // length - first // length + 1 for first, last in self.hull), default=1)
+        condition = F.expr(" AND ".join(matches))
+        return rows.join(self.origin.joinable(ranges, repeats), condition, "left_semi")
 
     def keep_keys(self, rows: DataFrame) -> DataFrame:
         """The rows, at any time, of the keys that the scope concerns."""

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
-
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -18,9 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Otherwise every restart of a stream gets a class loader of its own and compiles anew.
     "spark.sql.artifact.isolation.enabled": "false",
-    # Keeps the state of stream joins off the executors' heaps.
-    f"{_STATE_STORE}.providerClass": f"{_PROVIDERS}.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -38,7 +32,6 @@ def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSe
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": str(cores),
-        f"{_STATE_STORE}.providerClass": f"{_PROVIDERS}.HDFSBackedStateStoreProvider",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(settings={**local, **(settings or {})})

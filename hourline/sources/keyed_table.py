@@ -1,12 +1,15 @@
 """Upserts on plain Parquet, at a cost that follows the change and not the table.
 
-A batch writes only the rows it changes, into `period=<p>/step=<batch>`, and a read takes each
-key's latest version. Nothing stored earlier is rewritten, so a batch that stopped halfway is
-simply run again. Once a period has many steps they are folded into one, which keeps reads short.
+A batch writes only the rows it changes, into `step=<batch>/period=<p>`, and a read takes each
+key's latest version. The batch ends by noting which steps each period now has, so nothing is ever
+listed but its own folder, and a batch that stopped halfway is unseen and simply run again. Once a
+period has many steps they are folded into one, which keeps reads short.
 """
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,18 +20,16 @@ from hourline.functions.clock import hour_number, period_number
 from hourline.operators.frames import local_table
 from hourline.operators.scope import Scope
 from hourline.operators.versions import newest
-from hourline.workspace import find
+from hourline.workspace import exists, find, read_note, write_note
 
 PERIOD_HOURS = 28 * 24
 # The period length of summary tables, which are always read whole.
 ALL_TIME = 2**30
 
-_FOLDED = "-folded"
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key, changed by numbered batches from a single writer.
+    """A stored table with one row per key, changed by batches 0, 1, 2, ... of a single writer.
 
     `time` is a wall-clock expression of the key and decides a row's period. Of a key's rows the
     one with the highest `version` stands: by default, the one written last.
@@ -61,8 +62,12 @@ class KeyedTable:
         opened = {period: live[period] for period in live.keys() & scope.periods(self.period_hours)}
         return self._standing(scope.keep(self._scan(opened), self.time))
 
+    def read_keys(self, scope: Scope, before: int | None = None) -> DataFrame:
+        """The standing rows, at any time, of the keys that a scope concerns."""
+        return self._standing(scope.keep_keys(self._scan(self._live_steps(before))))
+
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Store one row per key, or copies of it. Running a batch again replaces what it wrote."""
+        """Store one row per key, or copies of it. Running the last batch again replaces it."""
         self._apply(rows.selectExpr(*self.columns, "false AS removed"), batch)
 
     def revise(self, rows: DataFrame, scope: Scope, batch: int) -> None:
@@ -75,34 +80,45 @@ class KeyedTable:
 
     def next_batch(self) -> int:
         """The number that follows every batch written so far."""
-        return max((_batch_of(steps[-1]) for steps in self._live_steps().values()), default=-1) + 1
+
+        def is_unused(batch: int) -> bool:
+            return not exists(self.spark, self._note(batch))
+
+        bound = 0
+        while not is_unused(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, bound // 2, key=is_unused)
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
-        self._write(changes, batch)
-        crowded = {
-            period: steps
-            for period, steps in self._live_steps().items()
-            if len(steps) > self.fold_after and _batch_of(steps[-1]) == batch
-        }
+        if self.next_batch() not in (batch, batch + 1):
+            raise ValueError(f"Batch {batch} is neither the last nor the next one of {self.path}")
+        live, step = self._live_steps(before=batch), _step_name(batch)
+        for period in self._write(changes, batch, step):
+            live.setdefault(period, []).append(step)
+        crowded = {p: live.pop(p) for p in list(live) if len(live[p]) > self.fold_after}
         if crowded:
             whole = self._standing(self._scan(crowded)).selectExpr("*", "false AS removed")
-            self._write(whole, batch, _FOLDED)
+            folded = f"{step}-folded"
+            live |= {period: [folded] for period in self._write(whole, batch, folded)}
+        write_note(self.spark, self._note(batch), json.dumps(live))
 
-    def _write(self, rows: DataFrame, batch: int, suffix: str = "") -> None:
+    def _write(self, rows: DataFrame, batch: int, step: str) -> list[int]:
+        """Replace a step by these rows, and return the periods that it now has."""
         placed = rows.selectExpr(
             *self.columns,
             "removed",
             f"{batch}L AS batch",
             f"{period_number(hour_number(self.time), self.period_hours)} AS period",
-            f"'{batch:012d}{suffix}' AS step",
         )
-        writer = placed.write.partitionBy("period", "step")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        folder = f"{self.path}/step={step}"
+        writer = placed.hint("rebalance", "period").write.partitionBy("period")
+        writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+        return [int(name.removeprefix("period=")) for (name,) in find(self.spark, folder, "period=*")]
 
     def _scan(self, steps: dict[int, list[str]]) -> DataFrame:
         layout = f"{self.schema}, removed boolean, batch bigint"
         folders = [
-            f"{self.path}/period={period}/step={step}" for period in steps for step in steps[period]
+            f"{self.path}/step={step}/period={period}" for period in steps for step in steps[period]
         ]
         if not folders:
             return local_table(self.spark, [], layout)
@@ -113,22 +129,14 @@ class KeyedTable:
         return latest.where("NOT removed").selectExpr(*self.columns)
 
     def _live_steps(self, before: int | None = None) -> dict[int, list[str]]:
-        """Per period, the steps to read. A fold is known to be complete once a step follows it."""
-        stored = [
-            (int(period.removeprefix("period=")), step.removeprefix("step="))
-            for period, step in find(self.spark, self.path, "period=*", "step=*")
-        ]
-        last_step = dict(stored)
-        live: dict[int, list[str]] = {}
-        for period, step in stored:
-            if before is not None and _batch_of(step) >= before:
-                continue
-            if not step.endswith(_FOLDED):
-                live.setdefault(period, []).append(step)
-            elif step != last_step[period]:
-                live[period] = [step]
-        return live
-
-
-def _batch_of(step: str) -> int:
-    return int(step.removesuffix(_FOLDED))
+        """Per period, the steps to read."""
+        last = (self.next_batch() if before is None else before) - 1
+        noted = json.loads(read_note(self.spark, self._note(last))) if last >= 0 else {}
+        return {int(period): steps for period, steps in noted.items()}
+
+    def _note(self, batch: int) -> str:
+        return f"{self.path}/step={_step_name(batch)}/_live_steps.json"
+
+
+def _step_name(batch: int) -> str:
+    return f"{batch:012d}"

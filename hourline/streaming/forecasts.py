@@ -5,19 +5,18 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from hourline.config import LATE_HOURS
 from hourline.functions import metrics
 from hourline.functions.clock import (
     arrives_after,
-    as_instant,
     hour_number,
     hour_start,
     period_number,
     period_start,
 )
 from hourline.functions.values import is_finite, reaches
+from hourline.operators.crowding import salted
 from hourline.operators.evaluation import BY_CITY, RESIDUAL
 from hourline.operators.frames import aggregate
 from hourline.operators.scope import Scope
@@ -25,26 +24,24 @@ from hourline.operators.versions import newest
 from hourline.schema import (
     FORECAST_HOUR,
     FORECAST_SERIES,
+    SERIES,
     SERIES_HOUR,
     SERIES_HOUR_SCHEMA,
     SERIES_SCHEMA,
     TARGET,
 )
 from hourline.sources.keyed_table import ALL_TIME, KeyedTable
-from hourline.streaming.jobs import RevisingJob, StreamJob
-from hourline.workspace import concurrently
+from hourline.streaming.jobs import StreamJob
+from hourline.workspace import concurrently, stage
 
 MONITOR_HOURS = 24
 MONITOR_STEP_HOURS = 6
 
-# Arrival times are on each site's own clock, and clocks around the world differ by over a day.
-ARRIVAL_DISORDER = "48 hours"
-
 _FORECAST_HOUR_SCHEMA = f"forecaster string, {SERIES_HOUR_SCHEMA}"
 _SERIES_PERIOD = (*FORECAST_SERIES, "period_start")
 
 
-class ForecastsJob(RevisingJob):
+class ForecastsJob(StreamJob):
     """A job that derives its table from the standing forecasts."""
 
     inputs = ("forecasts",)
@@ -106,7 +103,7 @@ class AlertTracker(ForecastsJob):
         self.summaries.revise(summaries, touched, batch)
 
         before, after = (
-            _period_starts(touched.keep_keys(self.summaries.read(before=number)))
+            _period_starts(self.summaries.read_keys(touched, before=number))
             for number in (batch, batch + 1)
         )
         altered = after.subtract(before).selectExpr(*FORECAST_SERIES, "period_start AS ts")
@@ -165,61 +162,75 @@ class ErrorMonitor(ForecastsJob):
 
 
 class Verifier(StreamJob):
-    """Join forecasts with the readings that arrive within 48 hours, and append each match once.
+    """Match forecasts with the readings that arrive within 48 hours, and append each match once.
 
-    That limit lets watermarks release the join's state. Each stream must come in order of arrival
-    to within `ARRIVAL_DISORDER`.
+    Rows are matched against the stored rows of their hour, so the streams may come in any order.
     """
 
     inputs = ("forecasts", "observations")
 
-    _SCHEMA = (
-        f"forecast_id bigint, reading_id bigint, {_FORECAST_HOUR_SCHEMA}, "
-        f"predicted double, {TARGET} double, residual double, outcome string"
-    )
+    @cached_property
+    def seen(self) -> KeyedTable:
+        """Every forecast and reading with a finite `value`. Readings have no forecaster."""
+        values = "is_forecast boolean, id bigint, arrived_at timestamp_ntz, value double"
+        return self.table("seen", f"{_FORECAST_HOUR_SCHEMA}, {values}", ("is_forecast", "id"))
+
+    @cached_property
+    def matches(self) -> KeyedTable:
+        schema = (
+            f"forecast_id bigint, reading_id bigint, {_FORECAST_HOUR_SCHEMA}, "
+            f"predicted double, {TARGET} double, residual double, outcome string"
+        )
+        return self.table("matches", schema, ("forecast_id", "reading_id"))
+
+    def combine(self, *streams: DataFrame) -> DataFrame:
+        forecasts, readings = streams
+        issued = forecasts.selectExpr(*FORECAST_HOUR, "true", "forecast_id", "issued_at", "predicted")
+        fetched = readings.selectExpr("NULL", *SERIES_HOUR, "false", "reading_id", "fetched_at", TARGET)
+        both = issued.union(fetched).toDF(*self.seen.columns)
+        return both.where(f"ts IS NOT NULL AND {is_finite('value')}")
+
+    def apply(self, arrivals: DataFrame, batch: int) -> None:
+        earlier = self.seen.read(Scope.of(arrivals, SERIES, self.period_hours), before=batch)
+        flagged = arrivals.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
+        known = stage(aggregate(flagged, self.seen.columns, "bool_and(is_new) AS is_new"))
+        concurrently(
+            self.spark,
+            lambda: self.seen.upsert(known.where("is_new"), batch),
+            lambda: self.matches.upsert(self._new_matches(known), batch),
+        )
+
+    def result(self) -> DataFrame:
+        return self.matches.read()
+
+    def _new_matches(self, known: DataFrame) -> DataFrame:
+        """The join is keyed by the period of arrival too, and salted where a side is crowded."""
+        period = period_number(hour_number("arrived_at"), LATE_HOURS)
+        issued = known.where("is_forecast").selectExpr(
+            *FORECAST_HOUR,
+            f"explode(array({period}, {period} + 1)) AS period",
+            *("id AS forecast_id", "arrived_at AS issued_at", "value AS predicted"),
+            "is_new AS is_new_forecast",
+        )
+        fetched = known.where("NOT is_forecast").selectExpr(
+            *SERIES_HOUR,
+            f"{period} AS period",
+            *("id AS reading_id", "arrived_at AS fetched_at", f"value AS {TARGET}"),
+            "is_new AS is_new_reading",
+        )
+        keys = [*SERIES_HOUR, "period"]
+        dealt = salted(issued, fetched, keys, "forecast_id")
+        issued, fetched = (side.withColumnRenamed("salt", "lane") for side in dealt)
+        fetched, issued = salted(fetched, issued, [*keys, "lane"], "reading_id")
 
-    def stream_session(self) -> SparkSession:
-        # State is never coalesced: each shuffle partition costs six files in every batch.
-        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        cores = self.spark.sparkContext.defaultParallelism
-        session = self.spark.newSession()
-        session.conf.set("spark.sql.shuffle.partitions", min(partitions, cores))
-        # An inner join has nothing to emit without new rows, and the next batch evicts anyway.
-        session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
-        return session
-
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        forecasts, observations = streams
-        issued = _once(forecasts, "forecast_id", "issued_at", "predicted", "forecaster")
-        fetched = _once(observations, "reading_id", "fetched_at", TARGET)
-        # Joining on the period of arrival too splits an hour that is reissued again and again.
-        first = period_number(hour_number("issued_at"), LATE_HOURS)
-        own = period_number(hour_number("fetched_at"), LATE_HOURS)
-        issued = issued.selectExpr("*", f"explode(array({first}, {first} + 1)) AS period")
-        fetched = fetched.selectExpr("*", f"{own} AS period")
         is_bad, alert = (reaches(value, self.config.threshold) for value in (TARGET, "predicted"))
         outcome = f"IF({is_bad}, IF({alert}, 'hit', 'miss'), IF({alert}, 'false_alert', 'clear'))"
-        # The bound on the instants only tells Spark what state to keep. It has slack, because
-        # adding to an instant follows the clock changes of the session's zone.
-        matches = (
-            issued.join(fetched, [*SERIES_HOUR, "period"])
-            .where("fetched_at_instant >= issued_at_instant")
-            .where(f"fetched_at_instant <= issued_at_instant + INTERVAL {LATE_HOURS + 3} HOURS")
+        return (
+            issued.join(fetched, [*keys, "lane", "salt"])
+            .where("(is_new_forecast OR is_new_reading) AND fetched_at >= issued_at")
             .where(f"NOT {arrives_after('issued_at', 'fetched_at', LATE_HOURS)}")
-            .selectExpr(
-                "forecast_id",
-                "reading_id",
-                *FORECAST_HOUR,
-                "predicted",
-                TARGET,
-                f"{RESIDUAL} AS residual",
-                f"{outcome} AS outcome",
-            )
+            .selectExpr("*", f"{RESIDUAL} AS residual", f"{outcome} AS outcome")
         )
-        return matches.writeStream.format("parquet").option("path", f"{self.out_dir}/matches")
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.out_dir}/matches")
 
 
 def stream_alert_changes(
@@ -271,12 +282,3 @@ def _transitions(states: DataFrame, period_starts: DataFrame) -> DataFrame:
             f"coalesce({change_in_period}, change_before) AS previous_ts",
         )
     )
-
-
-def _once(stream: DataFrame, identity: str, arrival: str, value: str, *others: str) -> DataFrame:
-    """The rows with a finite value, without redeliveries, and under a watermark on arrival."""
-    instant = f"{arrival}_instant"
-    timed = stream.where(is_finite(value)).selectExpr(
-        identity, *SERIES_HOUR, value, *others, arrival, f"{as_instant(arrival)} AS {instant}"
-    )
-    return timed.withWatermark(instant, ARRIVAL_DISORDER).dropDuplicates([identity, instant])

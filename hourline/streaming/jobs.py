@@ -6,140 +6,149 @@ from abc import ABC, abstractmethod
 from functools import partial
 from itertools import pairwise
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from hourline.config import DEFAULTS, Config
 from hourline.functions.clock import hour_number, hour_start
-from hourline.operators.frames import aggregate
 from hourline.schema import TABLE_SCHEMAS
 from hourline.sources.keyed_table import PERIOD_HOURS, KeyedTable
 from hourline.sources.tables import read_table
 from hourline.workspace import (
+    COMMIT_MARKER,
     MARK_COMMIT,
     concurrently,
-    is_committed,
+    find,
     output_folder,
     releasing_stages,
 )
 
+# Per landed table, the column that names a row and its copies, and the time at which it arrived.
+ID_COLUMNS = {
+    "api_responses": "response_id",
+    "observations": "reading_id",
+    "forecasts": "forecast_id",
+}
 ARRIVAL_COLUMNS = {
     "api_responses": "fetched_at",
     "observations": "fetched_at",
     "forecasts": "issued_at",
 }
 
+BATCH_BYTES_PER_CORE = 512 * 2**20
+
 
-def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, with a landed table's schema."""
+def read_stream(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files that arrive anywhere under a folder, with a landed table's schema.
+
+    A batch takes files of about `batch_bytes` at most; by default, what suits the cluster's cores.
+    """
+    limit = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.option("recursiveFileLookup", True).parquet(folder)
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=limit).parquet(folder)
 
 
 class StreamJob(ABC):
-    """A job whose tables and progress live in `out_dir`. Starting it there again resumes it."""
+    """A job whose tables and progress live in `out_dir`. Starting it there again resumes it.
+
+    No row is too late for it, so no watermark could ever release its state. The state therefore
+    lives in keyed tables on shared storage, and a batch opens only the periods that it touches.
+    """
 
     inputs: tuple[str, ...]
 
     def __init__(
-        self, spark: SparkSession, out_dir: str | None = None, config: Config = DEFAULTS
+        self,
+        spark: SparkSession,
+        out_dir: str | None = None,
+        config: Config = DEFAULTS,
+        period_hours: int = PERIOD_HOURS,
     ) -> None:
         self.spark = spark
         self.out_dir = output_folder(spark, out_dir)
         self.config = config
+        self.period_hours = period_hours
 
     @abstractmethod
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The query and its sink, given one stream for each of `inputs`."""
+    def apply(self, arrivals: DataFrame, batch: int) -> None:
+        """Take in one batch. Applying it a second time leaves the same tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
+    def combine(self, *streams: DataFrame) -> DataFrame:
+        """The one stream whose batches `apply` gets, given a stream for each of `inputs`."""
+        (stream,) = streams
+        return stream
+
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run on live streams, with a trigger such as `processingTime="5 minutes"`."""
-        writer = self.writer(*streams).option("checkpointLocation", f"{self.out_dir}/progress")
+
+        def on_batch(arrivals: DataFrame, batch: int) -> None:
+            with releasing_stages(self.spark):
+                self.apply(arrivals, batch)
+
+        writer = self.combine(*streams).writeStream.foreachBatch(on_batch)
+        writer = writer.option("checkpointLocation", f"{self.out_dir}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def table(
+        self, name: str, schema: str, keys: tuple[str, ...], **layout: str | int
+    ) -> KeyedTable:
+        """One of the job's stored tables."""
+        layout = {"period_hours": self.period_hours, **layout}
+        return KeyedTable(self.spark, f"{self.out_dir}/{name}", schema, keys, **layout)
+
     def inbox(self, table: str) -> str:
         """The folder in which `catch_up` expects one input's files."""
         return f"{self.out_dir}/inbox/{table}"
 
-    def stream_session(self) -> SparkSession:
-        """The session in which `catch_up` opens its streams."""
-        return self.spark
-
     def catch_up(self) -> None:
         """Process the files that are new in the inboxes, then stop."""
-        session = self.stream_session()
-        streams = (read_stream(session, self.inbox(table), table) for table in self.inputs)
+        streams = (read_stream(self.spark, self.inbox(table), table) for table in self.inputs)
         self.start(*streams, availableNow=True).awaitTermination()
 
     def backfill(self, data_dir: str, deliveries: int = 3) -> DataFrame:
-        """Feed the landed tables through in order of arrival, resuming after each delivery."""
-        landed = {table: read_table(self.spark, data_dir, table) for table in self.inputs}
+        """Feed the landed tables through in order of arrival, resuming after each delivery.
+
+        The inboxes tell which rows were delivered before, so another call feeds just the rest.
+        """
+        pending = {table: self._undelivered(data_dir, table) for table in self.inputs}
         lead = self.inputs[0]
-        cuts = _arrival_cuts(landed[lead], ARRIVAL_COLUMNS[lead], deliveries)
-        for number, span in enumerate(pairwise([None, *cuts, None])):
-            parts = (partial(self._deliver, *table, number, *span) for table in landed.items())
+        cuts = _arrival_cuts(pending[lead], ARRIVAL_COLUMNS[lead], deliveries)
+        for span in pairwise([None, *cuts, None]):
+            parts = (partial(self._deliver, *table, *span) for table in pending.items())
             concurrently(self.spark, *parts)
             self.catch_up()
         return self.result()
 
-    def _deliver(
-        self, table: str, rows: DataFrame, number: int, start: int | None, end: int | None
-    ) -> None:
-        folder = f"{self.inbox(table)}/delivery-{number}"
-        if is_committed(self.spark, folder):
-            return
+    def _deliveries(self, table: str) -> list[str]:
+        committed = find(self.spark, self.inbox(table), "delivery-*", COMMIT_MARKER)
+        return [f"{self.inbox(table)}/{delivery}" for delivery, _ in committed]
+
+    def _undelivered(self, data_dir: str, table: str) -> DataFrame:
+        landed, folders = read_table(self.spark, data_dir, table), self._deliveries(table)
+        if not folders:
+            return landed
+        delivered = self.spark.read.schema(landed.schema).parquet(*folders)
+        name = ID_COLUMNS[table]
+        return landed.join(delivered.select(name).distinct(), name, "left_anti")
+
+    def _deliver(self, table: str, rows: DataFrame, start: int | None, end: int | None) -> None:
         if start is not None:
             rows = rows.where(f"{ARRIVAL_COLUMNS[table]} >= {hour_start(start)}")
         if end is not None:
             rows = rows.where(f"{ARRIVAL_COLUMNS[table]} < {hour_start(end)}")
-        rows.write.options(**MARK_COMMIT).parquet(folder, mode="overwrite")
-
-
-class RevisingJob(StreamJob):
-    """A job for which no row is too late.
-
-    No watermark could ever release its state, so the state lives in keyed tables on shared
-    storage and not in the executors. A batch opens only the periods that its rows touch.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        out_dir: str | None = None,
-        config: Config = DEFAULTS,
-        period_hours: int = PERIOD_HOURS,
-    ) -> None:
-        super().__init__(spark, out_dir, config)
-        self.period_hours = period_hours
-
-    @abstractmethod
-    def apply(self, arrivals: DataFrame, batch: int) -> None:
-        """Take in one batch. Applying it a second time leaves the same tables."""
-
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        def on_batch(arrivals: DataFrame, batch: int) -> None:
-            with releasing_stages(self.spark):
-                self.apply(arrivals, batch)
-
-        (stream,) = streams
-        return stream.writeStream.foreachBatch(on_batch)
-
-    def table(
-        self, name: str, schema: str, keys: tuple[str, ...], **layout: str | int
-    ) -> KeyedTable:
-        """One of the job's stored tables."""
-        layout = {"period_hours": self.period_hours, **layout}
-        return KeyedTable(self.spark, f"{self.out_dir}/{name}", schema, keys, **layout)
+        folder = f"{self.inbox(table)}/delivery-{len(self._deliveries(table))}"
+        rows.write.options(**MARK_COMMIT).parquet(folder, mode="append")
 
 
 def _arrival_cuts(rows: DataFrame, arrival: str, deliveries: int) -> list[int]:
-    """Hours that cut the rows into about equal deliveries; the same each time it is asked."""
-    per_hour = aggregate(rows, [f"{hour_number(arrival)} AS hour"], "count(*) AS n").toArrow()
-    hours, counts = (column.to_numpy() for column in per_hour.sort_by("hour").columns)
-    delivery = (np.cumsum(counts) - counts) * deliveries // max(counts.sum(), 1)
-    return hours[1:][np.diff(delivery) > 0].tolist()
+    """Hours that cut the rows into about equal deliveries."""
+    shares = [step / deliveries for step in range(1, deliveries)]
+    hours = rows.selectExpr(f"{hour_number(arrival)} AS hour")
+    quantiles = hours.approxQuantile("hour", shares, 0.01) if shares else []
+    return sorted({int(hour) + 1 for hour in quantiles})

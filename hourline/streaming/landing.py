@@ -20,13 +20,13 @@ from hourline.schema import (
 from hourline.sources.keyed_table import KeyedTable
 from hourline.sources.responses import check_responses, feed_rows, merge_feeds, rejected_responses
 from hourline.sources.tables import on_all_cores
-from hourline.streaming.jobs import RevisingJob
+from hourline.streaming.jobs import StreamJob
 from hourline.workspace import concurrently, stage
 
 _VERSION = (*SERIES_HOUR, "reading_id")
 
 
-class ResponseIngest(RevisingJob):
+class ResponseIngest(StreamJob):
     """Parse arriving responses and upsert them into one hourly table.
 
     Each feed's variables come from its highest response, whenever that arrives.
@@ -63,7 +63,7 @@ class ResponseIngest(RevisingJob):
         self.hours.upsert(merge_feeds(stored.unionByName(incoming)), batch)
 
 
-class CurrentReadings(RevisingJob):
+class CurrentReadings(StreamJob):
     """Keep the current reading of every hour, and count how many versions it has had."""
 
     inputs = ("observations",)

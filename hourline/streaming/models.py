@@ -20,6 +20,7 @@ from hourline.operators.features import (
 from hourline.operators.frames import local_table
 from hourline.operators.moments import (
     Moments,
+    merge_from_all_tasks,
     merge_in_tasks,
     merge_moments,
     partial_moments,
@@ -89,7 +90,7 @@ class RidgeUpdater(ReadingsJob):
 
     @property
     def model_dir(self) -> str:
-        """The folder to which each batch adds its model."""
+        """The folder to which each batch adds its model, with the batch's number as id."""
         return f"{self.out_dir}/model"
 
     @property
@@ -108,9 +109,9 @@ class RidgeUpdater(ReadingsJob):
 
         periods = scope.for_all_keys()
         parts = merge_in_tasks(self.series_moments.read(periods), ["ts"], columns)
-        self.period_moments.revise(merge_moments(parts, ["ts"], columns), periods, batch)
+        self.period_moments.revise(merge_from_all_tasks(parts, ["ts"], columns), periods, batch)
         if model := self.current_model():
-            save_model(self.spark, model, self.model_dir)
+            save_model(self.spark, model, self.model_dir, model_id=batch)
 
     def current_model(self) -> LinearModel | None:
         """The model of all examples so far; None while there are fewer than two."""

@@ -17,11 +17,11 @@ from hourline.operators.scope import Scope
 from hourline.operators.versions import hourly_readings, newest
 from hourline.schema import SERIES, SERIES_HOUR, SERIES_HOUR_SCHEMA, TABLE_SCHEMAS, TARGET, doubles
 from hourline.sources.keyed_table import ALL_TIME, KeyedTable
-from hourline.streaming.jobs import RevisingJob
+from hourline.streaming.jobs import StreamJob
 from hourline.workspace import concurrently
 
 
-class ReadingsJob(RevisingJob):
+class ReadingsJob(StreamJob):
     """A job that derives its table from the current readings of some `variables`."""
 
     inputs = ("observations",)
@@ -79,7 +79,7 @@ class GapFiller(ReadingsJob):
         )
         self.edges.revise(edges, touched, batch)
 
-        ends = touched.keep_keys(self.edges.read()).selectExpr(*SERIES, "inline(ends)")
+        ends = self.edges.read_keys(touched).selectExpr(*SERIES, "inline(ends)")
         ends = ends.selectExpr("*", f"{period_number('hour', self.period_hours)} AS period")
         scope = self._with_adjoining_gaps(touched, ends)
         self.filled.revise(self._fill(scope, ends), scope, batch)

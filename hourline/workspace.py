@@ -11,7 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
@@ -49,20 +49,23 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else new_folder(spark, "output")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store the rows as the Parquet table at `path` and return them as read from there."""
-    rows.write.mode("overwrite").parquet(path)
+def write_table(rows: DataFrame, path: str, dictionary: bool = True) -> DataFrame:
+    """Store the rows as the Parquet table at `path` and return them as read from there.
+
+    Values that hardly repeat are written faster without a `dictionary`.
+    """
+    rows.write.option("parquet.enable.dictionary", dictionary).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, dictionary: bool = True) -> DataFrame:
     """Compute the rows once for several later passes, and cut their lineage.
 
     They go to a new folder, which is removed when the application ends.
     """
     folder = new_folder(rows.sparkSession, "stage")
     _STAGED.get([]).append(folder)
-    staged = write_table(rows, folder)
+    staged = write_table(rows, folder, dictionary)
     filesystem, location = _locate(rows.sparkSession, folder)
     filesystem.deleteOnExit(location)
     return staged
@@ -112,18 +115,45 @@ def find(spark: SparkSession, folder: str, *patterns: str) -> list[tuple[str, ..
     for pattern in patterns:
         entries = filesystem.listStatus(found, hadoop.fs.GlobFilter(pattern))
         found = hadoop.fs.FileUtil.stat2Paths(entries)
-    # One string crosses from the JVM, where a list would take several calls per entry.
-    paths = spark._jvm.scala.Predef.genericWrapArray(found).mkString("\n")
-    return sorted(tuple(path.split("/")[-len(patterns) :]) for path in paths.splitlines())
+    return sorted(tuple(path.split("/")[-len(patterns) :]) for path in _strings(spark, found))
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """The URIs of the files that Spark listed for a scan."""
+    return _strings(scan.sparkSession, scan._jdf.inputFiles())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file, which appears whole or not at all."""
+    filesystem, draft = _locate(spark, f"{path}.draft")
+    with closing(filesystem.create(draft, True)) as stream:
+        stream.write(text.encode())
+    _rename(spark, f"{path}.draft", path)
 
 
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that one of Spark's writers has just left in a folder another suffix."""
     for (name,) in find(spark, folder, f"part-*{old}"):
-        filesystem, source = _locate(spark, f"{folder}/{name}")
-        _, target = _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")
-        if not filesystem.rename(source, target):
-            raise OSError(f"Could not rename {folder}/{name}")
+        _rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix(old)}{new}")
+
+
+def _strings(spark: SparkSession, java_array: Any) -> list[str]:
+    """One string crosses from the JVM, where a list would take several calls per entry."""
+    joined = spark._jvm.scala.Predef.genericWrapArray(java_array).mkString("\n")
+    return joined.split("\n") if joined else []
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    (filesystem, source), (_, target) = _locate(spark, old), _locate(spark, new)
+    if not filesystem.rename(source, target):
+        raise OSError(f"Could not rename {old} to {new}")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

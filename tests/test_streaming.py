@@ -1,6 +1,7 @@
 """Streaming jobs under shuffled arrival, redelivery, failure and restart."""
 
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hourline.operators import frames
+from hourline.operators import crowding, frames
 from hourline.sources.model_store import load_model
 from hourline.streaming.forecasts import AlertTracker, ErrorMonitor, Verifier
 from hourline.streaming.landing import CurrentReadings, ResponseIngest
@@ -86,12 +87,13 @@ def test_rough_delivery_gives_the_same_model_unbroadcast(spark, awkward, tmp_pat
     job = RidgeUpdater(spark, str(tmp_path), period_hours=SHORT_PERIOD)
     feed_roughly(job, awkward, monkeypatch)
     assert_same(job.result(), lag_model(awkward))
+    assert sorted(run_sql("FROM saved_models", job.model_dir).model_id) == [1, 2]
 
 
 def test_a_model_is_saved_after_each_batch_that_has_examples(spark, sample, tmp_path):
     expected = lag_model(sample)
     assert_same(stream_update_ridge(spark, sample, str(tmp_path)), expected)
-    assert len(run_sql("FROM saved_models", f"{tmp_path}/model")) >= 2
+    assert sorted(run_sql("FROM saved_models", f"{tmp_path}/model").model_id) == [1, 2]
     saved = load_model(spark, f"{tmp_path}/model")
     assert saved.terms == pytest.approx(dict(zip(expected.feature, expected.weight)))
 
@@ -157,6 +159,33 @@ def test_redelivering_everything_doubles_no_match(spark, awkward, tmp_path):
     assert_same(job.result(), stated("stream_verify_forecasts", awkward))
 
 
+def test_a_file_that_comes_weeks_late_loses_no_match_of_a_crowded_hour(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(crowding, "CROWDED_ROWS", 2)
+    job = Verifier(spark, str(tmp_path))
+
+    def rows(table, hour, ids):
+        row = {"city": "a", "site_id": 1, "predicted": 40.0, "pm2_5": 50.0}
+        row |= dict.fromkeys(("ts", "issued_at", "fetched_at"), at(hour))
+        return landed_table(table, [row | {"forecast_id": n, "reading_id": n} for n in ids])
+
+    deliver(job, "forecasts", "early", rows("forecasts", 0, range(7)))
+    for table in job.inputs:
+        deliver(job, table, "later", rows(table, 900, [99]))
+    job.catch_up()
+    deliver(job, "observations", "delayed", rows("observations", 0, range(5)))
+    job.catch_up()
+    matched = sorted(match[:2] for match in job.result().collect())
+    assert matched == [*product(range(7), range(5)), (99, 99)]
+
+
+def test_another_backfill_takes_in_the_rows_landed_since(spark, awkward, tmp_path):
+    rows = pq.read_table(f"{awkward}/observations.parquet")
+    pq.write_table(rows[: len(rows) // 2], tmp_path / "observations.parquet")
+    job = CurrentReadings(spark, f"{tmp_path}/out")
+    job.backfill(str(tmp_path), deliveries=1)
+    assert_same(job.backfill(awkward, deliveries=1), stated("stream_current_readings", awkward))
+
+
 def test_arrivals_at_the_start_of_1970_are_not_taken_for_late(spark, tmp_path):
     job, zero = Verifier(spark, str(tmp_path)), datetime(1970, 1, 1)
     row = {"city": "a", "site_id": 1, "ts": zero, "issued_at": zero, "fetched_at": zero}
