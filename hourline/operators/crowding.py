@@ -13,6 +13,11 @@ from hourline.schema import SERIES, SERIES_HOUR
 CROWDED_ROWS = 50_000
 
 
+def has_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key has too many rows for one task."""
+    return not aggregate(rows, keys, "count(*) AS n").where(f"n > {CROWDED_ROWS}").isEmpty()
+
+
 def thin_crowded(readings: DataFrame, sizes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Resolve the versions of just those series that copies and corrections have swollen.
 

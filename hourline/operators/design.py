@@ -18,12 +18,13 @@ from hourline.operators.features import (
     is_complete,
     warm_up_hours,
 )
-from hourline.operators.frames import aggregate
+from hourline.operators.filling import interpolate
+from hourline.operators.frames import Lookup, aggregate
 from hourline.operators.moments import Moments, collect_moments, total_moments
 from hourline.operators.timeline import SPLITS, Positions, Timeline, row_spans, split_positions
 from hourline.operators.versions import measured_bits
 from hourline.schema import MODEL_INPUTS, SERIES, SERIES_HOUR, TARGET
-from hourline.workspace import concurrently
+from hourline.workspace import concurrently, stage
 
 
 def completed_spans(readings: DataFrame, calendar: Calendar, config: FeatureConfig) -> DataFrame:
@@ -74,12 +75,22 @@ class Design:
         )
         return cls.of_features(rows, timeline, config, calendar.blocks)
 
+    @classmethod
+    def stored(cls, readings: DataFrame, calendar: Calendar, config: Config) -> Design:
+        """`of_readings` for jobs that pass over the rows again: the features are built once."""
+        rows = stage(completed_features(readings, calendar, config.features), dictionary=False)
+        ends = ("min(first_hour) AS first_hour", "max(last_hour) AS last_hour")
+        spans = aggregate(row_spans(rows, is_complete(config.features)), SERIES, *ends)
+        timeline = Timeline.of(spans, _split_positions(config))
+        return cls.of_features(rows, timeline, config, calendar.blocks)
+
     @classmethod
     def of_hourly(
         cls, hourly: DataFrame, config: Config, blocks: Blocks = DEFAULT_BLOCKS
     ) -> Design:
-        """The design of one row per series and hour, taken as it is: nothing is filled."""
-        rows = add_features(hourly.selectExpr(*SERIES_HOUR, *MODEL_INPUTS), config.features, blocks)
+        """The stored design of one row per series and hour, taken as it is: nothing is filled."""
+        inputs = hourly.selectExpr(*SERIES_HOUR, *MODEL_INPUTS)
+        rows = stage(add_features(inputs, config.features, blocks), dictionary=False)
         spans = row_spans(rows, is_complete(config.features))
         return cls.of_features(rows, Timeline.of(spans, _split_positions(config)), config, blocks)
 
@@ -88,10 +99,11 @@ class Design:
         cls, rows: DataFrame, timeline: Timeline, config: Config, blocks: Blocks
     ) -> Design:
         """The design of feature rows, given the timeline of their complete rows."""
+        settings = config.design
         return cls(
             rows=rows.where(is_complete(config.features)),
             features=feature_names(config.features),
-            cities=dummy_categories(timeline.cities, config.design.reference_city),
+            cities=dummy_categories(timeline.cities, settings.reference_city, settings.max_dummies),
             timeline=timeline,
             blocks=blocks,
         )
@@ -119,5 +131,15 @@ class Design:
         return {split: found.get((split,)) for split in SPLITS}
 
 
+def split_target(readings: DataFrame, calendar: Calendar, config: Config) -> DataFrame:
+    """The keys, PM2.5 and `split` of the design's rows, without building a single feature."""
+    spans = Lookup.of_growing(completed_spans(readings, calendar, config.features))
+    timeline = Timeline.of(spans.rows, _split_positions(config))
+    complete = spans.rows.dropna().toDF(*SERIES, "from_hour", "to_hour")
+    own = readings.join(spans.joinable(complete), list(SERIES), "left_semi")
+    filled = interpolate(own, calendar, [TARGET], series=complete)
+    return filled.selectExpr(*SERIES_HOUR, TARGET, f"{timeline.split()} AS split")
+
+
 def _split_positions(config: Config) -> Positions:
     return split_positions(config.design.train_ratio, config.design.val_ratio)

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from hourline.functions import metrics
 from hourline.functions.values import reaches
 from hourline.operators.blocks import WEEK_BLOCKS, Blocks, link_blocks, with_previous
+from hourline.operators.crowding import has_crowded
 from hourline.operators.frames import aggregate
+from hourline.operators.versions import forecast_pairs
 from hourline.schema import FORECAST_SERIES, TARGET
 from hourline.workspace import stage
 
@@ -34,6 +36,14 @@ def with_persistence(
     return linked.selectExpr(*rows.columns, f"coalesce(previous, {TARGET}) AS baseline")
 
 
+def pairs_with_persistence(forecasts: DataFrame) -> DataFrame:
+    """The pairs of a forecast log with their `baseline`; in one shuffle if no series is crowded."""
+    if has_crowded(forecasts, FORECAST_SERIES):
+        return with_persistence(forecast_pairs(forecasts))
+    together = forecasts.repartition(*FORECAST_SERIES)
+    return with_persistence(forecast_pairs(together), blocks=Blocks(None))
+
+
 def with_interleaved_persistence(pairs: DataFrame) -> DataFrame:
     """Add as `baseline` the PM2.5 of a forecaster's previous row in time order, of any series."""
     placed = pairs.selectExpr("*", "struct(ts, city, site_id) AS place")

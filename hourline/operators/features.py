@@ -5,7 +5,7 @@ No feature reads the PM2.5 of its own hour or a later one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +22,7 @@ from hourline.schema import SERIES, SERIES_HOUR, TARGET, VARIABLES, WEATHER_VARI
 # A direction in degrees jumps from 360 to 0, so it enters only through `wind_u` and `wind_v`.
 MEASURED_FEATURES = tuple(name for name in WEATHER_VARIABLES if name != "wind_direction_10m")
 PRESSURE_LAGS = {"pressure_lag1": 1, "pressure_lag2": 2}
+_PRESSURE_FEATURES = (*PRESSURE_LAGS, "pressure_delta")
 
 
 def lag_name(hours: int) -> str:
@@ -55,7 +56,7 @@ def feature_groups(config: FeatureConfig) -> dict[str, tuple[str, ...]]:
         "measured": MEASURED_FEATURES,
         "calendar": tuple(calendar_features()),
         "derived": tuple(weather_features()),
-        "pressure": (*PRESSURE_LAGS, "pressure_delta"),
+        "pressure": _PRESSURE_FEATURES,
         "lags": tuple(map(lag_name, config.lag_hours)),
         "deltas": tuple(delta_name(*pair) for pair in pairwise(config.lag_hours)),
         "rolling": tuple(
@@ -77,6 +78,13 @@ def memory_names(config: FeatureConfig) -> tuple[str, ...]:
     return (*groups["pressure"], *groups["lags"], *groups["deltas"], *groups["rolling"])
 
 
+def inputs_of(wanted: Collection[str]) -> tuple[str, ...]:
+    """The variables that it takes to build these features, and PM2.5."""
+    formulas = weather_features() | dict.fromkeys(_PRESSURE_FEATURES, "surface_pressure")
+    used = " ".join(formulas.get(name, name) for name in wanted)
+    return (*(name for name in WEATHER_VARIABLES if name in used), TARGET)
+
+
 def warm_up_hours(config: FeatureConfig) -> int:
     """How many hours a gap-free series runs before all of its features have a value."""
     return max(*config.lag_hours, *PRESSURE_LAGS.values())
@@ -113,7 +121,7 @@ def add_memory(
         SERIES,
         variables,
         lambda block: _remember(block, config),
-        _memory_schema(variables, config),
+        memory_schema(variables, config),
     )
 
 
@@ -121,7 +129,7 @@ def add_features(
     hourly: DataFrame, config: FeatureConfig, blocks: Blocks = DEFAULT_BLOCKS
 ) -> DataFrame:
     """The keys, the air variables and all features of one row per series and hour."""
-    return _with_row_features(add_memory(hourly, config, blocks), _variables_of(hourly), config)
+    return with_row_features(add_memory(hourly, config, blocks), _variables_of(hourly), config)
 
 
 def completed_features(
@@ -130,10 +138,12 @@ def completed_features(
     config: FeatureConfig,
     series: DataFrame | None = None,
     leads: Sequence[int] = (),
+    wanted: Collection[str] | None = None,
 ) -> DataFrame:
     """`add_features` of the interpolated series, done in the same shuffle as the filling.
 
-    For each of `leads` it adds a label. For `series`, see `map_calendar`.
+    For each of `leads` it adds a label. For `series`, see `map_calendar`. `wanted` narrows the
+    features, and the readings then need only the variables of `inputs_of`.
     """
     variables = _variables_of(readings)
     back, ahead = look_back_hours(config), max(leads, default=0)
@@ -145,11 +155,11 @@ def completed_features(
         return _remember({"hour": hours, "own": own, **filled}, config, leads)
 
     carried = [*variables, *map(lead_name, leads)]
-    schema = _memory_schema(carried, config)
+    schema = memory_schema(carried, config, wanted)
     remembered = map_calendar(
         readings, calendar, variables, fill_and_remember, schema, series, back, ahead
     )
-    return _with_row_features(remembered, carried, config)
+    return with_row_features(remembered, carried, config, wanted)
 
 
 def with_lags(
@@ -183,6 +193,36 @@ def pm25_memory(earlier: Callable[[int], np.ndarray], config: FeatureConfig) ->
     return memory
 
 
+def pressure_memory(earlier: Callable[[int], np.ndarray]) -> Columns:
+    """Lags and change of the pressure, given the pressure any number of hours earlier."""
+    nearer, farther = map(earlier, PRESSURE_LAGS.values())
+    return dict(zip(_PRESSURE_FEATURES, (nearer, farther, nearer - farther)))
+
+
+def memory_schema(
+    carried: Sequence[str], config: FeatureConfig, wanted: Collection[str] | None = None
+) -> str:
+    """What a block returns: its times, the carried columns and the features of earlier hours."""
+    names = (name for name in memory_names(config) if wanted is None or name in wanted)
+    return f"ts timestamp_ntz NOT NULL, {doubles([*carried, *names])}"
+
+
+def with_row_features(
+    rows: DataFrame,
+    carried: Sequence[str],
+    config: FeatureConfig,
+    wanted: Collection[str] | None = None,
+) -> DataFrame:
+    """Rows of `memory_schema` with their weather turned into features, and all in order."""
+    formulas = calendar_features() | weather_features()
+    names = (name for name in feature_names(config) if wanted is None or name in wanted)
+    return rows.selectExpr(
+        *SERIES_HOUR,
+        *(name for name in carried if name not in WEATHER_VARIABLES),
+        *(f"{formulas[name]} AS {name}" if name in formulas else name for name in names),
+    )
+
+
 def _remember(block: Columns, config: FeatureConfig, leads: Sequence[int] = ()) -> Columns:
     """The block's own rows, with the features and labels that read other hours."""
     back, ahead = look_back_hours(config), max(leads, default=0)
@@ -194,28 +234,13 @@ def _remember(block: Columns, config: FeatureConfig, leads: Sequence[int] = ())
         by_hour[places] = block[name]
         return lambda hours: by_hour[own_places - hours]
 
-    pm25, pressure = past_of(TARGET), past_of("surface_pressure")
+    pm25 = past_of(TARGET)
     rows = {name: values[block["own"]] for name, values in block.items()}
-    rows.update({name: pressure(hours) for name, hours in PRESSURE_LAGS.items()})
-    rows.update({lead_name(hours): pm25(-hours) for hours in leads})
-    rows.update(ts=timestamps(rows["hour"]), pressure_delta=pressure(1) - pressure(2))
+    rows.update({lead_name(hours): pm25(-hours) for hours in leads}, ts=timestamps(rows["hour"]))
+    if "surface_pressure" in block:
+        rows.update(pressure_memory(past_of("surface_pressure")))
     return rows | pm25_memory(pm25, config)
 
 
 def _variables_of(rows: DataFrame) -> list[str]:
     return [name for name in VARIABLES if name in rows.columns]
-
-
-def _memory_schema(carried: Sequence[str], config: FeatureConfig) -> str:
-    return f"ts timestamp_ntz NOT NULL, {doubles([*carried, *memory_names(config)])}"
-
-
-def _with_row_features(rows: DataFrame, carried: Sequence[str], config: FeatureConfig) -> DataFrame:
-    return rows.selectExpr(
-        *SERIES_HOUR,
-        *(name for name in carried if name not in WEATHER_VARIABLES),
-        *MEASURED_FEATURES,
-        *named(calendar_features()),
-        *named(weather_features()),
-        *memory_names(config),
-    )

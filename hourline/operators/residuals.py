@@ -10,11 +10,12 @@ from hourline.functions.metrics import squared
 from hourline.functions.values import grid_point, number, reaches
 from hourline.operators.evaluation import RESIDUAL
 from hourline.operators.frames import Lookup, aggregate
-from hourline.schema import FORECAST_HOUR, FORECAST_SERIES, TARGET
+from hourline.schema import FORECAST_HOUR, FORECAST_SERIES, SERIES_HOUR, TARGET
+from hourline.workspace import stage
 
 # This many bandwidths out, a Gaussian kernel is under 1e-31 of its peak: nothing that a sum of
 # doubles can register next to the residuals that are near.
-_KERNEL_REACH = 12
+KERNEL_REACH = 12
 
 
 def extents(pairs: DataFrame) -> DataFrame:
@@ -79,9 +80,16 @@ def histogram(pairs: DataFrame, ranges: Lookup, bins: int = 60) -> DataFrame:
 
 
 def density_curves(
-    pairs: DataFrame, ranges: Lookup, normal_points: int = 300, kernel_points: int = 200
+    pairs: DataFrame,
+    ranges: Lookup,
+    normal_points: int = 300,
+    kernel_points: int = 200,
+    kernel_reach: float = KERNEL_REACH,
 ) -> DataFrame:
-    """The fitted `normal` curve and the Gaussian `kde` (bandwidth by Scott's rule, 1992)."""
+    """The fitted `normal` curve and the Gaussian `kde` (bandwidth by Scott's rule, 1992).
+
+    A residual counts at the points within `kernel_reach` bandwidths, which may be infinite.
+    """
     varying = ranges.rows.where("min_residual < max_residual")
 
     def x(points: int) -> str:
@@ -106,7 +114,7 @@ def density_curves(
         f"(max_residual - min_residual) / {last} AS step",
         "std_residual * sqrt(n_pairs / (n_pairs - 1)) * pow(n_pairs, -0.2D) AS bandwidth",
     )
-    reach = f"{_KERNEL_REACH} * bandwidth"
+    reach = f"{number(kernel_reach)} * bandwidth"
     nearest = f"greatest(floor(({RESIDUAL} - min_residual - {reach}) / step), 0)"
     farthest = f"least(ceil(({RESIDUAL} - min_residual + {reach}) / step), {last})"
     kernels = (
@@ -171,41 +179,56 @@ def hexbin(pairs: DataFrame, ranges: Lookup, across: int = 60) -> DataFrame:
 def tail_with_alert_zone(pairs: DataFrame, threshold: float, hours: int = 720) -> DataFrame:
     """Each series' last hours, with the band from the threshold up to the larger value."""
     latest = Lookup.of_growing(aggregate(pairs, FORECAST_SERIES, "max(ts) AS latest"))
-    larger = f"greatest({TARGET}, predicted)"
-    in_zone = reaches(larger, threshold)
     return (
         pairs.join(latest.joinable(), list(FORECAST_SERIES))
         .where(f"ts > latest - INTERVAL {hours} HOURS")
-        .selectExpr(
-            *FORECAST_HOUR,
-            TARGET,
-            "predicted",
-            f"{in_zone} AS in_zone",
-            f"IF({in_zone}, {number(threshold)}, NULL) AS zone_low",
-            f"IF({in_zone}, {larger}, NULL) AS zone_high",
-        )
+        .selectExpr(*FORECAST_HOUR, *_with_alert_zone(threshold))
     )
 
 
-def scatter_sample(pairs: DataFrame, ranges: Lookup, size: int = 5000) -> DataFrame:
+def tail_of_all_series(pairs: DataFrame, threshold: float, rows: int = 720) -> DataFrame:
+    """Each forecaster's last rows over all series, numbered in time order, with that band.
+
+    Every task keeps only its own last rows, so no more than those are shuffled.
+    """
+    newest_first = "OVER (PARTITION BY forecaster ORDER BY ts DESC, city DESC, site_id DESC)"
+    kept = pairs.selectExpr("*", f"row_number() {newest_first} AS age").where(f"age <= {rows}")
+    place = "max(age) OVER (PARTITION BY forecaster) + 1 - age AS place"
+    return kept.selectExpr("forecaster", place, *SERIES_HOUR, *_with_alert_zone(threshold))
+
+
+def scatter_sample(
+    pairs: DataFrame, ranges: Lookup, size: int = 5000, oversampling: float = 2.0
+) -> DataFrame:
     """Per forecaster, the `size` pairs whose keys hash lowest: uniform and repeatable.
 
-    Only pairs under a hash bound are ranked. The bound lets through twice the size and a
-    thousand more on average, which is over thirty standard deviations more than needed.
+    Only pairs under a hash bound are ranked. It lets through `oversampling` times the size on
+    average, and is raised for as long as any forecaster comes up short.
     """
     hashed = pairs.selectExpr("*", f"xxhash64({', '.join(FORECAST_HOUR)}) AS lot")
     share = f"lot / {number(2.0**64)} + 0.5D"
-    ranked = (
+    passed = stage(
         hashed.join(ranges.joinable(), "forecaster")
-        .where(f"{share} <= {2 * size + 1000} / n_pairs")
-        .selectExpr(
-            *FORECAST_HOUR,
-            "predicted",
-            f"{RESIDUAL} AS residual",
-            "row_number() OVER (PARTITION BY forecaster ORDER BY lot, city, site_id, ts) AS place",
-        )
+        .where(f"{share} <= {number(oversampling * size)} / n_pairs")
+        .selectExpr(*FORECAST_HOUR, "predicted", f"{RESIDUAL} AS residual", "lot")
     )
-    return ranked.where(f"place <= {size}").drop("place")
+    counted = ranges.rows.join(passed.groupBy("forecaster").count(), "forecaster", "left")
+    if not counted.where(f"coalesce(count, 0) < least(n_pairs, {size})").isEmpty():
+        return scatter_sample(pairs, ranges, size, 4 * oversampling)
+    place = "row_number() OVER (PARTITION BY forecaster ORDER BY lot, city, site_id, ts) AS place"
+    return passed.selectExpr("*", place).where(f"place <= {size}").drop("lot", "place")
+
+
+def _with_alert_zone(threshold: float) -> list[str]:
+    larger = f"greatest({TARGET}, predicted)"
+    in_zone = reaches(larger, threshold)
+    return [
+        TARGET,
+        "predicted",
+        f"{in_zone} AS in_zone",
+        f"IF({in_zone}, {number(threshold)}, NULL) AS zone_low",
+        f"IF({in_zone}, {larger}, NULL) AS zone_high",
+    ]
 
 
 def _axis(name: str, steps: int) -> list[str]:

@@ -12,13 +12,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 
 from hourline.functions.clock import hour_number, hour_start
 from hourline.functions.values import text
 from hourline.operators.frames import Lookup, aggregate
 from hourline.operators.ranking import Buckets, values_at
 from hourline.schema import SERIES
+from hourline.workspace import stage
 
 SPLITS = ("train", "val", "test")
 
@@ -51,7 +53,10 @@ class Timeline:
         A span stands for one row of a series per hour from `first_hour` through `last_hour`.
         One with null hours has no rows and only puts its city on the list.
         """
-        counts = _HourCounts(spans)
+        ends = spans.selectExpr(*SERIES, "stack(2, first_hour, 1, last_hour + 1, -1) AS (hour, step)")
+        net = aggregate(ends, [*SERIES, "hour"], "sum(step) AS step")
+        steps = Lookup.of_growing(net.where("step <> 0 OR hour IS NULL"))
+        counts = _StoredSteps(steps.rows) if steps.fetched is None else _FetchedSteps(steps.fetched)
         places = tuple(positions(counts.n_rows))
         return cls(counts.n_rows, counts.cities, places, tuple(map(counts.key_at, places)))
 
@@ -92,28 +97,12 @@ def row_spans(rows: DataFrame, condition: str = "true") -> DataFrame:
     return rows.selectExpr(*SERIES, f"{hour} AS first_hour", f"{hour} AS last_hour")
 
 
-def chronological_split(rows: DataFrame, train_ratio: float, val_ratio: float) -> DataFrame:
-    """Add `split` to one row per series and hour: the earliest train, then val, the rest test."""
-    timeline = Timeline.of(row_spans(rows), split_positions(train_ratio, val_ratio))
-    return rows.selectExpr("*", f"{timeline.split()} AS split")
-
-
-class _HourCounts:
-    """The number of rows per hour, kept as the steps by which it changes.
-
-    The steps of a few series are fetched as they are. Those of many are summed per city first,
-    which leaves at most one per city and hour, and a site is then selected in Spark.
-    """
-
-    def __init__(self, spans: DataFrame) -> None:
-        steps = "stack(2, first_hour, 1, last_hour + 1, -1) AS (hour, step)"
-        by_series = Lookup.of_growing(_net_steps(spans.selectExpr(*SERIES, steps), SERIES))
-        self.series_steps, fetched = by_series.rows, by_series.fetched
-        if fetched is None:
-            fetched = _net_steps(self.series_steps, ["city"]).toArrow()
-        self.cities = tuple(sorted(fetched["city"].unique().to_pylist()))
-        self.steps: pd.DataFrame = fetched.drop_null().to_pandas()
+class _FetchedSteps:
+    """The rows per hour of a few series, kept as the steps by which their number changes."""
 
+    def __init__(self, steps: pa.Table) -> None:
+        self.cities = tuple(sorted(steps["city"].unique().to_pylist()))
+        self.steps: pd.DataFrame = steps.drop_null().to_pandas()
         level = self.steps.groupby("hour")["step"].sum().cumsum()
         self.hours, self.per_hour = level.index.to_numpy(), level.to_numpy()
         self.before = np.append(0, np.cumsum(np.diff(self.hours) * self.per_hour[:-1]))
@@ -125,23 +114,40 @@ class _HourCounts:
         step = np.searchsorted(self.before, position, side="right") - 1
         hours_on, rank = divmod(position - self.before[step], self.per_hour[step])
         hour = int(self.hours[step] + hours_on)
+        present = self.steps[self.steps["hour"] <= hour].groupby(list(SERIES))["step"].sum()
+        city, site_id = present[present > 0].index[rank]
+        return RowKey(hour, city, int(site_id))
+
 
-        keys = [name for name in SERIES if name in self.steps]
-        present = self.steps[self.steps["hour"] <= hour].groupby(keys)["step"].sum().reset_index()
-        present["reached"] = present["step"].cumsum()
-        found = present[present["reached"] > rank].iloc[0]
-        if "site_id" in keys:
-            return RowKey(hour, found["city"], int(found["site_id"]))
-        rank_in_city = rank - found["reached"] + found["step"]
-        return RowKey(hour, found["city"], self._site_at(hour, found["city"], rank_in_city))
-
-    def _site_at(self, hour: int, city: str, rank: int) -> int:
-        begun = self.series_steps.where(f"city = {text(city)} AND hour <= {hour}")
-        present = aggregate(begun, SERIES, "sum(step) AS step").where("step > 0")
-        buckets = Buckets.of(begun, "site_id")
-        return values_at(present, ["city"], "site_id", f"{rank}L", buckets).first().lower
-
-
-def _net_steps(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    summed = aggregate(steps, [*keys, "hour"], "sum(step) AS step")
-    return summed.where("step <> 0 OR hour IS NULL")
+class _StoredSteps:
+    """The same for any number of series: hour, city and site are each selected in Spark."""
+
+    def __init__(self, steps: DataFrame) -> None:
+        self.steps = steps
+        self.cities = tuple(sorted(row.city for row in steps.select("city").distinct().collect()))
+        levels = aggregate(steps.dropna(), ["hour"], "sum(step) AS step").selectExpr(
+            "hour",
+            "sum(step) OVER (ORDER BY hour) AS per_hour",
+            "coalesce(lead(hour) OVER (ORDER BY hour) - hour, 0) AS hours",
+        )
+        self.levels = stage(levels.selectExpr("*", "per_hour * hours AS size"))
+        self.n_rows = self.levels.selectExpr("coalesce(sum(size), 0)").first()[0]
+
+    def key_at(self, position: int) -> RowKey | None:
+        if position >= self.n_rows:
+            return None
+        level = _holding(self.levels, "hour", position)
+        hours_on, rank = divmod(level.rank, level.per_hour)
+        hour = level.hour + hours_on
+        begun = self.steps.where(f"hour <= {hour}")
+        town = _holding(aggregate(begun, ["city"], "sum(step) AS size"), "city", rank)
+        sites = begun.where(f"city = {text(town.city)}")
+        present = aggregate(sites, SERIES, "sum(step) AS step").where("step > 0")
+        found = values_at(present, ["city"], "site_id", f"{town.rank}L", Buckets.of(sites, "site_id"))
+        return RowKey(hour, town.city, found.first().lower)
+
+
+def _holding(sizes: DataFrame, order: str, position: int) -> Row:
+    """Of groups with a `size` each, the one that holds a position, and the `rank` within it."""
+    ranked = sizes.selectExpr("*", f"{position}L + size - sum(size) OVER (ORDER BY {order}) AS rank")
+    return ranked.where("rank >= 0 AND rank < size").first()

@@ -1,7 +1,8 @@
 """The local linear trend of residual against predicted value (LOWESS; Cleveland, 1979).
 
 The line is fitted at a fixed number of knots per forecaster, each to the nearest share of the
-pairs. The pairs meet their knots in the scan and leave it as weighted sums.
+pairs. Pairs with the same prediction are summed first, and each bucket of predictions then meets
+only the knots that reach it.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from hourline.functions.values import grid_point, number, on_line
 from hourline.operators.evaluation import RESIDUAL
 from hourline.operators.frames import Lookup, aggregate
 from hourline.operators.ranking import Buckets, median, pick_position
+from hourline.workspace import stage
 
 KNOTS = 100
 NEIGHBOUR_SHARE = 0.2
@@ -24,41 +26,18 @@ _SMALLEST_SCALE = 1e-9
 _CANCELLED = 1e-2
 
 
-def place_knots(pairs: DataFrame, knots: int = KNOTS, share: float = NEIGHBOUR_SHARE) -> Lookup:
-    """One row per forecaster with its `knots`, each with its `x` and `bandwidth`.
-
-    The bandwidth is the exact `share` quantile of the distances from the knot. A histogram of
-    the predictions brackets it, so each knot ranks only the few buckets at its bandwidth's edge.
-    """
-    bucketed = Buckets.of(pairs, "predicted").assign(pairs, "predicted")
-    histogram = aggregate(
-        bucketed,
-        ["forecaster", "bucket"],
-        "count(*) AS size",
-        "min(predicted) AS low",
-        "max(predicted) AS high",
-    )
-    edges = Lookup.of(_edge_buckets(histogram, knots, share))
-    distinct = aggregate(bucketed, ["forecaster", "bucket", "predicted"], "count(*) AS copies")
-    distances = (
-        distinct.join(edges.joinable(), ["forecaster", "bucket"])
-        .selectExpr("forecaster", "predicted", "copies", "inline(knots)")
-        .selectExpr("*", "abs(predicted - x) AS value")
-    )
-    bandwidth = "lower + (position - floor(position)) * (upper - lower) AS bandwidth"
-    picked = pick_position(distances, [*_KNOT, "x", "centre"])
-    return _per_forecaster(
-        picked.selectExpr(*_KNOT, "x", bandwidth, "centre", "double(NULL) AS trend")
-    )
-
-
 def local_trend(pairs: DataFrame, passes: int = 0) -> DataFrame:
     """One row per knot with its `trend`: the height of the tricube-weighted line there.
 
     Each further pass refits with less weight on the pairs that lie far from the trend. A
     forecaster keeps its trend if that has holes or already fits half of the pairs exactly.
     """
-    knots = _fit(pairs, "1D", place_knots(pairs))
+    distinct = stage(_per_prediction(pairs, "1D"))
+    by_prediction = Buckets.of(distinct, "predicted")
+    values = by_prediction.assign(distinct, "predicted")
+    extent = ("sum(copies) AS size", "min(predicted) AS low", "max(predicted) AS high")
+    histogram = aggregate(values, ["forecaster", "bucket"], *extent)
+    knots = _fit(values, histogram, _place_knots(values, histogram))
     bisquare = f"IF(error < scale, {squared('1 - ' + squared('error / scale'))}, 0D)"
     buckets = None
     for _ in range(passes):
@@ -68,11 +47,42 @@ def local_trend(pairs: DataFrame, passes: int = 0) -> DataFrame:
             "forecaster", f"{_OUTLIER_MEDIANS} * median AS scale"
         )
         scales = Lookup.of(scales.where(f"scale >= {number(_SMALLEST_SCALE)}"))
-        knots = _fit(errors.join(scales.joinable(), "forecaster"), bisquare, knots)
+        reweighted = _per_prediction(errors.join(scales.joinable(), "forecaster"), bisquare)
+        knots = _fit(by_prediction.assign(reweighted, "predicted"), histogram, knots)
     fitted = knots.rows.selectExpr("forecaster", "inline(knots)")
     return fitted.select(*_KNOT, "x", "bandwidth", "trend")
 
 
+def _place_knots(values: DataFrame, histogram: DataFrame) -> Lookup:
+    """One row per forecaster with its `knots`, each with its `x` and `bandwidth`.
+
+    The bandwidth is an exact quantile of the distances from the knot. The histogram of the
+    predictions brackets it, so each knot ranks only the few buckets at its bandwidth's edge.
+    """
+    edges = Lookup.of(_edge_buckets(histogram, KNOTS, NEIGHBOUR_SHARE))
+    distances = (
+        values.join(edges.joinable(), ["forecaster", "bucket"])
+        .selectExpr("forecaster", "predicted", "copies", "inline(knots)")
+        .selectExpr("*", "abs(predicted - x) AS value")
+    )
+    bandwidth = "lower + (position - floor(position)) * (upper - lower) AS bandwidth"
+    picked = pick_position(distances, [*_KNOT, "x", "centre"])
+    return _per_forecaster(
+        picked.selectExpr(*_KNOT, "x", bandwidth, "centre", "double(NULL) AS trend")
+    )
+
+
+def _per_prediction(pairs: DataFrame, factor: str) -> DataFrame:
+    """Per distinct prediction: its `copies`, their summed `factor`, and their mean residual `y`."""
+    return aggregate(
+        pairs,
+        ["forecaster", "predicted"],
+        "count(*) AS copies",
+        f"sum({factor}) AS factor",
+        f"try_divide(sum({factor} * {RESIDUAL}), sum({factor})) AS y",
+    )
+
+
 def _edge_buckets(histogram: DataFrame, knots: int, share: float) -> DataFrame:
     """Per bucket, the knots whose bandwidth may end in it, with the count of nearer pairs."""
     overall = "OVER (PARTITION BY forecaster)"
@@ -113,23 +123,25 @@ def _per_forecaster(knot_rows: DataFrame) -> Lookup:
     return Lookup.of(aggregate(knot_rows, ["forecaster"], packed))
 
 
-def _fit(pairs: DataFrame, factor: str, knots: Lookup) -> Lookup:
-    """Fit every knot, with each pair's weight times `factor`. One without weight keeps its trend.
+def _fit(values: DataFrame, histogram: DataFrame, knots: Lookup) -> Lookup:
+    """Fit every knot to the rows of `_per_prediction`. A knot without weight keeps its trend.
 
     Sums are taken around a knot's `centre`. Where that proves too far from its pairs, they are
     taken once more around the mean just found.
     """
-    fitted = _fit_around_centres(pairs, factor, knots)
+    fitted = _fit_around_centres(values, histogram, knots)
     if fitted.rows.where("array_contains(knots.is_imprecise, true)").isEmpty():
         return fitted
-    return _fit_around_centres(pairs, factor, fitted)
+    return _fit_around_centres(values, histogram, fitted)
 
 
-def _fit_around_centres(pairs: DataFrame, factor: str, knots: Lookup) -> Lookup:
+def _fit_around_centres(values: DataFrame, histogram: DataFrame, knots: Lookup) -> Lookup:
+    in_reach = "filter(knots, k -> greatest(low - k.x, k.x - high) < k.bandwidth) AS knots"
+    spans = histogram.join(knots.joinable(), "forecaster")
+    reaching = Lookup.of(spans.selectExpr("forecaster", "bucket", in_reach))
     tricube = " * ".join(["(1 - reach * reach * reach)"] * 3)
     near = (
-        pairs.selectExpr("forecaster", "predicted", f"{RESIDUAL} AS y", f"{factor} AS factor")
-        .join(knots.joinable(), "forecaster")
+        values.join(reaching.joinable(), ["forecaster", "bucket"])
         .selectExpr("* EXCEPT (knots)", "inline(knots)")
         .where("abs(predicted - x) < bandwidth")
         .selectExpr("*", "try_divide(abs(predicted - x), bandwidth) AS reach")

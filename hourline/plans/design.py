@@ -12,7 +12,7 @@ from hourline.config import DEFAULTS, Config
 from hourline.functions.values import compiled_apart, reaches_rounded
 from hourline.models.linear import INTERCEPT, scalers_of
 from hourline.models.scaler import Scaler
-from hourline.operators.design import Design
+from hourline.operators.design import Design, split_target
 from hourline.operators.encoding import dummy_array, dummy_names
 from hourline.operators.frames import aggregate, local_table
 from hourline.operators.moments import Moments
@@ -33,7 +33,7 @@ def preprocess_design(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: Config = DEFAULTS
 ) -> DataFrame:
     """The complete rows, split in time order and scaled by the train rows' statistics alone."""
-    design = read_design(spark, data_dir, config)
+    design = Design.stored(*read_readings(spark, data_dir, MODEL_INPUTS), config)
     train = design.train_moments()
     if train is None:
         columns = doubles((TARGET, "target", *design.features))
@@ -56,7 +56,7 @@ def preprocess_design(
 def split_summary(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Per split and city: rows, period and pollution. Shows cities that a split sees little of."""
     return aggregate(
-        read_design(spark, data_dir, config).split_rows(),
+        split_target(*read_readings(spark, data_dir, MODEL_INPUTS), config),
         ["split", "city"],
         "count(*) AS n_rows",
         "min(ts) AS first_ts",

@@ -30,9 +30,11 @@ def residual_histogram(spark: SparkSession, data_dir: str, bins: int = 60) -> Da
     return residuals.histogram(*_pairs_and_extents(spark, data_dir), bins)
 
 
-def residual_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_density_curves(
+    spark: SparkSession, data_dir: str, kernel_reach: float = residuals.KERNEL_REACH
+) -> DataFrame:
     """The kernel density of the residuals next to the fitted normal curve, to check normality."""
-    return residuals.density_curves(*_pairs_and_extents(spark, data_dir))
+    return residuals.density_curves(*_pairs_and_extents(spark, data_dir), kernel_reach=kernel_reach)
 
 
 def actual_predicted_hexbin(spark: SparkSession, data_dir: str, across: int = 60) -> DataFrame:
@@ -48,6 +50,13 @@ def forecast_tail_alert_zone(
     return residuals.tail_with_alert_zone(pairs, config.threshold, hours)
 
 
+def forecast_tail_all_series(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULTS, rows: int = 720
+) -> DataFrame:
+    """The last rows of actual and predicted values over all series, with the unhealthy band."""
+    return residuals.tail_of_all_series(read_pairs(spark, data_dir), config.threshold, rows)
+
+
 def residual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth trend of residual against prediction: bias at low or high forecasts."""
     return trend.local_trend(stage(read_pairs(spark, data_dir)))

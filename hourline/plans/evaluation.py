@@ -13,6 +13,7 @@ from hourline.operators.evaluation import (
     class_report,
     metrics_by_city,
     overall_metrics,
+    pairs_with_persistence,
     tally,
     with_interleaved_persistence,
     with_persistence,
@@ -40,7 +41,7 @@ def evaluation_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: Config = DEFAULTS
 ) -> DataFrame:
     """Each forecaster against the actual values and against persistence; writes both reports."""
-    pairs = with_persistence(read_pairs(spark, data_dir))
+    pairs = pairs_with_persistence(read_table(spark, data_dir, "forecasts"))
     return write_reports(pairs, config.threshold, output_folder(spark, out_dir))
 
 

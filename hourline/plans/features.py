@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourline.config import DEFAULTS, Config, FeatureConfig
-from hourline.functions.clock import hour_number, seconds_between
+from hourline.functions.clock import hour_number, period_start, seconds_between
 from hourline.functions.values import number
 from hourline.operators.as_of import known_readings
 from hourline.operators.blocks import Blocks
@@ -14,6 +16,7 @@ from hourline.operators.features import (
     add_memory,
     completed_features,
     feature_names,
+    inputs_of,
     look_back_hours,
 )
 from hourline.operators.frames import Lookup, aggregate
@@ -24,10 +27,11 @@ from hourline.schema import (
     SERIES,
     SERIES_HOUR,
     SERIES_HOUR_SCHEMA,
+    SERIES_SCHEMA,
     TARGET,
     VARIABLES,
 )
-from hourline.sources.keyed_table import KeyedTable
+from hourline.sources.keyed_table import ALL_TIME, KeyedTable
 from hourline.sources.tables import read_readings, read_table
 from hourline.workspace import output_folder, stage
 
@@ -38,9 +42,21 @@ _NOTICEABLE = 1e-6
 _REPORTED = (TARGET, "pm25_lag_1", "pm25_lag_168", "pm25_roll_mean_24h")
 
 
-def build_features(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
-    """Weather, calendar, pressure, lag and trailing features for every hour of every series."""
-    return completed_features(*read_readings(spark, data_dir), config.features)
+def build_features(
+    spark: SparkSession,
+    data_dir: str,
+    config: Config = DEFAULTS,
+    series: str = "true",
+    wanted: Collection[str] | None = None,
+) -> DataFrame:
+    """Weather, calendar, pressure, lag and trailing features for every hour of every series.
+
+    `series`, a condition on `city` and `site_id`, and the `wanted` features both reach the scan,
+    which a filter or projection on the result cannot.
+    """
+    variables = VARIABLES if wanted is None else inputs_of(wanted)
+    readings, calendar = read_readings(spark, data_dir, variables)
+    return completed_features(readings.where(series), calendar, config.features, wanted=wanted)
 
 
 def unfilled_memory_features(
@@ -74,16 +90,30 @@ def known_at_issue_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: Config = DEFAULTS
 ) -> DataFrame:
-    """Store the features as of a week ago, apply that week's arrivals, and list what changed."""
-    readings, calendar = read_readings(spark, data_dir)
-    week_ago = f"CAST(max(fetched_at) - INTERVAL {REFRESH_HOURS} HOURS AS STRING)"
-    (cut,) = read_table(spark, data_dir, "observations").selectExpr(week_ago).first()
-    is_earlier = f"fetched_at < TIMESTAMP_NTZ '{cut}'" if cut else "false"
-    earlier, arrivals = readings.where(is_earlier), readings.where(f"NOT {is_earlier}")
+    """Bring the feature table in `out_dir` up to date, and list the hours that changed.
 
-    table = feature_table(spark, output_folder(spark, out_dir), config.features)
-    table.upsert(completed_features(earlier, calendar, config.features), batch=0)
-    changes = apply_arrivals(table, readings, arrivals, calendar, config.features, batch=1)
+    A new table is first stored as of a week before the last arrival. After that, a checksum of the
+    readings applied per series and period tells where something has arrived.
+    """
+    out_dir = output_folder(spark, out_dir)
+    readings, calendar = read_readings(spark, data_dir)
+    table = feature_table(spark, out_dir, config.features)
+    schema = f"{SERIES_SCHEMA}, start timestamp_ntz, n_readings bigint, checksum bigint"
+    keys = (*SERIES, "start")
+    applied = KeyedTable(spark, f"{out_dir}/applied", schema, keys, "start", period_hours=ALL_TIME)
+
+    start = period_start(hour_number("ts"), table.period_hours)
+    placed = readings.selectExpr("*", f"{start} AS start")
+    landed = aggregate(placed, keys, "count(*) AS n_readings", "sum(hash(reading_id)) AS checksum")
+    unapplied = stage(landed.subtract(applied.read()))
+    if table.next_batch():
+        arrivals = placed.join(unapplied, list(keys), "left_semi")
+    else:
+        is_earlier = _before_last_week(read_table(spark, data_dir, "observations"))
+        table.upsert(completed_features(readings.where(is_earlier), calendar, config.features), 0)
+        arrivals = readings.where(f"NOT {is_earlier}")
+    changes = apply_arrivals(table, readings, arrivals, calendar, config.features, table.next_batch())
+    applied.upsert(unapplied, applied.next_batch())
     return changes.select(*SERIES_HOUR, "action", *(c for c in _REPORTED if c in table.columns))
 
 
@@ -132,6 +162,12 @@ def apply_arrivals(
     return changes.where("action IS NOT NULL")
 
 
+def _before_last_week(observations: DataFrame) -> str:
+    week_ago = f"CAST(max(fetched_at) - INTERVAL {REFRESH_HOURS} HOURS AS STRING)"
+    (cut,) = observations.selectExpr(week_ago).first()
+    return f"fetched_at < TIMESTAMP_NTZ '{cut}'" if cut else "false"
+
+
 def _refilled_hours(readings: DataFrame, calendar: Calendar) -> DataFrame:
     """Per series, the hours whose filled values can move if `earliest` through `latest` change.
 

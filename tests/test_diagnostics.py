@@ -3,8 +3,12 @@
 import numpy as np
 import pytest
 
+from hourline.operators.frames import Lookup
+from hourline.operators.residuals import extents, scatter_sample
 from hourline.plans import diagnostics, exploration
+from hourline.plans.evaluation import read_pairs
 from hourline.schema import VARIABLES
+from hourline.workspace import stage
 from tests.brute_force import lowess
 from tests.support import assert_same, fetched, stated
 
@@ -49,6 +53,12 @@ def test_a_smaller_sample_is_part_of_a_larger_one(spark, awkward):
     assert small.exceptAll(large).isEmpty()
 
 
+def test_a_hash_bound_that_is_too_tight_is_raised(spark, awkward):
+    pairs = stage(read_pairs(spark, awkward))
+    retried = scatter_sample(pairs, Lookup.of(extents(pairs)), 20, oversampling=0.5)
+    assert_same(retried, diagnostics.residual_scatter_sample(spark, awkward, 20))
+
+
 def test_error_bands(spark, data_dir):
     pairs = stated("forecast_pairs", data_dir)
     levels = pairs.groupby(["forecaster", 10 * np.floor(pairs.predicted / 10)]).residual

@@ -10,12 +10,17 @@ from hourline.operators import frames
 from hourline.operators.frames import local_table
 from hourline.operators.model_logs import stopped_curves
 from hourline.operators.ranking import Buckets, median, running
-from hourline.operators.timeline import chronological_split
+from hourline.operators.timeline import Timeline, row_spans, split_positions
 from hourline.schema import SERIES_HOUR_SCHEMA, TABLE_SCHEMAS
 from hourline.sources.tables import read_table
 from tests.support import assert_same, at, fetched, stated
 
 
+def chronological_split(rows, train_ratio, val_ratio):
+    timeline = Timeline.of(row_spans(rows), split_positions(train_ratio, val_ratio))
+    return rows.selectExpr("*", f"{timeline.split()} AS split")
+
+
 @pytest.fixture
 def values(spark):
     random = Random(3)

@@ -7,9 +7,13 @@ from types import SimpleNamespace
 import pytest
 
 from hourline import workspace
-from hourline.operators import frames
+from hourline.operators import crowding, frames
+from hourline.operators.evaluation import pairs_with_persistence
 from hourline.operators.frames import Lookup
+from hourline.operators.scope import Scope
 from hourline.plans import alerts, design, evaluation, features, ingest, scoring
+from hourline.sources.tables import read_table
+from tests.support import assert_same, at, stated
 
 
 @pytest.fixture
@@ -53,6 +57,34 @@ def test_a_body_is_parsed_no_more_often_for_being_filtered(spark, sample, plan_o
     assert 0 < plan_of(parsed).count("from_json") == plan_of(filtered).count("from_json")
 
 
+def test_wanted_series_and_features_reach_the_scan(spark, sample, plan_of):
+    wanted = ["sin_hour", "wind_u", "pm25_lag_2"]
+    narrow = features.build_features(spark, sample, series="city = 'velmora'", wanted=wanted)
+    assert "EqualTo(city,velmora)" in plan_of(narrow) and "pressure" not in plan_of(narrow)
+    assert_same(narrow, stated("build_features", sample).query("city == 'velmora'")[narrow.columns])
+    assert narrow.columns[4:] == wanted
+
+
+def test_a_design_that_is_read_again_builds_its_features_once(spark, sample, plan_of):
+    assert not re.search("reading_id|InArrow", plan_of(design.preprocess_design(spark, sample)))
+
+
+def test_persistence_takes_one_scan_and_one_shuffle(spark, awkward, plan_of, monkeypatch):
+    forecasts = read_table(spark, awkward, "forecasts")
+    pairs = pairs_with_persistence(forecasts)
+    assert plan_of(pairs).count("FileScan") == plan_of(pairs).count("Exchange") == 1
+    monkeypatch.setattr(crowding, "CROWDED_ROWS", 10)
+    assert_same(pairs_with_persistence(forecasts), pairs)
+
+
+def test_a_scope_is_measured_with_the_periods_that_it_spans(unhinted, plan_of, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 5)
+    rows = frames.local_table(unhinted, [(at(0),)], "ts timestamp_ntz")
+    scope = Scope.of(rows, (), period_hours=24)
+    assert "Broadcast" in plan_of(scope.keep(rows))
+    assert "Broadcast" not in plan_of(scope.widened(ahead=24 * 5).keep(rows))
+
+
 def test_scans_read_only_the_columns_in_use(spark, sample, plan_of):
     assert "ozone" not in plan_of(features.unfilled_memory_features(spark, sample))
 
