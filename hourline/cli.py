@@ -10,6 +10,8 @@ from hourline.config import DEFAULTS, Config
 from hourline.plans.evaluation import SUMMARY_REPORT
 from hourline.plans.run import run_forecast
 from hourline.session import build_session, local_session
+from hourline.sources.tables import read_table, table_path
+from hourline.workspace import exists
 
 
 def parser() -> argparse.ArgumentParser:
@@ -23,8 +25,14 @@ def parser() -> argparse.ArgumentParser:
     options.add_argument("--alpha", type=float, help="ridge penalty for this run")
     options.add_argument("--learning-rate", type=float, help="step size for this run")
     options.add_argument("--cores", type=int, help="run on this machine, on so many cores")
+    options.add_argument("--refetch", action="store_true", help="rebuild a complete cache")
+    options.add_argument(
+        "--allow-missing-cities",
+        action="store_true",
+        help="train on a cache that has no file for some configured cities",
+    )
     source = options.add_mutually_exclusive_group()
-    source.add_argument("--refetch", action="store_true", help="rebuild a complete cache")
+    source.add_argument("--responses-dir", help="read this folder of JSON responses")
     source.add_argument("--skip-fetch", action="store_true", help="read the cache_lines table")
     source.add_argument("--cache-dir", help="read this folder of cached CSV files")
     return options
@@ -38,6 +46,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     config = Config.from_toml(options.config) if options.config else DEFAULTS
 
     spark = local_session(options.cores) if options.cores else build_session()
+    check_cities = not options.allow_missing_cities and exists(
+        spark, table_path(options.data_dir, "cities")
+    )
     forecasts = run_forecast(
         spark,
         options.data_dir,
@@ -48,6 +59,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         skip_fetch=options.skip_fetch or options.cache_dir is not None,
         refetch=options.refetch,
         cache_dir=options.cache_dir,
+        cities=read_table(spark, options.data_dir, "cities") if check_cities else None,
+        responses_dir=options.responses_dir,
     )
     if forecasts.isEmpty():
         return 1

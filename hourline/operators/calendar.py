@@ -52,12 +52,16 @@ class Calendar:
         )
         return rows.join(self.cities.joinable(spans), "city", how)
 
-    def backbone(self, series: DataFrame) -> DataFrame:
-        """One row, with its `ts`, for every calendar hour of every given series."""
-        hours = self.attach(series).selectExpr(
-            *series.columns, "explode(sequence(first_hour, last_hour)) AS hour"
+    def days(self, series: DataFrame) -> DataFrame:
+        """One row per series and calendar `day`, with its `n_hours`: the last has only midnight."""
+        numbered = self.attach(series).selectExpr(
+            "*", "explode(sequence(first_hour, last_hour, 24)) AS midnight"
+        )
+        return numbered.selectExpr(
+            *series.columns,
+            "date_from_unix_date(int(midnight DIV 24)) AS day",
+            "IF(midnight = last_hour, 1, 24) AS n_hours",
         )
-        return hours.selectExpr(*series.columns, f"{hour_start('hour')} AS ts")
 
     def attach_zone(self, rows: DataFrame) -> DataFrame:
         """Add the city's `tz` as configured, and as `zone` if it is an IANA zone name."""

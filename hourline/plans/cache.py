@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourline.operators.calendar import CALENDAR_HOURS, ON_CALENDAR
 from hourline.operators.filling import interpolate
-from hourline.operators.frames import aggregate
+from hourline.operators.frames import Lookup, aggregate
 from hourline.schema import SERIES, SERIES_HOUR, TARGET, VARIABLES
 from hourline.sources.csv_cache import (
     bad_lines,
     cached_rows,
     check_lines,
+    flat_files,
+    is_flat,
     read_cache,
-    require_series,
+    read_cache_lines,
+    require_cached,
     write_cache,
 )
 from hourline.sources.tables import on_all_cores, read_calendar, read_readings, read_table
-from hourline.workspace import output_folder, stage
+from hourline.workspace import output_folder, stage, write_table
 
 CACHE = "cache"
 BAD_LINES = "bad_lines"
+MISSING = "missing_from_cache"
+STRAY_FILES = "stray_files"
+HOURLY = "hourly"
 
 
 def load_cached_series(
@@ -34,11 +42,62 @@ def load_cached_series(
     return load_lines(lines, output_folder(spark, out_dir), requested)
 
 
-def load_lines(lines: DataFrame, out_dir: str, requested: DataFrame | None = None) -> DataFrame:
-    """Parse cache lines, from the table or from `read_cache_lines`, and quarantine the bad ones."""
+def load_folder(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    requested: DataFrame | None = None,
+    cities: DataFrame | None = None,
+) -> DataFrame:
+    """`load_lines` of a cache folder. Files of a flat one that tell no series are reported."""
+    if is_flat(spark, folder):
+        files = flat_files(spark, folder)
+        write_table(files.where("site_id IS NULL").select("path"), f"{out_dir}/{STRAY_FILES}")
+        if cities is not None:
+            require_cached(files.dropna(), cities.select("city"), f"{out_dir}/{MISSING}")
+        cities = None
+    return load_lines(read_cache_lines(spark, folder), out_dir, requested, cities)
+
+
+def import_flat_folder(
+    spark: SparkSession, folder: str, cities: DataFrame, out_dir: str | None = None
+) -> DataFrame:
+    """Replace the table `hourly` by the rows of a flat cache folder, and describe it per city.
+
+    Every city that is configured or has a file gets a row; `cache_miss` marks those without one.
+    """
+    out_dir = output_folder(spark, out_dir)
+    hourly = write_table(load_folder(spark, folder, out_dir), f"{out_dir}/{HOURLY}")
+    files = aggregate(flat_files(spark, folder).dropna(), ["city"], "count(*) AS n_files")
+    quarantined = spark.read.schema("city string").parquet(f"{out_dir}/{BAD_LINES}")
+    counts = ("bad_lines", "n_rows", "null_values")
+    return (
+        files.join(cities.select("city"), "city", "full")
+        .join(aggregate(quarantined, ["city"], "count(*) AS bad_lines"), "city", "left")
+        .join(describe_series(hourly, ["city"]), "city", "left")
+        .fillna(0, ["n_files", *counts])
+        .selectExpr("*", "n_files = 0 AS cache_miss")
+        .select("city", "n_files", "cache_miss", *counts, "first_ts", "last_ts", "mean_pm2_5")
+    )
+
+
+def load_lines(
+    lines: DataFrame,
+    out_dir: str,
+    requested: DataFrame | None = None,
+    cities: DataFrame | None = None,
+) -> DataFrame:
+    """Parse cache lines, from the table or from `read_cache_lines`, and quarantine the bad ones.
+
+    `requested` narrows them to some series. Each of those, and each of `cities`, must have a file.
+    """
+    if cities is not None:
+        require_cached(lines, cities.select("city"), f"{out_dir}/{MISSING}")
     lines = on_all_cores(lines)
     if requested is not None:
-        lines = require_series(lines, requested)
+        wanted = Lookup.of(requested.select(*SERIES).distinct())
+        require_cached(lines, wanted.rows, f"{out_dir}/{MISSING}")
+        lines = lines.join(wanted.joinable(), list(SERIES), "left_semi")
     checked = stage(check_lines(lines))
     bad_lines(checked).write.parquet(f"{out_dir}/{BAD_LINES}", mode="overwrite")
     return cached_rows(checked)
@@ -85,12 +144,12 @@ def export_series_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return described.withColumnRenamed("null_values", "empty_fields")
 
 
-def describe_series(hourly: DataFrame) -> DataFrame:
-    """Per series: its rows, its first and last hour, its missing values and its mean PM2.5."""
+def describe_series(hourly: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Per key: its rows, its first and last hour, its missing values and its mean PM2.5."""
     present = " + ".join(f"count({name})" for name in VARIABLES)
     return aggregate(
         hourly,
-        SERIES,
+        keys,
         "count(*) AS n_rows",
         "min(ts) AS first_ts",
         "max(ts) AS last_ts",

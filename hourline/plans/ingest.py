@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourline.functions.clock import is_whole_hour
 from hourline.functions.values import number
-from hourline.operators.calendar import Calendar
+from hourline.operators.calendar import ON_CALENDAR, Calendar
 from hourline.operators.filling import interpolate
-from hourline.operators.frames import local_table
+from hourline.operators.frames import aggregate, local_table
 from hourline.operators.scope import Scope
 from hourline.operators.versions import current_readings
 from hourline.plans.cache import CACHE, describe_series
@@ -28,6 +28,7 @@ from hourline.sources.responses import (
     check_responses,
     feed_rows,
     merge_feeds,
+    read_response_files,
     rejected_responses,
     response_rows,
 )
@@ -40,15 +41,24 @@ from hourline.workspace import (
     is_committed,
     output_folder,
     stage,
+    write_table,
 )
 
 REJECTED = "rejected_responses"
+FINISHED = "finished"
+REQUESTS = "requests"
 
+_PLACE = ("lat", "lon", "tz")
+_ID = "response_id bigint"
 _FINISHED_SCHEMA = f"{SERIES_SCHEMA}, finished_in_run int"
 
 
-def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed responses, spread out for parsing."""
+def read_responses(
+    spark: SparkSession, data_dir: str, responses_dir: str | None = None
+) -> DataFrame:
+    """The landed responses, spread out for parsing: the files in `responses_dir`, or the table."""
+    if responses_dir:
+        return read_response_files(spark, responses_dir)
     return on_all_cores(read_table(spark, data_dir, "api_responses"))
 
 
@@ -75,10 +85,12 @@ def merge_weather_air(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.selectExpr(*SERIES_HOUR, *VARIABLES, *flags)
 
 
-def ingest_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_responses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, responses_dir: str | None = None
+) -> DataFrame:
     """Turn the responses into one gap-free hourly table, and cache it as CSV per series."""
     out_dir = output_folder(spark, out_dir)
-    ingest(read_responses(spark, data_dir), read_calendar(spark, data_dir), out_dir)
+    ingest(read_responses(spark, data_dir, responses_dir), read_calendar(spark, data_dir), out_dir)
     return read_cache(spark, f"{out_dir}/{CACHE}")
 
 
@@ -118,13 +130,18 @@ def ingest_unfinished(
     """Cache the series that are not recorded as finished, and return the number of waves written.
 
     The series go in waves, and a wave is recorded only once its files are complete. A stop, by
-    failure or after `stop_after` waves, therefore loses one wave at most.
+    failure or after `stop_after` waves, therefore loses one wave at most. A series without a usable
+    response stays unfinished, and is cached once one has landed.
     """
     spark = responses.sparkSession
     finished = finished_series(spark, out_dir)
+    unfinished = responses.join(finished, list(SERIES), "left_anti")
+    unjudged = unfinished.join(_of_waves(spark, out_dir, REJECTED, _ID), "response_id", "left_anti")
+    placed = calendar.attach(check_responses(unjudged), "left")
+    to_write = placed.where("status <> 'ok' OR first_hour IS NOT NULL")
     checked, last_run = concurrently(
         spark,
-        lambda: stage(check_responses(responses.join(finished, list(SERIES), "left_anti"))),
+        lambda: stage(to_write.select(*responses.columns, "status", "hours")),
         lambda: finished.selectExpr("coalesce(max(finished_in_run), 0)").first()[0],
     )
     dealt = checked.selectExpr("*", f"{_wave_number(checked, calendar, waves)} AS wave")
@@ -140,25 +157,62 @@ def ingest_unfinished(
 
 def finished_series(spark: SparkSession, out_dir: str) -> DataFrame:
     """The durable record of `ingest_unfinished`: each finished series and the run that did it."""
-    if waves := _finished_waves(spark, out_dir):
-        return spark.read.schema(_FINISHED_SCHEMA).parquet(*waves)
-    return local_table(spark, [], _FINISHED_SCHEMA)
+    return _of_waves(spark, out_dir, FINISHED, _FINISHED_SCHEMA)
+
+
+def plan_refetch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The requests of the next fetch: per series and feed, each run of days with undelivered hours.
+
+    A configured city without any response is planned as one series without a site.
+    """
+    calendar = read_calendar(spark, data_dir)
+    hours = feed_rows(check_responses(read_responses(spark, data_dir))).where(is_whole_hour("ts"))
+    delivered = aggregate(
+        calendar.attach(merge_feeds(hours)).where(ON_CALENDAR),
+        [*SERIES, "CAST(ts AS DATE) AS day"],
+        *(f"count(coalesce({', '.join(names)})) AS {feed}" for feed, names in FEEDS.items()),
+    )
+    asked = read_table(spark, data_dir, "api_responses").select(*SERIES).distinct()
+    places = read_table(spark, data_dir, "cities").select("city", *_PLACE)
+    missing = ", ".join(f"'{feed}', n_hours - coalesce({feed}, 0)" for feed in FEEDS)
+    nth_due = f"row_number() OVER (PARTITION BY {', '.join(SERIES)}, feed ORDER BY day)"
+    due = (
+        calendar.days(places.join(asked, "city", "left"))
+        .join(delivered, [*SERIES, "day"], "left")
+        .selectExpr("*", f"stack({len(FEEDS)}, {missing}) AS (feed, missing)")
+        .where("missing > 0")
+        .selectExpr("*", f"unix_date(day) - {nth_due} AS run")
+    )
+    requests = aggregate(
+        due,
+        [*SERIES, "feed", "run", *_PLACE],
+        *("min(day) AS from_date", "max(day) AS to_date", "sum(missing) AS missing_hours"),
+    ).select(*SERIES, "feed", "from_date", "to_date", "missing_hours", *_PLACE)
+    return write_table(requests, f"{output_folder(spark, out_dir)}/{REQUESTS}")
 
 
 def upsert_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the responses into the stored current readings; return them with each row's fate."""
+    """Merge the responses into the stored readings, and return those.
+
+    A new table starts as the current readings. `action` tells what the last merge to change a row
+    did to it.
+    """
     out_dir = output_folder(spark, out_dir)
     table = stored_readings(spark, out_dir)
-    current = current_readings(read_table(spark, data_dir, "observations"))
+
+    def start_table() -> None:
+        if not table.next_batch():
+            current = current_readings(read_table(spark, data_dir, "observations"))
+            table.upsert(current.selectExpr("*", "'unchanged' AS action"), batch=0)
+
     checked, _ = concurrently(
-        spark,
-        lambda: stage(check_responses(read_responses(spark, data_dir))),
-        lambda: table.upsert(current.selectExpr("*", "'unchanged' AS action"), batch=0),
+        spark, lambda: stage(check_responses(read_responses(spark, data_dir))), start_table
     )
+    batch = table.next_batch()
     concurrently(
         spark,
-        lambda: merge_responses(table, checked, batch=1),
-        lambda: _quarantine(checked, f"{out_dir}/{REJECTED}"),
+        lambda: merge_responses(table, checked, batch),
+        lambda: _quarantine(checked, f"{out_dir}/{REJECTED}/merge={batch}"),
     )
     return table.read()
 
@@ -220,10 +274,16 @@ def _finish_wave(checked: DataFrame, calendar: Calendar, out_dir: str, wave: int
         lambda: write_cache(_complete(checked, calendar), calendar, f"{out_dir}/{CACHE}"),
         lambda: _quarantine(checked, f"{out_dir}/{REJECTED}/wave={wave}"),
     )
-    record = checked.selectExpr(*SERIES, f"{run} AS finished_in_run").distinct()
-    record.write.options(**MARK_COMMIT).parquet(f"{out_dir}/finished/wave={wave}", mode="overwrite")
+    record = checked.where("status = 'ok'").selectExpr(*SERIES, f"{run} AS finished_in_run")
+    writer = record.distinct().write.options(**MARK_COMMIT)
+    writer.parquet(f"{out_dir}/{FINISHED}/wave={wave}", mode="overwrite")
 
 
 def _finished_waves(spark: SparkSession, out_dir: str) -> list[str]:
-    committed = find(spark, f"{out_dir}/finished", "wave=*", COMMIT_MARKER)
-    return [f"{out_dir}/finished/{wave}" for wave, _ in committed]
+    return [wave for wave, _ in find(spark, f"{out_dir}/{FINISHED}", "wave=*", COMMIT_MARKER)]
+
+
+def _of_waves(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
+    """What the finished waves have written to a table."""
+    folders = [f"{out_dir}/{table}/{wave}" for wave in _finished_waves(spark, out_dir)]
+    return spark.read.schema(schema).parquet(*folders) if folders else local_table(spark, [], schema)

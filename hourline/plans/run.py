@@ -3,29 +3,32 @@
 from __future__ import annotations
 
 import logging
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hourline.config import DEFAULTS, Config
 from hourline.models.linear import LinearModel
 from hourline.operators.design import Design
-from hourline.operators.evaluation import metrics_by_city, tally, with_persistence
-from hourline.operators.frames import local_table
-from hourline.plans.cache import CACHE, load_lines
+from hourline.operators.evaluation import metrics_by_city, overall_metrics, tally, with_persistence
+from hourline.operators.frames import aggregate, local_table
+from hourline.plans.cache import CACHE, load_folder, load_lines
 from hourline.plans.diagnostics import write_figure_tables
 from hourline.plans.evaluation import write_reports
-from hourline.plans.ingest import ingest, is_ingested, read_responses
+from hourline.plans.ingest import REJECTED, ingest, is_ingested, read_responses
 from hourline.plans.training import MODEL, train_in_batches
 from hourline.schema import SERIES, SERIES_HOUR, SERIES_HOUR_SCHEMA, TARGET, doubles
-from hourline.sources.csv_cache import read_cache, read_cache_lines
+from hourline.sources.csv_cache import read_cache
 from hourline.sources.model_store import model_tables, save_model
 from hourline.sources.tables import read_calendar, read_table
-from hourline.workspace import concurrently, output_folder, stage, write_table
+from hourline.workspace import concurrently, output_folder, write_table
 
 TEST_FORECASTS = "test_forecasts"
 
 _FORECASTER = "'ridge' AS forecaster"
 _RESULT = (TARGET, "baseline", "predicted")
+_COUNTS = ("n_files", "n_rejected", "n_hours", "n_train", "n_val", "n_test")
+_SCORES = ("rmse_model", "rmse_baseline", "rmse_improvement", "r2", "mae", "f1_bad", "recall_bad")
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +58,30 @@ def forecast_run_from_cache(
     )
 
 
+def summarise_folder_run(
+    spark: SparkSession,
+    data_dir: str,
+    responses_dir: str,
+    out_dir: str | None = None,
+    config: Config = DEFAULTS,
+) -> DataFrame:
+    """The full run on a folder of response files, as one row: what went in, and how well it did."""
+    out_dir = output_folder(spark, out_dir)
+    design = _design_from_responses(spark, data_dir, responses_dir, out_dir, config, refetch=True)
+    pairs = _train_and_report(design, config, out_dir).selectExpr(_FORECASTER, "*")
+    *counts, scores = concurrently(
+        spark,
+        read_responses(spark, data_dir, responses_dir).count,
+        spark.read.parquet(f"{out_dir}/{REJECTED}").count,
+        read_cache(spark, f"{out_dir}/{CACHE}").count,
+        overall_metrics(tally(pairs, config.threshold)).select(*_SCORES).first,
+    )
+    cuts = (0, *design.timeline.positions, design.timeline.n_rows)
+    row = (*counts, *(end - start for start, end in pairwise(cuts)), *(scores or [None] * len(_SCORES)))
+    schema = ", ".join(f"{name} bigint" for name in _COUNTS)
+    return local_table(spark, [row], f"{schema}, {doubles(_SCORES)}")
+
+
 def run_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -67,22 +94,32 @@ def run_forecast(
     refetch: bool = False,
     cache_dir: str | None = None,
     requested: DataFrame | None = None,
+    cities: DataFrame | None = None,
+    responses_dir: str | None = None,
 ) -> DataFrame:
     """Train a model and forecast the test period; store model, reports and figure tables.
 
-    By default the series come from the landed responses, through a cache in `out_dir`. If that
-    cache is already complete, as after a stopped run, the responses are not read unless
-    `refetch` is set.
+    By default the series come from the landed responses, as files in `responses_dir` or else as a
+    table, through a cache in `out_dir`. If that cache is already complete, as after a stopped run,
+    the responses are not read unless `refetch` is set.
 
     With `skip_fetch` they come from files cached earlier: the folder `cache_dir`, or else the
-    `cache_lines` table. `requested` narrows them to some series, which must all have a file.
+    `cache_lines` table. `requested` narrows them to some series. Each of those, and each of
+    `cities`, must have a file.
     """
     config = config.override(alpha, learning_rate)
-    if skip_fetch:
-        hourly = load_lines(_cached_lines(spark, data_dir, cache_dir), out_dir, requested)
-        design = Design.of_hourly(stage(hourly), config)
+    if not skip_fetch:
+        design = _design_from_responses(spark, data_dir, responses_dir, out_dir, config, refetch)
+    elif cache_dir:
+        design = Design.of_hourly(load_folder(spark, cache_dir, out_dir, requested, cities), config)
     else:
-        design = _design_from_responses(spark, data_dir, out_dir, config, refetch)
+        lines = read_table(spark, data_dir, "cache_lines")
+        design = Design.of_hourly(load_lines(lines, out_dir, requested, cities), config)
+    return _train_and_report(design, config, out_dir)
+
+
+def _train_and_report(design: Design, config: Config, out_dir: str) -> DataFrame:
+    spark = design.rows.sparkSession
     log.info("%d complete rows, cut at %s", design.timeline.n_rows, design.timeline.positions)
 
     trained = train_in_batches(design, config.training)
@@ -108,29 +145,29 @@ def run_forecast(
     return pairs.drop("forecaster")
 
 
-def _cached_lines(spark: SparkSession, data_dir: str, cache_dir: str | None) -> DataFrame:
-    if cache_dir:
-        return read_cache_lines(spark, cache_dir)
-    return read_table(spark, data_dir, "cache_lines")
-
-
 def _design_from_responses(
-    spark: SparkSession, data_dir: str, out_dir: str, config: Config, refetch: bool
+    spark: SparkSession,
+    data_dir: str,
+    responses_dir: str | None,
+    out_dir: str,
+    config: Config,
+    refetch: bool,
 ) -> Design:
     calendar, cache = read_calendar(spark, data_dir), f"{out_dir}/{CACHE}"
     if refetch or not is_ingested(spark, out_dir):
-        ingest(read_responses(spark, data_dir), calendar, out_dir)
+        ingest(read_responses(spark, data_dir, responses_dir), calendar, out_dir)
     else:
         log.info("Resuming from the cache in %s", cache)
-    return Design.of_hourly(stage(read_cache(spark, cache)), config, calendar.blocks)
+    return Design.of_hourly(read_cache(spark, cache), config, calendar.blocks)
 
 
 def _test_forecasts(design: Design, model: LinearModel) -> DataFrame:
     """The test rows with both forecasts. Persistence starts from the series' last train row."""
-    is_test = "split = 'test'"
-    rows = design.split_rows().where("split <> 'val'")
-    scored = rows.selectExpr(
-        *SERIES_HOUR, "split", TARGET, f"IF({is_test}, {model.prediction()}, NULL) AS predicted"
+    last = ("max(ts) AS ts", f"max_by({TARGET}, ts) AS {TARGET}")
+    seeds = aggregate(design.train_rows(), SERIES, *last)
+    scored = design.rows.where(f"NOT {design.timeline.before(1)}").selectExpr(
+        _FORECASTER, *SERIES_HOUR, TARGET, f"{model.prediction()} AS predicted"
     )
-    both = with_persistence(scored, SERIES, design.blocks)
-    return both.where(is_test).selectExpr(_FORECASTER, *SERIES_HOUR, *_RESULT)
+    seeded = scored.unionByName(seeds, allowMissingColumns=True)
+    both = with_persistence(seeded, SERIES, design.blocks)
+    return both.where("forecaster IS NOT NULL").select("forecaster", *SERIES_HOUR, *_RESULT)

@@ -2,6 +2,9 @@
 
 A file is a header and then lines like `2023-03-12 05:00:00+07:00,19.6,...,velmora`: the local
 time with its offset, the 14 variables and the city. An empty field is a missing value.
+
+Caches of other tools can be read too: a flat folder of such files named
+`<city>_<site_id>_raw.csv`, or `<city>_raw.csv` for a city's only site, which gets the id 0.
 """
 
 from __future__ import annotations
@@ -11,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hourline.functions import zones
 from hourline.functions.values import is_finite
 from hourline.operators.calendar import Calendar
-from hourline.operators.frames import Lookup
+from hourline.operators.frames import fetch_if_small
 from hourline.operators.versions import newest
 from hourline.schema import SERIES, SERIES_HOUR, VARIABLES, doubles
-from hourline.workspace import MARK_COMMIT, exists
+from hourline.sources.files import listed_files, plain_path, unescaped_key
+from hourline.workspace import MARK_COMMIT, exists, find, write_table
 
 FILE_SCHEMA = f"timestamp string, {doubles(VARIABLES)}, city string"
 
@@ -27,12 +31,16 @@ _TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:00:00[+-](?:[01]\d|2[0-3]):[0-5]\d"
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _LINE = rf"^{_TIME}(?:,(?:{_NUMBER})?+){{{len(VARIABLES)}}},[^,]*+\z"
 _WALL_CLOCK_LENGTH = len("2023-03-12 05:00:00")
-
-_NAMED_IN_ERROR = 20
+_FLAT_NAME = r"/([^/]+?)(?:_(-?\d+))?_raw\.csv\z"
+# A large file is read in pieces: the piece's offset in KiB, then the line's count within the task.
+_LINE_NO = (
+    "shiftleft(_metadata.file_block_start DIV 1024, 33) "
+    "+ monotonically_increasing_id() % shiftleft(1L, 33) AS line_no"
+)
 
 
 class CacheMissError(FileNotFoundError):
-    """A requested series has no file in the cache."""
+    """A requested series or city has no file in the cache."""
 
 
 def write_cache(
@@ -79,33 +87,44 @@ def read_cache(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr(_FOLDER_CITY, "site_id", wall_clock, *VARIABLES)
 
 
+def is_flat(spark: SparkSession, folder: str) -> bool:
+    """Whether a cache keeps its files directly in its folder."""
+    if not exists(spark, folder):
+        raise CacheMissError(f"There is no cache at {folder}; ingest first")
+    return not find(spark, folder, f"{_FOLDERS[0]}=*")
+
+
+def flat_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file of a flat cache with its `path` and series; `site_id` is null if it tells none."""
+    return listed_files(_flat_scan(spark, folder)).selectExpr(*_series_in_name(), "path")
+
+
 def read_cache_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a cache folder unparsed, with the columns of the `cache_lines` table.
+    """Read a cache folder unparsed: the columns of the `cache_lines` table, and `path`.
 
-    `line_no` rises through each file but is not consecutive: a large file is read in pieces, so
-    the number is the piece's offset in KiB followed by the line's count within the task.
+    `line_no` rises through each file but is not consecutive. Files that tell no series are left out.
     """
-    if not exists(spark, folder):
-        raise CacheMissError(f"There is no cache at {folder}; ingest first")
-    files = spark.read.schema(f"value string, {_FOLDER_SCHEMA}").text(folder, lineSep="\n")
-    return files.selectExpr(
-        _FOLDER_CITY,
-        "site_id",
-        "shiftleft(_metadata.file_block_start DIV 1024, 33) "
-        "+ monotonically_increasing_id() % shiftleft(1L, 33) AS line_no",
-        "value AS csv_line",
-    )
+    line = (_LINE_NO, "value AS csv_line", f"{plain_path()} AS path")
+    if not is_flat(spark, folder):
+        files = spark.read.schema(f"value string, {_FOLDER_SCHEMA}").text(folder, lineSep="\n")
+        return files.selectExpr(_FOLDER_CITY, "site_id", *line)
+    lines = _flat_scan(spark, folder).selectExpr(*line)
+    return lines.selectExpr(*_series_in_name(), "*").where("site_id IS NOT NULL")
+
 
+def require_cached(cached: DataFrame, wanted: DataFrame, report: str) -> None:
+    """Fail if a row of `wanted`, a series or just a city, is not among the `cached` ones.
 
-def require_series(lines: DataFrame, requested: DataFrame) -> DataFrame:
-    """The lines of the requested series. Fails, naming them, if some have no file."""
-    wanted = Lookup.of(requested.select(*SERIES).distinct())
-    missing = wanted.rows.join(lines.select(*SERIES).distinct(), list(SERIES), "left_anti")
-    examples = missing.orderBy(*SERIES).take(_NAMED_IN_ERROR)
-    if examples:
-        names = ", ".join(f"{row.city}/{row.site_id}" for row in examples)
-        raise CacheMissError(f"No cache file for {missing.count()} series, among them: {names}")
-    return lines.join(wanted.joinable(), list(SERIES), "left_semi")
+    All that are missing are written to the table `report`, and named in the error if that is small.
+    """
+    keys = wanted.columns
+    missing = wanted.distinct().join(cached.select(*keys).distinct(), keys, "left_anti")
+    stored = write_table(missing, report)
+    if count := stored.count():
+        few = fetch_if_small(stored.selectExpr(f"concat_ws('/', {', '.join(keys)}) AS name"))
+        names = "" if few is None else f": {', '.join(sorted(few['name'].to_pylist()))}"
+        what = "series" if "site_id" in keys else "cities"
+        raise CacheMissError(f"No cache file for {count} {what}, listed in {report}{names}")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -139,14 +158,29 @@ def check_lines(lines: DataFrame) -> DataFrame:
         "IF(kind = 'bad', csv_line, NULL) AS csv_line",
         "IF(kind = 'good', ts, NULL) AS ts",
         *(f"fields.{name}" for name in VARIABLES),
+        *_path_of(lines),
     )
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
     """The lines that give no row, for a quarantine table."""
-    return checked.where("kind = 'bad'").select(*SERIES, "line_no", "csv_line")
+    return checked.where("kind = 'bad'").select(*SERIES, "line_no", "csv_line", *_path_of(checked))
 
 
 def cached_rows(checked: DataFrame) -> DataFrame:
     """One row per series and hour, from the last good line that states it."""
     return newest(checked.where("kind = 'good'"), SERIES_HOUR, "line_no", VARIABLES)
+
+
+def _path_of(lines: DataFrame) -> list[str]:
+    return [name for name in lines.columns if name == "path"]
+
+
+def _flat_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("value string").text(folder, lineSep="\n", recursiveFileLookup=True)
+
+
+def _series_in_name() -> list[str]:
+    city, site = (f"nullif(regexp_extract(path, r'{_FLAT_NAME}', {group}), '')" for group in (1, 2))
+    site_id = f"IF({city} IS NULL, NULL, try_cast(coalesce({site}, '0') AS BIGINT))"
+    return [f"{unescaped_key(city)} AS city", f"{site_id} AS site_id"]

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourline.functions.values import is_finite
 from hourline.operators.frames import aggregate
-from hourline.schema import FEEDS, SERIES, SERIES_HOUR, SERIES_SCHEMA, VARIABLES
+from hourline.schema import FEEDS, SERIES, SERIES_HOUR, VARIABLES
+from hourline.sources.files import listed_files, plain_path, unescaped_key
 
 RESPONSE_KEYS = ("response_id", *SERIES, "feed")
 REJECTED_COLUMNS = (*RESPONSE_KEYS, "fetched_at", "http_status", "status", "body")
 
+_PLACE = r"/city=([^/]+)/site_id=(-?\d+)/feed=([^/]+)/(-?\d+)\.json\z"
 _TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d\z"
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
@@ -25,31 +27,37 @@ _STRICT_JSON = (
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read bodies landed as `city=<key>/site_id=<id>/feed=<feed>/<response_id>.json`.
 
-    The result has the columns of the `api_responses` table.
+    Every file gives a row with its `path` and the columns of the `api_responses` table, even an
+    empty file. One that lies or is named otherwise has no `response_id`.
     """
-    files = (
-        spark.read.schema(f"value string, {SERIES_SCHEMA}, feed string")
-        .option("pathGlobFilter", "*.json")
-        .text(folder, wholetext=True)
+    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    bodies = scan.selectExpr(
+        f"{plain_path()} AS path",
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS fetched_at",
+        "CAST(content AS STRING) AS body",
     )
-    return files.selectExpr(
-        "CAST(substring_index(_metadata.file_name, '.', 1) AS BIGINT) AS response_id",
-        *SERIES,
-        "feed",
-        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS fetched_at",
-        "200 AS http_status",
-        "value AS body",
+    empty = listed_files(scan).join(bodies, "path", "left_anti").selectExpr("path", "'' AS body")
+    city, site_id, feed, number = (
+        f"nullif(regexp_extract(path, r'{_PLACE}', {group}), '')" for group in range(1, 5)
+    )
+    site_id, number = (f"try_cast({digits} AS BIGINT)" for digits in (site_id, number))
+    return bodies.unionByName(empty, allowMissingColumns=True).selectExpr(
+        f"IF({site_id} IS NULL, NULL, {number}) AS response_id",
+        f"{unescaped_key(city)} AS city",
+        f"{site_id} AS site_id",
+        f"{feed} AS feed",
+        *("fetched_at", "200 AS http_status", "body", "path"),
     )
 
 
 def check_responses(responses: DataFrame) -> DataFrame:
     """Give every response a `status`, and the usable ones their rows as the array `hours`.
 
-    The status is the first that applies: `failed` (no HTTP 200, or an unknown feed), `bad_json`,
-    `no_time`, `bad_time` (impossible or repeated times), `bad_values` (an array of the wrong
-    length or content), `ok`. Only rejected responses keep their `body`.
+    The status is the first that applies: `stray` (no id), `failed` (no HTTP 200, or an unknown
+    feed), `bad_json`, `no_time`, `bad_time` (impossible or repeated times), `bad_values` (an array
+    of the wrong length or content), `ok`. Only rejected responses keep their `body`.
     """
-    payloads = responses.selectExpr(
+    payloads = responses.selectExpr("*", "sha1(body) AS marker").selectExpr(
         "*",
         *(
             f"IF(http_status = 200 AND feed = '{feed}', {_parse(_hourly(names))}, NULL) AS {feed}"
@@ -82,6 +90,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
 
     feeds = ", ".join(f"'{feed}'" for feed in FEEDS)
     status = f"""CASE
+        WHEN response_id IS NULL THEN 'stray'
         WHEN NOT (http_status <=> 200 AND feed IN ({feeds})) THEN 'failed'
         WHEN NOT is_object THEN 'bad_json'
         WHEN stated IS NULL THEN 'no_time'
@@ -110,8 +119,9 @@ def check_responses(responses: DataFrame) -> DataFrame:
 
 
 def rejected_responses(checked: DataFrame) -> DataFrame:
-    """The unusable responses with their status and body, for a quarantine table."""
-    return checked.where("status <> 'ok'").selectExpr(*REJECTED_COLUMNS)
+    """The unusable responses with their status and body, and the `path` of those from files."""
+    path = [name for name in checked.columns if name == "path"]
+    return checked.where("status <> 'ok'").selectExpr(*REJECTED_COLUMNS, *path)
 
 
 def response_rows(checked: DataFrame) -> DataFrame:
@@ -152,8 +162,9 @@ def _parse(members: str) -> str:
     """Parse the body as the first item of a list that ends in a marker.
 
     On its own, `from_json` stops after the first value and accepts whatever text follows it.
+    The marker is the body's own hash, which the body cannot hold.
     """
-    wrapped = """concat('{"items":[', body, ',{"end_of_body":""}]}')"""
+    wrapped = """concat('{"items":[', body, ',{"end_of_body":"', marker, '"}]}')"""
     schema = f"items array<struct<{members}end_of_body: string>>, mismatch string"
     return f"from_json({wrapped}, '{schema}', {_STRICT_JSON})"
 
@@ -162,5 +173,5 @@ def _is_one_object(parsed: str) -> str:
     items = f"{parsed}.items"
     return (
         f"({parsed}.mismatch IS NULL AND size({items}) <=> 2 "
-        f"AND get({items}, 0) IS NOT NULL AND get({items}, 1).end_of_body IS NOT NULL)"
+        f"AND get({items}, 0) IS NOT NULL AND get({items}, 1).end_of_body <=> marker)"
     )

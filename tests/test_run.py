@@ -13,7 +13,7 @@ from hourline.sources.csv_cache import CacheMissError
 from hourline.sources.model_store import load_model
 from tests import brute_force
 from tests.brute_force import KEYS, ridge, rms, splits
-from tests.support import assert_same, fetched
+from tests.support import assert_same, fetched, run_sql, stated
 
 
 def city_report(out_dir):
@@ -85,3 +85,27 @@ def test_command_line_reruns_from_a_cache_folder(spark, finished, tmp_path, caps
     model = load_model(spark, f"{tmp_path}/out/model")
     memory = {name for name in model.terms if name.startswith("pm25_")}
     assert (model.alpha, memory) == (0, {"pm25_lag_1", "pm25_lag_24", "pm25_delta_1_24"})
+
+
+def test_command_line_names_every_configured_city_without_a_file(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    with pytest.raises(CacheMissError, match="1 cities.*: empty"):
+        cli.main([awkward, str(tmp_path), "--skip-fetch"])
+    assert not (tmp_path / "model").exists()
+
+
+def test_a_run_from_files_equals_that_from_the_table(spark, finished, larger_sample, tmp_path):
+    answered = run_sql("FROM api_responses WHERE http_status = 200 AND body NOTNULL", larger_sample)
+    for row in answered.itertuples():
+        folder = tmp_path / f"in/city={row.city}/site_id={row.site_id}/feed={row.feed}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{row.response_id}.json").write_bytes(row.body.encode())
+    (tmp_path / "in/retry-2.json").touch()
+    (summary,) = run.summarise_folder_run(spark, larger_sample, f"{tmp_path}/in").collect()
+
+    usable = (stated("validate_responses", larger_sample).status == "ok").sum()
+    sizes = map(len, splits(brute_force.design(larger_sample, "ingest_responses")[0]))
+    n_files, n_hours = len(answered) + 1, len(stated("ingest_responses", larger_sample))
+    assert summary[:6] == (n_files, n_files - usable, n_hours, *sizes)
+    errors = finished[1][["predicted", "baseline"]].sub(finished[1].pm2_5, axis=0)
+    assert summary[6:8] == pytest.approx(errors.apply(rms).tolist())

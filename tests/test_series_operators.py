@@ -79,9 +79,11 @@ def test_carrying_in_either_direction(spark, cities, forward, backward, expected
     assert first_values(carried, "pm2_5", 6) == expected
 
 
-def test_backbone_ends_at_the_last_midnight(cities, awkward):
-    hours = Calendar.of(cities).backbone(cities.select("city"))
-    assert_same(hours, stated("calendar_hours", awkward))
+def test_calendar_ends_at_the_last_midnight(cities, awkward):
+    hours = stated("calendar_hours", awkward)
+    expected = hours.groupby(["city", hours.ts.dt.date.rename("day")]).size()
+    days = Calendar.of(cities).days(cities.select("city"))
+    assert_same(days, expected.reset_index(name="n_hours"))
 
 
 def test_row_features_by_hand(spark):

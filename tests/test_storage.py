@@ -1,5 +1,8 @@
 """What the jobs leave on disk: caches, quarantines, reports and keyed tables."""
 
+import json
+import shutil
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -20,11 +23,12 @@ from hourline.schema import (
     VARIABLES,
     doubles,
 )
+from hourline.sources import keyed_table
 from hourline.sources.csv_cache import CacheMissError, read_cache, read_cache_lines, write_cache
 from hourline.sources.keyed_table import KeyedTable
 from hourline.sources.responses import check_responses, read_response_files, response_rows
 from hourline.sources.tables import read_calendar, read_table
-from tests.support import assert_same, at, run_sql, stated
+from tests.support import assert_same, at, run_sql, stated, write_landed
 
 HOURLY_SCHEMA = f"{SERIES_HOUR_SCHEMA}, {doubles(VARIABLES)}"
 
@@ -38,14 +42,24 @@ def hourly(spark, city, site_id, values):
     return local_table(spark, reversed(rows), HOURLY_SCHEMA).coalesce(1)
 
 
+def answer(hour):
+    """A made-up response whose id and PM10 are the number of its only hour."""
+    body = json.dumps({"hourly": {"time": [f"{at(hour):%Y-%m-%dT%H:%M}"], "pm10": [hour]}})
+    return {"response_id": hour, "feed": "air", "http_status": 200, "body": body}
+
+
 def test_responses_are_read_from_a_folder_of_files(spark, tmp_path):
     folder = tmp_path / "city=007" / "site_id=4" / "feed=air"
     folder.mkdir(parents=True)
-    # Both bodies are made up; the second is cut off on purpose.
+    # All bodies are made up; those after the first are broken or misnamed on purpose.
     (folder / "12.json").write_text('{"hourly": {\n"time": ["2023-03-01T05:00"],\n"pm10": [7]}}')
     (folder / "13.json").write_text('{"hourly": {')
+    (folder / "14.json").write_text('{"hourly":{"time":[]}},{"end_of_body":""}]} junk')
+    (folder / "15.json").touch()
+    (folder / "retry 2%.json").write_text('{"hourly": {"time": []}}')
     checked = check_responses(read_response_files(spark, str(tmp_path)))
-    assert dict(checked.select("response_id", "status").collect()) == {12: "ok", 13: "bad_json"}
+    verdicts = {Path(path).stem: status for path, status in checked["path", "status"].collect()}
+    assert verdicts == {"12": "ok", "retry 2%": "stray"} | dict.fromkeys(("13", "14", "15"), "bad_json")
     (row,) = response_rows(checked).collect()
     assert (row.city, row.site_id, row.ts, row.pm10, row.ozone) == ("007", 4, at(5), 7, None)
 
@@ -159,11 +173,60 @@ def test_merging_the_same_responses_again_writes_no_row(spark, awkward, tmp_path
     checked = check_responses(ingest.read_responses(spark, awkward))
     for batch in (1, table.next_batch()):
         ingest.merge_responses(table, checked, batch)
-    assert table.next_batch() == 2
+    assert spark.read.parquet(table.path).where("batch = 2").isEmpty()
     assert_same(table.read(), stated("upsert_responses", awkward))
 
 
-def test_a_refreshed_feature_table_equals_a_rebuild(spark, awkward, tmp_path):
+def test_a_second_merge_keeps_what_the_first_inserted(spark, tmp_path):
+    keys = {"city": "a", "site_id": 1}
+    write_landed(tmp_path, "observations", [keys | {"reading_id": 1, "ts": at(0), "pm10": 0.0}])
+    for hour in (1, 2):
+        write_landed(tmp_path, "api_responses", [keys | answer(hour)])
+        merged = ingest.upsert_responses(spark, str(tmp_path), f"{tmp_path}/out")
+    assert sorted(row.pm10 for row in merged.collect()) == [0, 1, 2]
+
+
+def test_a_series_whose_responses_all_failed_is_cached_once_one_succeeds(spark, awkward, tmp_path):
+    keys, out_dir = {"city": "one_day", "site_id": 1}, f"{tmp_path}/out"
+    failed = keys | answer(1) | {"http_status": 503}
+    for landed in ([failed], [failed, keys | answer(72)]):
+        write_landed(tmp_path, "api_responses", landed)
+        responses = ingest.read_responses(spark, str(tmp_path))
+        assert ingest.ingest_unfinished(responses, read_calendar(spark, awkward), out_dir, 1) == 1
+    assert [row.pm10 for row in read_cache(spark, f"{out_dir}/cache").collect()] == [72]
+
+
+def test_a_flat_cache_folder_is_imported_and_what_is_amiss_reported(spark, tmp_path):
+    def line(hour, city):
+        return f"{at(hour)}+00:00{f',{hour}' * 14},{city}\n"
+
+    # The files are made up, and so is the damage in the first.
+    folder = tmp_path / "flat"
+    folder.mkdir()
+    (folder / "a%2Fb_-7_raw.csv").write_text(f"timestamp,x\n{line(1, 'a/b')}cut\roff\n")
+    (folder / "ho_chi_raw.csv").write_text(line(2, "ho_chi") + line(4, "ho_chi"))
+    (folder / "bare_3_raw.csv").touch()
+    (folder / "notes.txt").write_text("no series")
+    cities = local_table(spark, zip(["bare", "x", "y"]), "city string")
+    described = cache.import_flat_folder(spark, str(folder), cities, str(tmp_path))
+    assert sorted(map(tuple, described.collect())) == [
+        ("a/b", 1, False, 1, 1, 0, at(1), at(1), 1),
+        ("bare", 1, False, 0, 0, 0, None, None, None),
+        ("ho_chi", 1, False, 0, 2, 0, at(2), at(4), 3),
+        *((city, 0, True, 0, 0, 0, None, None, None) for city in "xy"),
+    ]
+    for table, name in (("bad_lines", "a%2Fb_-7_raw.csv"), ("stray_files", "notes.txt")):
+        assert pd.read_parquet(tmp_path / table).path.tolist() == [str(folder / name)]
+    with pytest.raises(CacheMissError, match="2 cities.*: x, y"):
+        cache.load_folder(spark, str(folder), str(tmp_path), cities=cities)
+
+
+def test_a_twice_refreshed_feature_table_equals_a_rebuild(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(features, "KeyedTable", partial(KeyedTable, period_hours=48))
+    landed = run_sql("FROM observations WHERE fetched_at < '2023-03-11'", awkward)
+    write_landed(tmp_path, "observations", landed.replace({pd.NaT: None}).to_dict("records"))
+    shutil.copy(f"{awkward}/cities.parquet", tmp_path)
+    features.refresh_features(spark, str(tmp_path), str(tmp_path))
     features.refresh_features(spark, awkward, str(tmp_path))
     table = features.feature_table(spark, str(tmp_path), FeatureConfig())
     assert_same(table.read(), stated("build_features", awkward))
@@ -171,7 +234,7 @@ def test_a_refreshed_feature_table_equals_a_rebuild(spark, awkward, tmp_path):
     landed = hourly_readings(read_table(spark, awkward, "observations"))
     calendar = Calendar.of(read_table(spark, awkward, "cities"), block_hours=96)
     again = landed.where("day(ts) = 5")
-    assert features.apply_arrivals(table, landed, again, calendar, FeatureConfig(), 2).isEmpty()
+    assert features.apply_arrivals(table, landed, again, calendar, FeatureConfig(), 3).isEmpty()
 
 
 def test_one_threshold_serves_both_reports(spark, sample, tmp_path):
@@ -223,3 +286,21 @@ def test_folding_keeps_the_rows_and_shortens_reads(table):
     assert_same(table.read(), rows_of(table, {0: 9.0, 8: 7.0}))
     assert_same(table.read(before=5), rows_of(table, {0: 9.0, 5: 4.0}))
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+
+
+def test_a_replayed_batch_leaves_none_of_its_old_periods_live(table):
+    table.upsert(rows_of(table, {1: 1.0, 50: 2.0}), batch=0)
+    table.upsert(rows_of(table, {1: 3.0}), batch=0)
+    assert_same(table.read(), rows_of(table, {1: 3.0}))
+    with pytest.raises(ValueError, match="neither the last nor the next"):
+        table.upsert(rows_of(table, {1: 4.0}), batch=2)
+
+
+def test_later_batches_list_and_open_no_more_folders_than_earlier_ones(table, monkeypatch):
+    listed, opened, find = [], [], keyed_table.find
+    monkeypatch.setattr(keyed_table, "find", lambda *where: listed.append(find(*where)) or listed[-1])
+    for batch in range(8):
+        table.upsert(rows_of(table, {0: float(batch), 1: 1.0, 2: 2.0}), batch)
+        opened.append(len(table.read().inputFiles()))
+    assert {len(found) for found in listed} == {1}
+    assert opened == [1, 2] * 4 and table.next_batch() == 8
