@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -150,6 +150,11 @@ def fit_ridge(examples: Moments, alpha: float, scale_by: Moments | None = None)
     return LinearModel(features, target, weights, intercept, alpha)
 
 
+def best_on(models: Iterable[LinearModel], rows: Moments | None) -> LinearModel:
+    """The model with the lowest error on summarised rows. Ties go to the strongest penalty."""
+    return min(models, key=lambda model: (model.rmse(rows) or 0.0, -model.alpha))
+
+
 def persistence_rmse(rows: Moments | None, lag: str) -> float | None:
     """The root mean squared error of taking a lag as the forecast; None without rows."""
     if rows is None:

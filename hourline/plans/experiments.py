@@ -18,7 +18,7 @@ from hourline.functions import metrics
 from hourline.functions.clock import hour_number
 from hourline.functions.values import number
 from hourline.models.descent import descend
-from hourline.models.linear import fit_ridge, persistence_rmse
+from hourline.models.linear import best_on, fit_ridge, persistence_rmse
 from hourline.models.per_series import fit_per_series, predict_per_series
 from hourline.operators.design import Design
 from hourline.operators.encoding import dummy_names
@@ -41,6 +41,7 @@ from hourline.sources.tables import read_readings
 from hourline.workspace import output_folder, write_table
 
 SERIES_MODELS = "series_models"
+ALPHAS = (0.001, 0.01, 0.1, 0.5, 1.0, 10.0)
 
 _AGAINST_BASELINE = "n_train bigint, n_test bigint, rmse_model double, rmse_baseline double"
 
@@ -50,7 +51,7 @@ def ridge_alpha_search(
     data_dir: str,
     out_dir: str | None = None,
     config: Config = DEFAULTS,
-    alphas: Sequence[float] = (0.001, 0.01, 0.1, 0.5, 1.0, 10.0),
+    alphas: Sequence[float] = ALPHAS,
 ) -> DataFrame:
     """The errors that each penalty gives. The best on val is chosen and its model saved."""
     measures = doubles(("alpha", "train_rmse", "val_rmse", "test_rmse", "weight_norm"))
@@ -59,7 +60,7 @@ def ridge_alpha_search(
     if splits["train"] is None:
         return local_table(spark, [], schema)
     fits = [fit_ridge(splits["train"], alpha) for alpha in alphas]
-    chosen = min(fits, key=lambda fit: (fit.rmse(splits["val"]) or 0.0, -fit.alpha))
+    chosen = best_on(fits, splits["val"])
     save_model(spark, chosen, f"{output_folder(spark, out_dir)}/{MODEL}")
     rows = (
         (fit.alpha, *map(fit.rmse, splits.values()), np.linalg.norm(fit.weights), fit is chosen)

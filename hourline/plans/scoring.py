@@ -11,19 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from hourline.config import DEFAULTS, Config
 from hourline.functions.values import EPSILON, number, reaches
 from hourline.models.comparison import model_errors
+from hourline.models.explanation import strongest_reasons
 from hourline.models.linear import INTERCEPT, LinearModel
 from hourline.models.recursive import forecast_days
 from hourline.operators.encoding import CITY_PREFIX, categories_in
-from hourline.operators.features import completed_features, feature_names, is_complete
+from hourline.operators.features import completed_features, feature_names, inputs_of, is_complete
 from hourline.operators.frames import local_table
 from hourline.operators.model_logs import stopped_curves, strongest_terms
 from hourline.operators.moments import Moments, collect_moments, pooled, total_moments
+from hourline.operators.replay import live_features
+from hourline.plans.features import build_features
 from hourline.schema import MODEL_INPUTS, SERIES_HOUR, TARGET
 from hourline.sources.model_store import load_model
 from hourline.sources.tables import read_readings, read_table
 from hourline.workspace import concurrently, output_folder, write_table
 
 SCORED = "scored_hours"
+REPLAYED = "replayed_hours"
 
 
 def score_saved_model(
@@ -34,8 +38,8 @@ def score_saved_model(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Forecast every hour of every series with the newest saved model, and store the forecasts."""
-    model, features = _model_and_features(spark, data_dir, config, model_dir)
-    scored = model.predict(features, feature_names(config.features)).selectExpr(
+    model = load_model(spark, model_dir or data_dir)
+    scored = _predictions(spark, data_dir, config, model).selectExpr(
         *SERIES_HOUR,
         f"{model.model_id}L AS model_id",
         TARGET,
@@ -45,6 +49,44 @@ def score_saved_model(
     return write_table(scored, f"{output_folder(spark, out_dir)}/{SCORED}")
 
 
+def explain_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    config: Config = DEFAULTS,
+    model_dir: str | None = None,
+    count: int = 3,
+) -> DataFrame:
+    """For every hour that raises an alert, the features that push its forecast up most."""
+    model = load_model(spark, model_dir or data_dir)
+    scored = _predictions(spark, data_dir, config, model)
+    return strongest_reasons(scored.where(reaches("predicted", config.threshold)), model, count)
+
+
+def replay_live_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config: Config = DEFAULTS,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Every hour's forecast with hindsight, next to the one from what had arrived by that hour.
+
+    The difference is what late readings, corrections and interpolation add to a backtest.
+    """
+    model = load_model(spark, model_dir or data_dir)
+    wanted = _buildable(model, config)
+    readings, calendar = read_readings(spark, data_dir, inputs_of(wanted))
+    live = model.predict(live_features(readings, calendar, config.features, wanted), wanted)
+    hindsight = _predictions(spark, data_dir, config, model).selectExpr(
+        *SERIES_HOUR, f"{model.model_id}L AS model_id", TARGET, "predicted AS predicted_hindsight"
+    )
+    alerts = (reaches(f"predicted_{way}", config.threshold) for way in ("hindsight", "live"))
+    both = hindsight.join(
+        live.selectExpr(*SERIES_HOUR, "predicted AS predicted_live"), list(SERIES_HOUR), "left"
+    ).selectExpr("*", f"{' <> '.join(alerts)} AS alert_differs")
+    return write_table(both, f"{output_folder(spark, out_dir)}/{REPLAYED}")
+
+
 def recursive_day_forecast(
     spark: SparkSession, data_dir: str, config: Config = DEFAULTS, model_dir: str | None = None
 ) -> DataFrame:
@@ -76,7 +118,8 @@ def compare_saved_models(
     """The error and bias of every saved model on the same hours, to choose the one to deploy."""
     names = feature_names(config.features)
     rows = _features(spark, data_dir, config).where(is_complete(config.features))
-    cities = categories_in(read_table(spark, data_dir, "cities"), "city")
+    readings, calendar = read_readings(spark, data_dir, ())
+    cities = categories_in(calendar.attach(readings), "city", config.design.max_dummies + 1)
     return model_errors(
         read_table(spark, model_dir or data_dir, "saved_models"),
         read_table(spark, model_dir or data_dir, "model_terms"),
@@ -95,6 +138,16 @@ def top_feature_weights(spark: SparkSession, data_dir: str, count: int = 25) ->
     return strongest_terms(read_table(spark, data_dir, "model_terms"), count)
 
 
+def _buildable(model: LinearModel, config: Config) -> list[str]:
+    return [name for name in feature_names(config.features) if name in model.columns]
+
+
+def _predictions(spark: SparkSession, data_dir: str, config: Config, model: LinearModel) -> DataFrame:
+    """The hours that the model can forecast, with no other features than its own."""
+    wanted = _buildable(model, config)
+    return model.predict(build_features(spark, data_dir, config, wanted=wanted), wanted)
+
+
 def _features(spark: SparkSession, data_dir: str, config: Config) -> DataFrame:
     return completed_features(*read_readings(spark, data_dir, MODEL_INPUTS), config.features)
 

@@ -16,7 +16,8 @@ WITH cells AS (
 )
 SELECT city, site_id, ts, pm2_5, model_id, alpha, target_mean, target_std,
        max(intercept) + coalesce(sum(weight * z), 0) AS output,
-       list({'feature': feature, 'weight': weight, 'z': z}) FILTER (z IS NOT NULL) AS scaled_terms
+       list({'feature': feature, 'weight': weight, 'x': x, 'z': z})
+           FILTER (z IS NOT NULL) AS scaled_terms
 FROM terms
 GROUP BY ALL
 HAVING count(z) = count(feature)

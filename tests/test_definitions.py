@@ -23,6 +23,7 @@ BATCH_JOBS = [
     ingest.merge_weather_air,
     ingest.ingest_responses,
     ingest.upsert_responses,
+    ingest.plan_refetch,
     cache.load_cached_series,
     cache.audit_cache,
     cache.export_series_csv,
@@ -44,6 +45,7 @@ BATCH_JOBS = [
     design.scaler_statistics,
     design.feature_drift,
     scoring.score_saved_model,
+    scoring.explain_alerts,
     scoring.saved_model_gradient,
     scoring.compare_saved_models,
     scoring.learning_curves,
@@ -65,6 +67,7 @@ BATCH_JOBS = [
     diagnostics.residual_density_curves,
     diagnostics.actual_predicted_hexbin,
     diagnostics.forecast_tail_alert_zone,
+    diagnostics.forecast_tail_all_series,
 ]
 STREAM_JOBS = [
     landing.stream_ingest_responses,
