@@ -19,7 +19,7 @@ def flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: st
     arrow_layout = to_arrow_schema(layout)
 
     def as_batch(results: list[tuple]) -> pa.RecordBatch:
-        columns = [pa.array(values, kind) for values, kind in zip(zip(*results), arrow_layout.types)]
+        columns = list(map(pa.array, zip(*results), arrow_layout.types))
         return pa.record_batch(columns, schema=arrow_layout)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -95,7 +95,7 @@ class Page:
 
     def _fragments(self) -> Iterator[str]:
         starts = self._marked or [self._root]
-        pending = [child for start in reversed(starts) for child in (" ", *reversed(start.children))]
+        pending = [node for start in starts for node in (*start.children, " ")][::-1]
         while pending:
             node = pending.pop()
             if isinstance(node, str):

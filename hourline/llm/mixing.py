@@ -86,7 +86,8 @@ def cycling_weights(*cycle: float) -> Weigher:
 
     def weigh(sources: DataFrame) -> DataFrame:
         order = F.asc_nulls_last("source")
-        ranges = stage(sources.repartitionByRange(order).withColumn("bucket", F.spark_partition_id()))
+        ranged = sources.repartitionByRange(order)
+        ranges = stage(ranged.withColumn("bucket", F.spark_partition_id()))
         ranked = preceding_total(ranges, [], [order], F.lit(1), "rank")
         turn = (F.col("rank") % len(cycle)).cast("int")
         return ranked.withColumn("weight", F.lit([float(w) for w in cycle])[turn]).drop("rank")
@@ -129,7 +130,8 @@ def mix_documents(docs: DataFrame, weigh: Weigher, recipe: Recipe = Recipe()) ->
     """
     key, copies = free_name(docs, "document"), free_name(docs, "copies")
     usage = plan_mix(docs, weigh, recipe).usage().where("size > 0 AND 2 * taken >= size")
-    wanted = usage.selectExpr("document", "int((2 * taken + size) DIV (2 * size))").toDF(key, copies)
+    rounded = "int((2 * taken + size) DIV (2 * size))"
+    wanted = usage.selectExpr("document", rounded).toDF(key, copies)
     chosen = one_row_each(docs.withColumn(key, _document()), key).join(wanted, key)
     return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
 
@@ -164,8 +166,8 @@ def _apportion(targets: DataFrame, house: int, budget: float, n_sources: int) ->
     at_once = math.isqrt(house) + 1
     share = F.col("target") / max(budget, 1e-9)
     # Rounding costs a source half a seat at most, so this many bids are sure to fill the house.
-    last_bid = F.ceil(share * (house + n_sources / 2))
-    bidders = targets.where("target > 0").select("origin", "source", "target", last_bid.alias("last"))
+    last_bid = F.ceil(share * (house + n_sources / 2)).alias("last")
+    bidders = targets.where("target > 0").select("origin", "source", "target", last_bid)
     runs = bidders.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(at_once))))
     run = F.sequence("first", F.least(F.col("first") + at_once - 1, "last"))
     tasks = targets.sparkSession.sparkContext.defaultParallelism

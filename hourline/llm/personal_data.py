@@ -58,7 +58,9 @@ def _is_phone(value: Column) -> Column:
 _MAILBOX = "[A-Za-z0-9._%+-]"
 DETECTORS = (
     Detector(
-        "email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", cue="@"
+        "email",
+        rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        cue="@",
     ),
     Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", _is_address),
     Detector("card", r"[0-9](?:[ -]?[0-9])++", _is_card),
@@ -111,7 +113,8 @@ def replace_spans(
         gaps = F.transform(ordered, lambda removed, at: span(covered[at], removed["start"]))
         tail = span(F.array_max(ordered["end"]), F.length(text))
         kept = excerpts(text, F.array_append(gaps, tail))
-        return F.concat_ws("", F.transform(kept, lambda part, at: F.concat_ws("", part, filler(at))))
+        filled = F.transform(kept, lambda part, at: F.concat_ws("", part, filler(at)))
+        return F.concat_ws("", filled)
 
     changed = let(
         F.sort_array(spans),

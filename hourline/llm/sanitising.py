@@ -35,7 +35,11 @@ _TERM = f"{_LETTER}+"
 
 def by_prefix(length: int) -> Generaliser:
     """Generalise a longer term to its first characters, as `10115` to `101*`."""
-    return lambda term: F.when(F.length(term) > length, F.concat(term.substr(1, length), F.lit("*")))
+
+    def generalise(term: Column) -> Column:
+        return F.when(F.length(term) > length, F.concat(term.substr(1, length), F.lit("*")))
+
+    return generalise
 
 
 def by_taxonomy(broader: Mapping[str, str]) -> Generaliser:

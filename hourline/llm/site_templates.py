@@ -78,7 +78,8 @@ def _templates(hashed: DataFrame, recurrence: Recurrence) -> DataFrame:
         .agg(F.count_distinct("content").alias("pages"))
         .where(F.col("pages") >= recurrence.min_pages)
     )
-    bar = F.greatest(F.lit(recurrence.article_pages), recurrence.article_share * F.col("host_pages"))
+    share = recurrence.article_share * F.col("host_pages")
+    bar = F.greatest(F.lit(recurrence.article_pages), share)
     return counts.join(hosts, "host").select("subtree", (F.col("pages") >= bar).alias("pervasive"))
 
 

@@ -61,10 +61,10 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per response, revisit or resource record, with the records that go with it.
 
-    A capture has `capture_id`, `record_type`, `target_uri`, `date`, `refers_to`, the `response`, and
-    arrays of `requests` and `metadata` by record id. A record belongs to a capture if either names
-    the other as concurrent, or if it is linked in that way to a record that does. A revisit takes
-    its payload from the record that it refers to, and has none if that is missing.
+    A capture has `capture_id`, `record_type`, `target_uri`, `date`, `refers_to`, the `response`,
+    and arrays of `requests` and `metadata` by record id. A record belongs to a capture if either
+    names the other as concurrent, or if it is linked in that way to a record that does. A revisit
+    takes its payload from the record that it refers to, and has none if that is missing.
 
     Records with the same id count once. Records without an id, and requests or metadata without a
     capture, are in no row. No records give no captures.
@@ -114,7 +114,7 @@ def _memberships(records: DataFrame) -> DataFrame:
 def _with_revisited_payloads(answers: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type") == "revisit"
     originals = answers.where(~is_revisit)
-    payloads = originals.select(F.col("record_id").alias("refers_to"), F.struct(*_PAYLOAD).alias("of"))
+    payloads = originals.select("record_id", F.struct(*_PAYLOAD)).toDF("refers_to", "of")
     resolved = salted_join(answers.where(is_revisit), payloads, ["refers_to"], "record_id")
     filled = resolved.withColumns({name: F.coalesce(f"of.{name}", name) for name in _PAYLOAD})
     return originals.unionByName(filled.drop("of"))

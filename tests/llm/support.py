@@ -20,7 +20,8 @@ def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
     draw = random.Random(seed)
     syllables = [consonant + vowel for consonant in "bdfgklmnprst" for vowel in "aeiou"]
     numbers = (draw.randrange(vocabulary) for _ in range(n_words))
-    return " ".join(syllables[n % 60] + syllables[n // 60 % 60] + "n" * (n // 3600) for n in numbers)
+    spelled = (syllables[n % 60] + syllables[n // 60 % 60] + "n" * (n // 3600) for n in numbers)
+    return " ".join(spelled)
 
 
 def words(text: str | None) -> list[str]:

@@ -27,7 +27,8 @@ def chunks(lines, chunking):
     runs = [range(*ends) for ends in zip([0, *cuts], [*cuts, len(lines)])]
     yield from (run for run in runs if sum(bool(words(lines[at])) for at in run) > 1)
     if chunking.passage_words:
-        yield from ([at] for at, line in enumerate(lines) if len(words(line)) > chunking.passage_words)
+        sizes = enumerate(len(words(line)) for line in lines)
+        yield from ([at] for at, size in sizes if size > chunking.passage_words)
 
 
 def one_by_one(texts, chunking):

@@ -49,7 +49,9 @@ def test_recall_holds_for_queries_that_did_not_set_the_budget(spark):
     random = np.random.default_rng(1)
     points = random.normal(size=(3000, 15)) * random.uniform(0.5, 2, size=(3000, 1))
     table = local_table(spark, enumerate(points.tolist()), SCHEMA)
-    settings = IndexSettings(training_rows=500, recall_queries=40, shard_rows=700, block_queries=200)
+    settings = IndexSettings(
+        training_rows=500, recall_queries=40, shard_rows=700, block_queries=200
+    )
     found = MultiIndex.build(table, settings).search(table.where("vec_id % 10 = 0"), k=10).collect()
     scores = points @ points.T
     np.fill_diagonal(scores, -np.inf)
@@ -64,7 +66,8 @@ def test_recall_on_the_sample(spark, sample):
     vectors = dict(stored.select("vec_id", "embedding").collect())
     exact = {(q, n, s) for q, _, n, s in exact_search(vectors, list(vectors)[::20], 20)}
     found = queries.nearest_neighbours(spark, sample)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    types = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
+    assert found.dtypes == list(types.items())
     assert len(exact & set(map(tuple, found.drop("rank").collect()))) >= 0.9 * len(exact)
 
 

@@ -57,7 +57,8 @@ def test_unusable_pairs_are_marked_and_markers_in_a_text_defused(spark):
 
 
 def test_turns_are_gathered_in_order_without_repeats(spark):
-    rows = [(1, None, "user", "last"), (1, 1, None, "b"), *[(1, 0, "user", "a")] * 2, (1, 1, "x", None)]
+    rows = [(1, None, "user", "last"), (1, 1, None, "b"), (1, 1, "x", None)]
+    rows += [(1, 0, "user", "a")] * 2
     table = local_table(spark, rows, "conv_id long, turn long, role string, text string")
     ((_, turns),) = gather_turns(with_clashing(table)).collect()
     assert turns == [("user", "a"), (None, "b"), ("x", None), ("user", "last")]

@@ -30,7 +30,7 @@ CLEAN = f"{prose(21, 50)}.\n\n{prose(22, 40)} idiotypic trashy."
 
 def scrambled(seed):
     draw = random.Random(seed)
-    parts = ["a", "b", "c", "é😀", "#", "a\xa0b", " ", " ", " ", "\n", "\n", "\t", "\r", "\x0b", "\x0c"]
+    parts = [*"abc", "é😀", "#", "a\xa0b", *"   \n\n\t\r\x0b\x0c"]
     return "".join(draw.choices(parts, k=draw.randrange(120)))
 
 
@@ -41,7 +41,8 @@ def counted(text):
     covered = {at + n for at, phrase in enumerate(phrases) if seen[phrase] > 1 for n in range(3)}
     lines = [line for line in (text or "").split("\n") if words(line)]
     symbols = re.findall(r"[#*$%&|<>]", text or "")
-    return len(tokens), len("".join(tokens)), len(symbols), len(lines) - len(set(lines)), len(covered)
+    repeated_lines = len(lines) - len(set(lines))
+    return len(tokens), len("".join(tokens)), len(symbols), repeated_lines, len(covered)
 
 
 def test_measurements_equal_those_made_word_by_word(spark):

@@ -99,7 +99,8 @@ def test_texts_without_an_entity_are_left_alone(sanitised):
 
 def test_copies_are_no_evidence_and_every_row_has_a_result(sanitised):
     assert [row.text for row in sanitised if row.doc_id == 6] == ["unique pay [CARD]"] * 3
-    assert [row.text for row in sanitised if row.doc_id is None] == ["ask [NAME], not marla veenstra"]
+    (unnamed,) = (row.text for row in sanitised if row.doc_id is None)
+    assert unnamed == "ask [NAME], not marla veenstra"
     assert len(sanitised) == len(ROWS)
 
 

@@ -48,7 +48,8 @@ def clustered(seed, count, flips):
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7])
 def test_bit_slices_find_exactly_the_close_pairs(radius):
     values = clustered(radius, 400, 9)
-    ends = np.array([min(end for end in (1, 64, 130, len(values)) if end > at) for at, _ in enumerate(values)])
+    bounds = np.array([1, 64, 130, len(values)])
+    ends = bounds[bounds.searchsorted(np.arange(len(values)), "right")]
     found = close_pairs(np.array(values, np.uint64), ends, range(64), radius)
     pairs = combinations(range(len(values)), 2)
     assert sorted(zip(*found)) == [
@@ -61,7 +62,9 @@ def test_local_stars_are_the_components():
     assert dict(enumerate(local_stars(*links, 300))) == smallest_reachable(range(300), links.T)
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "ÉA b", "a\xa0b\x1cc d\x0be f", prose(0, 33_000, 9)])
+@pytest.mark.parametrize(
+    "text", ["", " \n", "One", "ÉA b", "a\xa0b\x1cc d\x0be f", prose(0, 33_000, 9)], ids=len
+)
 def test_fingerprint_is_the_majority_of_the_shingle_hashes(text):
     assert SimHash().fingerprint(text.encode()) % 2**64 == fingerprint(text)
 

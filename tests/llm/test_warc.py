@@ -92,7 +92,8 @@ def test_records_are_assembled_across_archives_whichever_way_they_link(spark, tm
 
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_a_cut_off_archive_gives_its_whole_records_first(pack):
-    whole = pack(record("resource", "a", b"kept")) + pack(record("resource", "b", bytes(range(256))))
+    blocks = {"a": b"kept", "b": bytes(range(256))}
+    whole = b"".join(pack(record("resource", *named)) for named in blocks.items())
     records = parse_archive(whole[:-100])
     assert next(records)[1] == b"kept"
     with pytest.raises(DamagedArchive):
