@@ -66,7 +66,8 @@ def fit_logistic(
         model = replace(model, weights=weights, intercept=intercept)
         if scaled.mean_square(*step) * mean_weight / 2 < _SMALLEST_GAIN:
             return model
-        weighted = total_moments(_linearise(labelled, model), [TARGET, *columns], cities, "variance")
+        linearised = _linearise(labelled, model)
+        weighted = total_moments(linearised, [TARGET, *columns], cities, "variance")
         scaled = standardise(weighted, features, _LOG_ODDS)
         mean_weight = weighted.mass / weighted.n_rows
     raise ArithmeticError(f"The logistic fit has not converged after {max_steps} steps")
@@ -74,10 +75,11 @@ def fit_logistic(
 
 def _linearise(labelled: DataFrame, model: LinearModel) -> DataFrame:
     """The least-squares problem, weighted by `variance`, that matches the log loss at the model."""
+    floor = number(_SMALLEST_VARIANCE)
     return (
         labelled.selectExpr("*", f"{model.output()} AS log_odds")
         .selectExpr("*", "(1 + tanh(log_odds / 2)) / 2 AS chance")
-        .selectExpr("*", f"greatest(chance * (1 - chance), {number(_SMALLEST_VARIANCE)}) AS variance")
+        .selectExpr("*", f"greatest(chance * (1 - chance), {floor}) AS variance")
         .selectExpr(
             f"* EXCEPT ({TARGET})", f"log_odds + (double({TARGET}) - chance) / variance AS {TARGET}"
         )

@@ -163,7 +163,8 @@ class _Partial:
             members = present[:, None] == codes
             masses = members * (1.0 if weights is None else weights)
             deviations = masses @ (values.T - plain.mean)
-            by_city[present] = np.column_stack([members.sum(axis=1), masses.sum(axis=1), deviations])
+            counts = members.sum(axis=1)
+            by_city[present] = np.column_stack([counts, masses.sum(axis=1), deviations])
         return cls(plain, by_city)
 
     def __add__(self, other: _Partial) -> _Partial:

@@ -56,7 +56,8 @@ def live_features(
     versions = _versions(readings, calendar, variables)
     placed = _into_blocks(versions, variables, blocks, look_back_hours(config))
     columns = ["block", *_ENDS, "known_from", "known_until", *variables]
-    remembered = blocks.map(placed, SERIES, columns, replay, memory_schema(variables, config, wanted))
+    schema = memory_schema(variables, config, wanted)
+    remembered = blocks.map(placed, SERIES, columns, replay, schema)
     return with_row_features(remembered, variables, config, wanted)
 
 
@@ -140,7 +141,7 @@ class _KnownPast:
 class _Search:
     """Finds the last version, at or before a place, that is current at some hour; else -1.
 
-    It leaps over stretches of 1, 2, 4, ... versions that have all yet to arrive or all been replaced.
+    It leaps over stretches of 1, 2, 4, ... versions that are all yet to arrive, or all replaced.
     """
 
     def __init__(self, since: np.ndarray, until: np.ndarray) -> None:

@@ -86,7 +86,7 @@ class Scope:
             f"{hour} BETWEEN scope_from_hour AND scope_to_hour",
         ]
         length = self.period_hours
-        repeats = max((last // length - first // length + 1 for first, last in self.hull), default=1)
+        repeats = 1 + max((end // length - start // length for start, end in self.hull), default=0)
         condition = F.expr(" AND ".join(matches))
         return rows.join(self.origin.joinable(ranges, repeats), condition, "left_semi")
 

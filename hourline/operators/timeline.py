@@ -53,7 +53,8 @@ class Timeline:
         A span stands for one row of a series per hour from `first_hour` through `last_hour`.
         One with null hours has no rows and only puts its city on the list.
         """
-        ends = spans.selectExpr(*SERIES, "stack(2, first_hour, 1, last_hour + 1, -1) AS (hour, step)")
+        up_and_down = "stack(2, first_hour, 1, last_hour + 1, -1) AS (hour, step)"
+        ends = spans.selectExpr(*SERIES, up_and_down)
         net = aggregate(ends, [*SERIES, "hour"], "sum(step) AS step")
         steps = Lookup.of_growing(net.where("step <> 0 OR hour IS NULL"))
         counts = _StoredSteps(steps.rows) if steps.fetched is None else _FetchedSteps(steps.fetched)
@@ -143,11 +144,13 @@ class _StoredSteps:
         town = _holding(aggregate(begun, ["city"], "sum(step) AS size"), "city", rank)
         sites = begun.where(f"city = {text(town.city)}")
         present = aggregate(sites, SERIES, "sum(step) AS step").where("step > 0")
-        found = values_at(present, ["city"], "site_id", f"{town.rank}L", Buckets.of(sites, "site_id"))
+        buckets = Buckets.of(sites, "site_id")
+        found = values_at(present, ["city"], "site_id", f"{town.rank}L", buckets)
         return RowKey(hour, town.city, found.first().lower)
 
 
 def _holding(sizes: DataFrame, order: str, position: int) -> Row:
     """Of groups with a `size` each, the one that holds a position, and the `rank` within it."""
-    ranked = sizes.selectExpr("*", f"{position}L + size - sum(size) OVER (ORDER BY {order}) AS rank")
+    before = f"sum(size) OVER (ORDER BY {order}) - size"
+    ranked = sizes.selectExpr("*", f"{position}L - ({before}) AS rank")
     return ranked.where("rank >= 0 AND rank < size").first()

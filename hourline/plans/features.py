@@ -112,7 +112,8 @@ def refresh_features(
         is_earlier = _before_last_week(read_table(spark, data_dir, "observations"))
         table.upsert(completed_features(readings.where(is_earlier), calendar, config.features), 0)
         arrivals = readings.where(f"NOT {is_earlier}")
-    changes = apply_arrivals(table, readings, arrivals, calendar, config.features, table.next_batch())
+    batch = table.next_batch()
+    changes = apply_arrivals(table, readings, arrivals, calendar, config.features, batch)
     applied.upsert(unapplied, applied.next_batch())
     return changes.select(*SERIES_HOUR, "action", *(c for c in _REPORTED if c in table.columns))
 

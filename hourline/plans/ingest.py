@@ -286,4 +286,6 @@ def _finished_waves(spark: SparkSession, out_dir: str) -> list[str]:
 def _of_waves(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
     """What the finished waves have written to a table."""
     folders = [f"{out_dir}/{table}/{wave}" for wave in _finished_waves(spark, out_dir)]
-    return spark.read.schema(schema).parquet(*folders) if folders else local_table(spark, [], schema)
+    if not folders:
+        return local_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*folders)

@@ -57,7 +57,8 @@ def retrain_and_promote(
     the incumbent cannot score. The models and the decision go to the store `model` in `out_dir`,
     from which scoring then loads the winner. Running again on the same input adds nothing to it.
     """
-    schema = f"role string, model_id bigint, {doubles(('alpha', *_Scores._fields))}, deployed boolean"
+    numbers = doubles(("alpha", *_Scores._fields))
+    schema = f"role string, model_id bigint, {numbers}, deployed boolean"
     design = Design.stored(*read_readings(spark, data_dir, MODEL_INPUTS), config)
     train, val, _ = design.split_moments().values()
     if train is None or val is None:

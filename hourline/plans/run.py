@@ -77,7 +77,8 @@ def summarise_folder_run(
         overall_metrics(tally(pairs, config.threshold)).select(*_SCORES).first,
     )
     cuts = (0, *design.timeline.positions, design.timeline.n_rows)
-    row = (*counts, *(end - start for start, end in pairwise(cuts)), *(scores or [None] * len(_SCORES)))
+    sizes = (end - start for start, end in pairwise(cuts))
+    row = (*counts, *sizes, *(scores or [None] * len(_SCORES)))
     schema = ", ".join(f"{name} bigint" for name in _COUNTS)
     return local_table(spark, [row], f"{schema}, {doubles(_SCORES)}")
 

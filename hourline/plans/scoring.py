@@ -142,7 +142,9 @@ def _buildable(model: LinearModel, config: Config) -> list[str]:
     return [name for name in feature_names(config.features) if name in model.columns]
 
 
-def _predictions(spark: SparkSession, data_dir: str, config: Config, model: LinearModel) -> DataFrame:
+def _predictions(
+    spark: SparkSession, data_dir: str, config: Config, model: LinearModel
+) -> DataFrame:
     """The hours that the model can forecast, with no other features than its own."""
     wanted = _buildable(model, config)
     return model.predict(build_features(spark, data_dir, config, wanted=wanted), wanted)

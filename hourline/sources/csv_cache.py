@@ -102,7 +102,7 @@ def flat_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_cache_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read a cache folder unparsed: the columns of the `cache_lines` table, and `path`.
 
-    `line_no` rises through each file but is not consecutive. Files that tell no series are left out.
+    `line_no` rises through each file but is not consecutive. Files of no series are left out.
     """
     line = (_LINE_NO, "value AS csv_line", f"{plain_path()} AS path")
     if not is_flat(spark, folder):

@@ -12,7 +12,7 @@ _EMPTY_KEY = "'%'"
 
 
 def escaped_key(key: str) -> str:
-    """Expression for a key as part of a file name: only letters, digits and `-` stay as they are."""
+    """Expression for a key as part of a file name. Only letters, digits and `-` stay unchanged."""
     escaped = f"url_encode({key})"
     for character, code in (("+", "%20"), ("_", "%5F"), (".", "%2E"), ("*", "%2A")):
         escaped = f"replace({escaped}, '{character}', '{code}')"

@@ -113,7 +113,8 @@ class KeyedTable:
         folder = f"{self.path}/step={step}"
         writer = placed.hint("rebalance", "period").write.partitionBy("period")
         writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
-        return [int(name.removeprefix("period=")) for (name,) in find(self.spark, folder, "period=*")]
+        written = find(self.spark, folder, "period=*")
+        return [int(name.removeprefix("period=")) for (name,) in written]
 
     def _scan(self, steps: dict[int, list[str]]) -> DataFrame:
         layout = f"{self.schema}, removed boolean, batch bigint"

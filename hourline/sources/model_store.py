@@ -7,6 +7,7 @@ also holds `decisions`, the last of those names the deployed model.
 
 from __future__ import annotations
 
+import time
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
@@ -100,7 +101,7 @@ def save_model(
     new unless one is given; saving under a given id again adds only what is still missing.
     """
     is_new = model_id is None
-    model = replace(model, model_id=int(datetime.now(UTC).timestamp() * 1e6) if is_new else model_id)
+    model = replace(model, model_id=time.time_ns() // 1000 if is_new else model_id)
 
     def add(name: str, rows: DataFrame) -> None:
         if is_new or _stored(spark, folder, name).where(f"model_id = {model_id}L").isEmpty():

@@ -185,8 +185,12 @@ class Verifier(StreamJob):
 
     def combine(self, *streams: DataFrame) -> DataFrame:
         forecasts, readings = streams
-        issued = forecasts.selectExpr(*FORECAST_HOUR, "true", "forecast_id", "issued_at", "predicted")
-        fetched = readings.selectExpr("NULL", *SERIES_HOUR, "false", "reading_id", "fetched_at", TARGET)
+        issued = forecasts.selectExpr(
+            *FORECAST_HOUR, "true AS is_forecast", "forecast_id", "issued_at", "predicted"
+        )
+        fetched = readings.selectExpr(
+            "NULL AS forecaster", *SERIES_HOUR, "false", "reading_id", "fetched_at", TARGET
+        )
         both = issued.union(fetched).toDF(*self.seen.columns)
         return both.where(f"ts IS NOT NULL AND {is_finite('value')}")
 

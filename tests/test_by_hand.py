@@ -17,7 +17,7 @@ from hourline.plans import alerts, evaluation
 from tests.support import at, write_landed
 
 RMSE = sqrt(600 / 4)
-# Persistence forecasts 40, 40, 50 and 20. The actual values lie 1,000 squared units from their mean.
+# Persistence forecasts 40, 40, 50 and 20. The actual values' squared deviations add up to 1,000.
 BASELINE, R2 = sqrt(1100 / 4), 1 - 600 / 1000
 MARCH = date(2023, 3, 1)
 BY_HOUR = {

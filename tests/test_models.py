@@ -73,7 +73,8 @@ def test_descent_comes_near_the_minimiser_despite_a_wild_row(sentinel):
     values = random.normal(size=210_000) + random.normal(size=(len(names), 210_000))
     values[:, 0] = sentinel or 0.0
     parts = np.array_split(values[:, :180_000], batch_count(180_000, TrainingConfig()), axis=1)
-    batches, val = [Moments.of(names, part) for part in parts], Moments.of(names, values[:, 180_000:])
+    batches = [Moments.of(names, part) for part in parts]
+    val = Moments.of(names, values[:, 180_000:])
     model, history = descend(batches, val, TrainingConfig(), random_start=True, stabilise=True)
     train, exact = pooled(batches), fit_ridge(pooled(batches), alpha=1.0)
     assert model.mse(train) + model.penalty <= 1.25 * (exact.mse(train) + exact.penalty)
@@ -148,7 +149,8 @@ def test_dummies_leave_out_the_reference_category(spark):
     present = ["b", "c`", "a", None]
     cities = dummy_categories(present, reference="a", most=2)
     assert dummy_names(cities) == ("city_b", "city_c`")
-    rows = local_table(spark, zip(present), "city string").selectExpr(dummy_array(cities, "00", "11"))
+    table = local_table(spark, zip(present), "city string")
+    rows = table.selectExpr(dummy_array(cities, off="00", on="11"))
     assert [row[0] for row in rows.collect()] == [[1, 0], [0, 1], [0, 0], [0, 0]]
     with pytest.raises(ValueError, match="max_dummies"):
         dummy_categories(present, reference="a", most=1)

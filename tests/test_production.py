@@ -29,7 +29,8 @@ def test_a_live_forecast_is_that_of_the_readings_known_at_its_hour(spark, awkwar
     for name in ("cities", "saved_models", "model_terms"):
         shutil.copy(f"{awkward}/{name}.parquet", tmp_path)
     for hour in map(at, (168, 196, 226, 290, 336)):
-        known = run_sql(f"FROM observations WHERE ts < '{hour}' AND fetched_at <= '{hour}'", awkward)
+        arrived = f"ts < '{hour}' AND fetched_at <= '{hour}'"
+        known = run_sql(f"FROM observations WHERE {arrived}", awkward)
         known.to_parquet(tmp_path / "observations.parquet")
         expected = stated("score_saved_model", str(tmp_path)).query("ts == @hour")
         live = replayed.query("ts == @hour").rename(columns={"predicted_live": "predicted"})
@@ -41,7 +42,8 @@ def test_replaying_in_short_blocks_changes_nothing(spark, awkward):
     readings = hourly_readings(read_table(spark, awkward, "observations"))
     cities, config = read_table(spark, awkward, "cities"), FeatureConfig((1, 30), (3,))
     whole, cut = (
-        live_features(readings, Calendar.of(cities, hours), config, FEATURES) for hours in (2400, 24)
+        live_features(readings, Calendar.of(cities, hours), config, FEATURES)
+        for hours in (2400, 24)
     )
     assert_same(cut, whole)
 
@@ -64,7 +66,8 @@ def test_a_better_challenger_is_deployed_once_and_a_worse_one_is_not(spark, awkw
         incumbent, challenger = promotion.retrain_and_promote(spark, awkward, out_dir).collect()
         assert tuple(incumbent) == pytest.approx(("incumbent", 2, 0.5, *np.ravel(old), False))
         assert tuple(challenger) == pytest.approx(("challenger", None, alpha, *np.ravel(new), True))
-    assert len(run_sql("FROM saved_models", store)) == len(run_sql("FROM saved_models", awkward)) + 1
+    stored, given = (len(run_sql("FROM saved_models", folder)) for folder in (store, awkward))
+    assert stored == given + 1
     assert len(pd.read_parquet(f"{store}/decisions.parquet")) == 1
 
     verdicts = promotion.retrain_and_promote(spark, awkward, out_dir, model_dir=store, alphas=[1e3])

@@ -87,7 +87,7 @@ def test_command_line_reruns_from_a_cache_folder(spark, finished, tmp_path, caps
     assert (model.alpha, memory) == (0, {"pm25_lag_1", "pm25_lag_24", "pm25_delta_1_24"})
 
 
-def test_command_line_names_every_configured_city_without_a_file(spark, awkward, tmp_path, monkeypatch):
+def test_command_line_names_every_city_without_a_file(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     with pytest.raises(CacheMissError, match="1 cities.*: empty"):
         cli.main([awkward, str(tmp_path), "--skip-fetch"])

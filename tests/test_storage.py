@@ -59,7 +59,8 @@ def test_responses_are_read_from_a_folder_of_files(spark, tmp_path):
     (folder / "retry 2%.json").write_text('{"hourly": {"time": []}}')
     checked = check_responses(read_response_files(spark, str(tmp_path)))
     verdicts = {Path(path).stem: status for path, status in checked["path", "status"].collect()}
-    assert verdicts == {"12": "ok", "retry 2%": "stray"} | dict.fromkeys(("13", "14", "15"), "bad_json")
+    broken = dict.fromkeys(("13", "14", "15"), "bad_json")
+    assert verdicts == {"12": "ok", "retry 2%": "stray"} | broken
     (row,) = response_rows(checked).collect()
     assert (row.city, row.site_id, row.ts, row.pm10, row.ozone) == ("007", 4, at(5), 7, None)
 
@@ -298,7 +299,7 @@ def test_a_replayed_batch_leaves_none_of_its_old_periods_live(table):
 
 def test_later_batches_list_and_open_no_more_folders_than_earlier_ones(table, monkeypatch):
     listed, opened, find = [], [], keyed_table.find
-    monkeypatch.setattr(keyed_table, "find", lambda *where: listed.append(find(*where)) or listed[-1])
+    monkeypatch.setattr(keyed_table, "find", lambda *at: listed.append(find(*at)) or listed[-1])
     for batch in range(8):
         table.upsert(rows_of(table, {0: float(batch), 1: 1.0, 2: 2.0}), batch)
         opened.append(len(table.read().inputFiles()))

@@ -159,7 +159,7 @@ def test_redelivering_everything_doubles_no_match(spark, awkward, tmp_path):
     assert_same(job.result(), stated("stream_verify_forecasts", awkward))
 
 
-def test_a_file_that_comes_weeks_late_loses_no_match_of_a_crowded_hour(spark, tmp_path, monkeypatch):
+def test_a_file_weeks_late_loses_no_match_of_a_crowded_hour(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(crowding, "CROWDED_ROWS", 2)
     job = Verifier(spark, str(tmp_path))
 
