@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourline.llm.rows import splittable
 from hourline.workspace import stage
 
 
@@ -37,7 +38,7 @@ def local_stars(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
     lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    moved = links.join(lowest, "root", "left")
+    moved = links.join(splittable(lowest), "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 

@@ -24,7 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourline.llm.arrays import text_or_empty, words
-from hourline.llm.rows import bucket_of, free_name, identity, lot, one_row_each, preceding_total
+from hourline.llm.rows import (
+    bucket_of,
+    free_name,
+    identity,
+    lot,
+    one_row_each,
+    preceding_total,
+    splittable,
+)
 from hourline.workspace import stage
 
 Weigher = Callable[[DataFrame], DataFrame]
@@ -111,10 +119,10 @@ def plan_mix(docs: DataFrame, weigh: Weigher, recipe: Recipe = Recipe()) -> Mix:
 
     seats = _apportion(targets, round(budget / block_words), budget, n_sources)
     seats = seats.withColumn("shard", F.expr(f"seat DIV {recipe.shard_blocks}"))
-    documents = sized.join(targets.drop("source"), "origin")
-    excerpts = _deal_into_blocks(documents, seats, block_words, recipe).join(
-        seats, ["origin", "block"]
-    )
+    quotas = seats.groupBy("origin").agg((F.count("*") * block_words).alias("quota"))
+    per_source = targets.drop("source").join(quotas, "origin", "left")
+    documents = sized.join(splittable(per_source), "origin")
+    excerpts = _deal_into_blocks(documents, block_words, recipe).join(seats, ["origin", "block"])
     return Mix(
         block_words,
         documents.select("document", "source", "size", "source_size", "target"),
@@ -181,17 +189,13 @@ def _apportion(targets: DataFrame, house: int, budget: float, n_sources: int) ->
     return stage(ranked.where(F.col("seat") < house).select("origin", "source", "block", "seat"))
 
 
-def _deal_into_blocks(
-    documents: DataFrame, seats: DataFrame, block_words: int, recipe: Recipe
-) -> DataFrame:
+def _deal_into_blocks(documents: DataFrame, block_words: int, recipe: Recipe) -> DataFrame:
     """Lay a source's documents end to end in seeded order, epoch after epoch, and cut blocks."""
     draw = lot(F.lit(recipe.seed), "document")
     drawn = documents.where("size > 0").withColumn("bucket", bucket_of(draw, F.col("n_docs")))
     laid = preceding_total(drawn, ["origin"], [draw, "document"], F.col("size"), "before")
-    quotas = seats.groupBy("origin").agg((F.count("*") * block_words).alias("quota"))
     return (
-        laid.join(quotas, "origin")
-        .selectExpr("*", f"explode(sequence(0, {recipe.max_epochs - 1})) AS epoch")
+        laid.selectExpr("*", f"explode(sequence(0, {recipe.max_epochs - 1})) AS epoch")
         .selectExpr("*", "epoch * source_size + before AS position")
         .where("position < quota")
         .selectExpr(

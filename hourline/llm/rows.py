@@ -41,6 +41,15 @@ def one_row_each(rows: DataFrame, key: str) -> DataFrame:
     return numbered.where(F.col(place) == 1).drop(place)
 
 
+def splittable(facts: DataFrame) -> DataFrame:
+    """An aggregate made fit for a join in which one key may hold much of the other side.
+
+    Adaptive execution splits such a key over many tasks, but only if both sides get a shuffle of
+    their own. An aggregate by the join key would reuse the one it has.
+    """
+    return facts.hint("rebalance")
+
+
 def lot(*values: Column | str) -> Column:
     """A hash of the values that is never negative."""
     return F.shiftrightunsigned(F.xxhash64(*values), 1)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hourline.llm.arrays import excerpts, let, matches, span, text_or_empty
 from hourline.llm.personal_data import DETECTORS, Detector, find_mentions, located, replace_spans
-from hourline.llm.rows import evaluated_once, identity
+from hourline.llm.rows import evaluated_once, identity, splittable
 from hourline.workspace import stage
 
 TERM_KIND = "term"
@@ -128,6 +128,7 @@ def _revealing_forms(
     texts = mentioning.select("text").unionByName(clean.select("text"))
     forms = texts.select(F.explode(protection.forms(F.col("text"))).alias("form"))
     n_form = forms.groupBy("form").agg(F.count("*").alias("n_form"))
+    n_form = n_form.where(F.col("n_form") >= protection.min_texts)
     n_entity = mentioning.select(_entities()).groupBy("entity").agg(F.count("*").alias("n_entity"))
     together = (
         _neighbours(mentioning, protection)
@@ -138,8 +139,8 @@ def _revealing_forms(
     information = F.log2(n_rows / F.col("n_entity"))
     revealed = information + F.log2(F.col("n_both") / F.col("n_form"))
     return (
-        together.join(n_entity, "entity")
-        .join(n_form, "form")
+        together.join(splittable(n_entity), "entity")
+        .join(splittable(n_form), "form")
         .where((revealed > 1e-9) & (revealed >= protection.max_disclosure * information))
         .select("entity", "form")
     )
@@ -170,7 +171,8 @@ def _neighbours(mentioning: DataFrame, protection: Protection) -> DataFrame:
 def _risky_spans(mentioning: DataFrame, revealing: DataFrame, protection: Protection) -> DataFrame:
     """Per `document`, the `risky` terms anywhere in it, with what is safe for all its entities."""
     exposures = mentioning.select("document", _entities()).distinct()
-    exposures = exposures.join(revealing.select("entity").distinct(), "entity", "left_semi")
+    at_risk = splittable(revealing.select("entity").distinct())
+    exposures = exposures.join(at_risk, "entity", "left_semi")
     exposed = mentioning.join(exposures.select("document").distinct(), "document", "left_semi")
 
     term = F.lower("value")

@@ -1,7 +1,6 @@
 """The five stages together, on a made-up corpus in which each has something to do."""
 
 import corpus_pipeline
-from hourline.workspace import stage
 from tests.llm.support import documents, prose
 from tests.llm.test_packing import ids_of
 
@@ -19,11 +18,11 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
         (None, "too short", "big"),
     ]
     docs = documents(spark, [*rows, *ordinary]).selectExpr("*", "bigint(length(text)) AS n_chars")
-    layout, kept = docs.dtypes, []
-    for _, step in corpus_pipeline.STAGES:
-        assert docs.dtypes == layout
-        docs = stage(step(spark, docs, str(tmp_path)))
-        kept.append(sorted(docs.collect()))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path))
+    outputs = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    assert [output.dtypes for output in outputs] == [docs.dtypes] * 4
+    kept = [sorted(output.collect()) for output in (*outputs, packed)]
 
     judged, shortened, distinct, mixed, pieces = kept
     special = [[row.doc_id for row in output if row.doc_id < 10] for output in kept[:4]]
