@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hourline.llm import line_chunks, mixing, packing, quality, simhash, tokens
 from hourline.llm.queries import SOURCE_WEIGHTS, VOCABULARY, read_corpus_table
 from hourline.llm.rows import free_name
-from hourline.workspace import stage
+from hourline.workspace import output_folder, releasing_stages, write_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +57,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages on `documents`, each written as Parquet to the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All stages on `documents`. Each is written as Parquet to `out_dir` and read by the next."""
+    docs, out_dir = read_corpus_table(spark, sf_dir, "documents"), output_folder(spark, out_dir)
+    for name, step in STAGES:
+        with releasing_stages(spark):
+            docs = write_table(step(spark, docs, sf_dir), f"{out_dir}/{name}")
     return docs
