@@ -50,6 +50,11 @@ class Page:
         """The article's blocks in page order, with each run of white space as one space."""
         return " ".join("".join(self._fragments()).split())
 
+    def blocks(self) -> Iterator[Element]:
+        """The block elements with text. Of a piece of furniture, only its outermost element."""
+        children = (child for element in self._live for child in element.children)
+        return (c for c in children if not isinstance(c, str) and c.tag in BLOCKS and c.chars)
+
     def core(self) -> set[Element]:
         """The elements that probably are, or hold, the article and its headline.
 

@@ -1,6 +1,6 @@
 """Main text of web pages, by removing what a site repeats.
 
-Every block subtree of every page is hashed, and Spark counts each hash over the pages of its host.
+The block subtrees of every page are hashed, and Spark counts each hash over the pages of a host.
 Subtrees that recur are deleted, whatever their tags and class names. What no count can reveal,
 such as reader comments or the menu of a host's only page, is then dropped by its markup.
 
@@ -13,6 +13,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -20,7 +22,8 @@ from xxhash import xxh3_64_intdigest
 from hourline.llm.arrays import text_or_empty
 from hourline.llm.batches import flat_map
 from hourline.llm.html_article import Page
-from hourline.llm.html_tree import BLOCKS, Element, parse
+from hourline.llm.html_tree import Element, parse
+from hourline.llm.rows import splittable
 from hourline.workspace import stage
 
 _HOST = r"\A\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
@@ -66,16 +69,20 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     )
     id_type = pages.schema["page_id"].dataType.simpleString()
     schema = f"page_id {id_type}, url string, text string, n_template_subtrees long"
-    return flat_map(keyed.join(recurring, "page", "left").drop("page"), _extract, schema)
+    packed = keyed.withColumn("html", F.arrow_udf(_compressed, "binary")(html.cast("binary")))
+    told = packed.join(splittable(recurring), "page", "left")
+    return flat_map(told.drop("page"), _extract, schema)
 
 
 def _templates(hashed: DataFrame, recurrence: Recurrence) -> DataFrame:
     """Each recurring `subtree`, and whether it is `pervasive` enough to go from an article."""
     hosts = hashed.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
     counts = (
-        hashed.select("host", "content", F.explode("subtrees").alias("subtree"))
+        hashed.groupBy("host", "content")
+        .agg(F.min_by("subtrees", "page").alias("subtrees"))
+        .select("host", F.explode("subtrees").alias("subtree"))
         .groupBy("host", "subtree")
-        .agg(F.count_distinct("content").alias("pages"))
+        .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= recurrence.min_pages)
     )
     share = recurrence.article_share * F.col("host_pages")
@@ -89,16 +96,21 @@ def _parse(host: int | None, html: str) -> list[Element]:
 
 
 def _hash_subtrees(page: int, host: int, html: str) -> Iterator[tuple]:
-    elements = _parse(host, html)
-    subtrees = {e.digest for e in elements[1:] if e.tag in BLOCKS and e.chars}
-    content = xxh3_64_intdigest(Page(elements).text().encode()) - 2**63
-    yield page, host, content, sorted(subtrees)
+    parsed = Page(_parse(host, html))
+    content = xxh3_64_intdigest(parsed.text().encode()) - 2**63
+    yield page, host, content, sorted({block.digest for block in parsed.blocks()})
+
+
+def _compressed(pages: pa.Array) -> pa.Array:
+    """The pages are most of the shuffle, and Spark's default codec leaves text a third larger."""
+    compressor = zstandard.ZstdCompressor()
+    return pa.array([compressor.compress(page.as_py()) for page in pages], pa.binary())
 
 
 def _extract(
-    page_id: int | None, url: str | None, host: int | None, html: str, recurring: list[dict] | None
+    page_id: int | None, url: str | None, host: int | None, packed: bytes, recurring: list | None
 ) -> Iterator[tuple]:
-    elements = _parse(host, html)
+    elements = _parse(host, zstandard.decompress(packed).decode())
     pervasive = {entry["subtree"]: entry["pervasive"] for entry in recurring or ()}
     repeated = [element for element in elements[1:] if element.digest in pervasive]
     for everywhere in ([e for e in repeated if pervasive[e.digest]], []):
