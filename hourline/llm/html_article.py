@@ -17,11 +17,13 @@ _FURNITURE_ROLES = frozenset(
     "search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments "
+    "consent cookie cookies copyright foot footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply share side sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_STATE_WORDS = frozenset(("has", "no", "with", "without"))
+# Words that make a class name a remark on the content, as in `has-sidebar` or `tag-social`.
+_STATE_WORDS = frozenset(("category", "has", "no", "tag", "with", "without"))
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 _PARAGRAPHS = _HEADINGS | {"p", "pre", "blockquote"}
 
@@ -58,9 +60,10 @@ class Page:
     def core(self) -> set[Element]:
         """The elements that probably are, or hold, the article and its headline.
 
-        Without markup that says so, that is the deepest container with most of the page's prose.
+        Without markup that says so, that is the headline's container or the deepest one with most
+        of the page's prose, whichever is smaller.
         """
-        inside = set(self._marked or [self._densest()])
+        inside = set(self._marked or [min(self._densest(), self._headed(), key=self._prose)])
         for element in self._live:
             if element.parent in inside or element.tag == "h1":
                 inside.add(element)
@@ -93,13 +96,24 @@ class Page:
         most = (e for e in reversed(self._live) if 2 * self._prose(e) > self._prose(self._root))
         return next((element for element in most if element in containers), self._root)
 
+    def _headed(self) -> Element:
+        """The deepest element with every headline and a third of the other prose; else the body."""
+        headlines: Counter[Element] = Counter()
+        for element in reversed(self._live):
+            own = self._prose(element) if element.tag == "h1" else headlines[element]
+            headlines[element.parent] += own
+        titled = headlines[self._root]
+        enough = titled + (self._prose(self._root) - titled) / 3
+        around = (e for e in reversed(self._live) if titled and headlines[e] == titled)
+        return next((element for element in around if self._prose(element) >= enough), self._root)
+
     def _is_link_list(self, element: Element) -> bool:
         mostly_links = 3 * self._linked[element] > 2 * self._chars[element]
         is_list = element.tag in BLOCKS and element.tag not in _PARAGRAPHS
         return not self._marked and is_list and mostly_links and self._prose(element) < 40
 
     def _fragments(self) -> Iterator[str]:
-        starts = self._marked or [self._root]
+        starts = self._marked or [self._headed()]
         pending = [node for start in starts for node in (*start.children, " ")][::-1]
         while pending:
             node = pending.pop()
@@ -156,6 +170,8 @@ def _is_furniture(element: Element, in_article: bool) -> bool:
     attributes = _attributes(element)
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         return True
+    if element.tag in _HEADINGS or element.parent.tag in ("code", "pre"):
+        return False
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
         is_marked = words & _FURNITURE_WORDS or ("header" in words and not in_article)

@@ -29,6 +29,8 @@ LEGAL = prose(1000, 200)
         ("x<article><header><h1>T</h1></header><p>a<div id=comments>c</div></article>y", "T a"),
         ('<div class="comments"><article>long remark</article></div><article>a</article>', "a"),
         ('<form class="sidebar-layout"><main><p>kept</main><p>other</form>', "kept"),
+        ("<div>x</div><div><div><h1>T</h1></div><p>story</div><div><p>remark</div>", "T story"),
+        ('<h2 id="related-work">R</h2><pre><span class="comment"># c</span></pre>', "R # c"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></span><p", "a b c"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
     ],
