@@ -37,6 +37,8 @@ def evaluated_once(value: Column) -> Column:
 def one_row_each(rows: DataFrame, key: str) -> DataFrame:
     """One row per key. Repeats are thinned before the shuffle, which a join on the key reuses."""
     place = free_name(rows, "place")
+    # Stored structs have nullable fields. A join with them would cast this key and shuffle again.
+    rows = rows.withColumn(key, F.col(key).cast(rows.schema[key].dataType.simpleString()))
     numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(place) == 1).drop(place)
 

@@ -13,7 +13,7 @@ from hourline.llm.bit_slices import close_pairs
 from hourline.llm.components import connected_components, local_stars
 from hourline.llm.simhash import SimHash
 from hourline.operators.frames import local_table
-from tests.llm.support import CLASHING, documents, prose, words
+from tests.llm.support import CLASHING, documents, plan_of, prose, words
 
 
 def fingerprint(text):
@@ -100,7 +100,7 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(5, story), (2, near), (2, near), (None, story), (9, None), (7, " "), (None, other)]
     docs = documents(spark, [*rows, (2, prose(5, 50))])
     kept = simhash.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and "hashpartitioning(cast" not in plan_of(kept)
     expected = [(2, near), (2, prose(5, 50)), (7, " "), (None, other)]
     found = sorted(map(tuple, kept.collect()), key=str)
     assert found == sorted(((*row, "web", *CLASHING) for row in expected), key=str)
