@@ -138,7 +138,9 @@ class MultiIndex:
 
         blocks = count // self.settings.block_queries + 1
         schema = "shard long, query_id long, query array<double>, cells array<int>"
-        probes = flat_map(queries.repartition("vec_id"), probe, schema)
+        # Queries are small but costly to walk, so their tasks are set by cores and not by bytes.
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        probes = flat_map(queries.repartition(max(cores, blocks), "vec_id"), probe, schema)
         probes = probes.withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks)))
         entries = self.entries.withColumn("block", F.explode(F.expr(f"sequence(0, {blocks - 1})")))
         asking, stored = (side.groupBy("shard", "block") for side in (probes, entries))
