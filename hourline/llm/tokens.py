@@ -12,15 +12,19 @@ from pathlib import Path
 
 import numpy as np
 from pyspark.sql import DataFrame
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from hourline.llm.arrays import text_or_empty
 from hourline.llm.batches import flat_map
 
 _ID_BYTES = 4
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 340_000
 _REMEMBERED_CHARS = 32
 _WORD_GAP = re.compile(r" (?=\S)")
+_LATIN = re.compile(r"[!-~\xa1-\u024f]+")
+# How byte-level BPE splits a word that holds no white space.
+_WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -33,14 +37,16 @@ class Encoder(dict):
 
     Byte-level BPE never merges across a space that comes before a word, so such a text's ids are
     those of its words in turn. Other tokenizers, and texts with a special token, go whole.
+    New words in Latin script are merged by `tiktoken` from the same vocabulary, which is quicker.
     """
 
     def __init__(self, definition: str) -> None:
         super().__init__()
         settings = json.loads(definition)
         splitter = settings.get("pre_tokenizer") or {}
-        self._definition = definition
-        self._tokenizer: Tokenizer | None = None
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._special = [token["content"] for token in settings.get("added_tokens", [])]
         self._by_word = (
             splitter.get("type") == "ByteLevel"
@@ -48,6 +54,7 @@ class Encoder(dict):
             and not splitter.get("add_prefix_space")
             and not settings.get("normalizer")
         )
+        self._merger = _rank_merger(settings["model"]) if self._by_word else None
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
@@ -57,20 +64,38 @@ class Encoder(dict):
         return self._whole(first) + b"".join(map(self.__getitem__, others))
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._whole(" " + word)
-        if len(word) <= _REMEMBERED_CHARS:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+        if len(word) > _REMEMBERED_CHARS:
+            return self._whole(" " + word)
+        if len(self) >= _REMEMBERED_WORDS:
+            # The common words came first, so it is the newest that make room.
+            for _ in range(_REMEMBERED_WORDS // 4):
+                self.popitem()
+        if self._merger and _LATIN.fullmatch(word):
+            return self.setdefault(word, _packed(self._merger.encode_ordinary(" " + word)))
+        return self.setdefault(word, self._whole(" " + word))
 
     def _whole(self, text: str) -> bytes:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _rank_merger(model: dict) -> Encoding | None:
+    """The same model for `tiktoken`, if it is plain BPE whose ids rise in the order of merging."""
+    if not model.get("merges") or model.get("dropout"):
+        return None
+    visible = [*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(visible))
+    to_byte = dict(zip(visible, visible)) | dict(enumerate(others, start=256))
+    merged = ("".join(pair).replace(" ", "") for pair in model["merges"])
+    tokens = [*map(chr, to_byte), *merged]
+    ids = [model["vocab"].get(token, -1) for token in tokens]
+    if min(ids) < 0 or ids[256:] != sorted(set(ids[256:])):
+        return None
+    ranks = {token.translate(to_byte).encode("latin-1"): n for token, n in zip(tokens, ids)}
+    return Encoding("words", pat_str=_WORD_PARTS, mergeable_ranks=ranks, special_tokens={})
 
 
 def cut_into_pieces(

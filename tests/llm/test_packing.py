@@ -33,6 +33,13 @@ def test_encoding_by_word_equals_encoding_whole(text):
     assert np.frombuffer(ENCODER.encode(text), "<u4").tolist() == ids_of(text)
 
 
+def test_every_latin_character_is_encoded_as_the_tokenizer_does():
+    draw = random.Random(0)
+    letters = [*map(chr, range(0x21, 0x250)), *"etaoinshr'" * 50]
+    text = " ".join("".join(draw.choices(letters, k=draw.randint(1, 12))) for _ in range(20_000))
+    assert np.frombuffer(ENCODER.encode(text), "<u4").tolist() == ids_of(text)
+
+
 @settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 40), st.integers(0, 3), max_size=5), st.integers(0, 60))
 def test_subset_sum_finds_the_fullest_combination(counts, room):
@@ -56,8 +63,7 @@ def test_the_plan_stays_small_for_trillions_of_pieces():
     assert len(plan) < 3 * 512 and sum(repeats for _, repeats in plan) < 1.001 * needed
 
 
-def test_packed_sequences_give_back_every_document(spark, monkeypatch):
-    monkeypatch.setattr("hourline.llm.rows.BUCKET_ROWS", 7)
+def test_packed_sequences_give_back_every_document(spark):
     odd = [(None, "no id"), (-1, None), (-2, ""), (-3, " a" * 63), *[(-4, prose(0, 3000))] * 2]
     rows = [*odd, *((n, prose(n, n % 45)) for n in range(200))]
     pieces = with_clashing(tokens.cut_into_pieces(documents(spark, rows), FILE, capacity=64))
@@ -89,5 +95,6 @@ def test_no_rows_give_no_pieces(spark):
 
 
 def test_a_piece_that_fits_no_sequence_is_an_error(spark):
+    too_long = local_table(spark, [(1, 0, 9)], "doc_id long, piece int, length long")
     with pytest.raises(ValueError, match="from 1 to 8"):
-        packing.pack_pieces(local_table(spark, [(1, 0, 9)], "doc_id long, piece int, length long"), 8)
+        packing.pack_pieces(too_long, capacity=8)
