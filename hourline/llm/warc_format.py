@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
-import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from typing import BinaryIO
 
 Fields = dict[str, list[str]]
 
 _GZIP_MAGIC = b"\x1f\x8b"
-_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
-_FOLD = re.compile(r"\r?\n[ \t]+")
-_READ_AT_ONCE = 2**24
+_BLANK_LINE = re.compile(rb"\n\r?\n")
+_FOLD = re.compile(r"\n[ \t]+")
+_RECORD_HEAD = re.compile(rb"\s*+WARC/[^\n]*+\n(?:[^\r\n][^\n]*+\n)*+\r?\n")
+_READ_AT_ONCE = 4096
+_SHORT_RECORD = 1024
 
 
 class DamagedArchive(ValueError):
@@ -37,13 +36,17 @@ def format_fields(fields: Mapping[str, object]) -> bytes:
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record as a gzip member of its own, so that a reader can start at any record."""
     header = format_fields({**fields, "Content-Length": len(block)})
-    return zlib.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (header, block), 1, wbits=31)
+    record = b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (header, block)
+    # Clearing zlib's full tables would take longer than packing a short record.
+    window_bits, memory_level = (10, 3) if len(record) <= _SHORT_RECORD else (15, 7)
+    member = zlib.compressobj(1, wbits=16 + window_bits, memLevel=memory_level)
+    return member.compress(record) + member.flush()
 
 
 def parse_fields(lines: bytes) -> Fields:
     """The values of each field by lower-case name. Folded lines are joined."""
     fields: Fields = {}
-    for line in _FOLD.sub(" ", lines.decode(errors="replace")).split("\n"):
+    for line in _FOLD.sub(" ", lines.decode(errors="replace").replace("\r", "")).split("\n"):
         name, colon, value = line.partition(":")
         if colon:
             fields.setdefault(name.strip().lower(), []).append(value.strip())
@@ -59,44 +62,46 @@ def split_http(block: bytes) -> tuple[str, Fields, bytes]:
 
 def parse_archive(content: bytes) -> Iterator[tuple[Fields, bytes]]:
     """The header and block of each record of a plain or gzipped archive, unpacked one by one."""
-    stream: BinaryIO = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(_Unpacked(stream))
-    try:
-        while line := stream.readline():
-            if line.startswith(b"WARC/"):
-                yield _read_record(stream)
-            elif line.strip():
-                raise DamagedArchive("no record starts here")
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-        raise DamagedArchive(str(error)) from error
-
+    pending, header, length = bytearray(), None, 0
+    for part in _inflated(content) if content.startswith(_GZIP_MAGIC) else _sliced(content):
+        pending += part
+        while True:
+            if header is None and (head := _RECORD_HEAD.match(pending)):
+                header = parse_fields(head[0])
+                length = _stated_length(header)
+                del pending[: head.end()]
+            if header is None or len(pending) < length:
+                break
+            yield header, bytes(pending[:length])
+            del pending[:length]
+            header = None
+        if header is None and not b"WARC/".startswith(pending.lstrip()[:5]):
+            raise DamagedArchive("no record starts here")
+    if header is not None or pending.strip():
+        raise DamagedArchive("a record is cut off")
 
-class _Unpacked(io.RawIOBase):
-    """Gzip that never reads ahead into the next member, whose damage would hide this one."""
 
-    def __init__(self, packed: BinaryIO) -> None:
-        self._members = gzip.GzipFile(fileobj=packed)
+def _stated_length(header: Fields) -> int:
+    stated = header.get("content-length", [""])[0]
+    if not stated.isdecimal():
+        raise DamagedArchive("a record has no length")
+    return int(stated)
 
-    def readable(self) -> bool:
-        return True
 
-    def readinto(self, buffer: memoryview) -> int:
-        return self._members.readinto1(buffer)
+def _sliced(content: bytes) -> Iterator[bytes]:
+    return (content[at : at + _READ_AT_ONCE] for at in range(0, len(content), _READ_AT_ONCE))
 
 
-def _read_record(stream: BinaryIO) -> tuple[Fields, bytes]:
-    lines = []
-    while (line := stream.readline()).rstrip(b"\r\n"):
-        lines.append(line)
-    header = parse_fields(b"".join(lines))
-    stated = header.get("content-length", [""])[0]
-    if not stated.isdecimal():
-        raise DamagedArchive("a record has no length")
-    parts, missing = [], int(stated)
-    while missing and (part := stream.read(min(missing, _READ_AT_ONCE))):
-        parts.append(part)
-        missing -= len(part)
-    if missing:
-        raise DamagedArchive("a record is cut off")
-    return header, b"".join(parts)
+def _inflated(content: bytes) -> Iterator[bytes]:
+    member = zlib.decompressobj(wbits=31)
+    try:
+        for packed in _sliced(content):
+            while packed:
+                if member.eof:
+                    member = zlib.decompressobj(wbits=31)
+                yield member.decompress(packed)
+                packed = member.unused_data
+    except zlib.error as error:
+        raise DamagedArchive(str(error)) from error
+    if not member.eof:
+        raise DamagedArchive("a gzip member is cut off")

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import base64
-import uuid
-import zlib
+import hashlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
@@ -66,9 +65,7 @@ def _archive_row(captured_at: datetime, *capture) -> Iterator[tuple[bytes]]:
     The last member is the short metadata record. Its final byte, the top one of its size, is zero.
     """
     members = b"".join(format_record(*record) for record in _transaction(captured_at, *capture))
-    if not members.endswith(_ROW_END):
-        members += zlib.compress(b"", wbits=31)
-    yield (members[:-1],)
+    yield (members.removesuffix(_ROW_END),)
 
 
 def _transaction(
@@ -111,5 +108,6 @@ def _target(page: dict) -> str:
 
 
 def _record_id(page: dict, sha1: str, role: str) -> str:
-    name = repr((page["page_id"], page["url"], sha1, role))
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
+    """A UUID of the custom version 8, made of a hash."""
+    h = hashlib.sha256(repr((page["page_id"], page["url"], sha1, role)).encode()).hexdigest()
+    return f"<urn:uuid:{h[:8]}-{h[8:12]}-8{h[13:16]}-a{h[17:20]}-{h[20:32]}>"
