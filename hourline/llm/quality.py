@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourline.llm.arrays import indices, let, matches, text_or_empty, total, words
+from hourline.llm.arrays import indices, let, matches, spaced, text_or_empty, total, words
 from hourline.llm.rows import evaluated_once, free_name
 
 # Common English terms of abuse.
@@ -27,6 +27,9 @@ INSULTS = (
 ).split()
 
 _PHRASE_WORDS = 3
+_POSITION_BITS = 30
+# Control characters other than white space, and the replacement character.
+_BROKEN = f"[{''.join(map(chr, (*range(0x09), *range(0x0E, 0x20), 0xFFFD)))}]"
 
 
 def _over(percent: int, part: str, whole: str) -> Callable[[Column], Column]:
@@ -77,6 +80,7 @@ _LAYOUT = mask_of(["repeated_lines", "bullet_lines", "ellipsis_lines"])
 BASIC = Policy(1, fatal=mask_of(["too_few_words", "repeated_phrases"]))
 WELL_FORMED = Policy(2, mask_of(RULES) & ~_LAYOUT & ~mask_of(["abuse"]), _LAYOUT, tolerated=1)
 CIVIL = Policy(3, WELL_FORMED.fatal | mask_of(["abuse"]), _LAYOUT, tolerated=1)
+POLICIES = (BASIC, WELL_FORMED, CIVIL)
 
 
 def build_ledger(docs: DataFrame) -> DataFrame:
@@ -98,7 +102,7 @@ def keep_passing(docs: DataFrame, policy: Policy = CIVIL) -> DataFrame:
     return docs.withColumn(failed, bits).where(policy.keeps(F.col(failed))).drop(failed)
 
 
-def ablate(ledger: DataFrame, policies: Iterable[Policy] = (BASIC, WELL_FORMED, CIVIL)) -> DataFrame:
+def ablate(ledger: DataFrame, policies: Iterable[Policy] = POLICIES) -> DataFrame:
     """What each rule costs under each policy; no rows for an empty ledger.
 
     `n_failed` documents fail the rule, and `n_regained` with `words_regained` would be kept
@@ -140,43 +144,57 @@ def ablate(ledger: DataFrame, policies: Iterable[Policy] = (BASIC, WELL_FORMED,
 
 def failure_bits(measured: Column) -> Column:
     """The bits of the rules that these measurements fail."""
-    bits = (F.shiftleft(fails(measured).cast("long"), at) for at, fails in enumerate(RULES.values()))
+    verdicts = (fails(measured).cast("long") for fails in RULES.values())
+    bits = (F.shiftleft(verdict, place) for place, verdict in enumerate(verdicts))
     return reduce(lambda left, right: left.bitwiseOR(right), bits)
 
 
 def measure(text: Column) -> Column:
     """All counts that the rules look at, as one struct. Only lines with a word count as lines."""
 
-    def found(pattern: str) -> Column:
-        return F.size(matches(text, pattern))
-
     def chars(parts: Column) -> Column:
-        return F.length(F.concat_ws("", parts))
+        return F.length(F.array_join(parts, ""))
+
+    def counts(parts: Column) -> Column:
+        tokens, lines = parts["tokens"], parts["lines"]
 
-    def counts(tokens: Column, lines: Column) -> Column:
-        def lines_like(pattern: str) -> Column:
-            return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
+        def found(pattern: str) -> Column:
+            return F.size(matches(parts["padded"], pattern))
 
         values = {
             "n_words": F.size(tokens),
             "word_chars": chars(tokens),
-            "n_symbols": found(r"[#*$%&|<>]"),
+            "n_symbols": found("[#*$%&|<>]"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _words_in_repeated_phrases(tokens),
             "n_lines": F.size(lines),
             "line_chars": chars(lines),
             "dup_line_chars": chars(lines) - chars(F.array_distinct(lines)),
-            "n_letterless_words": found(r"(?<!\S)[^\s\p{L}]++(?!\S)"),
+            "n_letterless_words": found(r" [^\p{L} ]++(?= )"),
             "n_capitals": found(r"\p{Lu}"),
-            "n_broken_chars": found(r"[\x00-\x08\x0E-\x1F\x{FFFD}]"),
-            "n_bullet_lines": lines_like(r"\A\s*+[-*•‣◦]\s"),
+            "n_broken_chars": found(_BROKEN),
+            "n_bullet_lines": F.size(F.filter(lines, _is_bullet)),
             "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
-            "n_insults": found(rf"(?i)(?:\A|\P{{L}})(?:{'|'.join(INSULTS)})s?(?!\p{{L}})"),
+            "n_insults": found(_any_word(INSULTS)),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    return let(words(text), lambda tokens: let(worded_lines, lambda lines: counts(tokens, lines)))
+    parts = F.struct(
+        words(text).alias("tokens"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
+        F.concat(F.lit(" "), spaced(text), F.lit(" ")).alias("padded"),
+    )
+    return let(parts, counts)
+
+
+def _any_word(choices: list[str]) -> str:
+    """A pattern for the words and their plurals. Two letters rule out most others at once."""
+    first, second = ("".join(sorted({word[at] for word in choices})) for at in (0, 1))
+    return rf"(?i)[ \"'(](?=[{first}][{second}])(?:{'|'.join(choices)})s?(?!\p{{L}})"
+
+
+def _is_bullet(line: Column) -> Column:
+    return F.ltrim(line).substr(1, 2).isin("- ", "* ", "• ", "‣ ", "◦ ")
 
 
 def _trails_off(line: Column) -> Column:
@@ -189,35 +207,40 @@ def _words_in_repeated_phrases(tokens: Column) -> Column:
     Sorting numbers that hold a phrase's hash above its position finds the suspects cheaply. Only
     those are sorted by their words, so the count is exact.
     """
+    n_phrases = F.greatest(F.size(tokens) - _PHRASE_WORDS + 1, F.lit(0))
+
+    def stirred(entries: Column, hashes: Column, step: int) -> Column:
+        def stir(entry: Column, word: Column) -> Column:
+            return entry.bitwiseXOR(F.shiftleft(word, _POSITION_BITS + step))
+
+        return F.zip_with(entries, F.slice(hashes, step + 1, n_phrases), stir)
 
-    def phrase(at: Column) -> list[Column]:
-        return [F.get(tokens, at + step) for step in range(_PHRASE_WORDS)]
+    def numbered(hashes: Column) -> Column:
+        steps = range(_PHRASE_WORDS)
+        return reduce(lambda entries, n: stirred(entries, hashes, n), steps, indices(n_phrases))
 
     def spelled(entry: Column) -> Column:
-        at = entry.bitwiseAND(2**31 - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *phrase(at)).alias("phrase"), at.alias("at"))
+        at = entry.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
+        phrase = F.array_join(F.slice(tokens, at + 1, _PHRASE_WORDS), " ")
+        return F.struct(phrase.alias("phrase"), at.alias("at"))
 
     def covered(starts: Column) -> Column:
         reach = F.lit(_PHRASE_WORDS)
-        return total(F.transform(starts, lambda at, n: F.least(reach, F.get(starts, n + 1) - at)))
-
-    hashed = F.transform(
-        indices(F.greatest(F.size(tokens) - _PHRASE_WORDS + 1, F.lit(0))),
-        lambda at: F.shiftleft(F.xxhash64(*phrase(at)), 32).bitwiseOR(at),
-    )
-    suspects = _with_equal(hashed, lambda entry: F.shiftright(entry, 32))
-    repeated = _with_equal(F.transform(suspects, spelled), lambda entry: entry["phrase"])
-    return let(F.sort_array(repeated["at"]), covered)
+        return total(_with_next(starts, lambda at, following: F.least(reach, following - at)))
 
+    entries = let(F.transform(tokens, lambda token: F.crc32(token)), numbered)
+    suspects = _twins(entries, lambda a, b: F.shiftright(a.bitwiseXOR(b), _POSITION_BITS) == 0)
+    phrases = F.transform(F.array_distinct(suspects), spelled)
+    repeated = _twins(phrases, lambda a, b: a["phrase"] == b["phrase"])
+    return covered(F.sort_array(repeated["at"]))
 
-def _with_equal(entries: Column, key: Callable[[Column], Column]) -> Column:
-    """The entries that share their key with another. The key must lead their sort order."""
 
-    def paired(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            before, after = (key(F.get(ordered, at + step)) == key(entry) for step in (-1, 1))
-            return before | after
+def _twins(entries: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """Both of every two entries that are neighbours when sorted, and alike."""
+    pairs = _with_next(F.sort_array(entries), lambda a, b: F.when(alike(a, b), F.array(a, b)))
+    return F.flatten(F.array_compact(pairs))
 
-        return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(entries), paired)
+def _with_next(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with the next one, which is null for the last."""
+    return let(values, lambda own: F.zip_with(own, F.slice(own, 2, F.size(own)), combine))
