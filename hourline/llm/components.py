@@ -1,4 +1,4 @@
-"""Connected components of a graph that no task or driver has to hold."""
+"""Connected components of a graph that no single machine has to hold."""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ deals each source's documents into blocks, which fill its seats; no word comes t
 its source have come once.
 
 All of it is Spark SQL on sizes, not texts. Sources, documents and seats are ranked in buckets, so
-any of them may be many, and only single numbers reach the driver.
+any of them may be many, and only single numbers are collected.
 
 A null source is a source, and a null text has size 0. Rows equal in `doc_id`, text and source are
 one document. Equal bids go to the source that sorts first, null last. Without any word or weight

@@ -5,8 +5,8 @@ budget of entries, and those entries are reranked by their exact scores. The bud
 sample queries are answered by brute force, and it is set to what reaches the wanted recall.
 
 The cells are laid end to end and cut into shards of equal size, so a crowded cell spans several.
-A task reranks one shard for one block of queries. The driver holds the two codebooks, a count per
-cell and two samples, all bounded by `IndexSettings`.
+A task reranks one shard for one block of queries. Only the two codebooks, a count per
+cell and two samples are ever collected, all bounded by `IndexSettings`.
 
 Vectors that are null, zero, without an id, or hold a null or non-finite number take no part.
 Shorter vectors are padded with zeros. A query never finds its own id, an id that is used twice is
