@@ -48,10 +48,9 @@ def gather_turns(turns: DataFrame, key: str = "conv_id") -> DataFrame:
     Repeated rows count once. Rows that differ but share a number go by role and text, and rows
     without a number go last.
     """
-    distinct = turns.select(key, "turn", "role", "text").distinct()
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    ordered = F.sort_array(F.collect_set(F.struct(F.isnull("turn"), "turn", "role", "text")))
     spoken = F.transform(ordered, lambda turn: _turn(turn["role"], turn["text"]))
-    return distinct.groupBy(key).agg(spoken.alias("turns"))
+    return turns.groupBy(key).agg(spoken.alias("turns"))
 
 
 def format_preferences(
