@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourline.llm.batches import flat_map
@@ -62,6 +62,17 @@ class Directory:
     starts: np.ndarray
     shard_rows: int
 
+    def share(self, spark: SparkSession) -> Broadcast:
+        """Broadcast as plain arrays, which executors can load without having this package."""
+        books = (self.quantiser.front, self.quantiser.back)
+        return spark.sparkContext.broadcast((books, self.sizes, self.starts, self.shard_rows))
+
+    @classmethod
+    def of(cls, shared: Broadcast) -> Directory:
+        """Undo `share`."""
+        books, *layout = shared.value
+        return cls(Quantiser(*books), *layout)
+
     def walk(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
         """The cells with entries, nearest first, each with the number of entries before it."""
         seen = 0
@@ -119,22 +130,23 @@ class MultiIndex:
         layout = F.broadcast(local_table(spark, extents, "cell long, start long, size long"))
         shard = f"(start + pmod(xxhash64(vec_id), size)) DIV {settings.shard_rows} AS shard"
         entries = filed.join(layout, "cell").selectExpr(*filed.columns, shard)
-        return cls(entries, spark.sparkContext.broadcast(directory), settings)
+        return cls(entries, directory.share(spark), settings)
 
     def search(self, queries: DataFrame, k: int = 20, recall: float = 0.97) -> DataFrame:
         """Each query's `k` nearest found: `query_id`, `rank` from 1, `vec_id` and exact `score`."""
         queries = usable(queries)
         count = queries.count()
         sample = _sample(queries, count, self.settings.recall_queries, self.settings.seed)
-        budget, directory = self._budget(sample, k, recall), self.directory
+        budget, shared = self._budget(sample, k, recall), self.directory
 
         def probe(query_id: int, embedding: list[float]) -> Iterator[tuple]:
-            query = _matrix(pa.array([embedding]), directory.value.quantiser.dimensions)[0]
-            for shard, cells in directory.value.probes(query, budget):
+            directory = Directory.of(shared)
+            query = _matrix(pa.array([embedding]), directory.quantiser.dimensions)[0]
+            for shard, cells in directory.probes(query, budget):
                 yield shard, query_id, query, cells
 
         def rerank(asking: pa.Table, stored: pa.Table) -> pa.Table:
-            return _rerank(asking, stored, directory.value.quantiser.dimensions, k)
+            return _rerank(asking, stored, Directory.of(shared).quantiser.dimensions, k)
 
         blocks = count // self.settings.block_queries + 1
         schema = "shard long, query_id long, query array<double>, cells array<int>"
@@ -149,7 +161,7 @@ class MultiIndex:
 
     def _budget(self, sample: pa.Table, k: int, recall: float) -> int:
         """The entries that a walk must cover to meet that share of the sample's true neighbours."""
-        directory: Directory = self.directory.value
+        directory = Directory.of(self.directory)
         dimensions = directory.quantiser.dimensions
         ids, queries = sample["vec_id"].to_numpy(), _matrix(sample["embedding"], dimensions)
 
