@@ -1 +1,6 @@
-"""Preparing training data for language models. Nothing else in hourline depends on this."""
+"""Preparing training data for language models. Nothing else in hourline depends on this.
+
+All operators read whole texts, however long. Those that return the caller's rows pass every other
+column through, whatever its name; the rest ignore columns that they do not need. What each does
+with nulls, ties, repeated rows and empty tables is in its own docstring.
+"""

@@ -11,6 +11,7 @@ cell and two samples are ever collected, all bounded by `IndexSettings`.
 Vectors that are null, zero, without an id, or hold a null or non-finite number take no part.
 Shorter vectors are padded with zeros. A query never finds its own id, an id that is used twice is
 found once with its best score, and ties go to the smaller id. No entries or queries give no rows.
+Other columns are ignored.
 """
 
 from __future__ import annotations

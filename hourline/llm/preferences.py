@@ -66,6 +66,7 @@ def format_preferences(
     No row is dropped. `status` is `identical`, `no_prompt`, `no_answer` (a side has nothing to
     train on) or `ok`. A null conversation has no turns, a null text is empty, and a null role is
     the template's unknown role. Repeated rows stay repeated, and an empty table stays empty.
+    Nothing is shortened, and other columns are ignored.
     """
 
     def tidy(turn: Column) -> Column:

@@ -5,7 +5,8 @@ stored bits alone, so trying another policy never reads a text again. All of it
 building the ledger needs no shuffle.
 
 A null text has no words. Rows are judged one by one, so repeated rows and null ids stay as they
-are, and an empty table gives an empty ledger.
+are, and an empty table gives an empty ledger. A measure exactly on a threshold passes. Texts are
+measured whole, and other columns play no part.
 """
 
 from __future__ import annotations

@@ -83,6 +83,7 @@ def sanitise(docs: DataFrame, protection: Protection = Protection()) -> DataFram
     A span has `start`, `end`, `kind` and `replacement`. They come by detector and position, and
     risky terms last. A null text counts as empty. Repeated rows each count and each get a result,
     but are no further evidence for `min_texts`. Ids may be null, and an empty table stays empty.
+    Texts are searched whole, and other columns are ignored.
     """
     scanned = _scan(docs, protection)
     clean = scanned.where(F.size("mentions") == 0)

@@ -48,7 +48,7 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
 
     Null html gives an empty text. A page without a host shares no template. If the templates
     would leave nothing of a page, those inside its article are kept. Repeated rows each get a
-    result, and an empty table stays empty.
+    result, and an empty table stays empty. Pages are read whole, and other columns are ignored.
     """
     host = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1))
     html = text_or_empty("html")

@@ -34,7 +34,8 @@ def write_archives(
     Of pages with the same payload, judged by SHA-256, of at least `min_revisit_bytes`, that with
     the largest id gets the response and the others revisit it. Null html is empty, a null url
     becomes `about:blank`, and a null id is left out and counts as smallest. Record ids derive from
-    the row, so a retried task writes the same bytes, and repeated rows are one capture.
+    the row, so a retried task writes the same bytes, and repeated rows are one capture. Other
+    columns are ignored, and no pages give no records.
     """
     payload = text_or_empty("html").cast("binary")
     rows = pages.select(
