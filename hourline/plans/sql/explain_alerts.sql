@@ -6,7 +6,8 @@ WITH features AS ({{build_features}}), models AS ({{newest_model}}), terms AS (
 ), ranked AS (
     SELECT *, weight * z * target_std AS contribution,
            (row_number() OVER (PARTITION BY city, site_id, ts
-                               ORDER BY round(weight * z * target_std, 6) DESC, feature))::INT AS place
+                               ORDER BY round(weight * z * target_std, 6) DESC, feature)
+           )::INT AS place
     FROM terms
 )
 SELECT city, site_id, ts, place, feature, x AS feature_value, contribution, predicted,
