@@ -20,11 +20,11 @@ from hourline.llm.batches import flat_map
 
 _ID_BYTES = 4
 _REMEMBERED_WORDS = 340_000
-_REMEMBERED_CHARS = 32
+_REMEMBERED_CHARS = 48
 _WORD_GAP = re.compile(r" (?=\S)")
-_LATIN = re.compile(r"[!-~\xa1-\u024f]+")
-# How byte-level BPE splits a word that holds no white space.
-_WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+_LATIN = re.compile(r"[\t\n\r -~\xa1-\u024f]*")
+# How byte-level BPE splits a text before merging.
+_WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -61,7 +61,7 @@ class Encoder(dict):
         if not self._by_word or any(token in text for token in self._special):
             return self._whole(text)
         first, *others = _WORD_GAP.split(text)
-        return self._whole(first) + b"".join(map(self.__getitem__, others))
+        return self._word(first) + b"".join(map(self.__getitem__, others))
 
     def __missing__(self, word: str) -> bytes:
         if len(word) > _REMEMBERED_CHARS:
@@ -70,9 +70,12 @@ class Encoder(dict):
             # The common words came first, so it is the newest that make room.
             for _ in range(_REMEMBERED_WORDS // 4):
                 self.popitem()
-        if self._merger and _LATIN.fullmatch(word):
-            return self.setdefault(word, _packed(self._merger.encode_ordinary(" " + word)))
-        return self.setdefault(word, self._whole(" " + word))
+        return self.setdefault(word, self._word(" " + word))
+
+    def _word(self, word: str) -> bytes:
+        if self._merger and len(word) <= _REMEMBERED_CHARS and _LATIN.fullmatch(word):
+            return _packed(self._merger.encode_ordinary(word))
+        return self._whole(word)
 
     def _whole(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
@@ -106,7 +109,7 @@ def cut_into_pieces(
     Only longer documents are cut, and only their first piece is short. A piece has `doc_id`, its
     number `piece`, the count of ids before it as `start`, its `length`, its `ids` and their
     checksum `ids_crc32`. A null or empty text is the end id alone. Repeated rows give repeated
-    pieces. The tokenizer file is read on the driver and broadcast.
+    pieces. The tokenizer file is read once and broadcast.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = docs.sparkSession.sparkContext.broadcast({"definition": definition})

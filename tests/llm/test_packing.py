@@ -35,7 +35,7 @@ def test_encoding_by_word_equals_encoding_whole(text):
 
 def test_every_latin_character_is_encoded_as_the_tokenizer_does():
     draw = random.Random(0)
-    letters = [*map(chr, range(0x21, 0x250)), *"etaoinshr'" * 50]
+    letters = [*map(chr, range(0x21, 0x250)), *"etaoinshr'\n\t\r " * 50]
     text = " ".join("".join(draw.choices(letters, k=draw.randint(1, 12))) for _ in range(20_000))
     assert np.frombuffer(ENCODER.encode(text), "<u4").tolist() == ids_of(text)
 
