@@ -15,6 +15,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourline.llm.batches import small_batches
 from hourline.llm.rows import bucket_of, lot, preceding_total
 from hourline.operators.frames import Lookup, local_table
 from hourline.workspace import stage
@@ -31,7 +32,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     spark = pieces.sparkSession
     draw = lot("doc_id", "piece").alias("draw")
-    stored = stage(pieces.select("length", draw, F.struct("*").alias("row")))
+    with small_batches(spark):
+        stored = stage(pieces.select("length", draw, F.struct("*").alias("row")))
     counts = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length is not None and 1 <= length <= capacity for length in counts):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from hourline.llm.arrays import text_or_empty
+from hourline.llm.batches import small_batches
 from hourline.llm.bit_slices import bits_of, close_pairs
 from hourline.llm.components import connected_components, local_stars
 from hourline.llm.rows import free_name, identity, one_row_each
@@ -95,7 +96,8 @@ def _with_keepers(docs: DataFrame, simhash: SimHash) -> DataFrame:
         return pa.array([simhash.fingerprint(text.as_py()) for text in texts], pa.int64())
 
     fingerprint = fingerprinted(text_or_empty().cast("binary")).alias("fingerprint")
-    rows = stage(docs.select(identity("text").alias("document"), fingerprint))
+    with small_batches(docs.sparkSession):
+        rows = stage(docs.select(identity("text").alias("document"), fingerprint))
     classes = stage(rows.groupBy("fingerprint").agg(F.min("document").alias("first")))
     roots = connected_components(link_fingerprints(classes, simhash)).toDF("fingerprint", "root")
     rooted = classes.join(roots, "fingerprint", "left").withColumn(
