@@ -32,6 +32,9 @@ DECISION_SCHEMA = (
     "challenger_val_rmse double, challenger_val_recall double, decided_at timestamp_ntz"
 )
 
+_ABOUT_TRAINING = ", best_epoch int, batch_rows double, cutoff double"
+_STORED_SCHEMAS = TABLE_SCHEMAS | {"saved_models": TABLE_SCHEMAS["saved_models"] + _ABOUT_TRAINING}
+
 
 class ModelNotFoundError(LookupError):
     """The folder holds no such model."""
@@ -75,11 +78,9 @@ def model_tables(
         history.batch_rows if history else None,
         cutoff,
     )
-    about_training = "best_epoch int, batch_rows double, cutoff double"
-    header_schema = f"{TABLE_SCHEMAS['saved_models']}, {about_training}"
     tables = {
         "model_terms": local_table(spark, terms, TABLE_SCHEMAS["model_terms"]),
-        "saved_models": local_table(spark, [header], header_schema),
+        "saved_models": local_table(spark, [header], _STORED_SCHEMAS["saved_models"]),
     }
     if history:
         losses = [(model.model_id, epoch, *pair) for epoch, pair in enumerate(history.losses)]
@@ -164,8 +165,8 @@ def load_model(spark: SparkSession, folder: str, model_id: int | None = None) ->
 
 def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if exists(spark, table_path(folder, name)):
-        return read_table(spark, folder, name)
-    return local_table(spark, [], TABLE_SCHEMAS[name])
+        return spark.read.schema(_STORED_SCHEMAS[name]).parquet(table_path(folder, name))
+    return local_table(spark, [], _STORED_SCHEMAS[name])
 
 
 def _last_decision(spark: SparkSession, folder: str) -> Row | None:

@@ -68,6 +68,8 @@ def test_a_better_challenger_is_deployed_once_and_a_worse_one_is_not(spark, awkw
         assert tuple(challenger) == pytest.approx(("challenger", None, alpha, *np.ravel(new), True))
     stored, given = (len(run_sql("FROM saved_models", folder)) for folder in (store, awkward))
     assert stored == given + 1
+    headers = tmp_path.glob("model/saved_models.parquet/*.parquet")
+    assert len({tuple(pd.read_parquet(file)) for file in headers}) == 1
     assert len(pd.read_parquet(f"{store}/decisions.parquet")) == 1
 
     verdicts = promotion.retrain_and_promote(spark, awkward, out_dir, model_dir=store, alphas=[1e3])
