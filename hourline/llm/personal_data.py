@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from string import digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,22 +17,28 @@ from hourline.llm.arrays import excerpts, let, matches, maxima_before, span, sum
 class Detector:
     """Finds one `kind` of entity: the leftmost matches of a Java `pattern` that pass `accepts`.
 
-    Every match holds the string `cue`, so texts without it are not searched.
+    Every match holds one of the characters `cues`, if there are any; other texts are not searched.
     """
 
     kind: str
     pattern: str
     accepts: Callable[[Column], Column] = lambda value: F.lit(True)
-    cue: str = ""
+    cues: str = ""
 
     def find(self, text: Column) -> Column:
         """The mentions in a text, each with `start`, `end`, `kind` and `value`."""
         accepted = F.filter(located(text, self.pattern), lambda found: self.accepts(found["value"]))
         labelled = F.transform(accepted, lambda found: found.withField("kind", F.lit(self.kind)))
-        worth_searching = text.contains(self.cue) & text.rlike(self.pattern)
+        worth_searching = _holds_cue(text, [self]) & text.rlike(self.pattern)
         return F.when(worth_searching, labelled).otherwise(F.array())
 
 
+def _holds_cue(text: Column, detectors: Sequence[Detector]) -> Column:
+    """Whether any of the detectors could match, told in one cheap pass over the text."""
+    cues = [detector.cues for detector in detectors]
+    return text.rlike(f"[{re.escape(''.join(cues))}]") if all(cues) else F.lit(True)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -60,11 +67,11 @@ DETECTORS = (
     Detector(
         "email",
         rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        cue="@",
+        cues="@",
     ),
-    Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", _is_address),
-    Detector("card", r"[0-9](?:[ -]?[0-9])++", _is_card),
-    Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, cue="+"),
+    Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", _is_address, digits),
+    Detector("card", r"[0-9](?:[ -]?[0-9])++", _is_card, digits),
+    Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, cues="+"),
 )
 
 
@@ -77,7 +84,8 @@ def listed(kind: str, names: Iterable[str]) -> Detector:
 
 def find_mentions(text: Column, detectors: Sequence[Detector] = DETECTORS) -> Column:
     """All mentions, by detector and then by position. Those of different kinds may overlap."""
-    return F.concat(*(detector.find(text) for detector in detectors))
+    found = F.concat(*(detector.find(text) for detector in detectors))
+    return F.when(_holds_cue(text, detectors), found).otherwise(F.array())
 
 
 def located(text: Column, pattern: str) -> Column:
