@@ -2,26 +2,27 @@
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever that hash is lower
 than on the lines around. Those cuts depend on nearby lines only, so a passage is cut alike
-wherever it stands. Of the chunks that are equal byte for byte, the first stays: that of the
-smallest `doc_id`, and the earliest there. The ragged ends of a passage, which share a chunk with
-the text around it, stay too.
-
-Chunks whose digest occurs once are cleared without moving their bytes. The rest are grouped by
-their bytes. Both steps are aggregates that name the chunks to keep, so a passage that is in a
-third of all documents is combined on the map side and is never a join key. All of it is Spark SQL.
+wherever it stands. A short passage may hold no such chunk, so each line also starts and ends the
+shortest run of lines that is long enough for a passage. These runs overlap, and cover a repeated
+passage from its first line to its last. Of the chunks that are equal byte for byte, all but the
+first go: that of the smallest `doc_id`, and the earliest there. So the first copy of a line stays.
+
+Chunks whose digest occurs once are cleared without moving their bytes. The rest are compared line
+by line, so a line moves once however many chunks hold it. Counts and comparisons are combined on
+the map side, and adaptive execution splits the join on a common digest. All of it is Spark SQL.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourline.llm.arrays import indices, let, span, text_or_empty
-from hourline.llm.rows import evaluated_once, free_name, identity
+from hourline.llm.arrays import indices, let, sums_before, text_or_empty, words
+from hourline.llm.rows import evaluated_once, free_name, identity, splittable
+from hourline.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,9 @@ class Chunking:
     """How texts are cut.
 
     The rolling hash covers `window` lines. A cut needs the lowest hash within `reach` lines, which
-    makes chunks of more than `reach` lines, and `2 * reach + 1` on average. Only chunks with two
-    lines that are not blank can be removed. A line of more than `passage_words` words is a passage
-    that was not wrapped, and is compared on its own as well; None turns that off.
+    makes chunks of more than `reach` lines, and `2 * reach + 1` on average. Only those with two
+    lines that are not blank can be removed. Any run of lines with more than `passage_words` words
+    is a passage, and goes whole where it repeats, however it is cut; None turns that off.
     """
 
     window: int = 2
@@ -43,22 +44,52 @@ class Chunking:
             raise ValueError("window must be from 1 to 64, and reach at least 1")
 
     def chunks(self, lines: Column) -> Column:
-        """The spans of lines that can be removed."""
+        """The distinct spans of lines that can be removed, each packed into one number."""
 
         def is_multi_line(chunk: Column) -> Column:
             return F.size(F.filter(_lines_of(lines, chunk), lambda line: line.rlike(r"\S"))) > 1
 
         def between(cuts: Column) -> Column:
             starts, ends = F.array_prepend(cuts, 0), F.array_append(cuts, F.size(lines))
-            return F.filter(F.zip_with(starts, ends, span), is_multi_line)
+            return F.filter(F.zip_with(starts, ends, _chunk), is_multi_line)
 
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
         runs = let(let(let(hashes, self._rolled), self._cuts), between)
         if self.passage_words is None:
             return runs
-        passage = rf"\A\s*+(?:\S++\s++){{{self.passage_words}}}+\S"
-        alone = F.filter(indices(F.size(lines)), lambda at: lines[at].rlike(passage))
-        return F.concat(runs, F.transform(alone, lambda at: span(at, at + 1)))
+        sizes = F.transform(lines, lambda line: F.size(words(line)))
+        return F.array_union(runs, let(sizes, self._passages))
+
+    def _passages(self, sizes: Column) -> Column:
+        """The shortest passage from, and the shortest up to, each line that has words.
+
+        The blank lines before such a line start one more, so that they go with their passage.
+        """
+        most = self.passage_words
+
+        def shortest(filled: Column, totals: Column) -> Column:
+            def too_short(origin: Column, start: Column, count: Column | int) -> Column:
+                near = F.slice(totals, start + 1, count)
+                return F.size(F.filter(near, lambda total: F.abs(total - origin) <= most))
+
+            def starting(line: Column, at: Column) -> Column:
+                last = F.get(filled, at + too_short(totals[at], at + 1, most))
+                gap = F.get(filled, at - 1) + 1
+                return let(last + 1, lambda end: F.array(_chunk(line, end), _chunk(gap, end)))
+
+            def ending(line: Column, at: Column) -> Column:
+                count = F.least(at + 1, F.lit(most))
+                first = F.get(filled, at - too_short(totals[at + 1], at + 1 - count, count))
+                return _chunk(first, line + 1)
+
+            onward = F.flatten(F.transform(filled, starting))
+            return F.array_compact(F.concat(onward, F.transform(filled, ending)))
+
+        before = sums_before(F.array_append(F.array_remove(sizes, 0), 0))
+        return let(
+            F.filter(indices(F.size(sizes)), lambda at: sizes[at] > 0),
+            lambda filled: let(before, lambda totals: shortest(filled, totals)),
+        )
 
     def _rolled(self, hashes: Column) -> Column:
         """A cyclic polynomial: the window's hashes, each rotated by its age, joined by xor."""
@@ -94,53 +125,34 @@ def remove_repeated_chunks(
     empty. Rows equal in `doc_id` and text are one document and get the same result. A null id
     comes after all others. An empty table stays empty.
     """
-    key, staying, outcome = (free_name(docs, name) for name in ("document", "staying", "outcome"))
+    names = ("document", "suspects", "staying", "outcome")
+    key, suspects, staying, outcome = (free_name(docs, name) for name in names)
     keyed = docs.withColumn(key, identity("text"))
+    # Stored structs have nullable fields. A join with them would cast this key and shuffle again.
+    keyed = keyed.withColumn(key, F.col(key).cast(keyed.schema[key].dataType.simpleString()))
     text_lines = F.split(text_or_empty(), "\n")
 
-    def told(places: DataFrame) -> DataFrame:
-        lists = places.groupBy(F.col("document").alias(key))
-        return keyed.join(lists.agg(F.collect_list("chunk").alias(staying)), key, "left")
+    def listed(places: DataFrame, name: str) -> DataFrame:
+        return places.groupBy(F.col("document").alias(key)).agg(F.collect_set("chunk").alias(name))
 
-    def others(chunks: Column) -> Column:
-        return F.array_except(indices(F.size(chunks)), F.coalesce(staying, F.array()))
+    def without(removed: Column) -> Column:
+        def kept(lines: Column) -> Column:
+            return F.transform(F.array_except(indices(F.size(lines)), removed), lambda n: lines[n])
 
-    def digests(lines: Column) -> Column:
-        return F.transform(chunking.chunks(lines), lambda chunk: digest(_lines_of(lines, chunk)))
+        text = F.when(F.size(removed) > 0, F.concat_ws("\n", let(text_lines, kept)))
+        return F.struct(text.otherwise(F.col("text")).alias("text"), removed.alias("removed"))
 
-    def suspects(lines: Column, chunks: Column) -> Column:
-        def spelled(at: Column) -> Column:
-            passage = F.concat_ws("\n", _lines_of(lines, chunks[at])).cast("binary")
-            return F.struct(at.alias("chunk"), passage.alias("bytes"))
-
-        return F.transform(others(chunks), spelled)
-
-    def shortened(lines: Column, chunks: Column) -> Column:
-        def without(removed: Column) -> Column:
-            kept = F.transform(F.array_except(indices(F.size(lines)), removed), lambda n: lines[n])
-            text = F.when(F.size(removed) > 0, F.concat_ws("\n", kept)).otherwise(F.col("text"))
-            return F.struct(text.alias("text"), removed.alias("removed"))
-
-        repeats = F.transform(
-            others(chunks), lambda at: F.sequence(chunks[at]["start"], chunks[at]["end"] - 1)
-        )
-        return let(F.sort_array(F.array_distinct(F.flatten(repeats))), without)
-
-    def of_chunks(body: Callable[[Column, Column], Column]) -> Column:
-        return let(
-            text_lines, lambda lines: let(chunking.chunks(lines), lambda cut: body(lines, cut))
-        )
-
-    digested = keyed.select(F.col(f"{key}.*"), F.posexplode(let(text_lines, digests)))
-    unique = _sole_places(digested.withColumnsRenamed({"pos": "chunk", "col": "digest"}))
-    compared = told(unique).select(F.col(key).alias("document"), F.inline(of_chunks(suspects)))
-    earliest = compared.groupBy("bytes").agg(F.min(F.struct("document", "chunk")).alias("place"))
-    # Taking `doc_id` from the key lets both joins read the texts from one shuffle.
+    split = (F.col(key).alias("document"), evaluated_once(text_lines).alias("lines"))
+    nominated = stage(listed(_shared_places(keyed.select(*split), chunking), suspects))
+    compared = keyed.join(nominated, key).select(*split, F.col(suspects).alias("chunks"))
+    repeats = F.array_except(F.coalesce(suspects, F.array()), F.coalesce(staying, F.array()))
+    # Taking `doc_id` from the key lets all joins read the texts from one shuffle.
     return (
-        told(unique.unionByName(earliest.select("place.*")))
-        .withColumn(outcome, evaluated_once(of_chunks(shortened)))
+        keyed.join(nominated, key, "left")
+        .join(listed(_first_places(compared), staying), key, "left")
+        .withColumn(outcome, evaluated_once(let(_line_numbers(repeats), without)))
         .withColumn("doc_id", F.col(key)["doc_id"])
-        .drop(key, staying)
+        .drop(key, suspects, staying)
         .withColumns({"text": F.col(outcome)["text"], report: F.col(outcome)["removed"]})
         .drop(outcome)
     )
@@ -151,15 +163,70 @@ def digest(lines: Column) -> Column:
     return F.xxhash64(lines)
 
 
+def _chunk(start: Column, end: Column) -> Column:
+    """A span as a number that sorts by position. Sets of structs would be compared pairwise."""
+    return F.shiftleft(start.cast("long"), 32) + (end - start)
+
+
+def _start_and_length(chunk: Column) -> tuple[Column, Column]:
+    return F.shiftright(chunk, 32).cast("int"), chunk.bitwiseAND(2**32 - 1).cast("int")
+
+
 def _lines_of(lines: Column, chunk: Column) -> Column:
-    return F.slice(lines, chunk["start"] + 1, chunk["end"] - chunk["start"])
+    start, length = _start_and_length(chunk)
+    return F.slice(lines, start + 1, length)
+
+
+def _line_numbers(chunks: Column) -> Column:
+    """The lines that any of the chunks holds, in order."""
+
+    def numbers(chunk: Column) -> Column:
+        start, length = _start_and_length(chunk)
+        return F.sequence(start, start + length - 1)
+
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(chunks, numbers))))
+
+
+def _shared_places(texts: DataFrame, chunking: Chunking) -> DataFrame:
+    """The `document` and `chunk` wherever a digest occurs that occurs more than once."""
+    lines = F.col("lines")
 
+    def digested(chunk: Column) -> Column:
+        return F.struct(chunk.alias("chunk"), digest(_lines_of(lines, chunk)).alias("digest"))
 
-def _sole_places(digested: DataFrame) -> DataFrame:
-    """The `document` and `chunk` of every digest that occurs once."""
-    place = [name for name in digested.columns if name != "digest"]
-    counted = digested.groupBy("digest").agg(
-        F.count("*").alias("occurrences"), *(F.min(name).alias(name) for name in place)
+    found = F.transform(chunking.chunks(lines), digested).alias("found")
+    places = stage(texts.select("document", found)).select("document", F.inline("found"))
+    shared = places.groupBy("digest").count().where("count > 1").select("digest")
+    return places.join(splittable(shared), "digest", "left_semi").drop("digest")
+
+
+def _first_places(texts: DataFrame) -> DataFrame:
+    """The `document` and `chunk` of the first of each set of `chunks` that are equal byte for byte.
+
+    A line's digest stands for it once the bytes have shown that no other line has that digest.
+    Chunks that hold any other line are spelled out.
+    """
+    lines = F.col("lines")
+
+    def of_line(line: Column) -> Column:
+        return digest(F.array(line))
+
+    def spelled(chunk: Column) -> Column:
+        def described(digests: Column) -> Column:
+            passage = F.concat_ws("\n", _lines_of(lines, chunk)).cast("binary")
+            unclear = F.when(F.arrays_overlap(digests, F.col("ambiguous")), passage)
+            return F.struct(chunk.alias("chunk"), digests.alias("digests"), unclear.alias("bytes"))
+
+        return let(F.transform(_lines_of(lines, chunk), of_line), described)
+
+    held = F.transform(_line_numbers(F.col("chunks")), lambda n: lines[n])
+    distinct = texts.select(F.explode(held).alias("line")).distinct()
+    counted = distinct.groupBy(of_line(F.col("line")).alias("digest")).count()
+    ambiguous = counted.where("count > 1").agg(F.collect_list("digest").alias("ambiguous"))
+    return (
+        texts.crossJoin(F.broadcast(ambiguous))
+        .select("document", F.inline(F.transform("chunks", spelled)))
+        .groupBy("digests", "bytes")
+        .agg(F.min(F.struct("document", "chunk")).alias("place"))
+        .select("place.*")
     )
-    document = F.struct(*(name for name in place if name != "chunk"))
-    return counted.where("occurrences = 1").select(document.alias("document"), "chunk")

@@ -1,6 +1,7 @@
 """Content-defined line chunks against a version that works through one document at a time."""
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,15 +28,23 @@ def chunks(lines, chunking):
     runs = [range(*ends) for ends in zip([0, *cuts], [*cuts, len(lines)])]
     yield from (run for run in runs if sum(bool(words(lines[at])) for at in run) > 1)
     if chunking.passage_words:
-        sizes = enumerate(len(words(line)) for line in lines)
-        yield from ([at] for at, size in sizes if size > chunking.passage_words)
+        yield from passages(lines, chunking.passage_words)
+
+
+def passages(lines, most):
+    """Every run of over `most` words that ends on words, and starts on them or right after."""
+    sizes = [len(words(line)) for line in lines]
+    for start, end in combinations(range(len(lines) + 1), 2):
+        if any(sizes[max(start - 1, 0) : start + 1]) and sizes[end - 1]:
+            if sum(sizes[start:end]) > most:
+                yield range(start, end)
 
 
 def one_by_one(texts, chunking):
     seen = set()
     for text in texts:
         lines, removed = text.split("\n"), set()
-        for chunk in chunks(lines, chunking):
+        for chunk in sorted(set(chunks(lines, chunking)), key=min):
             content = tuple(lines[at] for at in chunk)
             removed.update(chunk if content in seen else ())
             seen.add(content)
@@ -50,7 +59,8 @@ def patchwork(seed):
 
 
 @pytest.mark.parametrize(
-    ("chunking", "colliding"), [(Chunking(), False), (Chunking(3, 2, None), True)]
+    ("chunking", "colliding"),
+    [(Chunking(), False), (Chunking(), True), (Chunking(3, 2, None), True)],
 )
 def test_result_equals_that_of_reading_in_order(spark, monkeypatch, chunking, colliding):
     if colliding:
@@ -87,5 +97,18 @@ def test_shifted_passages_go_and_odd_rows_have_their_stated_results(spark):
     assert texts == {doc_id: text for doc_id, text in rows if doc_id != 2} | {4: "", None: ""}
 
 
+def test_shifted_passages_of_a_few_lines_go_whole(spark):
+    long = [(26, 25), (60, 3), (3, 60), (20, 20, 20), (55, 0, 0, 55), (5, 9, 45, 4, 2), (1,) * 51]
+    short = [(25, 25), (50,)]
+    texts, expected = [], []
+    for n, sizes in enumerate([*long, *short] * 4):
+        passage = [" ".join([f"w{n}x{at}"] * size) for at, size in enumerate(sizes)]
+        lead = [f"lead {n} {at}" for at in range(n % 4)]
+        texts += ["\n".join([f"top {n}", *passage]), "\n".join([*lead, *passage, f"tail {n}"])]
+        expected += [texts[-2], "\n".join([*lead, f"tail {n}"]) if sizes in long else texts[-1]]
+    cleaned = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert [row.text for row in sorted(cleaned.collect())] == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_chunks(documents(spark, [])).isEmpty()
