@@ -6,9 +6,9 @@ are estimated from counts of rows over the whole corpus. Where a text mentions `
 reveals too large a share is replaced by the first generalisation that does not, or else removed.
 Texts that mention no entity are never changed.
 
-A term and an entity co-occur if they stand close together, so the pairs grow with the mentions
-and not with the square of a text's length. All of it is Spark SQL. Counts are combined on the map
-side, and texts without a mention are never shuffled.
+A term and an entity co-occur if one text holds both, however far apart. They are paired only if
+their own counts leave it possible that the term is risky, which changes no result. All of it is
+Spark SQL. Counts are combined on the map side, and texts without a mention are never shuffled.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourline.llm.arrays import excerpts, let, matches, span, text_or_empty
+from hourline.llm.arrays import let, matches, text_or_empty
 from hourline.llm.personal_data import DETECTORS, Detector, find_mentions, located, replace_spans
-from hourline.llm.rows import evaluated_once, identity, splittable
+from hourline.llm.rows import evaluated_once, identity, one_row_each, splittable
 from hourline.workspace import stage
 
 TERM_KIND = "term"
@@ -56,15 +56,14 @@ def by_taxonomy(broader: Mapping[str, str]) -> Generaliser:
 class Protection:
     """What is protected, and how strictly.
 
-    A term is risky if it reveals `max_disclosure` or more of an entity's information, and stands
-    within `context_chars` of it in at least `min_texts` different texts. `ladder` holds ever
-    broader generalisations of a lower-case term; each gives null where it has none.
+    A term is risky if it reveals `max_disclosure` or more of an entity's information, and occurs
+    with it in at least `min_texts` different texts. `ladder` holds ever broader generalisations of
+    a lower-case term; each gives null where it has none.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.8
     min_texts: int = 2
-    context_chars: int = 200
     ladder: Sequence[Generaliser] = (by_prefix(3),)
 
     def forms(self, text: Column) -> Column:
@@ -126,47 +125,34 @@ def _revealing_forms(
     mentioning: DataFrame, clean: DataFrame, n_rows: int, protection: Protection
 ) -> DataFrame:
     """Each `entity` with each `form`, a term or a generalisation, that discloses too much of it."""
-    texts = mentioning.select("text").unionByName(clean.select("text"))
-    forms = texts.select(F.explode(protection.forms(F.col("text"))).alias("form"))
-    n_form = forms.groupBy("form").agg(F.count("*").alias("n_form"))
-    n_form = n_form.where(F.col("n_form") >= protection.min_texts)
-    n_entity = mentioning.select(_entities()).groupBy("entity").agg(F.count("*").alias("n_entity"))
-    together = (
-        _neighbours(mentioning, protection)
-        .groupBy("entity", "form")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("content").alias("n_texts"))
-        .where(F.col("n_texts") >= protection.min_texts)
-    )
-    information = F.log2(n_rows / F.col("n_entity"))
-    revealed = information + F.log2(F.col("n_both") / F.col("n_form"))
-    return (
-        together.join(splittable(n_entity), "entity")
-        .join(splittable(n_form), "form")
-        .where((revealed > 1e-9) & (revealed >= protection.max_disclosure * information))
-        .select("entity", "form")
-    )
 
+    def discloses(n_both: Column) -> Column:
+        information = F.log2(n_rows / F.col("n_entity"))
+        revealed = information + F.log2(n_both / F.col("n_form"))
+        return (revealed > 1e-9) & (revealed >= protection.max_disclosure * information)
 
-def _neighbours(mentioning: DataFrame, protection: Protection) -> DataFrame:
-    """Once per row, each `entity` with each `form` that stands wholly within its context."""
-    reach = protection.context_chars + 1
+    def attested(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        counts = rows.groupBy(*keys).agg(F.sum("copies").alias(name), F.count("*").alias("n_texts"))
+        return counts.where(F.col("n_texts") >= protection.min_texts).drop("n_texts")
 
-    def around(mention: Column) -> Column:
-        return span(F.greatest(mention["start"] + 1 - reach, F.lit(0)), mention["end"] + 1 + reach)
-
-    def pairs(mention: Column, context: Column) -> Column:
-        whole_terms = F.regexp_replace(context, rf"\A{_TERM}|(?<!{_LETTER}){_TERM}+\z", "")
-        found = protection.forms(whole_terms)
-        return F.transform(found, lambda form: F.concat_ws("\n", form, _entity(mention)))
+    each_form = F.explode(protection.forms(F.col("text"))).alias("form")
+    texts = mentioning.select("text").unionByName(clean.select("text"))
+    n_form = texts.select(each_form).groupBy("form").agg(F.count("*").alias("n_form"))
+    n_form = n_form.where(F.col("n_form") >= protection.min_texts)
 
-    padded = F.concat(F.lit(" "), "text", F.lit(" "))
-    contexts = excerpts(padded, F.transform("mentions", around))
-    # Strings are made distinct through a hash set, where structs would be compared pairwise.
-    distinct = F.array_distinct(F.flatten(F.zip_with("mentions", contexts, pairs)))
-    parts = F.split("pair", "\n", 2)
-    return mentioning.select("document.content", F.explode(distinct).alias("pair")).select(
-        "content", parts[0].alias("form"), parts[1].alias("entity")
+    named = mentioning.select("document.content", _entities())
+    named = named.groupBy("content", "entity").agg(F.count("*").alias("copies"))
+    entities = stage(named.join(splittable(attested(named, ["entity"], "n_entity")), "entity"))
+    evidence = one_row_each(mentioning.select("document.content", "text"), "content")
+    forms = (
+        evidence.join(entities, "content", "left_semi")
+        .select("content", each_form)
+        .join(splittable(n_form), "form")
     )
+    # A pair is in no more rows than the rarer of its two parts.
+    pairs = forms.join(entities, "content").where(discloses(F.least("n_entity", "n_form")))
+    together = attested(pairs, ["entity", "form", "n_entity", "n_form"], "n_both")
+    return together.where(discloses(F.col("n_both"))).select("entity", "form")
 
 
 def _risky_spans(mentioning: DataFrame, revealing: DataFrame, protection: Protection) -> DataFrame:

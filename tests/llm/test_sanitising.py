@@ -104,5 +104,13 @@ def test_copies_are_no_evidence_and_every_row_has_a_result(sanitised):
     assert len(sanitised) == len(ROWS)
 
 
+def test_a_term_reveals_an_entity_from_anywhere_in_the_text(spark):
+    body = prose(1, 400, 20)
+    letters = [(n, f"Vondrak {body} note{n} bo@y.org") for n in (1, 2, 2, 2, 2, 2)]
+    found = sanitise(documents(spark, [*ROWS[:100], *letters])).where("doc_id < 100").collect()
+    expected = [(n, f"[REMOVED] {body} note{n} [EMAIL]") for n, _ in letters]
+    assert sorted(row[:2] for row in found) == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert sanitise(documents(spark, [])).isEmpty()
