@@ -35,12 +35,14 @@ class Recurrence:
 
     It must be on `min_pages` pages of a host. Within the probable article it must be on
     `article_pages` pages and `article_share` of the host's, so that quotations and republished
-    stories stay. Pages with the same text count once.
+    stories stay. On `section_pages` pages it is template whatever their share, since a large host
+    has sections with layouts of their own. Pages with the same text count once.
     """
 
     min_pages: int = 3
     article_pages: int = 4
     article_share: float = 0.8
+    section_pages: int = 100
 
 
 def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
@@ -86,7 +88,8 @@ def _templates(hashed: DataFrame, recurrence: Recurrence) -> DataFrame:
         .where(F.col("pages") >= recurrence.min_pages)
     )
     share = recurrence.article_share * F.col("host_pages")
-    bar = F.greatest(F.lit(recurrence.article_pages), share)
+    enough = F.least(share, F.lit(recurrence.section_pages))
+    bar = F.greatest(F.lit(recurrence.article_pages), enough)
     return counts.join(hosts, "host").select("subtree", (F.col("pages") >= bar).alias("pervasive"))
 
 

@@ -62,6 +62,19 @@ def test_subtrees_go_only_where_they_recur_on_the_host(spark):
     assert len(found) == pages.count()
 
 
+def test_each_layout_of_a_large_host_loses_its_own_notice(spark):
+    layouts = (
+        "<main><h1>Title {}</h1>{}<p>Tell a friend</p></main>",
+        "<article><div>Try our shop</div><h1>Title {}</h1>{}</article>",
+    )
+    stories = [(n, [prose(n, 30), *["A much quoted line"] * (n < 20)]) for n in range(240)]
+    stories += [stories[-1]] * 120
+    markup = (layouts[n % 2].format(n, "".join(f"<p>{p}</p>" for p in s)) for n, s in stories)
+    rows = [(at, f"//a.example/{at}", page) for at, page in enumerate(markup)]
+    found = sorted(extract_main_text(local_table(spark, rows, SCHEMA)).collect())
+    assert [row.text for row in found] == [" ".join([f"Title {n}", *s]) for n, s in stories]
+
+
 def test_sample_pages_give_their_articles(spark, larger_sample):
     def article(markup):
         inner = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
