@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourline.llm.batches import flat_map
+from hourline.llm.components import connected_components
 from hourline.llm.rows import one_row_each
 from hourline.llm.warc_format import (
     DamagedArchive,
@@ -63,8 +64,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     A capture has `capture_id`, `record_type`, `target_uri`, `date`, `refers_to`, the `response`,
     and arrays of `requests` and `metadata` by record id. A record belongs to a capture if either
-    names the other as concurrent, or if it is linked in that way to a record that does. A revisit
-    takes its payload from the record that it refers to, and has none if that is missing.
+    names the other as concurrent, or if a chain of such links, of any length, joins them without
+    passing through another capture's response. A revisit takes its payload from the record that
+    it refers to, and has none if that is missing.
 
     Records with the same id count once. Records without an id, and requests or metadata without a
     capture, are in no row. No records give no captures.
@@ -95,7 +97,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def _memberships(records: DataFrame) -> DataFrame:
-    """Each `record_id` with the `capture_id` of the answers one or two links away."""
+    """Each `record_id` with the `capture_id` of every answer that its links lead to."""
     answers = records.where(F.col("record_type").isin(*_ANSWERS)).select("record_id")
     named = records.select("record_id", F.explode("concurrent_to").alias("other"))
     links = named.selectExpr("stack(2, record_id, other, other, record_id) AS (record_id, other)")
@@ -104,11 +106,16 @@ def _memberships(records: DataFrame) -> DataFrame:
     from_companions = records.where(~F.col("record_type").isin(*_ANSWERS)).select(
         F.explode("concurrent_to").alias("record_id"), F.col("record_id").alias("other")
     )
-    among_companions = from_companions.join(answers, "record_id", "left_anti").selectExpr(
-        "stack(2, record_id, other, other, record_id) AS (record_id, other)"
+    ends = ("record_id", "other")
+    among_companions = (
+        from_companions.where("record_id != other")
+        .join(answers, "record_id", "left_anti")
+        .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     )
-    indirect = among_companions.join(direct, "record_id").select("capture_id", "other")
-    return direct.union(indirect)
+    stars = connected_components(among_companions)
+    groups = stars.selectExpr("explode(array(node, root)) AS record_id", "root").distinct()
+    reached = direct.join(groups, "record_id").select("capture_id", "root").distinct()
+    return direct.union(reached.join(groups, "root").select("capture_id", "record_id"))
 
 
 def _with_revisited_payloads(answers: DataFrame) -> DataFrame:

@@ -90,6 +90,21 @@ def test_records_are_assembled_across_archives_whichever_way_they_link(spark, tm
     assert damaged.record_type == "damaged" and "first.warc" in damaged.problem
 
 
+def test_chains_of_any_length_are_followed_but_not_through_a_response(spark, tmp_path):
+    records = [
+        record("response", "r1"),
+        record("request", "m0", Concurrent_To="r1 m0"),
+        *(record("metadata", f"m{n}", Concurrent_To=f"m{n - 1}") for n in range(1, 5)),
+        record("metadata", "m5", Concurrent_To="m3 m4 m6"),
+        record("metadata", "m6"),
+        record("response", "r2", Concurrent_To="r1"),
+    ]
+    (tmp_path / "chain.warc").write_bytes(b"".join(records))
+    r1, r2 = sorted(assemble_captures(read_records(spark, str(tmp_path))).collect())
+    assert [one.record_id for one in r1.requests + r1.metadata] == [f"urn:m{n}" for n in range(7)]
+    assert r2.requests + r2.metadata == []
+
+
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_a_cut_off_archive_gives_its_whole_records_first(pack):
     blocks = {"a": b"kept", "b": bytes(range(256))}
