@@ -94,8 +94,11 @@ def ingest_responses(
     return read_cache(spark, f"{out_dir}/{CACHE}")
 
 
-def ingest(responses: DataFrame, calendar: Calendar, out_dir: str) -> None:
-    """Replace the cache and the quarantine in `out_dir` by what these responses give."""
+def ingest(responses: DataFrame, calendar: Calendar, out_dir: str) -> DataFrame:
+    """Replace the cache and the quarantine in `out_dir` by what these responses give.
+
+    The checked responses are returned, and can be used without reading their source again.
+    """
     checked = stage(check_responses(responses))
     cache = f"{out_dir}/{CACHE}"
     concurrently(
@@ -103,6 +106,7 @@ def ingest(responses: DataFrame, calendar: Calendar, out_dir: str) -> None:
         lambda: write_cache(_complete(checked, calendar), calendar, cache, keep_other_series=False),
         lambda: _quarantine(checked, f"{out_dir}/{REJECTED}"),
     )
+    return checked
 
 
 def is_ingested(spark: SparkSession, out_dir: str) -> bool:

@@ -67,13 +67,16 @@ def summarise_folder_run(
 ) -> DataFrame:
     """The full run on a folder of response files, as one row: what went in, and how well it did."""
     out_dir = output_folder(spark, out_dir)
-    design = _design_from_responses(spark, data_dir, responses_dir, out_dir, config, refetch=True)
+    calendar = read_calendar(spark, data_dir)
+    checked = ingest(read_responses(spark, data_dir, responses_dir), calendar, out_dir)
+    hourly = read_cache(spark, f"{out_dir}/{CACHE}")
+    design = Design.of_hourly(hourly, config, calendar.blocks)
     pairs = _train_and_report(design, config, out_dir).selectExpr(_FORECASTER, "*")
     *counts, scores = concurrently(
         spark,
-        read_responses(spark, data_dir, responses_dir).count,
+        checked.count,
         spark.read.parquet(f"{out_dir}/{REJECTED}").count,
-        read_cache(spark, f"{out_dir}/{CACHE}").count,
+        hourly.count,
         overall_metrics(tally(pairs, config.threshold)).select(*_SCORES).first,
     )
     cuts = (0, *design.timeline.positions, design.timeline.n_rows)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hourline.functions.values import is_finite
 from hourline.operators.frames import aggregate
 from hourline.schema import FEEDS, SERIES, SERIES_HOUR, VARIABLES
-from hourline.sources.files import listed_files, plain_path, unescaped_key
+from hourline.sources.files import unescaped_key
+from hourline.sources.whole_files import read_whole_files
 
 RESPONSE_KEYS = ("response_id", *SERIES, "feed")
 REJECTED_COLUMNS = (*RESPONSE_KEYS, "fetched_at", "http_status", "status", "body")
@@ -30,23 +31,17 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     Every file gives a row with its `path` and the columns of the `api_responses` table, even an
     empty file. One that lies or is named otherwise has no `response_id`.
     """
-    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    bodies = scan.selectExpr(
-        f"{plain_path()} AS path",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS fetched_at",
-        "CAST(content AS STRING) AS body",
-    )
-    empty = listed_files(scan).join(bodies, "path", "left_anti").selectExpr("path", "'' AS body")
     city, site_id, feed, number = (
         f"nullif(regexp_extract(path, r'{_PLACE}', {group}), '')" for group in range(1, 5)
     )
     site_id, number = (f"try_cast({digits} AS BIGINT)" for digits in (site_id, number))
-    return bodies.unionByName(empty, allowMissingColumns=True).selectExpr(
+    return read_whole_files(spark, folder).selectExpr(
         f"IF({site_id} IS NULL, NULL, {number}) AS response_id",
         f"{unescaped_key(city)} AS city",
         f"{site_id} AS site_id",
         f"{feed} AS feed",
-        *("fetched_at", "200 AS http_status", "body", "path"),
+        "CAST(modified AS TIMESTAMP_NTZ) AS fetched_at",
+        *("200 AS http_status", "CAST(content AS STRING) AS body", "path"),
     )
 
 

@@ -101,6 +101,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The absolute, percent-encoded URI that Spark takes a path to mean."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a write with the options `MARK_COMMIT` ran to its end in this folder."""
     return exists(spark, f"{folder}/{COMMIT_MARKER}")

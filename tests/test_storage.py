@@ -23,7 +23,7 @@ from hourline.schema import (
     VARIABLES,
     doubles,
 )
-from hourline.sources import keyed_table
+from hourline.sources import keyed_table, whole_files
 from hourline.sources.csv_cache import CacheMissError, read_cache, read_cache_lines, write_cache
 from hourline.sources.keyed_table import KeyedTable
 from hourline.sources.responses import check_responses, read_response_files, response_rows
@@ -65,6 +65,35 @@ def test_responses_are_read_from_a_folder_of_files(spark, tmp_path):
     assert (row.city, row.site_id, row.ts, row.pm10, row.ozone) == ("007", 4, at(5), 7, None)
 
 
+def test_tasks_list_a_landing_folder_and_each_read_many_files(spark, tmp_path):
+    for number in range(600):
+        folder = tmp_path / f"city=c{number % 3}" / f"site_id={number % 7}" / "feed=air"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{number}.json").write_text(answer(number)["body"])
+    responses = read_response_files(spark, str(tmp_path))
+    assert not [file for file in responses.inputFiles() if file.endswith(".json")]
+    assert responses.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    found = sorted(responses["response_id", "body"].collect())
+    assert found == [(number, answer(number)["body"]) for number in range(600)]
+
+
+def test_tasks_find_the_same_files_as_sparks_reader(spark, tmp_path):
+    folder = tmp_path / "in é+%20"
+    # All contents are made up. None is what its name suggests.
+    shown = {"a/b/c/d/e/deep": b"1", "_key=1/x %2F+é": b"\xff", "empty": b"", "a/not.gz": b"2"}
+    shown["large"] = b"3" * whole_files.BATCH_BYTES
+    hidden = ("_marker", ".hidden", "a/_drafts/x", "a/b/c/d/.old/x", "a/x._COPYING_")
+    for name, content in (shown | dict.fromkeys(hidden, b"4")).items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    walked, matched = (
+        sorted(whole_files.read_whole_files(spark, location).collect())
+        for location in (f"{folder}/", f"{tmp_path}/in*")
+    )
+    assert walked == matched
+    assert {str(Path(row.path).relative_to(folder)): row.content for row in walked} == shown
+
+
 @pytest.mark.parametrize("job", [ingest.validate_responses, ingest.ingest_responses])
 def test_rejected_responses_are_quarantined_with_their_body(spark, awkward, tmp_path, job):
     job(spark, awkward, str(tmp_path))
