@@ -73,7 +73,12 @@ class Lookup:
         return self.fetched is not None and self.fetched.num_rows == 0
 
     def joinable(self, derived: DataFrame | None = None, growth: int = 1) -> DataFrame:
-        """The rows, or a table derived from them of up to `growth` times their size, to join on."""
+        """The rows, or a table derived from them of up to `growth` times their size, to join on.
+
+        Where that bound is too large to broadcast, the table is counted, as it may lie far below.
+        """
         side = self.rows if derived is None else derived
-        is_small = self.fetched is not None and self.fetched.num_rows * growth <= BROADCAST_ROWS
+        is_small = self.fetched is not None and (
+            self.fetched.num_rows * growth <= BROADCAST_ROWS or side.count() <= BROADCAST_ROWS
+        )
         return F.broadcast(side) if is_small else side

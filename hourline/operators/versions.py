@@ -50,13 +50,11 @@ def current_readings(observations: DataFrame, variables: Sequence[str] = VARIABL
     return newest(hourly_readings(observations, variables), SERIES_HOUR, "reading_id", variables)
 
 
-def measured_bits(
-    readings: DataFrame, variables: Sequence[str], carried: Sequence[str] = ()
-) -> DataFrame:
+def measured_bits(readings: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Per series and hour, `measured`: one bit for each variable that the latest reading has."""
     bits = " + ".join(f"IF({name} IS NULL, 0, {1 << at})" for at, name in enumerate(variables))
-    marked = readings.selectExpr(*SERIES_HOUR, *carried, "reading_id", f"{bits} AS measured")
-    return newest(marked, [*SERIES_HOUR, *carried], "reading_id", ["measured"])
+    marked = readings.selectExpr(*SERIES_HOUR, "reading_id", f"{bits} AS measured")
+    return newest(marked, SERIES_HOUR, "reading_id", ["measured"])
 
 
 def measured_pm25(observations: DataFrame) -> DataFrame:

@@ -110,7 +110,8 @@ def refresh_features(
         arrivals = placed.join(unapplied, list(keys), "left_semi")
     else:
         is_earlier = _before_last_week(read_table(spark, data_dir, "observations"))
-        table.upsert(completed_features(readings.where(is_earlier), calendar, config.features), 0)
+        first = completed_features(readings.where(is_earlier), calendar, config.features)
+        table.upsert(first, 0, gather=False)
         arrivals = readings.where(f"NOT {is_earlier}")
     batch = table.next_batch()
     changes = apply_arrivals(table, readings, arrivals, calendar, config.features, batch)
@@ -138,15 +139,20 @@ def apply_arrivals(
     """Bring a feature table up to date; return the noticeably changed rows with their `action`.
 
     Both inputs are `hourly_readings`, and `readings` include the `arrivals`. Features are rebuilt,
-    compared and written only for the hours that the arrivals can reach.
+    compared and written only for the hours that the arrivals can reach, and from only the readings
+    that those hours depend on.
     """
     hour = hour_number("ts")
-    changed = aggregate(arrivals, SERIES, f"min({hour}) AS earliest", f"max({hour}) AS latest")
-    touched = readings.join(Lookup.of_growing(changed).joinable(), list(SERIES))
-    refilled = Scope.of_ranges(_refilled_hours(touched, calendar), SERIES, table.period_hours)
-    scope = refilled.widened(ahead=look_back_hours(config))
-
-    rebuilt = completed_features(touched, calendar, config, series=scope.ranges)
+    spans = aggregate(arrivals, SERIES, f"min({hour}) AS from_hour", f"max({hour}) AS to_hour")
+    changed = Scope.of_ranges(spans, SERIES, table.period_hours)
+    measured = stage(_measured_hours(changed.keep_keys(readings), calendar))
+    memory = look_back_hours(config)
+    scope = _anchored(changed, measured, calendar).widened(ahead=memory)
+    needed = _anchored(scope.widened(back=memory), measured, calendar)
+
+    touched = readings.join(needed.origin.joinable(), list(SERIES))
+    near = touched.where(f"{hour} BETWEEN from_hour AND to_hour").select(*readings.columns)
+    rebuilt = completed_features(near, calendar, config, series=scope.ranges)
     values = f"array({', '.join(table.values)})"
     stored = table.read(scope, before=batch).selectExpr(*SERIES_HOUR, f"{values} AS stored")
     moves = f"coalesce(abs(new - old) > {number(_NOTICEABLE)}, NOT new <=> old)"
@@ -169,24 +175,31 @@ def _before_last_week(observations: DataFrame) -> str:
     return f"fetched_at < TIMESTAMP_NTZ '{cut}'" if cut else "false"
 
 
-def _refilled_hours(readings: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per series, the hours whose filled values can move if `earliest` through `latest` change.
+def _measured_hours(readings: DataFrame, calendar: Calendar) -> DataFrame:
+    """`measured_bits` of the readings on the calendar, by `hour` number."""
+    placed = calendar.attach(measured_bits(readings, VARIABLES)).where(ON_CALENDAR)
+    return placed.selectExpr(*SERIES, f"{hour_number('ts')} AS hour", "measured")
+
+
+def _anchored(scope: Scope, measured: DataFrame, calendar: Calendar) -> Scope:
+    """Each series' one range, stretched until every variable has a value on either side of it.
 
-    The range runs outward from those until every variable has an untouched value on that side.
+    Filling ties the hours of the given range to these hours, and to no others.
     """
-    measured = measured_bits(readings, VARIABLES, carried=("earliest", "latest"))
-    rows = calendar.attach(measured).selectExpr("*", f"{hour_number('ts')} AS hour")
 
     def anchors(extreme: str, side: str, otherwise: str) -> str:
-        holds = f"{ON_CALENDAR} AND {side}"
         return ", ".join(
-            f"{extreme}(IF({holds} AND getbit(measured, {at}) = 1, hour, {otherwise}))"
+            f"{extreme}(IF({side} AND getbit(measured, {at}) = 1, hour, {otherwise}))"
             for at in range(len(VARIABLES))
         )
 
-    return aggregate(
-        rows,
+    hours = measured.join(scope.origin.joinable(scope.ranges), list(SERIES))
+    # A series without a reading on its calendar still has a range.
+    rows = hours.unionByName(scope.ranges, allowMissingColumns=True)
+    ranges = aggregate(
+        calendar.attach(rows),
         SERIES,
-        f"least({anchors('max', 'hour < earliest', 'first_hour')}) AS from_hour",
-        f"greatest({anchors('min', 'hour > latest', 'last_hour')}) AS to_hour",
+        f"least({anchors('max', 'hour < from_hour', 'first_hour')}) AS from_hour",
+        f"greatest({anchors('min', 'hour > to_hour', 'last_hour')}) AS to_hour",
     )
+    return Scope.of_ranges(ranges, SERIES, scope.period_hours)

@@ -207,7 +207,7 @@ def upsert_responses(spark: SparkSession, data_dir: str, out_dir: str | None = N
     def start_table() -> None:
         if not table.next_batch():
             current = current_readings(read_table(spark, data_dir, "observations"))
-            table.upsert(current.selectExpr("*", "'unchanged' AS action"), batch=0)
+            table.upsert(current.selectExpr("*", "'unchanged' AS action"), batch=0, gather=False)
 
     checked, _ = concurrently(
         spark, lambda: stage(check_responses(read_responses(spark, data_dir))), start_table

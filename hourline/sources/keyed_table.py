@@ -66,9 +66,13 @@ class KeyedTable:
         """The standing rows, at any time, of the keys that a scope concerns."""
         return self._standing(scope.keep_keys(self._scan(self._live_steps(before))))
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Store one row per key, or copies of it. Running the last batch again replaces it."""
-        self._apply(rows.selectExpr(*self.columns, "false AS removed"), batch)
+    def upsert(self, rows: DataFrame, batch: int, gather: bool = True) -> None:
+        """Store one row per key, or copies of it. Running the last batch again replaces it.
+
+        With `gather` the rows are first shuffled by period, so that a few rows strewn over many
+        tasks make few files. Rows that already fill their tasks are better written where they are.
+        """
+        self._apply(rows.selectExpr(*self.columns, "false AS removed"), batch, gather)
 
     def revise(self, rows: DataFrame, scope: Scope, batch: int) -> None:
         """Make the table hold exactly these rows inside the scope, storing only differences."""
@@ -89,11 +93,11 @@ class KeyedTable:
             bound = 2 * bound + 1
         return bisect_left(range(bound), True, bound // 2, key=is_unused)
 
-    def _apply(self, changes: DataFrame, batch: int) -> None:
+    def _apply(self, changes: DataFrame, batch: int, gather: bool = True) -> None:
         if self.next_batch() not in (batch, batch + 1):
             raise ValueError(f"Batch {batch} is neither the last nor the next one of {self.path}")
         live, step = self._live_steps(before=batch), _step_name(batch)
-        for period in self._write(changes, batch, step):
+        for period in self._write(changes, batch, step, gather):
             live.setdefault(period, []).append(step)
         crowded = {p: live.pop(p) for p in list(live) if len(live[p]) > self.fold_after}
         if crowded:
@@ -102,7 +106,7 @@ class KeyedTable:
             live |= {period: [folded] for period in self._write(whole, batch, folded)}
         write_note(self.spark, self._note(batch), json.dumps(live))
 
-    def _write(self, rows: DataFrame, batch: int, step: str) -> list[int]:
+    def _write(self, rows: DataFrame, batch: int, step: str, gather: bool = True) -> list[int]:
         """Replace a step by these rows, and return the periods that it now has."""
         placed = rows.selectExpr(
             *self.columns,
@@ -111,7 +115,8 @@ class KeyedTable:
             f"{period_number(hour_number(self.time), self.period_hours)} AS period",
         )
         folder = f"{self.path}/step={step}"
-        writer = placed.hint("rebalance", "period").write.partitionBy("period")
+        spread = placed.hint("rebalance", "period") if gather else placed
+        writer = spread.write.partitionBy("period")
         writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
         written = find(self.spark, folder, "period=*")
         return [int(name.removeprefix("period=")) for (name,) in written]

@@ -5,15 +5,18 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hourline import workspace
+from hourline.config import FeatureConfig
 from hourline.operators import crowding, frames
 from hourline.operators.evaluation import pairs_with_persistence
 from hourline.operators.frames import Lookup
 from hourline.operators.scope import Scope
 from hourline.plans import alerts, design, evaluation, features, ingest, scoring
+from hourline.schema import VARIABLES
 from hourline.sources.tables import read_table
-from tests.support import assert_same, at, stated
+from tests.support import assert_same, at, stated, write_landed
 
 
 @pytest.fixture
@@ -33,6 +36,24 @@ def unhinted(spark):
     return session
 
 
+@pytest.fixture
+def shuffles_into(plan_of, monkeypatch):
+    """How many shuffles lead up to each Parquet write under a folder."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer, path, **options):
+        counts.append((path, plan_of(writer._df).count("Exchange hashpartitioning")))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    return lambda folder: [count for path, count in counts if path.startswith(folder)]
+
+
+def reading(reading_id, hour, value, arrival):
+    keys = {"reading_id": reading_id, "city": "a", "site_id": 1, "ts": at(hour)}
+    return keys | dict.fromkeys(VARIABLES, value) | {"fetched_at": at(arrival)}
+
+
 def test_features_take_one_shuffle(spark, sample, plan_of):
     assert plan_of(features.build_features(spark, sample)).count("Exchange hashpartitioning") == 1
 
@@ -85,6 +106,37 @@ def test_a_scope_is_measured_with_the_periods_that_it_spans(unhinted, plan_of, m
     assert "Broadcast" not in plan_of(scope.widened(ahead=24 * 5).keep(rows))
 
 
+def test_one_long_range_does_not_make_a_scope_shuffle_the_table(unhinted, plan_of, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 6)
+    schema = "site_id bigint, from_hour bigint, to_hour bigint"
+    ranges = frames.local_table(unhinted, [(1, 0, 95), (2, 0, 0), (3, 0, 0)], schema)
+    rows = frames.local_table(unhinted, [(1, at(0))], "site_id bigint, ts timestamp_ntz")
+    assert "Broadcast" in plan_of(Scope.of_ranges(ranges, ["site_id"], 24).keep(rows))
+
+
+def test_a_refresh_shuffles_only_the_readings_it_needs(spark, tmp_path, shuffles_into, monkeypatch):
+    rows = [reading(hour, hour, 1.0 + hour % 17, arrival=hour) for hour in range(1201)]
+    # Both gaps cross the edge of what the correction at hour 600 reads or moves.
+    for hour in (*range(401, 450), *range(750, 800)):
+        rows[hour]["pm2_5"] = None
+    off_calendar = reading(2001, -5, 1.0, arrival=2000) | {"site_id": 2}
+    write_landed(tmp_path, "observations", [*rows, reading(2000, 600, 90.0, 2000), off_calendar])
+    dates = {"start_date": at(0).date(), "end_date": at(1200).date()}
+    write_landed(tmp_path, "cities", [{"city": "a", "tz": "UTC"} | dates])
+    given, build = [], features.completed_features
+
+    def note_and_build(readings, *arguments, **options):
+        given.append(tuple(readings.selectExpr("min(ts)", "max(ts)").first()))
+        return build(readings, *arguments, **options)
+
+    monkeypatch.setattr(features, "completed_features", note_and_build)
+    features.refresh_features(spark, str(tmp_path), str(tmp_path))
+    table = features.feature_table(spark, str(tmp_path), FeatureConfig())
+    assert_same(table.read(), stated("build_features", str(tmp_path)))
+    assert given == [(at(0), at(1200)), (at(400), at(800))]
+    assert shuffles_into(table.path) == [1, 1]
+
+
 def test_scans_read_only_the_columns_in_use(spark, sample, plan_of):
     assert "ozone" not in plan_of(features.unfilled_memory_features(spark, sample))
 
