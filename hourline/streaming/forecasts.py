@@ -57,7 +57,7 @@ class ForecastsJob(StreamJob):
         latest = newest(arrivals, FORECAST_HOUR, "forecast_id", self.standing.values)
         _, touched = concurrently(
             self.spark,
-            lambda: self.standing.upsert(latest, batch),
+            lambda: self.standing.upsert(latest, batch, gather=False),
             lambda: Scope.of(arrivals, keys, self.period_hours),
         )
         return touched

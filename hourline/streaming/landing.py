@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourline.operators.frames import aggregate
 from hourline.operators.scope import Scope
-from hourline.operators.versions import hourly_readings, newest, untimely_readings
+from hourline.operators.versions import hourly_readings, untimely_readings
 from hourline.schema import (
     SERIES,
     SERIES_HOUR,
@@ -60,7 +60,7 @@ class ResponseIngest(StreamJob):
         scope = Scope.of(incoming, SERIES, self.period_hours)
         listed = incoming.select(*SERIES_HOUR).distinct()
         stored = self.hours.read(scope, before=batch).join(listed, [*SERIES_HOUR])
-        self.hours.upsert(merge_feeds(stored.unionByName(incoming)), batch)
+        self.hours.upsert(merge_feeds(stored.unionByName(incoming)), batch, gather=False)
 
 
 class CurrentReadings(StreamJob):
@@ -89,7 +89,7 @@ class CurrentReadings(StreamJob):
         concurrently(
             self.spark,
             lambda: self._merge(readings, batch),
-            lambda: self.seen.upsert(readings.select(*_VERSION).distinct(), batch),
+            lambda: self.seen.upsert(readings, batch, gather=False),
             lambda: self.untimely.upsert(untimely_readings(arrivals), batch),
         )
 
@@ -97,20 +97,31 @@ class CurrentReadings(StreamJob):
         return self.current.read()
 
     def _merge(self, readings: DataFrame, batch: int) -> None:
+        """Shuffle the values once: each arrival counts as a version, less the redeliveries."""
         scope = Scope.of(readings, SERIES, self.period_hours)
-        values = ("fetched_at", *VARIABLES)
-        unseen = newest(readings, _VERSION, "reading_id", values).join(
-            self.seen.read(scope, before=batch), [*_VERSION], "left_anti"
+        row = f"struct(reading_id, fetched_at, {', '.join(VARIABLES)}) AS row"
+        stored = self.current.read(scope, before=batch).selectExpr(*SERIES_HOUR, row, "n_versions")
+        rows = (
+            readings.selectExpr(*SERIES_HOUR, row, "1L AS n_new")
+            .unionByName(self._redelivered(readings, scope, batch), allowMissingColumns=True)
+            .unionByName(stored, allowMissingColumns=True)
         )
-        stored = self.current.read(scope, before=batch).selectExpr("*", "false AS is_new")
         merged = aggregate(
-            stored.unionByName(unseen.selectExpr("*", "1L AS n_versions", "true AS is_new")),
-            SERIES_HOUR,
-            "bool_or(is_new) AS is_new",
-            "sum(n_versions) AS n_versions",
-            *(f"max_by({name}, reading_id) AS {name}" for name in ("reading_id", *values)),
+            rows,
+            SERIES_HOUR[::-1],
+            "max(row) AS row",
+            "sum(n_new) AS n_new",
+            "sum(nvl(n_new, n_versions)) AS n_versions",
         )
-        self.current.upsert(merged.where("is_new"), batch)
+        changed = merged.where("n_new > 0").selectExpr(*SERIES_HOUR, "n_versions", "row.*")
+        self.current.upsert(changed, batch, gather=False)
+
+    def _redelivered(self, readings: DataFrame, scope: Scope, batch: int) -> DataFrame:
+        """How many arrivals of an hour repeat an id, as a negative `n_new`. Only ids are read."""
+        seen = self.seen.read(scope, before=batch).selectExpr(*_VERSION)
+        ids = readings.selectExpr(*_VERSION).unionByName(seen)
+        counted = aggregate(ids, _VERSION, "1 - count(*) AS n_new")
+        return counted.where("n_new < 0").selectExpr(*SERIES_HOUR, "n_new")
 
 
 def stream_ingest_responses(

@@ -39,7 +39,7 @@ class ReadingsJob(StreamJob):
         latest = newest(hourly, SERIES_HOUR, "reading_id", self.readings.values)
         _, touched = concurrently(
             self.spark,
-            lambda: self.readings.upsert(latest, batch),
+            lambda: self.readings.upsert(latest, batch, gather=False),
             lambda: Scope.of(hourly, keys, self.period_hours),
         )
         return touched

@@ -14,8 +14,9 @@ from hourline.operators.evaluation import pairs_with_persistence
 from hourline.operators.frames import Lookup
 from hourline.operators.scope import Scope
 from hourline.plans import alerts, design, evaluation, features, ingest, scoring
-from hourline.schema import VARIABLES
+from hourline.schema import TABLE_SCHEMAS, VARIABLES
 from hourline.sources.tables import read_table
+from hourline.streaming.landing import CurrentReadings
 from tests.support import assert_same, at, stated, write_landed
 
 
@@ -137,6 +138,23 @@ def test_a_refresh_shuffles_only_the_readings_it_needs(spark, tmp_path, shuffles
     assert shuffles_into(table.path) == [1, 1]
 
 
+def test_arriving_ids_and_values_are_each_shuffled_once(spark, tmp_path, shuffles_into):
+    job = CurrentReadings(spark, str(tmp_path))
+
+    def after(batch, ids):
+        rows = [reading(number, 0, float(number), arrival=number) for number in ids]
+        job.apply(spark.createDataFrame(rows, TABLE_SCHEMAS["observations"]), batch)
+        (current,) = job.result().collect()
+        return current.reading_id, current.pm2_5, current.n_versions
+
+    assert after(0, [5, 5, 5, 3]) == (5, 5, 2)
+    assert (shuffles_into(job.current.path), shuffles_into(job.seen.path)) == ([2], [0])
+    assert after(1, [5, 3, 1, 1]) == (5, 5, 3)
+    assert after(2, [5, 1]) == (5, 5, 3)
+    assert spark.read.parquet(job.current.path).where("batch = 2").isEmpty()
+    assert after(3, [3, 9]) == (9, 9, 4)
+
+
 def test_scans_read_only_the_columns_in_use(spark, sample, plan_of):
     assert "ozone" not in plan_of(features.unfilled_memory_features(spark, sample))
 
