replay_live_forecasts: shuffle the live readings once

Symptom: Replaying 0.05 GB of readings wrote and read 729 MB of shuffle.
Evidence: The live side moved every reading three times: to collapse copies (165 MB), to find corrections (157 MB) and to reach its series (137 MB).
Fix: Send readings straight to their series and resolve versions there in one sort. Only crowded series are thinned beforehand, found by a count now shared with the hindsight side.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1540 -> 1534 s, shuffle 7.26 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 24 -> 35 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 6859 -> 6277 s, shuffle 44.09 -> 22.69 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 7.83 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 805 -> 336 MB; with hot keys, at 1 GB of input CPU 1516 -> 1401 s, shuffle 7.26 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 25 -> 35 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -18,18 +18,33 @@ def has_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
     return not aggregate(rows, keys, "count(*) AS n").where(f"n > {CROWDED_ROWS}").isEmpty()
 
 
+def series_sizes(readings: DataFrame) -> DataFrame:
+    """The `n_rows` of every series, counted once however often they are used."""
+    return Lookup.of_growing(aggregate(readings, SERIES, "count(*) AS n_rows")).rows
+
+
+def split_crowded(
+    rows: DataFrame, sizes: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that are crowded by their `n_rows` in `sizes`, and all other rows."""
+    crowded = Lookup.of(sizes.where(f"n_rows > {CROWDED_ROWS}").select(*keys))
+    if crowded.is_empty:
+        return rows.limit(0), rows
+    heavy, others = (
+        rows.join(crowded.joinable(), list(keys), how) for how in ("left_semi", "left_anti")
+    )
+    return heavy, others
+
+
 def thin_crowded(readings: DataFrame, sizes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Resolve the versions of just those series that copies and corrections have swollen.
 
     `sizes` has `n_rows` per series. All other series keep their superseded readings, for the task
     that gets them anyway to drop, and so are shuffled once and not twice.
     """
-    crowded = Lookup.of(sizes.where(f"n_rows > {CROWDED_ROWS}").select(*SERIES))
-    if crowded.is_empty:
+    heavy, others = split_crowded(readings, sizes, SERIES)
+    if others is readings:
         return readings
-    heavy, others = (
-        readings.join(crowded.joinable(), list(SERIES), how) for how in ("left_semi", "left_anti")
-    )
     thinned = newest(heavy, SERIES_HOUR, "reading_id", ["reading_id", *columns])
     return thinned.unionByName(others.select(*thinned.columns))
 

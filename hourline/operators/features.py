@@ -139,11 +139,12 @@ def completed_features(
     series: DataFrame | None = None,
     leads: Sequence[int] = (),
     wanted: Collection[str] | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """`add_features` of the interpolated series, done in the same shuffle as the filling.
 
-    For each of `leads` it adds a label. For `series`, see `map_calendar`. `wanted` narrows the
-    features, and the readings then need only the variables of `inputs_of`.
+    For each of `leads` it adds a label. For `series` and `sizes`, see `map_calendar`. `wanted`
+    narrows the features, and the readings then need only the variables of `inputs_of`.
     """
     variables = _variables_of(readings)
     back, ahead = look_back_hours(config), max(leads, default=0)
@@ -157,7 +158,7 @@ def completed_features(
     carried = [*variables, *map(lead_name, leads)]
     schema = memory_schema(carried, config, wanted)
     remembered = map_calendar(
-        readings, calendar, variables, fill_and_remember, schema, series, back, ahead
+        readings, calendar, variables, fill_and_remember, schema, series, back, ahead, sizes
     )
     return with_row_features(remembered, carried, config, wanted)
 

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from hourline.functions.clock import hour_start
 from hourline.operators.blocks import DEFAULT_BLOCKS, Blocks, Columns, nearest_outside, timestamps
 from hourline.operators.calendar import ON_CALENDAR, Calendar
-from hourline.operators.crowding import thin_crowded
-from hourline.operators.frames import Lookup, aggregate
+from hourline.operators.crowding import series_sizes, thin_crowded
 from hourline.operators.versions import newest
 from hourline.schema import SERIES, SERIES_HOUR, VARIABLES, doubles
 
@@ -166,12 +165,14 @@ def map_calendar(
     series: DataFrame | None = None,
     back: int = 0,
     ahead: int = 0,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """`Blocks.map` over every block of every series' calendar, also those without readings.
 
     A block gets all it needs to fill its own hours and so many before and after them; readings
     off the calendar play no part. By default the series are those of the readings. `series`, with
     one row for each, can name more, and can narrow them to `from_hour` through `to_hour`.
+    A caller that has the readings' `series_sizes` saves a scan by passing them as `sizes`.
     """
     blocks = calendar.blocks
     version = "reading_id" if "reading_id" in readings.columns else None
@@ -179,7 +180,7 @@ def map_calendar(
         readings, version = newest(readings, SERIES_HOUR, version, columns), None
     present = readings.select(*SERIES).distinct()
     if version:
-        present = Lookup.of_growing(aggregate(readings, SERIES, "count(*) AS n_rows")).rows
+        present = series_sizes(readings) if sizes is None else sizes
         readings = thin_crowded(readings, present, columns)
 
     first, last = blocks.number("first_hour"), blocks.number("last_hour")

@@ -16,6 +16,7 @@ from hourline.config import FeatureConfig
 from hourline.functions.clock import hour_number, is_whole_hour
 from hourline.operators.blocks import Blocks, Columns, timestamps
 from hourline.operators.calendar import ON_CALENDAR, Calendar
+from hourline.operators.crowding import split_crowded
 from hourline.operators.features import (
     inputs_of,
     look_back_hours,
@@ -32,11 +33,16 @@ _ENDS = ("first_hour", "last_hour")
 
 
 def live_features(
-    readings: DataFrame, calendar: Calendar, config: FeatureConfig, wanted: Collection[str]
+    readings: DataFrame,
+    calendar: Calendar,
+    config: FeatureConfig,
+    wanted: Collection[str],
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The `wanted` features of each calendar hour by which an earlier reading had arrived.
 
     Gaps between known values are interpolated, and the last known value carries forward.
+    `sizes` saves a scan: the readings' `n_rows` per series, and per `block` where series are cut.
     """
     variables, blocks = inputs_of(wanted), calendar.blocks
 
@@ -53,7 +59,7 @@ def live_features(
             rows.update(pressure_memory(pasts["surface_pressure"]))
         return rows | pm25_memory(pasts[TARGET], config)
 
-    versions = _versions(readings, calendar, variables)
+    versions = _versions(readings, calendar, variables, sizes)
     placed = _into_blocks(versions, variables, blocks, look_back_hours(config))
     columns = ["block", *_ENDS, "known_from", "known_until", *variables]
     schema = memory_schema(variables, config, wanted)
@@ -61,30 +67,46 @@ def live_features(
     return with_row_features(remembered, variables, config, wanted)
 
 
-def _versions(readings: DataFrame, calendar: Calendar, variables: Sequence[str]) -> DataFrame:
+def _versions(
+    readings: DataFrame, calendar: Calendar, variables: Sequence[str], sizes: DataFrame | None
+) -> DataFrame:
     """The readings that are ever current: from the hour `known_from` to before `known_until`.
 
-    One from before the calendar fills nothing, but shows that its series exists.
+    One from before the calendar, or without an id, fills nothing but shows that its series exists.
+    The readings are shuffled once, to the task of their own `block`, and resolved there. Those of
+    a crowded block are resolved by all tasks first, so that its own gets only what is ever current.
     """
     hour = f"greatest({hour_number('ts')}, first_hour - 1)"
     arrived = f"{hour_number('fetched_at')} + IF({is_whole_hour('fetched_at')}, 0, 1)"
+    fills = f"{ON_CALENDAR} AND reading_id IS NOT NULL"
     timed = calendar.attach(readings).selectExpr(
         *(*SERIES, *_ENDS, "reading_id"),
         f"{hour} AS hour",
         f"greatest({hour} + 1, {arrived}) AS known_from",
-        *(f"IF({ON_CALENDAR}, {name}, NULL) AS {name}" for name in variables),
+        *(f"IF({fills}, {name}, NULL) AS {name}" for name in variables),
     )
-    keys = [*SERIES, *_ENDS, "hour", "known_from"]
-    in_time = timed.where("known_from <= last_hour")
+    block = calendar.blocks.number("greatest(hour, first_hour)")
+    in_time = timed.where("known_from <= last_hour").selectExpr("*", f"{block} AS block")
+
+    # With the keys in the order of `Blocks.map`, one sort serves both it and the window.
+    partition = calendar.blocks.partition(SERIES[::-1])
+    if sizes is None:
+        sizes = aggregate(in_time, partition, "count(*) AS n_rows")
+    heavy, others = split_crowded(in_time, sizes, partition)
+    keys = [*SERIES, *_ENDS, "block", "hour", "known_from"]
+    arrivals = newest(heavy, keys, "reading_id", ["reading_id", *variables])
+    thinned = _ever_current(arrivals, partition).drop("known_until")
+    return _ever_current(others.unionByName(thinned).repartition(*partition), partition)
+
+
+def _ever_current(versions: DataFrame, partition: Sequence[str]) -> DataFrame:
+    """Add `known_until`, and drop copies and the versions that arrive already corrected."""
     corrected = (
-        f"min(known_from) OVER (PARTITION BY {', '.join(SERIES)}, hour ORDER BY reading_id DESC "
+        f"min(known_from) OVER (PARTITION BY {', '.join(partition)}, hour ORDER BY reading_id DESC "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
-    return (
-        newest(in_time, keys, "reading_id", ["reading_id", *variables])
-        .selectExpr("*", f"coalesce({corrected}, last_hour + 1) AS known_until")
-        .where("known_from < known_until")
-    )
+    ranged = versions.selectExpr("*", f"coalesce({corrected}, last_hour + 1) AS known_until")
+    return ranged.where("known_from < known_until")
 
 
 def _into_blocks(
@@ -95,12 +117,11 @@ def _into_blocks(
     That need ends once every variable has, in a later block, a value that has arrived, is never
     corrected, and is older than any feature looks back.
     """
-    own = versions.selectExpr("*", f"{blocks.number('greatest(hour, first_hour)')} AS block")
     if not blocks.hours:
-        return own
+        return versions
     settled = f"IF(known_until > last_hour, greatest(known_from, hour + {look_back}), NULL)"
     per_block = aggregate(
-        own,
+        versions,
         [*SERIES, "block", "last_hour"],
         *(f"min(IF({name} IS NULL, NULL, {settled})) AS {name}" for name in variables),
     )
@@ -110,7 +131,7 @@ def _into_blocks(
     )
     ends = ", ".join(f"least(min({name}) {later}, last_hour)" for name in variables)
     needed = per_block.selectExpr(*SERIES, "block", f"array_max(array({ends})) AS needed_until")
-    return own.join(needed, [*SERIES, "block"]).selectExpr(
+    return versions.join(needed, [*SERIES, "block"]).selectExpr(
         "* EXCEPT (block)", f"explode(sequence(block, {blocks.number('needed_until')})) AS block"
     )
 

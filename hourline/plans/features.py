@@ -48,15 +48,18 @@ def build_features(
     config: Config = DEFAULTS,
     series: str = "true",
     wanted: Collection[str] | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Weather, calendar, pressure, lag and trailing features for every hour of every series.
 
     `series`, a condition on `city` and `site_id`, and the `wanted` features both reach the scan,
-    which a filter or projection on the result cannot.
+    which a filter or projection on the result cannot. For `sizes`, see `map_calendar`.
     """
     variables = VARIABLES if wanted is None else inputs_of(wanted)
     readings, calendar = read_readings(spark, data_dir, variables)
-    return completed_features(readings.where(series), calendar, config.features, wanted=wanted)
+    return completed_features(
+        readings.where(series), calendar, config.features, wanted=wanted, sizes=sizes
+    )
 
 
 def unfilled_memory_features(

@@ -14,6 +14,7 @@ from hourline.models.comparison import model_errors
 from hourline.models.explanation import strongest_reasons
 from hourline.models.linear import INTERCEPT, LinearModel
 from hourline.models.recursive import forecast_days
+from hourline.operators.crowding import series_sizes
 from hourline.operators.encoding import CITY_PREFIX, categories_in
 from hourline.operators.features import completed_features, feature_names, inputs_of, is_complete
 from hourline.operators.frames import local_table
@@ -76,8 +77,10 @@ def replay_live_forecasts(
     model = load_model(spark, model_dir or data_dir)
     wanted = _buildable(model, config)
     readings, calendar = read_readings(spark, data_dir, inputs_of(wanted))
-    live = model.predict(live_features(readings, calendar, config.features, wanted), wanted)
-    hindsight = _predictions(spark, data_dir, config, model).selectExpr(
+    # Where series stay uncut, both ways look for crowded ones, and one count serves the two.
+    sizes = None if calendar.blocks.hours else series_sizes(readings)
+    live = model.predict(live_features(readings, calendar, config.features, wanted, sizes), wanted)
+    hindsight = _predictions(spark, data_dir, config, model, sizes).selectExpr(
         *SERIES_HOUR, f"{model.model_id}L AS model_id", TARGET, "predicted AS predicted_hindsight"
     )
     alerts = (reaches(f"predicted_{way}", config.threshold) for way in ("hindsight", "live"))
@@ -143,11 +146,16 @@ def _buildable(model: LinearModel, config: Config) -> list[str]:
 
 
 def _predictions(
-    spark: SparkSession, data_dir: str, config: Config, model: LinearModel
+    spark: SparkSession,
+    data_dir: str,
+    config: Config,
+    model: LinearModel,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The hours that the model can forecast, with no other features than its own."""
     wanted = _buildable(model, config)
-    return model.predict(build_features(spark, data_dir, config, wanted=wanted), wanted)
+    features = build_features(spark, data_dir, config, wanted=wanted, sizes=sizes)
+    return model.predict(features, wanted)
 
 
 def _features(spark: SparkSession, data_dir: str, config: Config) -> DataFrame:

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from hourline.config import FeatureConfig
+from hourline.operators import crowding
 from hourline.operators.calendar import Calendar
 from hourline.operators.replay import live_features
 from hourline.operators.versions import hourly_readings
@@ -16,7 +17,7 @@ from hourline.sources.model_store import load_model
 from hourline.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import FEATURES, KEYS, ridge, rms, splits
-from tests.support import assert_same, at, fetched, run_sql, stated
+from tests.support import assert_same, at, fetched, run_sql, stated, write_landed
 
 
 def test_a_live_forecast_is_that_of_the_readings_known_at_its_hour(spark, awkward, tmp_path):
@@ -48,6 +49,46 @@ def test_replaying_in_short_blocks_changes_nothing(spark, awkward):
     assert_same(cut, whole)
 
 
+@pytest.mark.parametrize("block_hours", [2400, 24])
+@pytest.mark.parametrize("crowded_rows", [crowding.CROWDED_ROWS, 3])
+def test_odd_versions_replay_alike_in_crowded_series_and_others(
+    spark, tmp_path, monkeypatch, crowded_rows, block_hours
+):
+    monkeypatch.setattr(crowding, "CROWDED_ROWS", crowded_rows)
+    # Made up for the test: id, site, hour, arrival and PM2.5.
+    versions = [
+        *[(1, 1, 0, at(0.5), 10.0)] * 3,
+        (2, 1, 0, at(2.5), 15.0),  # corrected within the hour
+        (4, 1, 0, at(3), 20.0),
+        (3, 1, 0, at(4), 25.0),  # arrives after its correction
+        (None, 1, 3, at(3.5), 30.0),
+        (5, 1, 4, None, 40.0),
+        (6, 1, 4, at(7), None),  # withdraws the value
+        *[(7, None, 22, at(22.5), 50.0)] * 2,
+        (None, 2, 23, at(23.5), 60.0),
+        (8, 3, 0, at(25), 70.0),  # arrives after the calendar's end
+    ]
+    rows = [
+        dict(reading_id=number, city="a", site_id=site, ts=at(hour), fetched_at=came, pm2_5=value)
+        for number, site, hour, came, value in versions
+    ]
+    write_landed(tmp_path, "observations", [*rows, rows[0] | {"city": None}, {}])
+    dates = {"start_date": at(0).date(), "end_date": at(24).date()}
+    write_landed(tmp_path, "cities", [{"city": "a"} | dates])
+
+    readings = hourly_readings(read_table(spark, str(tmp_path), "observations"))
+    calendar = Calendar.of(read_table(spark, str(tmp_path), "cities"), block_hours)
+    live = live_features(readings, calendar, FeatureConfig((1,), (3,)), ["pm25_lag_1"])
+    known = [10.0, 10.0, 20.0, 20.0, 40.0, 40.0, *[20.0] * 18]
+    # Blocks are linked by their keys, so a series without a site is replayed only if uncut.
+    siteless = [] if calendar.blocks.hours else [(None, at(hour), 50.0) for hour in (23, 24)]
+    assert live.orderBy("site_id", "ts").select("site_id", "ts", "pm25_lag_1").collect() == [
+        *siteless,
+        *((1, at(hour), value) for hour, value in enumerate(known, start=1)),
+        (2, at(24), None),
+    ]
+
+
 def scores(rows, predicted):
     is_bad = rows.pm2_5.round(6) >= 35.4
     return rms(predicted - rows.pm2_5), (is_bad & (predicted >= 35.4)).sum() / (is_bad.sum() + 1e-8)

@@ -91,6 +91,12 @@ def test_a_design_that_is_read_again_builds_its_features_once(spark, sample, pla
     assert not re.search("reading_id|InArrow", plan_of(design.preprocess_design(spark, sample)))
 
 
+def test_a_replay_shuffles_the_readings_once_each_way(unhinted, sample, tmp_path, shuffles_into):
+    scoring.replay_live_forecasts(unhinted, sample, str(tmp_path))
+    # Live and with hindsight, and then the two sides of the join of their forecasts.
+    assert shuffles_into(str(tmp_path)) == [4]
+
+
 def test_persistence_takes_one_scan_and_one_shuffle(spark, awkward, plan_of, monkeypatch):
     forecasts = read_table(spark, awkward, "forecasts")
     pairs = pairs_with_persistence(forecasts)
