retrain_and_promote: read only the stored features that a step needs

Symptom: Retraining on 2,623,066 readings read 18,461,391 rows.
Evidence: Fitting, judging each of the two models and writing the test forecasts each scanned all 2,587,704 stored feature rows, because no split filter reached the files.
Fix: Judge both models in one pass, and store the features in short dated pages so that each pass skips the periods it does not use.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1346 -> 1082 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 19.45 -> 10.22 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4358 -> 4251 s, shuffle 8.87 -> 8.86 GB, spill 0.00 -> 0.00 GB, read 116.66 -> 61.30 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1392 -> 1227 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 19.45 -> 10.22 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from hourline.config import Config, FeatureConfig
+from hourline.functions.clock import midnight_number
 from hourline.operators.blocks import DEFAULT_BLOCKS, Blocks
 from hourline.operators.calendar import ON_CALENDAR, Calendar
 from hourline.operators.encoding import dummy_categories
@@ -26,6 +27,9 @@ from hourline.operators.versions import measured_bits
 from hourline.schema import MODEL_INPUTS, SERIES, SERIES_HOUR, TARGET
 from hourline.workspace import concurrently, stage
 
+# Stored features lie series by series in time order, so a page holds six weeks of a series.
+PAGE_ROWS = 6 * 7 * 24
+
 
 def completed_spans(readings: DataFrame, calendar: Calendar, config: FeatureConfig) -> DataFrame:
     """Per series, the hours at which `completed_features` has no null.
@@ -77,8 +81,13 @@ class Design:
 
     @classmethod
     def stored(cls, readings: DataFrame, calendar: Calendar, config: Config) -> Design:
-        """`of_readings` for jobs that pass over the rows again: the features are built once."""
-        rows = stage(completed_features(readings, calendar, config.features), dictionary=False)
+        """`of_readings` for jobs that pass over the rows again: the features are built once.
+
+        Spark skips no pages by a wall-clock time, so each row also has the hour of its `midnight`.
+        """
+        features = completed_features(readings, calendar, config.features)
+        dated = features.selectExpr("*", f"{midnight_number('CAST(ts AS DATE)')} AS midnight")
+        rows = stage(dated, dictionary=False, page_rows=PAGE_ROWS)
         ends = ("min(first_hour) AS first_hour", "max(last_hour) AS last_hour")
         spans = aggregate(row_spans(rows, is_complete(config.features)), SERIES, *ends)
         timeline = Timeline.of(spans, _split_positions(config))
@@ -113,6 +122,22 @@ class Design:
         """The features and the target."""
         return (*self.features, TARGET)
 
+    def through(self, split: str) -> Design:
+        """A `stored` design up to the end of train or val. Later pages are not read."""
+        cut = SPLITS.index(split)
+        rows = self.rows.where(self.timeline.before(cut))
+        if key := self.timeline.cuts[cut]:
+            rows = rows.where(f"midnight <= {key.hour}")
+        return replace(self, rows=rows)
+
+    def after(self, split: str) -> Design:
+        """A `stored` design from the end of train or val on. Earlier pages are not read."""
+        cut = SPLITS.index(split)
+        rows = self.rows.where(f"NOT {self.timeline.before(cut)}")
+        if key := self.timeline.cuts[cut]:
+            rows = rows.where(f"midnight > {key.hour - 24}")
+        return replace(self, rows=rows)
+
     def split_rows(self) -> DataFrame:
         """The rows with their `split`."""
         return self.rows.selectExpr("*", f"{self.timeline.split()} AS split")

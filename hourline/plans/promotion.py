@@ -14,8 +14,7 @@ from hourline.functions import metrics
 from hourline.functions.values import reaches_rounded
 from hourline.models.linear import LinearModel, best_on, fit_ridge
 from hourline.operators.design import Design
-from hourline.operators.evaluation import RESIDUAL
-from hourline.operators.frames import aggregate, local_table
+from hourline.operators.frames import aggregate, local_table, named
 from hourline.plans.experiments import ALPHAS
 from hourline.plans.run import TEST_FORECASTS
 from hourline.plans.training import MODEL
@@ -60,7 +59,7 @@ def retrain_and_promote(
     numbers = doubles(("alpha", *_Scores._fields))
     schema = f"role string, model_id bigint, {numbers}, deployed boolean"
     design = Design.stored(*read_readings(spark, data_dir, MODEL_INPUTS), config)
-    train, val, _ = design.split_moments().values()
+    train, val, _ = design.through("val").split_moments().values()
     if train is None or val is None:
         return local_table(spark, [], schema)
 
@@ -72,10 +71,10 @@ def retrain_and_promote(
         incumbent_id, incumbent_alpha = incumbent.model_id, incumbent.alpha
     except ModelNotFoundError:
         incumbent = incumbent_id = incumbent_alpha = None
-    old, new, _ = concurrently(
+    models = {"incumbent": incumbent, "challenger": challenger}
+    (old, new), _ = concurrently(
         spark,
-        lambda: _judge(incumbent, design, config.threshold),
-        lambda: _judge(challenger, design, config.threshold),
+        lambda: _judge(models, design, config.threshold),
         lambda: copy_models(spark, model_dir, store),
     )
     promoted = new.beats(old)
@@ -83,7 +82,7 @@ def retrain_and_promote(
     deployed_id = challenger_id if promoted else incumbent_id
     record_decision(spark, store, deployed_id, incumbent_id, challenger_id, *old[:2], *new[:2])
 
-    test_rows = design.split_rows().where("split = 'test'")
+    test_rows = design.after("val").rows
     forecasts = load_model(spark, store).predict(test_rows, design.features)
     columns = (*SERIES_HOUR, f"{deployed_id}L AS model_id", TARGET, "predicted")
     write_table(forecasts.selectExpr(*columns), f"{out_dir}/{TEST_FORECASTS}")
@@ -94,15 +93,34 @@ def retrain_and_promote(
     return local_table(spark, rows, schema)
 
 
-def _judge(model: LinearModel | None, design: Design, threshold: float) -> _Scores:
-    if model is None or not model.is_usable(design.features):
-        return _Scores()
-    scored = model.predict(design.split_rows().where("split <> 'train'"), design.features)
-    is_bad, alert = (reaches_rounded(value, threshold) for value in (TARGET, "predicted"))
-    recall = metrics.guarded_ratio(f"count_if({is_bad} AND {alert})", f"count_if({is_bad})")
-    measured = aggregate(scored, ["split"], metrics.rmse(RESIDUAL), recall).collect()
-    by_split = {split: scores for split, *scores in measured}
-    return _Scores(*by_split["val"], *by_split.get("test", (None, 0.0)))
+def _judge(
+    models: dict[str, LinearModel | None], design: Design, threshold: float
+) -> list[_Scores]:
+    """The scores of the models in their order, all from one pass over the val and test rows."""
+    predictions = {
+        role: model.prediction()
+        for role, model in models.items()
+        if model is not None and model.is_usable(design.features)
+    }
+    scored = design.after("train").split_rows().selectExpr("split", TARGET, *named(predictions))
+    measures = {role: _error_and_recall(role, threshold) for role in predictions}
+    measured = aggregate(scored, ["split"], *named(measures)).collect() if measures else []
+    found = {(row.split, role): row[role] for row in measured for role in measures}
+    return [
+        _Scores(*found["val", role], *found.get(("test", role), (None, 0.0)))
+        if role in measures
+        else _Scores()
+        for role in models
+    ]
+
+
+def _error_and_recall(predicted: str, threshold: float) -> str:
+    """Aggregate: both as a struct, over the rows that have this prediction."""
+    is_bad, alert = (reaches_rounded(value, threshold) for value in (TARGET, predicted))
+    recall = metrics.guarded_ratio(
+        f"count_if({is_bad} AND {alert})", f"count_if({is_bad} AND {predicted} IS NOT NULL)"
+    )
+    return f"struct({metrics.rmse(f'{predicted} - {TARGET}')}, {recall})"
 
 
 def _content_id(model: LinearModel) -> int:

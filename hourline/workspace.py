@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 COMMIT_MARKER = "_SUCCESS"
 MARK_COMMIT = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Snappy finds too few repeats in a small page, and zstd's higher levels take longer to write one.
+_SMALL_PAGES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _STAGED: ContextVar[list[str]] = ContextVar("staged")
 
 
@@ -49,23 +52,29 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else new_folder(spark, "output")
 
 
-def write_table(rows: DataFrame, path: str, dictionary: bool = True) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, dictionary: bool = True, page_rows: int | None = None
+) -> DataFrame:
     """Store the rows as the Parquet table at `path` and return them as read from there.
 
-    Values that hardly repeat are written faster without a `dictionary`.
+    Values that hardly repeat are written faster without a `dictionary`. A filtered scan skips
+    whole pages, so with few `page_rows` it skips more of rows that are written in order.
     """
-    rows.write.option("parquet.enable.dictionary", dictionary).parquet(path, mode="overwrite")
+    writer = rows.write.option("parquet.enable.dictionary", dictionary)
+    if page_rows:
+        writer = writer.option("parquet.page.row.count.limit", page_rows).options(**_SMALL_PAGES)
+    writer.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame, dictionary: bool = True) -> DataFrame:
+def stage(rows: DataFrame, dictionary: bool = True, page_rows: int | None = None) -> DataFrame:
     """Compute the rows once for several later passes, and cut their lineage.
 
     They go to a new folder, which is removed when the application ends.
     """
     folder = new_folder(rows.sparkSession, "stage")
     _STAGED.get([]).append(folder)
-    staged = write_table(rows, folder, dictionary)
+    staged = write_table(rows, folder, dictionary, page_rows)
     filesystem, location = _locate(rows.sparkSession, folder)
     filesystem.deleteOnExit(location)
     return staged
