@@ -13,10 +13,12 @@ from hourline.operators.blocks import DEFAULT_BLOCKS, Blocks
 from hourline.operators.calendar import ON_CALENDAR, Calendar
 from hourline.operators.encoding import dummy_categories
 from hourline.operators.features import (
+    MEASURED_FEATURES,
     add_features,
     completed_features,
     feature_names,
     is_complete,
+    nearest_lag,
     warm_up_hours,
 )
 from hourline.operators.filling import interpolate
@@ -88,8 +90,7 @@ class Design:
         features = completed_features(readings, calendar, config.features)
         dated = features.selectExpr("*", f"{midnight_number('CAST(ts AS DATE)')} AS midnight")
         rows = stage(dated, dictionary=False, page_rows=PAGE_ROWS)
-        ends = ("min(first_hour) AS first_hour", "max(last_hour) AS last_hour")
-        spans = aggregate(row_spans(rows, is_complete(config.features)), SERIES, *ends)
+        spans = _stored_spans(rows, calendar, config.features)
         timeline = Timeline.of(spans, _split_positions(config))
         return cls.of_features(rows, timeline, config, calendar.blocks)
 
@@ -166,5 +167,23 @@ def split_target(readings: DataFrame, calendar: Calendar, config: Config) -> Dat
     return filled.selectExpr(*SERIES_HOUR, TARGET, f"{timeline.split()} AS split")
 
 
+def _stored_spans(rows: DataFrame, calendar: Calendar, config: FeatureConfig) -> DataFrame:
+    """`completed_spans` from the opening rows of each series' stored `completed_features`.
+
+    Those have no lag yet, so the scan skips all other pages. Any filled row tells whether each
+    input was ever measured; `wind_u` stands for the wind's direction.
+    """
+    has_inputs = " AND ".join(f"{c} IS NOT NULL" for c in (TARGET, *MEASURED_FEATURES, "wind_u"))
+    opening = row_spans(rows.where(f"{nearest_lag(config)} IS NULL"), has_inputs)
+    warm = opening.selectExpr(*SERIES, f"first_hour + {warm_up_hours(config)} AS warm_hour")
+    usable = "warm_hour <= last_hour"
+    return aggregate(
+        calendar.attach(warm),
+        SERIES,
+        f"min(IF({usable}, warm_hour, NULL)) AS first_hour",
+        f"max(IF({usable}, last_hour, NULL)) AS last_hour",
+    )
+
+
 def _split_positions(config: Config) -> Positions:
     return split_positions(config.design.train_ratio, config.design.val_ratio)

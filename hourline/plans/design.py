@@ -34,7 +34,7 @@ def preprocess_design(
 ) -> DataFrame:
     """The complete rows, split in time order and scaled by the train rows' statistics alone."""
     design = Design.stored(*read_readings(spark, data_dir, MODEL_INPUTS), config)
-    train = design.train_moments()
+    train = design.through("train").train_moments()
     if train is None:
         columns = doubles((TARGET, "target", *design.features))
         schema = f"{SERIES_HOUR_SCHEMA}, split string, {columns}, city_dummies array<double>"

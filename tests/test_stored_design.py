@@ -4,9 +4,13 @@ import shutil
 
 import pytest
 
-from hourline.config import DEFAULTS, Config, DesignConfig
+from hourline.config import DEFAULTS, Config, DesignConfig, FeatureConfig
 from hourline.operators.design import Design
+from hourline.operators.features import completed_features, is_complete
+from hourline.operators.moments import total_moments
+from hourline.operators.timeline import Timeline, row_spans, split_positions
 from hourline.plans import promotion
+from hourline.plans.design import preprocess_design
 from hourline.schema import MODEL_INPUTS, SERIES_HOUR
 from hourline.sources.tables import read_readings
 from tests.support import assert_same, at, write_landed
@@ -90,6 +94,31 @@ def test_a_period_has_exactly_the_rows_of_its_splits(spark, odd_series, ratios):
         assert_same(period.split_rows().select(labelled.columns), expected)
 
 
+def test_cuts_and_scalers_are_found_without_a_full_scan(spark, two_years, monkeypatch):
+    read = []
+
+    def counting(operator):
+        def count_and_run(rows, *arguments):
+            read.append(rows_read(rows))
+            return operator(rows, *arguments)
+
+        return count_and_run
+
+    for operator in (row_spans, total_moments):
+        monkeypatch.setattr(f"hourline.operators.design.{operator.__name__}", counting(operator))
+    n_rows = preprocess_design(spark, str(two_years)).count()
+    for_cuts, for_scalers = read
+    assert for_cuts < 0.15 * n_rows and for_scalers < 0.85 * n_rows
+
+
+@pytest.mark.parametrize("settings", [FeatureConfig(), FeatureConfig((1,)), FeatureConfig((30,))])
+def test_opening_rows_give_the_timeline_of_all_rows(spark, odd_series, settings):
+    rows = completed_features(*read_readings(spark, str(odd_series), MODEL_INPUTS), settings)
+    expected = Timeline.of(row_spans(rows, is_complete(settings)), split_positions(0.7, 0.15))
+    assert expected.cities == ("a", "no_pressure", "one_row", "short", "twice")
+    assert stored(spark, odd_series, Config(features=settings)).timeline == expected
+
+
 def test_both_models_are_judged_in_one_pass(spark, awkward, monkeypatch):
     frame, judged = type(spark.range(0)), []
     collect = frame.collect
